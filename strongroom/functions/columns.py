@@ -15,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The expressions, each under its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(operator.and_, conditions)

@@ -24,8 +24,9 @@ def satellite_backfill(spark: SparkSession, data_dir: str, out_dir: str | None =
         .where(F.col("account_no").isNotNull() & ~is_deletion())
         .select(hash_key("account_no").alias(KEY), date_of("landed_ts").alias("load_date"), *CHANGE_ORDER, *attributes)
     )
-    daily = KeyedRows.of(changes, [KEY]).transform(lambda rows: latest_rows(rows, [KEY, "load_date"], CHANGE_ORDER))
-    stored = wallet.warehouse.save_all("backfill", split_versions(daily, ["load_date"], ACCOUNT_PAYLOADS))
+    accounts = KeyedRows.of(changes, [KEY], ["load_date"])
+    daily = accounts.transform(lambda rows: latest_rows(rows, [KEY, "load_date"], CHANGE_ORDER))
+    stored = wallet.warehouse.save_all("backfill", split_versions(daily, ACCOUNT_PAYLOADS))
     return stack(stored, "datastore").select(
         "datastore", KEY, "load_date", "record_id", "ah_checksum", "ai_current_flag"
     )

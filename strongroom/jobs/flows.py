@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strongroom.control import CONTROL
-from strongroom.jobs.wallet import KEY, Wallet, columns_of
+from strongroom.functions.columns import named
+from strongroom.jobs.wallet import KEY, PAYLOAD_COLUMNS, SATELLITES, Wallet, columns_of
 from strongroom.operators.rows import union_all
 from strongroom.plans.flow import Flow, FlowReport, RunJournal
 from strongroom.plans.specs import LoadSpec, write_specs
@@ -36,10 +37,11 @@ class WalletFlows:
         self.spark = spark
         wallet = Wallet(spark, data_dir, out_dir)
         tables = ("load_specs", *_STAGED, *_VAULT)
-        frames = dict(zip(tables, in_parallel(spark, wallet.table, tables)))
+        frames = dict(zip(tables, in_parallel(spark, wallet.table_as_found, tables)))
         self.specs = [LoadSpec(**row.asDict()) for row in frames["load_specs"].collect()]
-        self.staged = StackedTables({name: frames[name] for name in _STAGED}, "datastore")
-        self.vault = StackedTables({name: frames[name] for name in _VAULT}, "datastore")
+        unused = _unused_payload(self.specs)
+        self.staged = StackedTables({name: frames[name] for name in _STAGED}, "datastore", unused)
+        self.vault = StackedTables({name: frames[name] for name in _VAULT}, "datastore", unused)
         self.warehouse = wallet.warehouse
 
     @cached_property
@@ -51,14 +53,16 @@ class WalletFlows:
             for flow in sorted({spec.flow for spec in self.specs})
         }
 
-    def store_targets(self, only: Callable[[LoadSpec], bool] = lambda spec: True, empty: bool = False) -> None:
-        """Create the targets that the warehouse lacks, with the vault's rows or ``empty``."""
+    def targets_in(self, dataset: str, only: Callable[[LoadSpec], bool] = lambda spec: True) -> list[str]:
+        """The names of a dataset's tables that the specifications, or ``only`` some of them, load."""
+        specs = [spec for spec in self.specs if spec.tgt_dataset_nm == dataset and only(spec)]
+        return sorted({spec.tgt_datastore_nm for spec in specs} - {None})
+
+    def store_targets(self, only: Callable[[LoadSpec], bool] = lambda spec: True) -> None:
+        """Copy from the vault the targets that the warehouse lacks."""
 
         def store(dataset: str) -> None:
-            specs = [spec for spec in self.specs if only(spec) and spec.tgt_dataset_nm == dataset]
-            names = sorted({spec.tgt_datastore_nm for spec in specs} - {None})
-            stacked = self.vault.datasets[dataset]
-            self.warehouse.unstack(dataset, stacked.limit(0) if empty else stacked, "datastore", names)
+            self.warehouse.unstack(self.vault, dataset, self.targets_in(dataset, only))
 
         in_parallel(self.spark, store, _VAULT)
 
@@ -78,7 +82,7 @@ class WalletFlows:
             "null_key_rows": F.count_if(F.col(KEY).isNull()),
             "current_after": F.count_if("is_current"),
         }
-        sizes = sizes.groupBy("spec_id").agg(*[figure.alias(name) for name, figure in figures.items()])
+        sizes = sizes.groupBy("spec_id").agg(*named(figures))
         was_valid = F.col("outcome") != "invalid"
         is_satellite = F.col("spec_id").isin([spec.spec_id for spec in report.attempted if spec.rule.is_versioned])
         return (
@@ -146,7 +150,9 @@ def vault_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, r
 def vault_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create an empty vault, load the batch into it as any later one would be, and report what each table holds."""
     flows = WalletFlows(spark, data_dir, out_dir)
-    flows.store_targets(empty=True)
+    for dataset in _VAULT:
+        for name in flows.targets_in(dataset):
+            flows.warehouse.table(dataset, name).create(flows.vault.schema(dataset, name))
     return (
         flows.summary(flows.run())
         .where(F.col("outcome") != "invalid")
@@ -178,6 +184,13 @@ def _run_one_flow(flows: WalletFlows, flow: str, dataset: str, columns: Sequence
     return union_all(loaded or [flows.vault.datasets[dataset].select("datastore", *columns).limit(0)])
 
 
+def _unused_payload(specs: Sequence[LoadSpec]) -> dict[str, set[str]]:
+    """The other satellites' columns, per satellite. Two that are paired under different names keep them all."""
+    pairs = [{spec.src_datastore_nm, spec.tgt_datastore_nm} for spec in specs]
+    crossed = {name for pair in pairs if len(pair - {None}) == 2 for name in pair}
+    return {name: set(PAYLOAD_COLUMNS) - set(SATELLITES[name].payload) for name in SATELLITES.keys() - crossed}
+
+
 def _unfit_for_a_hub(spec: LoadSpec) -> str | None:
     if None in (spec.src_datastore_nm, spec.tgt_datastore_nm):
         return "missing_field"

@@ -95,8 +95,8 @@ def history_archive(
 def satellite_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the transaction satellite into its fast and its slow changing part, each without needless versions."""
     wallet = Wallet(spark, data_dir, out_dir)
-    versions = KeyedRows.of(wallet.vault("sat_transaction").dropna(subset=KEY), [KEY]).distinct()
-    parts = split_versions(versions, VERSION_ORDER, TRANSACTION_SPLIT, is_open=CONTROL.is_current)
+    versions = KeyedRows.of(wallet.vault("sat_transaction").dropna(subset=KEY), [KEY], VERSION_ORDER).without_copies()
+    parts = split_versions(versions, TRANSACTION_SPLIT, is_open=CONTROL.is_current)
     return stack(wallet.warehouse.save_all("vault", parts), "datastore").select(
         "datastore", "record_id", KEY, "load_ts", "ah_checksum", "ai_current_flag"
     )

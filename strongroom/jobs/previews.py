@@ -29,10 +29,13 @@ def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows of all hubs, links and satellites that match nothing in their targets, and why not."""
     wallet, keys = Wallet(spark, data_dir), [KEY, "datastore"]
     in_main_system, is_current = F.col("ai_src_system") == MAIN_SYSTEM, F.col("ai_current_flag") == 1
+    stored, staged = _satellites(wallet)
+    has_slots = is_datastore(MULTI_ACTIVE_SATELLITE)
     families = [
         changes.new_rows(wallet.table("vault_hubs"), wallet.table("staged_hubs"), keys, in_main_system),
         changes.new_rows(wallet.table("vault_links"), wallet.table("staged_links"), keys, in_main_system),
-        changes.new_rows(*_satellites(wallet), keys, is_current, sub_keys=["slot"]),
+        changes.new_rows(stored.where(~has_slots), staged.where(~has_slots), keys, is_current),
+        changes.new_rows(stored.where(has_slots), staged.where(has_slots), keys, is_current, ["ax_sub_sequence"]),
     ]
     return union_all(rows.select("datastore", "record_id", KEY, "reason") for rows in families)
 

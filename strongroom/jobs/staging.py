@@ -19,6 +19,7 @@ from strongroom.jobs.wallet import (
     PAYMENT_BUSINESS_KEYS,
     SATELLITES,
     Wallet,
+    columns_of,
 )
 from strongroom.operators.delimited import parse_lines
 from strongroom.operators.joins import unmatched
@@ -94,27 +95,15 @@ def transactions_landing_to_vault(spark: SparkSession, data_dir: str, out_dir: s
     wallet, run_id = Wallet(spark, data_dir, out_dir), uuid4().hex
     landed = wallet.table("landed_transactions")
     wallet.warehouse.save("quarantine", "landed_transactions", landed.where(F.col("transaction_no").isNull()))
-
-    # The feed is read once. A transaction's latest row is the latest among those of its payments.
-    latest = latest_rows(landed.drop("trace_no"), list(PAYMENT_BUSINESS_KEYS.values()), CHANGE_ORDER)
-    payments = materialize(staged_transactions(latest).withColumnRenamed("landed_ts", "load_ts"))
-    transactions = materialize(
-        latest_rows(payments, ["kh_transaction"], CHANGE_ORDER).withColumnsRenamed(
-            {"kh_transaction": KEY, "transaction_no": "business_key", "transaction_checksum": "ah_checksum"}
-        )
-    )
-    payments = payments.withColumnsRenamed({"kh_payment": KEY, "payment_checksum": "ah_checksum"})
-    sources = {
-        "hub_transaction": transactions,
-        "lnk_payment": payments,
-        "sat_transaction": transactions,
-        "sat_payment": payments,
-    }
+    sources = _transaction_sources(landed)
 
     def load(name: str) -> DataFrame:
         table = wallet.stored(name, run_id="string")
-        source = sources[name].withColumn("run_id", F.lit(run_id)).select(*table.schema.names)
-        counts = store_versions(table, source, KEY) if name in SATELLITES else store_keys(table, source, KEY, MAIN_SYSTEM)
+        source = sources[name].select(*columns_of(name), F.lit(run_id).alias("run_id"))
+        if name in SATELLITES:
+            counts = store_versions(table, source, KEY)
+        else:
+            counts = store_keys(table, source, KEY, MAIN_SYSTEM, unique=True)
         log.info("%s: %s", name, counts)
         return table.read()
 
@@ -151,3 +140,23 @@ def multi_source_hub_load(spark: SparkSession, data_dir: str, out_dir: str | Non
     return hub.added_since(before).select(
         KEY, "business_key", "ai_src_system", F.col("load_ts").alias("first_seen_ts"), "first_source", "inferred"
     )
+
+
+def _transaction_sources(landed: DataFrame) -> dict[str, DataFrame]:
+    """One staged row per key for each table that the transaction feed fills.
+
+    The feed is read once, because a transaction's latest row is the latest among those of its payments.
+    """
+    latest = latest_rows(landed.drop("trace_no"), list(PAYMENT_BUSINESS_KEYS.values()), CHANGE_ORDER)
+    staged = staged_transactions(materialize(latest)).withColumnRenamed("landed_ts", "load_ts")
+    payments = staged.withColumnsRenamed({"kh_payment": KEY, "payment_checksum": "ah_checksum"})
+    transactions = staged.withColumnsRenamed(
+        {"kh_transaction": KEY, "transaction_no": "business_key", "transaction_checksum": "ah_checksum"}
+    ).select("changed_ts", *dict.fromkeys(columns_of("hub_transaction") + columns_of("sat_transaction")))
+    transactions = materialize(latest_rows(transactions, [KEY], CHANGE_ORDER))
+    return {
+        "hub_transaction": transactions,
+        "lnk_payment": payments,
+        "sat_transaction": transactions,
+        "sat_payment": payments,
+    }

@@ -1,145 +1,50 @@
-"""The wallet's continuous loads, replayed over the feeds that have landed.
-
-Each job builds a batch load and replays the feed through it. To run one live, pass the same load to
-``streaming.batches.loading`` with a stream of the feed.
-"""
+"""The continuous loads of ``live``, replayed over the feeds that have landed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from strongroom.functions.hashing import digest, hash_key
-from strongroom.functions.times import date_of, hour_of, is_late
-from strongroom.jobs.feeds import staged_mandates, staged_transactions
-from strongroom.jobs.wallet import KEY, LATE_AFTER, MAIN_SYSTEM, PARENT_HUBS, PAYMENT_BUSINESS_KEYS, SATELLITES, Wallet
-from strongroom.sources.tables import StoredTable
-from strongroom.streaming.batches import BatchLoad, replay
-from strongroom.streaming.loads import OrderedSatelliteLoad, RegisterLoad, RunningTotals, SnapshotLoad
-
-
-class WalletStreams:
-    """The batch loads of the wallet's streams. Each takes landed rows; its tables are created on first use."""
-
-    def __init__(self, wallet: Wallet):
-        self.wallet = wallet
-
-    def hubs(self) -> tuple[StoredTable, BatchLoad]:
-        """All four hubs, from landed transactions. They share a table, so a batch reaches them together."""
-        hubs = self.wallet.stored_stack("vault_hubs")
-        load = RegisterLoad(hubs, [KEY, "datastore"], MAIN_SYSTEM)
-        per_hub = [F.col(column).alias(PARENT_HUBS[parent]) for parent, column in PAYMENT_BUSINESS_KEYS.items()]
-
-        def stage(batch: DataFrame) -> DataFrame:
-            mentions = batch.unpivot(["record_id", "landed_ts"], per_hub, "datastore", "business_key")
-            keys = _first_mentions(mentions.dropna(subset="business_key"), ["datastore", "business_key"])
-            return keys.withColumn(KEY, hash_key("business_key"))
-
-        return hubs, lambda batch, load_id: load(stage(batch), load_id)
-
-    def payment_link(self) -> tuple[StoredTable, BatchLoad]:
-        """The payment link, from landed transactions."""
-        link = self.wallet.stored("lnk_payment")
-        load = RegisterLoad(link, [KEY], MAIN_SYSTEM)
-        business_keys = list(PAYMENT_BUSINESS_KEYS.values())
-        hashes = {parent: hash_key(column) for parent, column in PAYMENT_BUSINESS_KEYS.items()}
-
-        def stage(batch: DataFrame) -> DataFrame:
-            payments = _first_mentions(batch.dropna(subset="transaction_no"), business_keys)
-            return payments.withColumns({KEY: digest(*business_keys), **hashes}).drop(*business_keys)
 
-        return link, lambda batch, load_id: load(stage(batch), load_id)
-
-    def transaction_satellite(self) -> tuple[StoredTable, BatchLoad]:
-        """The transaction satellite, from landed transactions in record order."""
-        warehouse, name = self.wallet.warehouse, "sat_transaction"
-        load = OrderedSatelliteLoad(warehouse.table("live", name), warehouse.table("stale", name), KEY, "changed_ts")
-
-        def stage(batch: DataFrame) -> DataFrame:
-            return (
-                staged_transactions(batch.dropna(subset="changed_ts"))
-                .withColumnsRenamed({"kh_transaction": KEY, "transaction_checksum": "ah_checksum"})
-                .select("record_id", KEY, "ah_checksum", "changed_ts", *SATELLITES[name].payload)
-            )
-
-        load.create_tables(stage(self.wallet.table("landed_transactions")).schema)
-        return load.satellite, lambda batch, load_id: load(stage(batch), load_id)
-
-    def mandate_satellite(self) -> tuple[StoredTable, BatchLoad]:
-        """The mandate satellite, from whole snapshots in date order. Those before its last batch load are skipped."""
-        satellite, day = self.wallet.stored("sat_mandate", snapshot_date="date"), F.col("snapshot_date")
-        load = SnapshotLoad(satellite, KEY, "snapshot_date")
-        loaded_until = satellite.read().where(day.isNull()).agg(F.max(date_of("load_ts"))).first()[0]
-        is_due = F.lit(True) if loaded_until is None else day >= loaded_until
-        return satellite, lambda batch, load_id: load(staged_mandates(batch.where(is_due)), load_id)
-
-    def arrivals(self) -> tuple[StoredTable, BatchLoad]:
-        """Counts of landed transactions per provider and hour of change."""
-        load = RunningTotals(
-            totals=self.wallet.warehouse.table("live", "arrivals"),
-            seen=self.wallet.warehouse.table("live", "arrivals_seen"),
-            group=["provider_code", "hour_start"],
-            counts={"records": F.lit(True), "late_records": F.col("is_late"), "keyless_records": F.col("is_keyless")},
-            maxima={"last_landed_ts": "landed_ts"},
-        )
-
-        def stage(batch: DataFrame) -> DataFrame:
-            return batch.select(
-                "record_id",
-                "landed_ts",
-                "provider_code",
-                hour_of("changed_ts").alias("hour_start"),
-                is_late("changed_ts", "landed_ts", LATE_AFTER).alias("is_late"),
-                F.col("transaction_no").isNull().alias("is_keyless"),
-            )
-
-        load.create_tables(stage(self.wallet.table("landed_transactions")))
-        return load.totals, lambda batch, load_id: load(stage(batch), load_id)
+from strongroom.jobs import live
+from strongroom.jobs.wallet import KEY, LINKS, Wallet
 
 
 def stream_hub_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep all four hubs up to date from the stream of landed transactions; returns the rows inserted."""
     wallet = Wallet(spark, data_dir, out_dir)
-    hubs, load = WalletStreams(wallet).hubs()
-    before = hubs.version
-    replay(wallet.table("landed_transactions"), "record_id", load)
-    return hubs.added_since(before).select("datastore", KEY, "business_key", "ai_src_system")
+    load = live.hubs(wallet)
+    before = load.table.version
+    load.replay(wallet.table("landed_transactions"), "record_id")
+    return load.table.added_since(before).select("datastore", KEY, "business_key", "ai_src_system")
 
 
 def stream_link_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the payment link up to date from the stream of landed transactions; returns the rows inserted."""
     wallet = Wallet(spark, data_dir, out_dir)
-    link, load = WalletStreams(wallet).payment_link()
-    before = link.version
-    replay(wallet.table("landed_transactions"), "record_id", load)
-    return link.added_since(before).select(KEY, "ai_src_system", *PAYMENT_BUSINESS_KEYS)
+    load = live.payment_link(wallet)
+    before = load.table.version
+    load.replay(wallet.table("landed_transactions"), "record_id")
+    return load.table.added_since(before).select(KEY, "ai_src_system", *LINKS["lnk_payment"])
 
 
 def stream_satellite_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Version the transaction satellite continuously, without letting a late change overwrite a newer one."""
     wallet = Wallet(spark, data_dir, out_dir)
-    satellite, load = WalletStreams(wallet).transaction_satellite()
-    replay(wallet.table("landed_transactions"), "record_id", load)
-    return satellite.read().select("record_id", KEY, "ah_checksum", "ai_current_flag", "changed_ts", "status")
+    load = live.transaction_satellite(wallet)
+    load.replay(wallet.table("landed_transactions"), "record_id")
+    return load.table.read().select("record_id", KEY, "ah_checksum", "ai_current_flag", "changed_ts", "status")
 
 
 def stream_link_satellite_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the mandate snapshots to their satellite as they arrive, closing the mandates that left."""
     wallet = Wallet(spark, data_dir, out_dir)
-    satellite, load = WalletStreams(wallet).mandate_satellite()
-    replay(wallet.table("landed_mandates"), "snapshot_date", load)
-    return satellite.read().select(KEY, "snapshot_date", "ah_checksum", "ai_current_flag", "cadence", "amount")
+    load = live.mandate_satellite(wallet)
+    load.replay(wallet.table("landed_mandates"), "snapshot_date")
+    return load.table.read().select(KEY, "snapshot_date", "ah_checksum", "ai_current_flag", "cadence", "amount")
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch the transaction feed per provider and hour: its volume, late records and records without a key."""
     wallet = Wallet(spark, data_dir, out_dir)
-    totals, load = WalletStreams(wallet).arrivals()
-    replay(wallet.table("landed_transactions"), "record_id", load)
-    return totals.read()
-
-
-def _first_mentions(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key with the control columns of a hub or link."""
-    first = rows.groupBy(*keys).agg(F.min("record_id").alias("record_id"), F.min("landed_ts").alias("load_ts"))
-    return first.withColumn("ai_src_system", F.lit(MAIN_SYSTEM))
+    load = live.arrivals(wallet)
+    load.replay(wallet.table("landed_transactions"), "record_id")
+    return load.table.read()

@@ -19,6 +19,42 @@ from strongroom.sources.files import Folder
 from strongroom.sources.tables import StoredTable
 from strongroom.sources.warehouse import Warehouse
 
+_HUBS = "record_id long, datastore string, kh_key string, ai_src_system int, load_ts timestamp_ntz, business_key string"
+_LINKS = """record_id long, datastore string, kh_key string, ai_src_system int, load_ts timestamp_ntz,
+    kh_transaction string, kh_account string, kh_merchant string, kh_provider string, kh_master string, kh_owner string"""
+_SATS = """record_id long, datastore string, kh_key string, ax_sub_sequence int, ah_checksum string,
+    ai_current_flag int, load_ts timestamp_ntz, name string, category string, status string, tags array<string>,
+    balance decimal(18,2), credit_limit decimal(18,2), province string, city string, postal_code string, tier int,
+    birth_date date, email string, txn_ts timestamp_ntz, memo string, amount decimal(18,2), fee decimal(18,2),
+    card_kind string, card_last4 string, cadence string"""
+SCHEMAS = {
+    "staged_hubs": _HUBS,
+    "vault_hubs": _HUBS,
+    "staged_links": _LINKS,
+    "vault_links": _LINKS,
+    "staged_sats": _SATS,
+    "vault_sats": _SATS,
+    # One row per delivered status change.
+    "landed_transactions": """record_id long, landed_ts timestamp_ntz, transaction_no string, account_no string,
+        merchant_code string, provider_code string, changed_ts timestamp_ntz, status string, txn_ts timestamp_ntz,
+        memo string, amount decimal(18,2), fee decimal(18,2), trace_no string""",
+    # One full image per change of an account; op is I, U or D.
+    "landed_accounts": """record_id long, landed_ts timestamp_ntz, account_no string, op string,
+        changed_ts timestamp_ntz, balance decimal(18,2), credit_limit decimal(18,2), province string, city string,
+        postal_code string, status string, tier int, name string, birth_date date, email string,
+        cards array<struct<slot int, card_kind string, card_last4 string>>""",
+    # Weekly full snapshots of the standing orders.
+    "landed_mandates": """record_id long, landed_ts timestamp_ntz, snapshot_date date, account_no string,
+        merchant_code string, cadence string, amount decimal(18,2)""",
+    # Unparsed lines of the merchant change files.
+    "landed_merchants": "record_id long, landed_ts timestamp_ntz, line string",
+    # Clerks' verdicts on pairs of accounts: 1 for one person, 0 for two, null if undecided.
+    "account_reviews": "review_id long, account_no_a string, account_no_b string, is_same int",
+    "load_specs": """spec_id long, flow string, project string, src_dataset_nm string, src_datastore_nm string,
+        src_datastore_hashkey_nm string, tgt_dataset_nm string, tgt_datastore_nm string,
+        tgt_datastore_hashkey_nm string, tgt_partition_id int, table_type string""",
+}
+
 
 @dataclass(frozen=True)
 class Satellite:
@@ -96,10 +132,15 @@ class Wallet:
         return Warehouse(self.spark, self._out_dir)
 
     def table(self, name: str) -> DataFrame:
+        """A table under its schema in ``SCHEMAS``. Its files are listed once, however often it is asked for."""
         if name not in self._tables:
-            self._tables[name] = self.spark.read.parquet((self._data / f"{name}.parquet").path)
+            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._files_of(name).path)
         return self._tables[name]
 
+    def table_as_found(self, name: str) -> DataFrame:
+        """A table under whatever schema its files have, for jobs that discover columns at run time."""
+        return self.spark.read.parquet(self._files_of(name).path)
+
     def vault(self, datastore: str) -> DataFrame:
         """One hub, link or satellite with the columns that it uses."""
         return self._datastore("vault", datastore)
@@ -132,9 +173,12 @@ class Wallet:
         """A whole stacked table in the warehouse. At first it refers to the files in ``data_dir``; none is copied."""
         table = self.warehouse.table("vault", name)
         if not table.exists():
-            table.create(self.table(name).schema, [(self._data / f"{name}.parquet").uri])
+            table.create(self.table_as_found(name).schema, [self._files_of(name).uri])
         return table
 
+    def _files_of(self, name: str) -> Folder:
+        return self._data / f"{name}.parquet"
+
     def _datastore(self, layer: str, datastore: str) -> DataFrame:
         stacked = self.table(f"{layer}_{_FAMILIES[datastore.partition('_')[0]]}")
         return stacked.where(is_datastore(datastore)).select(*columns_of(datastore))

@@ -13,6 +13,7 @@ from strongroom.functions.hashing import fingerprint, hash_key
 from strongroom.functions.text import canonical_key
 from strongroom.operators.changes import current_rows
 from strongroom.operators.joins import lookup
+from strongroom.operators.keyed import KeyedRows
 from strongroom.operators.rows import union_all
 from strongroom.sources.scratch import materialize
 
@@ -126,46 +127,56 @@ def checksum_drift(
     The ``finding`` is ``missed_change`` (equal checksums on different payloads), ``hidden_by_null`` (different
     payloads and a null checksum) or ``false_change`` (different checksums on equal payloads).
 
-    Most pairs of a hot key differ in both and are no finding, so pairs are not formed by key alone. Rows
-    meet only where they share a checksum or a payload, or where one of them has no checksum.
+    One shuffle discards the keys that plainly have no finding. Among the rest, most pairs of a hot key differ
+    in both and are no finding either, so pairs are not formed by key alone: rows meet only where they share
+    a checksum or a payload, or where one of them has no checksum.
     """
-    checksum = F.col(control.checksum)
-    sides = [
-        rows.dropna(subset=list(keys)).select(
-            *keys,
-            F.lit(side).alias("_side"),
-            control.record_id,
-            F.struct(checksum.alias("checksum"), fingerprint(payload).alias("payload")).alias("_content"),
+    content = F.struct(F.col(control.checksum).alias("checksum"), fingerprint(payload).alias("payload"))
+    sides = {"staged": source, "current": current_rows(target, control)}
+    records = union_all(
+        rows.dropna(subset=list(keys)).select(*keys, control.record_id, content.alias(side))
+        for side, rows in sides.items()
+    )
+    suspects = materialize(_of_suspect_keys(records, keys).distinct())
+    staged, current = (
+        suspects.dropna(subset=side).select(*keys, F.col(control.record_id).alias(f"{side}_record_id"), side)
+        for side in sides
+    )
+    return (
+        lookup(
+            staged.withColumn("_place", _meeting_places("staged", "current")),
+            current.select(*keys, "current").distinct().withColumn("_place", _meeting_places("current", "staged")),
+            [*keys, "_place"],
+            "inner",
         )
-        for side, rows in (("staged", source), ("current", current_rows(target, control)))
-    ]
-    records = materialize(union_all(sides).distinct())
+        .withColumn("finding", _finding(F.col("staged"), F.col("current")))
+        .where(F.col("finding").isNotNull())
+        .join(current, [*keys, "current"])
+        .select("staged_record_id", "current_record_id", *keys, "finding")
+    )
 
-    def records_of(side: str) -> DataFrame:
-        return records.where(F.col("_side") == side).select(
-            *keys, F.col(control.record_id).alias(f"{side}_record_id"), F.col("_content").alias(side)
-        )
 
-    staged, current = F.col("staged"), F.col("current")
-    same_payload = staged["payload"] == current["payload"]
+def _finding(staged: Column, current: Column) -> Column:
     same_checksum = staged["checksum"] == current["checksum"]
-    finding = (
-        F.when(same_payload, F.when(~same_checksum, "false_change"))
+    return (
+        F.when(staged["payload"] == current["payload"], F.when(~same_checksum, "false_change"))
         .when(same_checksum.isNull(), "hidden_by_null")
         .when(same_checksum, "missed_change")
     )
-    contents = records_of("current").select(*keys, "current").distinct()
+
+
+def _of_suspect_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The records of keys found on both sides, unless each side has one content and the two give no finding."""
+    staged, current = F.col("_a_staged"), F.col("_a_current")
+    is_mixed = (staged != F.col("_z_staged")) | (current != F.col("_z_current"))
     return (
-        lookup(
-            records_of("staged").withColumn("_place", _meeting_places("staged", "current")),
-            contents.withColumn("_place", _meeting_places("current", "staged")),
-            [*keys, "_place"],
-            "inner",
+        KeyedRows.of(records, keys)
+        .with_totals(
+            _a_staged=F.min("staged"), _z_staged=F.max("staged"), _a_current=F.min("current"), _z_current=F.max("current")
         )
-        .withColumn("finding", finding)
-        .where(F.col("finding").isNotNull())
-        .join(records_of("current"), [*keys, "current"])
-        .select("staged_record_id", "current_record_id", *keys, "finding")
+        .rows()
+        .where(staged.isNotNull() & current.isNotNull() & (is_mixed | _finding(staged, current).isNotNull()))
+        .select(*records.columns)
     )
 
 

@@ -18,7 +18,6 @@ from strongroom.sources.scratch import materialize
 
 def split_versions(
     changes: KeyedRows,
-    order: Sequence[str],
     payloads: Mapping[str, Sequence[str]],
     is_open: Column | bool = True,
     control: ControlColumns = CONTROL,
@@ -34,11 +33,11 @@ def split_versions(
     checksums = F.struct(*[checksum(sample, payload).alias(name) for name, payload in payloads.items()])
     is_version = {name: is_distinct(F.col("_checksums")[name], F.col("_before")[name]) for name in payloads}
     last_version = {name: f"_last{number}" for number, name in enumerate(payloads)}
-    position = F.struct(*order)
+    position = F.struct(*changes.order)
 
     marked = materialize(
         changes.with_columns({"_checksums": checksums})
-        .scan(order, _before=Previous("_checksums"))
+        .scan(_before=Previous("_checksums"))
         .with_totals(
             _open=F.bool_or(F.lit(is_open)),
             **{last_version[name]: F.max(F.when(is_version[name], position)) for name in payloads},
@@ -65,9 +64,9 @@ def lifecycle_events(
     event = F.when(deleted, "deleted").when(F.col("_times_present") == 1, "created").otherwise("restored")
     position = F.struct(*order)
     return (
-        KeyedRows.of(changes.dropna(subset=key).select(key, *order, is_deleted.alias("_deleted")), [key])
-        .distinct()
-        .scan(order, _before=Previous(deleted), _times_present=RunningCount(~deleted))
+        KeyedRows.of(changes.dropna(subset=key).select(key, *order, is_deleted.alias("_deleted")), [key], order)
+        .without_copies()
+        .scan(_before=Previous(deleted), _times_present=RunningCount(~deleted))
         .where(is_distinct(deleted, "_before"))
         .with_totals(_last=F.max(position))
         .rows()
@@ -92,11 +91,11 @@ class ChangeHistory:
         """Each distinct change with ``is_version``, the ``valid_to`` of a version, and a current flag."""
         state, is_version, valid_to = F.struct(*self.attributes), F.col("is_version"), F.col("valid_to")
         return (
-            KeyedRows.of(changes, [self.key])
-            .distinct()
-            .scan(self.order, _before=Previous(state))
+            KeyedRows.of(changes, [self.key], self.order)
+            .without_copies()
+            .scan(_before=Previous(state))
             .transform(lambda rows: rows.withColumn("is_version", is_distinct(state, "_before")).drop("_before"))
-            .scan(self.order, by=["is_version"], valid_to=Following(F.when(is_version, F.col(self.order[0]))))
+            .scan(by=["is_version"], valid_to=Following(F.when(is_version, F.col(self.order[0]))))
             .rows()
             .withColumn(self.control.flag, as_flag(is_version & valid_to.isNull()))
         )

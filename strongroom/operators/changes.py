@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.control import CONTROL, ControlColumns
-from strongroom.functions.columns import all_filled
-from strongroom.operators.joins import lookup, unmatched
+from strongroom.functions.columns import all_filled, named
+from strongroom.operators.joins import lookup
+from strongroom.operators.rows import union_all
 
 
 def checksum_range(checksum: Column | str) -> dict[str, Column]:
@@ -39,10 +40,14 @@ def new_rows(
     The reason is ``null_key``, ``unseen`` if the target has no row at all with these ``keys``, or
     ``out_of_scope`` if it has some, but only under other systems, flags or sub-keys.
     """
-    fresh = unmatched(source, target.where(in_scope), [*keys, *sub_keys])
-    seen = target.select(*keys).distinct().withColumn("_seen", F.lit(True))
-    reason = F.when(~all_filled(keys), "null_key").when(F.col("_seen"), "out_of_scope").otherwise("unseen")
-    return lookup(fresh, seen, keys).withColumn("reason", reason).drop("_seen")
+    match_keys, matched = [*keys, *sub_keys], F.col("_matched")
+    known = target.groupBy(*match_keys).agg(F.bool_or(in_scope.eqNullSafe(True)).alias("_matched"))
+    fresh = lookup(source, known, match_keys).where(~matched.eqNullSafe(True))
+    if sub_keys:
+        siblings = known.select(*keys).distinct().withColumn("_matched", F.lit(False))
+        fresh = lookup(fresh.drop("_matched"), siblings, keys)
+    reason = F.when(~all_filled(keys), "null_key").when(matched.isNull(), "unseen").otherwise("out_of_scope")
+    return fresh.withColumn("reason", reason).drop("_matched")
 
 
 def changed_rows(
@@ -66,8 +71,10 @@ def superseded_rows(
     target: DataFrame, source: DataFrame, keys: Sequence[str], control: ControlColumns = CONTROL
 ) -> DataFrame:
     """The current rows that differ from at least one source row."""
-    matched = lookup(current_rows(target, control), _per_key(source, keys, control), keys, "inner")
-    return matched.where(differs_from_range(control.checksum)).drop("_lowest", "_highest")
+    bounds = checksum_range(control.checksum)
+    staged = source.groupBy(*keys).agg(*named(bounds))
+    matched = lookup(current_rows(target, control), staged, keys, "inner")
+    return matched.where(differs_from_range(control.checksum)).drop(*bounds)
 
 
 def absent_rows(
@@ -84,13 +91,19 @@ def ambiguous_keys(
 
     Each comes with its counts of ``staged_rows``, distinct ``staged_checksums`` and ``current_rows``.
     """
-    counts = {"staged_rows": F.count("*"), "staged_checksums": F.count_distinct(control.checksum)}
-    repeated = _per_key(source, keys, control, **counts).where(F.col("staged_rows") > 1)
+    is_staged, checksum = F.col("_staged"), F.col(control.checksum)
+    staged, current = F.when(is_staged, checksum), F.when(~is_staged, checksum)
     return (
-        lookup(current_rows(target, control), repeated, keys, "inner")
-        .groupBy(*keys, *counts)
-        .agg(F.count("*").alias("current_rows"), F.bool_or(differs_from_range(control.checksum)).alias("_differs"))
-        .where("_differs")
+        _both_sides(current_rows(target, control), source, keys, control)
+        .dropna(subset=list(keys))
+        .groupBy(*keys)
+        .agg(
+            F.count_if(is_staged).alias("staged_rows"),
+            F.count_distinct(staged).alias("staged_checksums"),
+            F.count_if(~is_staged).alias("current_rows"),
+            ((F.min(staged) != F.max(current)) | (F.max(staged) != F.min(current))).alias("_differs"),
+        )
+        .where(F.col("_differs") & (F.col("staged_rows") > 1))
         .drop("_differs")
     )
 
@@ -109,18 +122,12 @@ def load_metrics(
     derived from the number of rows per key and checksum, so no rows are paired.
     """
     checksum = control.checksum
-    is_current = control.is_current
-    # Closed rows shrink to one row per group, which is enough to have a group without other rows reported.
-    stored = target.select(
-        *[name if name in per else F.when(is_current, F.col(name)).alias(name) for name in [*keys, checksum]],
-        F.lit(False).alias("_staged"),
-        is_current.alias("_current"),
-    )
-    arriving = source.select(*keys, checksum, F.lit(True).alias("_staged"), F.lit(False).alias("_current"))
+    # A blank row per group of the target has even those reported that have neither current nor staged rows.
+    groups = [target.select(*per).distinct()] if per else []
     per_checksum = (
-        stored.unionByName(arriving)
+        union_all([_both_sides(current_rows(target, control), source, keys, control), *groups])
         .groupBy(*keys, checksum)
-        .agg(F.count_if("_staged").alias("staged"), F.count_if("_current").alias("current"))
+        .agg(F.count_if("_staged").alias("staged"), F.count_if(~F.col("_staged")).alias("current"))
     )
 
     staged, current = F.col("staged"), F.col("current")
@@ -156,9 +163,9 @@ def load_metrics(
     return totals.select(*per, *counts, modified.alias("modified"), "would_refuse")
 
 
-def _per_key(source: DataFrame, keys: Sequence[str], control: ControlColumns, **more: Column) -> DataFrame:
-    totals = checksum_range(control.checksum) | more
-    return source.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+def _both_sides(current: DataFrame, source: DataFrame, keys: Sequence[str], control: ControlColumns) -> DataFrame:
+    sides = {False: current, True: source}
+    return union_all(rows.select(*keys, control.checksum, F.lit(side).alias("_staged")) for side, rows in sides.items())
 
 
 def _differing_rows(side: Column, other: Column) -> Column:

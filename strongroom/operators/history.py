@@ -25,9 +25,9 @@ def validity_periods(satellite: DataFrame, member: Sequence[str], control: Contr
     """Each version once, with its ``version_no`` from 1, ``valid_from`` and exclusive ``valid_to``."""
     versions = satellite.dropna(subset=member[0]).select(*member, *control.version_order)
     return (
-        KeyedRows.of(versions, member)
-        .distinct()
-        .scan(control.version_order, version_no=RunningCount(F.lit(True)), valid_to=Following(control.load_time))
+        KeyedRows.of(versions, member, control.version_order)
+        .without_copies()
+        .scan(version_no=RunningCount(F.lit(True)), valid_to=Following(control.load_time))
         .rows()
         .select(control.record_id, *member, "version_no", F.col(control.load_time).alias("valid_from"), "valid_to")
     )
@@ -128,10 +128,10 @@ def effectivity(link: DataFrame, driving_key: str, key: str, control: ControlCol
     """
     order = control.version_order
     return (
-        KeyedRows.of(link.dropna(subset=[driving_key, key]), [driving_key])
+        KeyedRows.of(link.dropna(subset=[driving_key, key]), [driving_key], order)
         .transform(lambda rows: earliest_rows(rows, [driving_key, key], order))
         .with_columns({"effective_from": F.col(control.load_time)})
-        .scan(order, effective_to=Following(control.load_time))
+        .scan(effective_to=Following(control.load_time))
         .rows()
         .withColumn(control.flag, as_flag(F.col("effective_to").isNull()))
     )
@@ -141,15 +141,16 @@ def change_patterns(
     rows: DataFrame, member: Sequence[str], order: Sequence[str], attributes: Sequence[str], per: Sequence[str] = ()
 ) -> DataFrame:
     """Count the ``transitions`` between consecutive versions by the list of attributes that ``changed``."""
-    versions = rows.dropna(subset=member[0]).select(*member, *order, *attributes)
+    versions = rows.dropna(subset=member[0]).select(*member, *order, F.struct(*attributes).alias("_state"))
+    differences = [is_distinct(F.col("_state")[name], F.col("_before")[name]).alias(name) for name in attributes]
     names_changed = F.array_compact(F.array(*[F.when(F.col(name), name) for name in attributes]))
     return (
-        KeyedRows.of(versions, member)
-        .distinct()
-        .scan(order, _before=Previous(F.struct(*attributes)))
+        KeyedRows.of(versions, member, order)
+        .without_copies()
+        .scan(_before=Previous("_state"))
         .rows()
         .where(F.col("_before").isNotNull())
-        .groupBy(*per, *[is_distinct(name, F.col("_before")[name]).alias(name) for name in attributes])
+        .groupBy(*per, *differences)
         .agg(F.count("*").alias("transitions"))
         .select(*per, names_changed.alias("changed"), "transitions")
     )

@@ -14,7 +14,7 @@ from strongroom.operators.rows import union_all
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a DataFrame with at most one row per key. Null keys match nothing.
+    """Join ``rows`` to a DataFrame that has been reduced to one row, or a few, per key. Null keys match nothing.
 
     Adaptive execution splits a hot key's partition only if both sides come straight from a shuffle and
     nothing downstream relies on the join's partitioning. An aggregate on either end of the join usually
@@ -70,8 +70,8 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, time: str, order
         F.struct("*").alias("_fact"),
     )
     return (
-        KeyedRows.of(union_all([answers, questions]), [key])
-        .scan(["_time", "_is_fact", "_tie"], _known=LastKnown("_version"))
+        KeyedRows.of(union_all([answers, questions]), [key], ["_time", "_is_fact", "_tie"])
+        .scan(_known=LastKnown("_version"))
         .rows()
         .where("_is_fact")
         .select("_fact.*", "_known.*")

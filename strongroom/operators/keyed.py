@@ -9,16 +9,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from strongroom.functions.columns import is_distinct, named
+from strongroom.operators.rows import one_of_each
 from strongroom.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.strongroom.hotKeyRows"
 _HOT_KEY_ROWS = 200_000
 _FEWEST_BUCKETS = 512
+_STORED_ROW_BYTES = 32
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -29,14 +32,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     A key is hot if it has over ``spark.strongroom.hotKeyRows`` rows and over twice the rows of an average
     hash bucket, with at least one bucket per shuffle partition. Counting by bucket first reads only the
     key columns and shuffles next to nothing. Neither result fetched here can have more rows than buckets.
+    Inputs of a few megabytes, which a single task would read anyway, are not counted at all.
     """
     conf = rows.sparkSession.conf
+    least_rows = int(conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
+    if _input_bytes(rows) < least_rows * _STORED_ROW_BYTES:
+        return None
     buckets = max(int(conf.get("spark.sql.shuffle.partitions")), _FEWEST_BUCKETS)
     key_hash = F.xxhash64(*keys)
     bucket = F.pmod(key_hash, F.lit(buckets))
 
     sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(int(conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS))), 2 * sum(sizes.values()) // buckets)
+    limit = max(least_rows, 2 * sum(sizes.values()) // buckets)
     crowded = [number for number, size in sizes.items() if size > limit]
     if not crowded:
         return None
@@ -149,22 +156,24 @@ class LastKnown(Scan):
 
 @dataclass(frozen=True)
 class KeyedRows:
-    """Rows grouped by key, with null as a key value like any other.
+    """Rows grouped by ``keys``, with null as a key value like any other.
 
+    ``order`` is ascending with nulls first. Rows of one key that are equal in it must be copies.
     The rows of ordinary keys are shuffled once, and all later steps reuse that partitioning.
     """
 
     keys: Sequence[str]
+    order: Sequence[str]
     ordinary: DataFrame
     hot: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeyedRows:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> KeyedRows:
         """Group ``rows``. This runs one narrow Spark job to find hot keys, so materialize costly rows first."""
         is_hot = hot_keys(rows, keys)
         if is_hot is None:
-            return cls(keys, rows.repartition(*keys), None)
-        return cls(keys, rows.where(~is_hot).repartition(*keys), rows.where(is_hot))
+            return cls(keys, order, rows.repartition(*keys), None)
+        return cls(keys, order, rows.where(~is_hot).repartition(*keys), rows.where(is_hot))
 
     def transform(self, step: Step) -> KeyedRows:
         """Apply a projection, filter or aggregation that keeps the key columns."""
@@ -176,38 +185,43 @@ class KeyedRows:
     def with_columns(self, columns: dict[str, Column]) -> KeyedRows:
         return self.transform(lambda rows: rows.withColumns(columns))
 
-    def distinct(self) -> KeyedRows:
-        return self.transform(lambda rows: rows.distinct())
+    def without_copies(self) -> KeyedRows:
+        """Keep one of each set of copies. They are neighbours in the sort that the windows need anyway."""
+        position, record = F.struct(*self.order), [*self.keys, *self.order]
+        is_first = is_distinct(position, F.lag(position).over(Window.partitionBy(*self.keys).orderBy(*self.order)))
+        return self._each(
+            lambda rows: rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first"),
+            lambda rows: one_of_each(rows, record),
+        )
 
     def with_totals(self, **totals: Column) -> KeyedRows:
         """Add aggregates over all rows of a key to each of its rows."""
         whole_key = Window.partitionBy(*self.keys)
-
-        def by_join(rows: DataFrame) -> DataFrame:
-            per_key = rows.groupBy(*self.keys).agg(*[total.alias(name) for name, total in totals.items()])
-            return _attach(rows, per_key, self.keys)
-
         return self._each(
-            lambda rows: rows.withColumns({name: total.over(whole_key) for name, total in totals.items()}), by_join
+            lambda rows: rows.withColumns({name: total.over(whole_key) for name, total in totals.items()}),
+            lambda rows: _attach(rows, rows.groupBy(*self.keys).agg(*named(totals)), self.keys),
         )
 
-    def scan(self, order: Sequence[str], by: Sequence[str] = (), **scans: Scan) -> KeyedRows:
-        """Add calculations along each key's rows, separately for each value of the columns ``by``.
-
-        ``order`` is ascending with nulls first, and must tell the rows of a key apart.
-        """
+    def scan(self, by: Sequence[str] = (), **scans: Scan) -> KeyedRows:
+        """Add calculations along each key's rows in order, separately for each value of the columns ``by``."""
         group = [*self.keys, *by]
-        window = Window.partitionBy(*group).orderBy(*order)
+        window = Window.partitionBy(*group).orderBy(*self.order)
         return self._each(
             lambda rows: rows.withColumns({name: scan.over(window) for name, scan in scans.items()}),
-            lambda rows: _scan_in_slices(rows, group, order, scans),
+            lambda rows: _scan_in_slices(rows, group, self.order, scans),
         )
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
     def _each(self, for_ordinary: Step, for_hot: Step) -> KeyedRows:
-        return KeyedRows(self.keys, for_ordinary(self.ordinary), None if self.hot is None else for_hot(self.hot))
+        return replace(self, ordinary=for_ordinary(self.ordinary), hot=None if self.hot is None else for_hot(self.hot))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of everything that the plan scans. Spark reports a source of unknown size as huge."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
 
 
 def _scan_in_slices(rows: DataFrame, group: list[str], order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.control import CONTROL, ControlColumns
-from strongroom.functions.columns import all_of, as_flag, first_by, last_by, quoted
+from strongroom.functions.columns import all_of, as_flag, first_by, last_by
 from strongroom.functions.hashing import digest, hash_key
 from strongroom.functions.times import moment
 from strongroom.operators.joins import lookup
@@ -53,8 +53,8 @@ def repair_flags(
     has_expired = F.col(control.flag).eqNullSafe(0) & may_expire
     is_last = F.col(member[0]).isNotNull() & (F.col(control.record_id) == F.col("_last"))
     return (
-        KeyedRows.of(satellite, member)
-        .distinct()
+        KeyedRows.of(satellite, member, control.version_order)
+        .without_copies()
         .with_totals(_last=last_by(control.record_id, control.version_order))
         .rows()
         .withColumns({"old_flag": F.col(control.flag), control.flag: as_flag(is_last & ~has_expired)})
@@ -68,23 +68,24 @@ def compact(satellite: DataFrame, member: Sequence[str], control: ControlColumns
     The merged row is current if any in the run was. A row without a key or a checksum is a run of its own.
     """
     order = control.version_order
+    packed = satellite.select(*member, *order, control.checksum, control.flag, F.struct("*").alias("_whole"))
     continues_run = F.col(member[0]).isNotNull() & (F.col(control.checksum) == F.col("_before"))
 
     def merge_runs(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*member, "_run").agg(
-            first_by(F.struct(*map(quoted, satellite.columns)), order).alias("_first"),
+            first_by("_whole", order).alias("_whole"),
             F.bool_or(control.is_current).alias("_current"),
             F.count("*").alias("merged_versions"),
         )
 
     return (
-        KeyedRows.of(satellite, member)
-        .distinct()
-        .scan(order, _before=Previous(control.checksum))
-        .scan(order, _run=RunningCount(~continues_run.eqNullSafe(True)))
+        KeyedRows.of(packed, member, order)
+        .without_copies()
+        .scan(_before=Previous(control.checksum))
+        .scan(_run=RunningCount(~continues_run.eqNullSafe(True)))
         .transform(merge_runs)
         .rows()
-        .select("_first.*", "_current", "merged_versions")
+        .select("_whole.*", "_current", "merged_versions")
         .withColumn(control.flag, as_flag(F.col("_current")))
         .drop("_current")
     )

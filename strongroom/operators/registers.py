@@ -23,17 +23,19 @@ def register_inserts(
     source_key: str | None = None,
     by: Pairing = "name",
     control: ControlColumns = CONTROL,
+    unique: bool = False,
 ) -> DataFrame:
     """The source rows whose key the target does not hold under ``system``, in the target's schema.
 
     ``system`` narrows the target only; it neither filters nor stamps the source. Nor is the source
     deduplicated: a new key that comes three times is inserted three times, and a null key always is.
+    A caller who knows the source's keys to be ``unique`` can say so for a cheaper plan.
     """
     if system is None:
         raise ValueError("a hub or link is loaded for one source system, but none was given")
     source, match_key = conform(source, target.schema, key, source_key, by)
     held = target.where(F.col(control.system) == system).select(F.col(key).alias(match_key))
-    return unmatched(source, held, [match_key])
+    return unmatched(source, held, [match_key], unique=unique)
 
 
 def load_hub(target: DataFrame, source: DataFrame, key: str, system: int, **options) -> DataFrame:

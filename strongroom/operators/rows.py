@@ -31,6 +31,13 @@ def earliest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_row_per_key(rows, keys, lambda row: first_by(row, order))
 
 
+def one_of_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with equal keys are copies. The other columns are carried, never compared."""
+    return _one_row_per_key(rows, keys, F.first)
+
+
 def _one_row_per_key(rows: DataFrame, keys: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
-    rest = F.struct(*[quoted(name) for name in rows.columns if name not in keys])
-    return rows.groupBy(*keys).agg(choose(rest).alias("_row")).select(*keys, "_row.*")
+    rest = [quoted(name) for name in rows.columns if name not in keys]
+    if not rest:
+        return rows.distinct()
+    return rows.groupBy(*keys).agg(choose(F.struct(*rest)).alias("_row")).select(*keys, "_row.*")

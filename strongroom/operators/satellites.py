@@ -110,8 +110,8 @@ def screen_batch(source: DataFrame, keys: Sequence[str], control: ControlColumns
     rivalry = F.when(differs_from_range(control.checksum), "conflict").when(
         F.col(control.record_id) < F.col("_last"), "repeat"
     )
-    judged = KeyedRows.of(source.withColumn("reason", defect), keys).distinct().with_totals(**totals).rows()
-    return judged.withColumn("reason", F.coalesce("reason", rivalry)).drop(*totals)
+    records = KeyedRows.of(source.withColumn("reason", defect), keys, [control.record_id]).without_copies()
+    return records.with_totals(**totals).rows().withColumn("reason", F.coalesce("reason", rivalry)).drop(*totals)
 
 
 def _next_state(

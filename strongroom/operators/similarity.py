@@ -45,6 +45,8 @@ def near_texts(rows: DataFrame, text: str, block: Sequence[str], max_edits: int,
     ``bucket_size`` is the number of texts above which a bucket is cut again. It affects only the speed.
     """
     texts = rows.dropna(subset=[*block, text]).select(*block, F.col(text).alias("_text")).distinct()
+    # Comparing costs far more than the texts' size suggests, so Spark must not merge their partitions by size.
+    texts = texts.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     filed, probes = _entries(texts, block, 0), _entries(texts, block, max_edits)
     candidates = []
     while True:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,7 +18,7 @@ from strongroom.plans.specs import LoadSpec, TableType
 from strongroom.plans.validation import PROBLEMS, problem_of
 from strongroom.sources.catalog import Catalog
 from strongroom.sources.tables import Counts, StoredTable
-from strongroom.sources.warehouse import Sources, Targets, TargetTable
+from strongroom.sources.warehouse import Sources, Targets, TargetTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -76,8 +77,20 @@ def load_table(
     return load_spec(spec, sources, targets, by=by, control=control)
 
 
+def create_missing_targets(specs: Iterable[LoadSpec], sources: Sources, warehouse: Warehouse) -> None:
+    """Prepare a first load: give every target that does not exist its source's columns and no rows."""
+    for spec in specs:
+        if not spec.is_complete or spec.rule is None or warehouse.columns(*spec.target) is not None:
+            continue
+        if spec.src_datastore_hashkey_nm in (sources.columns(*spec.source) or []):
+            source = sources.read(*spec.source)
+            if spec.tgt_datastore_hashkey_nm not in source.columns:
+                source = source.withColumnRenamed(spec.src_datastore_hashkey_nm, spec.tgt_datastore_hashkey_nm)
+            warehouse.table(*spec.target).create(source.schema)
+
+
 def load_spec(spec: LoadSpec, sources: Sources, targets: Targets, **options) -> LoadCounts:
-    """Carry out a valid specification by the rule that it names. The options are ``load_id``, ``by`` and ``control``."""
+    """Carry out a valid specification by its rule. The options are ``load_id``, ``by`` and ``control``."""
     table, source = targets.table(*spec.target), sources.read(*spec.source)
     key = spec.tgt_datastore_hashkey_nm
     options["source_key"] = spec.src_datastore_hashkey_nm

@@ -59,6 +59,11 @@ class LoadSpec:
         """The rule that ``table_type`` names in any case, or ``None`` if it names none."""
         return next((rule for rule in TableType if rule.value == (self.table_type or "").lower()), None)
 
+    @property
+    def is_complete(self) -> bool:
+        """True if every field that all types of load need has a value."""
+        return all(getattr(self, name) for name in SPEC_COLUMNS if name != "tgt_partition_id")
+
     @property
     def source(self) -> tuple[str, str, str]:
         return self.src_dataset_nm, self.src_datastore_nm, self.project

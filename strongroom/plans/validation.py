@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from strongroom.control import CONTROL, ControlColumns
 from strongroom.errors import SchemaMismatchError
 from strongroom.operators.alignment import Pairing, pair_columns
-from strongroom.plans.specs import SPEC_COLUMNS, LoadSpec, TableType
+from strongroom.plans.specs import LoadSpec, TableType
 from strongroom.sources.warehouse import Sources
 
 # What can be wrong with a specification, in the order in which it is checked.
@@ -26,7 +26,7 @@ def problem_of(
     spec: LoadSpec, sources: Sources, targets: Sources, by: Pairing = "name", control: ControlColumns = CONTROL
 ) -> str | None:
     """The first of ``PROBLEMS`` that the specification has on its own, or ``None``. Only schemas are read."""
-    if not all(getattr(spec, name) for name in SPEC_COLUMNS if name != "tgt_partition_id"):
+    if not spec.is_complete:
         return "missing_field"
     if spec.rule is None:
         return "unknown_type"

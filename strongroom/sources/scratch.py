@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from strongroom.errors import StrongroomError
+from strongroom.functions.columns import named
 from strongroom.sources.files import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -44,7 +45,7 @@ class Checkpoint:
         spark = rows.sparkSession
         observation = Observation()
         if measures:
-            rows = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
+            rows = rows.observe(observation, *named(measures))
         self._folder = scratch_folder(spark, "checkpoint")
         rows.write.parquet(self._folder.path)
         self._folder.remove_at_exit()

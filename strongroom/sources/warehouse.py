@@ -78,27 +78,24 @@ class Warehouse:
         """``save`` several tables side by side."""
         return dict(zip(tables, in_parallel(self.spark, lambda name: self.save(dataset, name, tables[name]), tables)))
 
-    def unstack(self, dataset: str, stacked: DataFrame, by: str, names: Iterable[str]) -> None:
-        """Create each named table that does not exist yet from the rows of ``stacked`` that have its name in ``by``.
-
-        However many tables there are, the stack is read and written once.
-        """
+    def unstack(self, stacks: StackedTables, dataset: str, names: Iterable[str]) -> None:
+        """Copy those of the named tables that do not exist here yet, in one pass over their stack."""
         tables = {name: table for name in names if not (table := self.table(dataset, name)).exists()}
         if not tables:
             return
-        numbers = {name: number for number, name in enumerate(tables)}
+        by, numbers = stacks.by, {name: number for number, name in enumerate(tables)}
         parts = OwnFolder(self.root, "_import")
-        numbered = stacked.where(F.col(by).isin(list(tables))).withColumn(by, mapped(by, numbers))
+        numbered = stacks.datasets[dataset].where(F.col(by).isin(list(tables))).withColumn(by, mapped(by, numbers))
         numbered.write.partitionBy(by).parquet(parts.path)
 
-        written, schema = parts.names(), stacked.drop(by).schema
+        written = parts.names()
         for name, table in tables.items():
             folders = []
             if (part := f"{by}={numbers[name]}") in written:
                 destination = OwnFolder(table.folder, "rows")
                 parts.hand_over(part, destination)
                 folders.append(destination.name)
-            table.create(schema, folders)
+            table.create(stacks.schema(dataset, name), folders)
         parts.remove()
 
 
@@ -118,20 +115,25 @@ class ParquetFolders:
 class StackedTables:
     """Read-only sources where each dataset is one DataFrame, and the column ``by`` tells its tables apart.
 
-    A name without rows is an empty table.
+    A name without rows is an empty table. ``unused`` lists, per table, the stack's columns that it does without.
     """
 
-    def __init__(self, datasets: Mapping[str, DataFrame], by: str):
+    def __init__(self, datasets: Mapping[str, DataFrame], by: str, unused: Mapping[str, Iterable[str]] | None = None):
         self.datasets = datasets
         self.by = by
+        self._unused = unused or {}
+
+    def schema(self, dataset: str, name: str) -> StructType:
+        return StructType([column for column in self.datasets[dataset].schema if column.name not in self._hidden(name)])
 
     def columns(self, dataset: str, name: str, catalog: str | None = None) -> list[str] | None:
-        if dataset not in self.datasets:
-            return None
-        return [column for column in self.datasets[dataset].columns if column != self.by]
+        return self.schema(dataset, name).names if dataset in self.datasets else None
 
     def read(self, dataset: str, name: str, catalog: str | None = None) -> DataFrame:
-        return self.datasets[dataset].where(F.col(self.by) == name).drop(self.by)
+        return self.datasets[dataset].where(F.col(self.by) == name).drop(*self._hidden(name))
+
+    def _hidden(self, name: str) -> set[str]:
+        return {self.by, *self._unused.get(name, ())}
 
 
 def _folder_of(root: Folder, dataset: str, name: str) -> Folder:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,46 +11,56 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from strongroom.sources.scratch import scratch_folder
+from strongroom.sources.tables import StoredTable
 
-BatchLoad = Callable[[DataFrame, str], object]
 
-
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
     """Stream the Parquet files below a folder. Move each delivery in as a whole folder, so that it is seen whole."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
 
 
-def loading(stream: DataFrame, load: BatchLoad, progress_dir: str) -> DataStreamWriter:
-    """A writer that calls ``load(batch, load_id)`` for every micro-batch; add a trigger and start it.
+@dataclass(frozen=True)
+class StreamLoad:
+    """A continuous load of ``table``.
 
-    After a stop, Spark resumes from ``progress_dir`` and may deliver the last batch again. It then comes with
-    the same ``load_id``, which the stored tables recognise.
+    ``prepare`` holds the row-by-row steps, which become part of the streaming plan so that its source reads
+    only the columns in use. ``apply(batch, load_id)`` then stores each prepared micro-batch.
     """
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load(batch, f"{query_id or progress_dir}/{batch_id}")
-
-    return stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", progress_dir)
-
-
-def replay(table: DataFrame, order: str, load: BatchLoad, deliveries: int = 3) -> None:
-    """Run a streaming load over a table that has already landed, for a backfill or a rehearsal.
-
-    The table is cut into ``deliveries`` of about equal size by the column ``order``, whose equal values stay
-    together. The stream is stopped after each delivery and resumed from its saved progress for the next.
-    """
-    spark = table.sparkSession
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    bounds = table.agg(F.percentile_approx(order, shares)).first()[0] or []
-    delivery = sum(((F.col(order) > bound).cast("int") for bound in bounds), F.lit(0))
-
-    outbox, work = scratch_folder(spark, "outbox"), scratch_folder(spark, "stream")
-    table.withColumn("delivery", F.format_string("%06d", delivery)).write.partitionBy("delivery").parquet(outbox.path)
-    for name in outbox.names():
-        if name.startswith("delivery="):
-            outbox.hand_over(name, work / "inbox" / name.removeprefix("delivery="))
-            stream = read_inbox(spark, (work / "inbox").path, table.schema)
-            loading(stream, load, (work / "progress").path).trigger(availableNow=True).start().awaitTermination()
-    outbox.remove()
-    work.remove()
+    table: StoredTable
+    prepare: Callable[[DataFrame], DataFrame]
+    apply: Callable[[DataFrame, str], None]
+
+    def writer(self, stream: DataFrame, progress_dir: str) -> DataStreamWriter:
+        """A writer for the stream; give it a trigger and start it.
+
+        After a stop, Spark resumes from ``progress_dir`` and may deliver the last batch again. It then comes
+        with the same ``load_id``, which the stored tables recognise.
+        """
+
+        def apply_batch(batch: DataFrame, batch_id: int) -> None:
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.apply(batch, f"{query_id or progress_dir}/{batch_id}")
+
+        return self.prepare(stream).writeStream.foreachBatch(apply_batch).option("checkpointLocation", progress_dir)
+
+    def replay(self, landed: DataFrame, order: str, deliveries: int = 3) -> None:
+        """Run the load over a feed that has already landed, for a backfill or a rehearsal.
+
+        The feed is cut into ``deliveries`` of about equal size by the column ``order``, whose equal values stay
+        together. The stream is stopped after each delivery and resumed from its saved progress for the next.
+        """
+        spark = landed.sparkSession
+        shares = [number / deliveries for number in range(1, deliveries + 1)]
+        bounds = landed.agg(F.percentile_approx(order, shares)).first()[0] or []
+        delivery = F.format_string("%06d", sum(((F.col(order) > bound).cast("int") for bound in bounds), F.lit(0)))
+
+        outbox, work = scratch_folder(spark, "outbox"), scratch_folder(spark, "stream")
+        landed.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox.path)
+        for name in outbox.names():
+            if name.startswith("delivery="):
+                outbox.hand_over(name, work / "inbox" / name.removeprefix("delivery="))
+                stream = read_inbox(spark, (work / "inbox").path, landed.schema)
+                self.writer(stream, (work / "progress").path).trigger(availableNow=True).start().awaitTermination()
+        outbox.remove()
+        work.remove()

@@ -29,7 +29,8 @@ NEWEST_CHANGE = "newest_change_ts"
 class RegisterLoad:
     """Keeps a hub or link at one row per key: that of the first batch to bring it.
 
-    A batch must have at most one row per key.
+    A batch must have at most one row per key. It is written down first so that Spark knows its size, and
+    can send a small batch to the register's keys instead of shuffling those.
     """
 
     register: StoredTable
@@ -39,7 +40,8 @@ class RegisterLoad:
 
     def __call__(self, batch: DataFrame, load_id: str) -> None:
         held = self.register.read().where(F.col(self.control.system) == self.system)
-        self.register.append(unmatched(batch, held, self.keys), load_id)
+        with Checkpoint(batch) as rows:
+            self.register.append(unmatched(rows, held, self.keys), load_id)
 
 
 @dataclass(frozen=True)
@@ -77,11 +79,11 @@ class OrderedSatelliteLoad:
     changed: str
     control: ControlColumns = CONTROL
 
-    def create_tables(self, changes: StructType) -> None:
-        """Create the tables that do not exist yet, for changes with this schema."""
-        time_type = changes[self.changed].dataType
-        _ensure(self.stale, changes)
-        _ensure(self.satellite, StructType(list(changes)).add(self.control.flag, "integer").add(NEWEST_CHANGE, time_type))
+    def create_tables(self, changes: DataFrame) -> None:
+        """Create the tables that do not exist yet, for batches with the schema of ``changes``."""
+        versions = changes.withColumns({self.control.flag: F.lit(1), NEWEST_CHANGE: F.col(self.changed)})
+        _ensure(self.stale, changes.schema)
+        _ensure(self.satellite, versions.schema)
 
     def __call__(self, batch: DataFrame, load_id: str) -> None:
         if self.satellite.receipt(load_id) is not None:
@@ -100,11 +102,11 @@ class OrderedSatelliteLoad:
         order = ["_arrived", record_id]
         is_version, position = F.col("_version"), F.struct(*order)
         return (
-            KeyedRows.of(current.unionByName(arrived), [self.key])
-            .distinct()
-            .scan(order, _newest_yet=RunningMax(NEWEST_CHANGE))
+            KeyedRows.of(current.unionByName(arrived), [self.key], order)
+            .without_copies()
+            .scan(_newest_yet=RunningMax(NEWEST_CHANGE))
             .with_columns({"_stale": F.col(NEWEST_CHANGE) < F.col("_newest_yet")})
-            .scan(order, by=["_stale"], _before=Previous(checksum))
+            .scan(by=["_stale"], _before=Previous(checksum))
             .with_columns({"_version": ~F.col("_stale") & is_distinct(checksum, "_before")})
             .with_totals(_newest=F.max(NEWEST_CHANGE), _last=F.max(F.when(is_version, position)))
             .rows()
@@ -139,7 +141,7 @@ class RunningTotals:
         record_id = self.control.record_id
         lowest, highest = batch.agg(F.min(record_id), F.max(record_id)).first()
         earlier = self.seen.read().where(F.col(record_id).between(lowest, highest))
-        self.seen.append(unmatched(batch.dropDuplicates([record_id]), earlier, [record_id], unique=True), load_id)
+        self.seen.append(unmatched(batch.distinct(), earlier, [record_id], unique=True), load_id)
 
         parts = self.totals.read().unionByName(self._totals_of(self.seen.written_by(load_id)))
         merged = [F.sum(name).alias(name) for name in self.counts] + [F.max(name).alias(name) for name in self.maxima]
