@@ -81,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--by", choices=["name", "position"], default="name", help="how columns are paired")
     for column in fields(ControlColumns)[:4]:
         option = f"--{column.name.replace('_', '-')}-column"
-        tables.add_argument(option, dest=column.name, default=column.default, metavar="NAME", help="default: %(default)s")
+        tables.add_argument(option, dest=column.name, default=column.default, metavar="NAME", help="(%(default)s)")
 
     parser = argparse.ArgumentParser(prog="strongroom", description="Load, check and read a Data Vault with Spark.")
     commands = parser.add_subparsers(required=True)

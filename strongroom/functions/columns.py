@@ -46,6 +46,11 @@ def mapped(value: Column | str, mapping: Mapping[str, object]) -> Column:
     return F.try_element_at(F.create_map(*entries), value)
 
 
+def sum_where(condition: Column, value: Column) -> Column:
+    """Aggregate: the sum over the rows that meet the condition, or 0 without any."""
+    return F.zeroifnull(F.sum(F.when(condition, value)))
+
+
 def last_by(value: Column | str, order: Sequence[str], where: Column | None = None) -> Column:
     """Aggregate: the value in the last row by ``order``, nulls lowest, among the rows that meet ``where``."""
     position = F.struct(*order)

@@ -65,7 +65,7 @@ def satellite_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         parent: [name for name, satellite in SATELLITES.items() if satellite.parent == parent]
         for parent in {satellite.parent for satellite in SATELLITES.values()}
     }
-    parents = wallet.families("hub", "link").select(F.explode(mapped("datastore", satellites_of)).alias("datastore"), KEY)
+    parents = wallet.families("hub", "link").withColumn("datastore", F.explode(mapped("datastore", satellites_of)))
     counts = audits.coverage(wallet.table("vault_sats"), parents, KEY, per=["datastore"])
     names = literal_table(spark, [{"datastore": name} for name in SATELLITES], "datastore string")
     return names.join(counts, "datastore", "left").fillna(0)

@@ -52,7 +52,8 @@ WITH model AS (
     FROM (SELECT unnest({list(PAYLOADS)}) AS satellite)),
 p AS (
     SELECT satellite, kh_key, true AS in_parent FROM model
-    JOIN (SELECT datastore, kh_key FROM vault_hubs UNION SELECT datastore, kh_key FROM vault_links) ON datastore = parent
+    JOIN (SELECT datastore, kh_key FROM vault_hubs UNION SELECT datastore, kh_key FROM vault_links)
+        ON datastore = parent
     WHERE kh_key IS NOT NULL),
 s AS (
     SELECT datastore AS satellite, kh_key, count(*) FILTER (ai_current_flag = 1) AS current_rows

@@ -6,7 +6,7 @@ per flow, gives every target a stored table of its own, and hands the files to a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 from uuid import uuid4
 
@@ -17,7 +17,7 @@ from strongroom.control import CONTROL
 from strongroom.functions.columns import named
 from strongroom.jobs.wallet import KEY, PAYLOAD_COLUMNS, SATELLITES, Wallet, columns_of
 from strongroom.operators.rows import union_all
-from strongroom.plans.flow import Flow, FlowReport, RunJournal
+from strongroom.plans.flow import Flow, FlowReport, RunJournal, SpecFilter
 from strongroom.plans.specs import LoadSpec, write_specs
 from strongroom.session import in_parallel
 from strongroom.sources.files import OwnFolder, safe_name
@@ -53,12 +53,12 @@ class WalletFlows:
             for flow in sorted({spec.flow for spec in self.specs})
         }
 
-    def targets_in(self, dataset: str, only: Callable[[LoadSpec], bool] = lambda spec: True) -> list[str]:
+    def targets_in(self, dataset: str, only: SpecFilter = lambda spec: True) -> list[str]:
         """The names of a dataset's tables that the specifications, or ``only`` some of them, load."""
         specs = [spec for spec in self.specs if spec.tgt_dataset_nm == dataset and only(spec)]
         return sorted({spec.tgt_datastore_nm for spec in specs} - {None})
 
-    def store_targets(self, only: Callable[[LoadSpec], bool] = lambda spec: True) -> None:
+    def store_targets(self, only: SpecFilter = lambda spec: True) -> None:
         """Copy from the vault the targets that the warehouse lacks."""
 
         def store(dataset: str) -> None:
@@ -66,7 +66,7 @@ class WalletFlows:
 
         in_parallel(self.spark, store, _VAULT)
 
-    def run(self, journal: RunJournal | None = None, only: Callable[[LoadSpec], bool] = lambda spec: True) -> FlowReport:
+    def run(self, journal: RunJournal | None = None, only: SpecFilter = lambda spec: True) -> FlowReport:
         flow = Flow(self.spark, self.staged, self.warehouse, journal)
         return flow.run(list(self.files.values()), only).check(tolerate=_REPORTED)
 

@@ -101,8 +101,8 @@ def same_as_match_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
     model_dir = OwnFolder(wallet.warehouse.root / "models", "same_as").path
     matching.train(examples.where(~F.col("held_out")), "is_same").save(model_dir)
-    scored = matching.score(matching.load_model(model_dir), examples).select("review_id", "held_out", "is_same", "score")
-    scored = wallet.warehouse.save("matching", "scores", scored)
+    scored = matching.score(matching.load_model(model_dir), examples)
+    scored = wallet.warehouse.save("matching", "scores", scored.select("review_id", "held_out", "is_same", "score"))
 
     quality = {"model": model_dir, "held_out_auc": matching.area_under_roc(scored.where("held_out"), "is_same")}
     log.info("same-as model %(model)s has a held-out area under the ROC curve of %(held_out_auc)s", quality)

@@ -26,7 +26,7 @@ _CARD_SETS = loaded_satellite(
 )
 MULTI_ACTIVE_SET_LOAD = f"""
 WITH kept AS (
-    SELECT * FROM staged_sats WHERE datastore = 'sat_account_card' AND kh_key IS NOT NULL AND ax_sub_sequence IS NOT NULL
+    FROM staged_sats WHERE datastore = 'sat_account_card' AND kh_key IS NOT NULL AND ax_sub_sequence IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY kh_key, ax_sub_sequence ORDER BY record_id DESC) = 1)
 SELECT record_id, kh_key, ax_sub_sequence, ah_checksum, ai_current_flag, card_kind, card_last4 FROM {_CARD_SETS}
 """

@@ -30,7 +30,7 @@ from strongroom.operators.joins import lookup
 from strongroom.operators.keyed import KeyedRows
 from strongroom.operators.rows import stack
 from strongroom.session import in_parallel
-from strongroom.sources.scratch import Checkpoint
+from strongroom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -117,15 +117,15 @@ def hash_key_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     link, has_key = wallet.vault(name).distinct(), F.col("new_key").isNotNull()
     new_parents = [F.col("new_parents")[parent].alias(parent.replace("kh_", "new_")) for parent in parents]
-    with Checkpoint(maintenance.rekey_link(link, business_keys, "sha256")) as rekeyed:
-        tables = {
-            name: rekeyed.where(has_key).select(
-                "record_id", F.col("new_key").alias(KEY), "ai_src_system", "load_ts", "new_parents.*"
-            ),
-            f"{name}_quarantine": rekeyed.where(~has_key).select(*link.columns),
-            f"{name}_key_map": rekeyed.select("record_id", F.col(KEY).alias("old_key"), "new_key", *new_parents),
-        }
-        return wallet.warehouse.save_all("migration", tables)[f"{name}_key_map"]
+    rekeyed = materialize(maintenance.rekey_link(link, business_keys, "sha256"))
+    tables = {
+        name: rekeyed.where(has_key).select(
+            "record_id", F.col("new_key").alias(KEY), "ai_src_system", "load_ts", "new_parents.*"
+        ),
+        f"{name}_quarantine": rekeyed.where(~has_key).select(*link.columns),
+        f"{name}_key_map": rekeyed.select("record_id", F.col(KEY).alias("old_key"), "new_key", *new_parents),
+    }
+    return wallet.warehouse.save_all("migration", tables)[f"{name}_key_map"]
 
 
 def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,7 +135,7 @@ def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     warning, and the erasure is complete only when the storage's owner has deleted them.
     """
     wallet = Wallet(spark, data_dir, out_dir)
-    record = wallet.warehouse.table("erasure", "erased_keys")
+    deleted = materialize(latest_account_images(wallet.table("landed_accounts")).where(is_deletion()).select(KEY))
 
     def erase(name: str) -> DataFrame:
         table = wallet.stored(name)
@@ -144,8 +144,8 @@ def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
             log.warning("%s is no longer read but may still hold erased data", folder)
         return table.read(notes="erased boolean")
 
-    with Checkpoint(latest_account_images(wallet.table("landed_accounts")).where(is_deletion()).select(KEY)) as deleted:
-        rows = stack(dict(zip(PERSONAL_SATELLITES, in_parallel(spark, erase, PERSONAL_SATELLITES))), "datastore")
-    record.replace(rows.where("erased").groupBy(KEY, "datastore").agg(F.count("*").alias("erased_rows")))
+    rows = stack(dict(zip(PERSONAL_SATELLITES, in_parallel(spark, erase, PERSONAL_SATELLITES))), "datastore")
+    erased_keys = rows.where("erased").groupBy(KEY, "datastore").agg(F.count("*").alias("erased_rows"))
+    wallet.warehouse.save("erasure", "erased_keys", erased_keys)
     attributes = [column for name in PERSONAL_SATELLITES for column in ACCOUNT_PAYLOADS[name]]
     return rows.select("datastore", "record_id", KEY, "ah_checksum", "ai_current_flag", "erased", *attributes)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strongroom.functions.columns import sum_where
 from strongroom.jobs.feeds import is_deletion
 from strongroom.jobs.wallet import (
     ACCOUNT_PAYLOADS,
@@ -47,7 +48,7 @@ def attribute_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("column_name", F.explode("payload"))
         .join(patterns, "datastore", "left")
         .groupBy("datastore", "column_name")
-        .agg(*[F.zeroifnull(F.sum(F.when(test, F.col("transitions")))).alias(name) for name, test in counted_if.items()])
+        .agg(*[sum_where(test, F.col("transitions")).alias(name) for name, test in counted_if.items()])
         .withColumn("change_rate", F.try_divide("changes", "transitions"))
     )
 

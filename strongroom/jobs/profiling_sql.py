@@ -37,7 +37,8 @@ WITH loaded AS (
 days AS (
     SELECT family, datastore, load_date, count(*) AS rows_loaded,
         count(DISTINCT kh_key) FILTER (load_date = first_date) AS new_keys
-    FROM (SELECT *, min(load_date) OVER (PARTITION BY family, datastore, kh_key) AS first_date FROM loaded) GROUP BY ALL)
+    FROM (SELECT *, min(load_date) OVER (PARTITION BY family, datastore, kh_key) AS first_date FROM loaded)
+    GROUP BY ALL)
 SELECT *, (sum(rows_loaded) OVER w)::BIGINT AS total_rows,
     (load_date - lag(load_date) OVER w)::INT AS days_since_previous
 FROM days WINDOW w AS (PARTITION BY family, datastore ORDER BY load_date)

@@ -26,7 +26,7 @@ from strongroom.operators.joins import unmatched
 from strongroom.operators.rows import latest_rows, stack, union_all
 from strongroom.plans.loads import store_keys, store_versions
 from strongroom.session import in_parallel
-from strongroom.sources.scratch import Checkpoint, materialize
+from strongroom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -43,14 +43,14 @@ def stage_account_satellites(spark: SparkSession, data_dir: str, out_dir: str |
     """Split the latest image of every live account into four staged satellites, each with a checksum of its own."""
     wallet = Wallet(spark, data_dir, out_dir)
     attributes = [name for payload in ACCOUNT_PAYLOADS.values() for name in payload]
-    with Checkpoint(latest_account_images(wallet.table("landed_accounts"), *attributes).where(~is_deletion())) as live:
-        satellites = {
-            name: live.select(KEY, "record_id", *payload).withColumns(
-                {"ah_checksum": checksum(live, payload), "ai_current_flag": F.lit(1)}
-            )
-            for name, payload in ACCOUNT_PAYLOADS.items()
-        }
-        stored = wallet.warehouse.save_all("staging", satellites)
+    live = materialize(latest_account_images(wallet.table("landed_accounts"), *attributes).where(~is_deletion()))
+    satellites = {
+        name: live.select(KEY, "record_id", *payload).withColumns(
+            {"ah_checksum": checksum(live, payload), "ai_current_flag": F.lit(1)}
+        )
+        for name, payload in ACCOUNT_PAYLOADS.items()
+    }
+    stored = wallet.warehouse.save_all("staging", satellites)
     return stack(stored, "datastore").select("datastore", KEY, "record_id", "ah_checksum", "ai_current_flag")
 
 
@@ -75,16 +75,13 @@ def stage_account_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the merchant files into a typed staged table, and quarantine the bad lines with their text and problem."""
     wallet, schema = Wallet(spark, data_dir, out_dir), StructType.fromDDL(MERCHANT_FILE)
-    is_good = F.col("problem").isNull()
-    with Checkpoint(parse_lines(wallet.table("landed_merchants").distinct(), "line", schema, "|")) as parsed:
-        good = parsed.where(is_good).select("record_id", "landed_ts", *schema.names)
-        hashes = {KEY: hash_key("merchant_code"), "ah_checksum": checksum(good, SATELLITES["sat_merchant"].payload)}
-        tables = {
-            "sat_merchant": good.withColumns(hashes),
-            "sat_merchant_quarantine": parsed.where(~is_good).drop(*schema.names),
-        }
-        stored = wallet.warehouse.save_all("staging", tables)
-    return union_all(stored.values()).select("record_id", "problem", KEY, "ah_checksum", *schema.names)
+    parsed = materialize(parse_lines(wallet.table("landed_merchants").distinct(), "line", schema, "|"))
+    good = parsed.where(F.col("problem").isNull()).select("record_id", "landed_ts", *schema.names)
+    hashes = {KEY: hash_key("merchant_code"), "ah_checksum": checksum(good, SATELLITES["sat_merchant"].payload)}
+
+    staged = wallet.warehouse.save("staging", "sat_merchant", good.withColumns(hashes))
+    bad = wallet.warehouse.save("quarantine", "landed_merchants", parsed.dropna(subset="problem").drop(*schema.names))
+    return union_all([staged, bad]).select("record_id", "problem", KEY, "ah_checksum", *schema.names)
 
 
 def transactions_landing_to_vault(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -67,7 +67,8 @@ def _register_from_landing(table: str, datastore: str, key: str) -> str:
 
 def _satellite_from_landing(entity: str) -> str:
     target = f"""(
-        SELECT kh_key, ah_checksum, ai_current_flag, false AS is_new FROM vault_sats WHERE datastore = 'sat_{entity}')"""
+        SELECT kh_key, ah_checksum, ai_current_flag, false AS is_new
+        FROM vault_sats WHERE datastore = 'sat_{entity}')"""
     source = f"""(
         SELECT kh_{entity} AS kh_key, {entity}_checksum AS ah_checksum, ai_current_flag, true AS is_new FROM staged
         QUALIFY row_number() OVER (PARTITION BY kh_{entity} {LAST_CHANGED}) = 1)"""

@@ -24,8 +24,8 @@ FROM ({STAGE_TRANSACTIONS}) WHERE NOT EXISTS (
 
 STREAM_SATELLITE_LOAD = f"""
 WITH changes AS (
-    SELECT DISTINCT record_id, {hashed("transaction_no")} AS kh_key, {hashed("status", "txn_ts", "memo")} AS ah_checksum,
-        changed_ts, status
+    SELECT DISTINCT record_id, {hashed("transaction_no")} AS kh_key,
+        {hashed("status", "txn_ts", "memo")} AS ah_checksum, changed_ts, status
     FROM landed_transactions WHERE transaction_no IS NOT NULL AND changed_ts IS NOT NULL),
 versions AS (
     FROM changes c WHERE NOT EXISTS (

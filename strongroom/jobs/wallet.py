@@ -21,7 +21,8 @@ from strongroom.sources.warehouse import Warehouse
 
 _HUBS = "record_id long, datastore string, kh_key string, ai_src_system int, load_ts timestamp_ntz, business_key string"
 _LINKS = """record_id long, datastore string, kh_key string, ai_src_system int, load_ts timestamp_ntz,
-    kh_transaction string, kh_account string, kh_merchant string, kh_provider string, kh_master string, kh_owner string"""
+    kh_transaction string, kh_account string, kh_merchant string, kh_provider string,
+    kh_master string, kh_owner string"""
 _SATS = """record_id long, datastore string, kh_key string, ax_sub_sequence int, ah_checksum string,
     ai_current_flag int, load_ts timestamp_ntz, name string, category string, status string, tags array<string>,
     balance decimal(18,2), credit_limit decimal(18,2), province string, city string, postal_code string, tier int,
@@ -173,7 +174,7 @@ class Wallet:
         """A whole stacked table in the warehouse. At first it refers to the files in ``data_dir``; none is copied."""
         table = self.warehouse.table("vault", name)
         if not table.exists():
-            table.create(self.table_as_found(name).schema, [self._files_of(name).uri])
+            table.create(self.table_as_found(name).schema, [self._files_of(name)])
         return table
 
     def _files_of(self, name: str) -> Folder:

@@ -167,12 +167,15 @@ def _finding(staged: Column, current: Column) -> Column:
 
 def _of_suspect_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The records of keys found on both sides, unless each side has one content and the two give no finding."""
-    staged, current = F.col("_a_staged"), F.col("_a_current")
-    is_mixed = (staged != F.col("_z_staged")) | (current != F.col("_z_current"))
+    staged, current = F.col("_lowest_staged"), F.col("_lowest_current")
+    is_mixed = (staged != F.col("_highest_staged")) | (current != F.col("_highest_current"))
     return (
         KeyedRows.of(records, keys)
         .with_totals(
-            _a_staged=F.min("staged"), _z_staged=F.max("staged"), _a_current=F.min("current"), _z_current=F.max("current")
+            _lowest_staged=F.min("staged"),
+            _highest_staged=F.max("staged"),
+            _lowest_current=F.min("current"),
+            _highest_current=F.max("current"),
         )
         .rows()
         .where(staged.isNotNull() & current.isNotNull() & (is_mixed | _finding(staged, current).isNotNull()))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.control import CONTROL, ControlColumns
-from strongroom.functions.columns import all_filled, named
+from strongroom.functions.columns import all_filled, named, sum_where
 from strongroom.operators.joins import lookup
 from strongroom.operators.rows import union_all
 
@@ -137,25 +137,25 @@ def load_metrics(
         *[
             F.struct(
                 F.sum(side).alias("rows"),
-                _sum_where(comparable, F.col(side)).alias("comparable"),
-                _sum_where(shared, F.col(side)).alias("shared"),
+                sum_where(comparable, F.col(side)).alias("comparable"),
+                sum_where(shared, F.col(side)).alias("shared"),
                 F.count_if(comparable & (F.col(side) > 0)).alias("checksums"),
             ).alias(side)
             for side in ("staged", "current")
         ],
-        _sum_where(shared, _pairs(staged, current)).alias("equal_pairs"),
+        sum_where(shared, _pairs(staged, current)).alias("equal_pairs"),
     )
 
     matched = all_filled(keys) & (staged["rows"] > 0) & (current["rows"] > 0)
     superseded = _differing_rows(current, staged)
     totals = per_key.groupBy(*per).agg(
-        _sum_where(~matched, staged["rows"]).alias("new_rows"),
-        _sum_where(matched, _pairs(staged["comparable"], current["comparable"]) - F.col("equal_pairs"))
+        sum_where(~matched, staged["rows"]).alias("new_rows"),
+        sum_where(matched, _pairs(staged["comparable"], current["comparable"]) - F.col("equal_pairs"))
         .cast("long")
         .alias("changed_rows"),
-        _sum_where(matched, staged["rows"] - _differing_rows(staged, current)).alias("unchanged_rows"),
-        _sum_where(matched, superseded).alias("superseded_rows"),
-        _sum_where(~matched & expires, current["rows"]).alias("expired_rows"),
+        sum_where(matched, staged["rows"] - _differing_rows(staged, current)).alias("unchanged_rows"),
+        sum_where(matched, superseded).alias("superseded_rows"),
+        sum_where(~matched & expires, current["rows"]).alias("expired_rows"),
         (F.count_if((superseded > 0) & (staged["rows"] > 1)) > 0).alias("would_refuse"),
     )
     counts = ["new_rows", "changed_rows", "unchanged_rows", "superseded_rows", "expired_rows"]
@@ -180,7 +180,3 @@ def _differing_rows(side: Column, other: Column) -> Column:
 def _pairs(left: Column, right: Column) -> Column:
     """The product of two row counts, which for a hot key can pass 64 bits."""
     return left.cast("decimal(18,0)") * right.cast("decimal(18,0)")
-
-
-def _sum_where(condition: Column, value: Column) -> Column:
-    return F.zeroifnull(F.sum(F.when(condition, value)))

@@ -9,7 +9,9 @@ from pyspark.sql.types import ArrayType, DataType, DateType, StringType, StructT
 from strongroom.functions.text import strict_date
 
 
-def parse_lines(lines: DataFrame, line: str, schema: StructType, delimiter: str, list_delimiter: str = ",") -> DataFrame:
+def parse_lines(
+    lines: DataFrame, line: str, schema: StructType, delimiter: str, list_delimiter: str = ","
+) -> DataFrame:
     """Add the typed fields of ``schema``, whose first is the key, and a ``problem`` that is null for good lines.
 
     The problem is the first of ``empty``, ``field_count``, ``header``, ``no_key`` and, for a field that is not

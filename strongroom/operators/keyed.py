@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.columns import is_distinct, named
 from strongroom.operators.rows import one_of_each
+from strongroom.session import input_bytes, shuffle_partitions
 from strongroom.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.strongroom.hotKeyRows"
@@ -34,11 +35,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     key columns and shuffles next to nothing. Neither result fetched here can have more rows than buckets.
     Inputs of a few megabytes, which a single task would read anyway, are not counted at all.
     """
-    conf = rows.sparkSession.conf
-    least_rows = int(conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
-    if _input_bytes(rows) < least_rows * _STORED_ROW_BYTES:
+    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
+    if input_bytes(rows) < least_rows * _STORED_ROW_BYTES:
         return None
-    buckets = max(int(conf.get("spark.sql.shuffle.partitions")), _FEWEST_BUCKETS)
+    buckets = max(shuffle_partitions(rows.sparkSession), _FEWEST_BUCKETS)
     key_hash = F.xxhash64(*keys)
     bucket = F.pmod(key_hash, F.lit(buckets))
 
@@ -218,12 +218,6 @@ class KeyedRows:
         return replace(self, ordinary=for_ordinary(self.ordinary), hot=None if self.hot is None else for_hot(self.hot))
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of everything that the plan scans. Spark reports a source of unknown size as huge."""
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
-
-
 def _scan_in_slices(rows: DataFrame, group: list[str], order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
     # Spark draws range bounds anew for every job, so the slices are written down before they are read twice.
     sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.joins import lookup
 from strongroom.operators.rows import union_all
+from strongroom.session import shuffle_partitions
 from strongroom.sources.scratch import Checkpoint, materialize
 
 
@@ -46,7 +47,7 @@ def near_texts(rows: DataFrame, text: str, block: Sequence[str], max_edits: int,
     """
     texts = rows.dropna(subset=[*block, text]).select(*block, F.col(text).alias("_text")).distinct()
     # Comparing costs far more than the texts' size suggests, so Spark must not merge their partitions by size.
-    texts = texts.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    texts = texts.repartition(shuffle_partitions(rows.sparkSession))
     filed, probes = _entries(texts, block, 0), _entries(texts, block, max_edits)
     candidates = []
     while True:

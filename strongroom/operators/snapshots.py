@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.control import CONTROL, ControlColumns
-from strongroom.functions.columns import as_flag, is_distinct
+from strongroom.functions.columns import as_flag, is_distinct, sum_where
 from strongroom.operators.keyed import RunningMax
 
 
@@ -49,7 +49,7 @@ def completeness(rows: DataFrame, keys: Sequence[str], day: str, tolerated_loss:
         .groupBy(day)
         .agg(
             F.zeroifnull(F.sum("count")).alias("key_count"),
-            F.zeroifnull(F.sum(F.when(F.col("_last_seen") == F.col("previous_day"), F.col("count")))).alias("_kept"),
+            sum_where(F.col("_last_seen") == F.col("previous_day"), F.col("count")).alias("_kept"),
         )
         .select(
             day,

@@ -28,6 +28,7 @@ from strongroom.sources.warehouse import Sources, Targets
 log = logging.getLogger(__name__)
 
 Outcome = Literal["loaded", "invalid", "refused", "failed"]
+SpecFilter = Callable[[LoadSpec], bool]
 SpecCheck = Callable[[LoadSpec], str | None]
 
 
@@ -120,7 +121,7 @@ class Flow:
         """Each entry of the files with its problem, or ``None``. No table is changed."""
         return find_problems(read_specs(self.spark, spec_files), self.sources, self.targets, self.by, self.control)
 
-    def run(self, spec_files: Sequence[str], only: Callable[[LoadSpec], bool] = lambda spec: True) -> FlowReport:
+    def run(self, spec_files: Sequence[str], only: SpecFilter = lambda spec: True) -> FlowReport:
         """Validate the files together, then run their valid entries, or ``only`` some of them."""
         return self._run({spec: problem for spec, problem in self.validate(spec_files).items() if only(spec)})
 

@@ -1,0 +1,64 @@
+"""How a stored satellite is partitioned, so that a load rewrites little more than it changes."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+
+from strongroom.control import CONTROL, ControlColumns
+from strongroom.operators.joins import lookup
+from strongroom.session import input_bytes
+from strongroom.sources.warehouse import TargetTable
+
+REWRITE_SETTING = "spark.strongroom.rewriteBytes"
+_REWRITE_BYTES = 1 << 30
+_CLOSED = "closed"
+
+
+@dataclass(frozen=True)
+class SatelliteLayout:
+    """Closed rows lie in a partition that no load reads, and current rows in one per month of the column ``time``.
+
+    Most keys, such as those of transactions, soon stop changing, so batches leave the older months alone.
+    A satellite without that column keeps all its current rows together.
+    """
+
+    table: TargetTable
+    time: str
+    control: ControlColumns = CONTROL
+
+    @property
+    def partition(self) -> Column:
+        """The name of a row's partition."""
+        return F.when(self.control.is_current, F.concat_ws("-", F.lit("current"), self._month)).otherwise(_CLOSED)
+
+    @property
+    def current_partitions(self) -> set[str]:
+        return self.table.partitions - {_CLOSED}
+
+    def partitions_with(self, keys: DataFrame) -> set[str]:
+        """The partitions that have a current row for any of the keys, found from the key and time columns alone.
+
+        Below ``spark.strongroom.rewriteBytes`` of current rows, looking saves nothing and all are returned.
+        """
+        names = self.current_partitions
+        if len(names) < 2:
+            return names
+        current = self.table.read_partitions(names)
+        if input_bytes(current) < int(keys.sparkSession.conf.get(REWRITE_SETTING, str(_REWRITE_BYTES))):
+            return names
+        matches = lookup(current, keys.distinct(), keys.columns, "left_semi")
+        return names.intersection(matches.agg(F.collect_set(self.partition)).first()[0])
+
+    @property
+    def _month(self) -> Column:
+        """The first day of the row's month. It must not depend on the zone of the session that happens to load."""
+        data_type = {column.name: column.dataType for column in self.table.schema}.get(self.time)
+        if isinstance(data_type, TimestampType):
+            return F.trunc(F.date_from_unix_date((F.unix_seconds(self.time) / 86_400).cast("int")), "month")
+        if isinstance(data_type, (TimestampNTZType, DateType)):
+            return F.trunc(F.col(self.time).cast("date"), "month")
+        return F.lit(None)

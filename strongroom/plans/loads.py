@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from strongroom.control import CONTROL, ControlColumns
 from strongroom.errors import AmbiguousBatchError, InvalidSpecError
 from strongroom.operators import satellites
-from strongroom.operators.alignment import Pairing
+from strongroom.operators.alignment import Pairing, conform
 from strongroom.operators.registers import register_inserts
+from strongroom.plans.layout import SatelliteLayout
 from strongroom.plans.specs import LoadSpec, TableType
 from strongroom.plans.validation import PROBLEMS, problem_of
 from strongroom.sources.catalog import Catalog
@@ -117,19 +118,27 @@ def store_versions(
     source: DataFrame,
     key: str,
     *,
-    load_id: str | None = None,
+    multi_active: bool = False,
+    snapshot: bool = False,
+    source_key: str | None = None,
+    by: Pairing = "name",
     control: ControlColumns = CONTROL,
-    **options,
+    load_id: str | None = None,
 ) -> LoadCounts:
-    """Apply ``satellite_actions``, whose options this takes, to a stored satellite.
+    """Apply ``satellite_actions`` to those partitions of a stored satellite that the source can affect.
 
     Closed and inserted rows become visible together. An ambiguous batch is noticed during the write, which
     is then discarded; sound batches thus pay for no separate check.
     """
     if (counts := table.receipt(load_id)) is not None:
         return LoadCounts(**counts)
+    source, match_key = conform(source, table.schema, key, source_key, by)
+    layout = SatelliteLayout(table, control.load_time, control)
+    affected = layout.current_partitions if snapshot else layout.partitions_with(source.select(match_key).toDF(key))
+    rule = {"multi_active": multi_active, "snapshot": snapshot, "source_key": match_key, "control": control}
+
     seen, action = Observation(), F.col(satellites.ACTION)
-    rows = satellites.satellite_actions(table.read_active(), source, key, control=control, **options).observe(
+    rows = satellites.satellite_actions(table.read_partitions(affected), source, key, **rule).observe(
         seen,
         F.count_if(action.isin(satellites.INSERT_NEW, satellites.INSERT_CHANGED)).alias("inserted"),
         F.count_if(action.isin(satellites.CLOSE_CHANGED, satellites.CLOSE_ABSENT)).alias("closed"),
@@ -142,7 +151,7 @@ def store_versions(
             raise AmbiguousBatchError(f"repeated keys in the batch would change {contested} current rows")
         return counts
 
-    return LoadCounts(**table.revise(rows, control.is_current, load_id, audit))
+    return LoadCounts(**table.replace_partitions(affected, rows, layout.partition, load_id, audit))
 
 
 def change_feed(satellite: StoredTable, load_id: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Spark sessions, and running independent Spark jobs side by side in one of them."""
+"""Starting a Spark session, asking it about sizes, and running independent jobs side by side in it."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,8 +20,8 @@ _SETTINGS = {
     # Joins rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A satellite load writes current and closed rows to two folders; this spares it a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A satellite load writes to a few partitions at once; this spares it a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
 }
 
 
@@ -41,6 +41,18 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     return build_session(settings={**local, **(settings or {})})
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that the plan scans. Spark reports a source of unknown size as huge."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], workers: int = PARALLEL_JOBS
 ) -> list[Result]:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
+from collections.abc import Collection
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,6 +16,8 @@ from strongroom.functions.columns import quoted
 from strongroom.sources.files import Folder, OwnFolder, safe_name
 from strongroom.sources.tables import Audit, Counts
 
+log = logging.getLogger(__name__)
+
 
 class Catalog:
     """The session's catalogs. Sources may be views; a missing catalog name means the current one."""
@@ -24,8 +29,11 @@ class Catalog:
         return CatalogTable(self.spark, [part for part in (catalog, dataset, name) if part])
 
     def columns(self, dataset: str, name: str, catalog: str | None = None) -> list[str] | None:
-        table = self.table(dataset, name, catalog)
-        return table.schema.names if self.spark.catalog.tableExists(table.name) else None
+        try:
+            return self.read(dataset, name, catalog).columns
+        except AnalysisException as error:
+            log.warning("%s.%s cannot be read: %s", dataset, name, error.getCondition())
+            return None
 
     def read(self, dataset: str, name: str, catalog: str | None = None) -> DataFrame:
         return self.table(dataset, name, catalog).read()
@@ -50,10 +58,14 @@ class CatalogTable:
     def schema(self) -> StructType:
         return self.read().schema
 
+    @property
+    def partitions(self) -> set[str]:
+        return set()
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def read_active(self) -> DataFrame:
+    def read_partitions(self, names: Collection[str]) -> DataFrame:
         return self.read()
 
     def receipt(self, load_id: str | None) -> Counts | None:
@@ -63,7 +75,10 @@ class CatalogTable:
         self._own_columns(rows).write.insertInto(self.name)
         return audit()
 
-    def revise(self, rows: DataFrame, active: Column, load_id: str | None = None, audit: Audit = dict) -> Counts:
+    def replace_partitions(
+        self, names: Collection[str], rows: DataFrame, by: Column, load_id: str | None = None, audit: Audit = dict
+    ) -> Counts:
+        """Replace all rows, since none is ever filed in a partition here."""
         details = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
         file_format = details.get("provider", "").lower()
         if file_format not in ("parquet", "orc") or details.get("partition_columns") or details.get("num_buckets"):

@@ -84,6 +84,7 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         file_system, folder = self._locate(self.path)
         file_system.delete(folder, True)
+        file_system.cancelDeleteOnExit(folder)
 
     def remove_at_exit(self) -> None:
         file_system, folder = self._locate(self.path)

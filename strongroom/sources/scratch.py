@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +16,8 @@ from strongroom.sources.files import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder inside the one named by ``spark.checkpoint.dir``.
@@ -38,7 +43,7 @@ class Checkpoint:
     Parquet is used instead of ``DataFrame.checkpoint`` so that later steps can prune columns and plan
     joins from true sizes. ``rows`` reads the copy, and ``measures`` holds the values of the aggregates
     given as keywords, taken during the write. The copy goes when the application ends, or earlier on
-    ``release`` or at the end of a ``with`` block.
+    ``release`` or at the end of a ``scratch_scope``.
     """
 
     def __init__(self, rows: DataFrame, **measures: Column):
@@ -49,19 +54,23 @@ class Checkpoint:
         self._folder = scratch_folder(spark, "checkpoint")
         rows.write.parquet(self._folder.path)
         self._folder.remove_at_exit()
+        if (scope := _scope.get()) is not None:
+            scope.callback(self.release)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
         self.measures = observation.get if measures else {}
 
     def release(self) -> None:
         self._folder.remove()
 
-    def __enter__(self) -> DataFrame:
-        return self.rows
-
-    def __exit__(self, *error: object) -> None:
-        self.release()
-
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, for a result that several later steps read."""
     return Checkpoint(rows).rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the checkpoints that this thread makes inside the block. Whatever they feed must be stored by then."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -8,12 +8,11 @@ folders make up the table. A job that stops before that leaves files that nobody
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strongroom.errors import SchemaMismatchError, TableStateError
@@ -24,7 +23,7 @@ Counts = dict[str, int]
 Audit = Callable[[], Counts]
 
 LOADS_REMEMBERED = 1000
-_PART = "strongroom_part"
+_PARTITION = "strongroom_partition"
 
 
 @dataclass(frozen=True)
@@ -33,22 +32,14 @@ class _Commit:
 
     version: int = 0
     schema: dict = field(default_factory=dict)
-    active: list[str] = field(default_factory=list)
-    settled: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
     counts: Counts = field(default_factory=dict)
 
-    @property
-    def folders(self) -> list[str]:
-        return self.active + self.settled
-
 
 class StoredTable:
     """A table as it stood when this object first looked at it, plus the changes made through the object.
 
-    Rows are either *active*, which a later load may still change, or *settled*, which none will.
-    A satellite load reads and rewrites only the active ones, so its cost does not grow with history.
-
     All writes take the same two options:
 
     * ``load_id`` makes a write safe to repeat: a table that has taken this load ignores it.
@@ -78,11 +69,17 @@ class StoredTable:
             raise TableStateError(f"there is no table at {self.folder.path}")
         return StructType.fromJson(self._head.schema)
 
+    @property
+    def partitions(self) -> set[str]:
+        """The partitions into which ``replace_partitions`` has filed rows. Rows written otherwise are unfiled."""
+        return set(map(_partition_of, self._head.folders)) - {None}
+
     def read(self, notes: str = "") -> DataFrame:
         return self._scan(self._head.folders, notes)
 
-    def read_active(self) -> DataFrame:
-        return self._scan(self._head.active)
+    def read_partitions(self, names: Collection[str]) -> DataFrame:
+        """The rows in the named partitions, and all unfiled ones."""
+        return self._scan([folder for folder in self._head.folders if _partition_of(folder) in (None, *names)])
 
     def added_since(self, version: int, notes: str = "") -> DataFrame:
         """The rows in files written after ``version``; for a table that is only appended to, its new rows."""
@@ -97,26 +94,27 @@ class StoredTable:
         """The counts of a recent load, or ``None`` if the table has not taken it."""
         return self._commit_at(self._head.loads[load_id]).counts if load_id in self._head.loads else None
 
-    def create(self, schema: StructType, existing: Sequence[str] = ()) -> None:
-        """Create the table, empty or over existing Parquet paths, which are read in place and never changed.
-
-        A path without a scheme is taken to lie in the table's own folder.
-        """
+    def create(self, schema: StructType, existing: Sequence[Folder] = ()) -> None:
+        """Create the table, empty or over ``existing`` Parquet data, which is read in place and never changed."""
         if self.exists():
             raise TableStateError(f"there is a table at {self.folder.path} already")
-        self._publish(_Commit(1, schema.toNullable().jsonValue(), list(existing)))
+        folders = [folder.uri.removeprefix(f"{self.folder.uri}/") for folder in existing]
+        self._publish(_Commit(1, schema.toNullable().jsonValue(), folders))
 
     def append(self, rows: DataFrame, load_id: str | None = None, audit: Audit = dict) -> Counts:
         """Add rows, creating the table if need be."""
-        return self._change(rows, None, self._head.active, self._head.settled, load_id, audit)
+        return self._change(self._head.folders, rows, None, load_id, audit)
 
     def replace(self, rows: DataFrame, load_id: str | None = None, audit: Audit = dict) -> Counts:
         """Replace all rows, creating the table if need be. ``rows`` may be computed from the table itself."""
-        return self._change(rows, None, [], [], load_id, audit)
+        return self._change([], rows, None, load_id, audit)
 
-    def revise(self, rows: DataFrame, active: Column, load_id: str | None = None, audit: Audit = dict) -> Counts:
-        """Replace the active rows. Those of ``rows`` that do not meet ``active`` are settled for good."""
-        return self._change(rows, active, [], self._head.settled, load_id, audit)
+    def replace_partitions(
+        self, names: Collection[str], rows: DataFrame, by: Column, load_id: str | None = None, audit: Audit = dict
+    ) -> Counts:
+        """Replace what ``read_partitions(names)`` returns, filing each row in the partition that ``by`` names."""
+        kept = [folder for folder in self._head.folders if _partition_of(folder) not in (None, *names)]
+        return self._change(kept, rows, by, load_id, audit)
 
     def purge(self) -> list[str]:
         """Remove the replaced folders that this object wrote, and return the paths of all other unused ones.
@@ -124,34 +122,26 @@ class StoredTable:
         What earlier runs left behind is not removed, as their readers may still be at work. That is for
         the retention job of whoever owns the storage.
         """
-        unused = []
+        in_use, unused = set(self._head.folders), []
         for name in self.folder.names():
-            if name.startswith("rows-") and name not in self._head.folders:
-                parts = [f"{name}/{part}" for part in (self.folder / name).names() if part.startswith(_PART)]
-                replaced = [part for part in parts if part not in self._head.folders]
-                if replaced != parts:
-                    unused += replaced
-                elif name in self._own_folders:
-                    self._own_folders.pop(name).remove()
-                else:
-                    unused.append(name)
+            if name in in_use or not name.startswith("rows-"):
+                continue
+            if any(folder.startswith(f"{name}/") for folder in in_use):
+                entries = {f"{name}/{entry}" for entry in (self.folder / name).names()}
+                unused += sorted(filter(_partition_of, entries - in_use))
+            elif name in self._own_folders:
+                self._own_folders.pop(name).remove()
+            else:
+                unused.append(name)
         return [self._path_of(folder) for folder in unused]
 
-    def _change(
-        self,
-        rows: DataFrame,
-        active: Column | None,
-        kept_active: list[str],
-        kept_settled: list[str],
-        load_id: str | None,
-        audit: Audit,
-    ) -> Counts:
+    def _change(self, kept: list[str], rows: DataFrame, by: Column | None, load_id: str | None, audit: Audit) -> Counts:
         if (counts := self.receipt(load_id)) is not None:
             return counts
         schema = self._schema_for(rows)
         draft = OwnFolder(self.folder, "rows")
         try:
-            new_active, new_settled = self.write_files(rows, active, draft)
+            written = _write(rows, by, draft)
             counts = audit()
         except Exception:
             draft.remove()
@@ -160,20 +150,9 @@ class StoredTable:
 
         version = self.version + 1
         loads = self._head.loads | ({load_id: version} if load_id else {})
-        recent = dict(list(loads.items())[-LOADS_REMEMBERED:])
-        self._publish(_Commit(version, schema, kept_active + new_active, kept_settled + new_settled, recent, counts))
+        self._publish(_Commit(version, schema, kept + written, dict(list(loads.items())[-LOADS_REMEMBERED:]), counts))
         return counts
 
-    def write_files(self, rows: DataFrame, active: Column | None, draft: OwnFolder) -> tuple[list[str], list[str]]:
-        """Write a change's files in one Spark job; returns the folders of its active and of its settled rows."""
-        if active is None:
-            rows.write.parquet(draft.path)
-            return [draft.name], []
-        part = F.when(active, "active").otherwise("settled")
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(draft.path)
-        folders = [f"{draft.name}/{name}" for name in draft.names()]
-        return [f for f in folders if f.endswith("=active")], [f for f in folders if f.endswith("=settled")]
-
     def _schema_for(self, rows: DataFrame) -> dict:
         if not self.exists():
             return rows.schema.toNullable().jsonValue()
@@ -208,5 +187,18 @@ class StoredTable:
         self._head = commit
 
 
+def _write(rows: DataFrame, by: Column | None, draft: OwnFolder) -> list[str]:
+    """Write a change in one Spark job and return the folders that hold its rows."""
+    if by is None:
+        rows.write.parquet(draft.path)
+        return [draft.name]
+    rows.withColumn(_PARTITION, by).write.partitionBy(_PARTITION).parquet(draft.path)
+    return list(filter(_partition_of, [f"{draft.name}/{name}" for name in draft.names()]))
+
+
+def _partition_of(folder: str) -> str | None:
+    return folder.partition(f"/{_PARTITION}=")[2] or None
+
+
 def _added(before: _Commit, after: _Commit) -> list[str]:
     return sorted(set(after.folders) - set(before.folders))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,15 +22,20 @@ class TargetTable(Protocol):
     @property
     def schema(self) -> StructType: ...
 
+    @property
+    def partitions(self) -> set[str]: ...
+
     def read(self) -> DataFrame: ...
 
-    def read_active(self) -> DataFrame: ...
+    def read_partitions(self, names: Collection[str]) -> DataFrame: ...
 
     def receipt(self, load_id: str | None) -> Counts | None: ...
 
     def append(self, rows: DataFrame, load_id: str | None, audit: Audit) -> Counts: ...
 
-    def revise(self, rows: DataFrame, active: Column, load_id: str | None, audit: Audit) -> Counts: ...
+    def replace_partitions(
+        self, names: Collection[str], rows: DataFrame, by: Column, load_id: str | None, audit: Audit
+    ) -> Counts: ...
 
 
 class Sources(Protocol):
@@ -92,9 +97,8 @@ class Warehouse:
         for name, table in tables.items():
             folders = []
             if (part := f"{by}={numbers[name]}") in written:
-                destination = OwnFolder(table.folder, "rows")
-                parts.hand_over(part, destination)
-                folders.append(destination.name)
+                folders.append(OwnFolder(table.folder, "rows"))
+                parts.hand_over(part, folders[0])
             table.create(stacks.schema(dataset, name), folders)
         parts.remove()
 

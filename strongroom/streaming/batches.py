@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from strongroom.sources.scratch import scratch_folder
+from strongroom.sources.scratch import scratch_folder, scratch_scope
 from strongroom.sources.tables import StoredTable
 
 
@@ -40,7 +40,8 @@ class StreamLoad:
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.apply(batch, f"{query_id or progress_dir}/{batch_id}")
+            with scratch_scope():
+                self.apply(batch, f"{query_id or progress_dir}/{batch_id}")
 
         return self.prepare(stream).writeStream.foreachBatch(apply_batch).option("checkpointLocation", progress_dir)
 

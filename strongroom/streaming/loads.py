@@ -16,10 +16,11 @@ from pyspark.sql.types import StructType
 
 from strongroom.control import CONTROL, ControlColumns
 from strongroom.functions.columns import as_flag, is_distinct
-from strongroom.operators.joins import lookup, unmatched
+from strongroom.operators.joins import unmatched
 from strongroom.operators.keyed import KeyedRows, Previous, RunningMax
+from strongroom.plans.layout import SatelliteLayout
 from strongroom.plans.loads import store_versions
-from strongroom.sources.scratch import Checkpoint
+from strongroom.sources.scratch import Checkpoint, materialize
 from strongroom.sources.tables import StoredTable
 
 NEWEST_CHANGE = "newest_change_ts"
@@ -40,8 +41,7 @@ class RegisterLoad:
 
     def __call__(self, batch: DataFrame, load_id: str) -> None:
         held = self.register.read().where(F.col(self.control.system) == self.system)
-        with Checkpoint(batch) as rows:
-            self.register.append(unmatched(rows, held, self.keys), load_id)
+        self.register.append(unmatched(materialize(batch), held, self.keys), load_id)
 
 
 @dataclass(frozen=True)
@@ -56,12 +56,11 @@ class SnapshotLoad:
     def __call__(self, batch: DataFrame, load_id: str) -> None:
         """Rows without a key are not loaded, but they do show that their snapshot exists."""
         snapshots = Checkpoint(batch, days=F.collect_set(F.col(self.day).cast("string")))
-        with snapshots as rows:
-            for day in sorted(snapshots.measures["days"]):
-                snapshot = rows.where(F.col(self.day) == day).dropna(subset=self.key)
-                store_versions(
-                    self.satellite, snapshot, self.key, snapshot=True, load_id=f"{load_id}/{day}", control=self.control
-                )
+        for day in sorted(snapshots.measures["days"]):
+            snapshot = snapshots.rows.where(F.col(self.day) == day).dropna(subset=self.key)
+            store_versions(
+                self.satellite, snapshot, self.key, snapshot=True, control=self.control, load_id=f"{load_id}/{day}"
+            )
 
 
 @dataclass(frozen=True)
@@ -88,16 +87,20 @@ class OrderedSatelliteLoad:
     def __call__(self, batch: DataFrame, load_id: str) -> None:
         if self.satellite.receipt(load_id) is not None:
             return
-        with Checkpoint(self._judge(batch)) as judged:
-            # The satellite goes last: until it has changed, a repeated batch is judged exactly as before.
-            self.stale.append(judged.where("_stale").select(*batch.columns), load_id)
-            versions = judged.where("_version").select(*self.satellite.schema.names)
-            self.satellite.revise(versions, self.control.is_current, load_id)
+        layout = SatelliteLayout(self.satellite, self.changed, self.control)
+        affected = layout.partitions_with(batch.select(self.key))
+        stored = self.satellite.read_partitions(affected)
+        judged = materialize(self._judge(stored.where(self.control.is_current), batch))
 
-    def _judge(self, batch: DataFrame) -> DataFrame:
+        # The satellite goes last: until it has changed, a repeated batch is judged exactly as before.
+        self.stale.append(judged.where("_stale").select(*batch.columns), load_id)
+        versions = judged.where("_version").select(*stored.columns).union(stored.where(~self.control.is_current))
+        self.satellite.replace_partitions(affected, versions, layout.partition, load_id)
+
+    def _judge(self, current: DataFrame, batch: DataFrame) -> DataFrame:
         """Line each key's changes up behind its current row, and mark the stale ones and the versions."""
         checksum, record_id = self.control.checksum, self.control.record_id
-        current = self.satellite.read_active().drop(self.control.flag).withColumn("_arrived", F.lit(False))
+        current = current.drop(self.control.flag).withColumn("_arrived", F.lit(False))
         arrived = batch.withColumns({NEWEST_CHANGE: F.col(self.changed), "_arrived": F.lit(True)})
         order = ["_arrived", record_id]
         is_version, position = F.col("_version"), F.struct(*order)
