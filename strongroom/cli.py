@@ -124,6 +124,8 @@ def _validate(args: argparse.Namespace) -> int:
 def _load(args: argparse.Namespace) -> int:
     if args.run_id and not (args.journal or args.warehouse):
         raise StrongroomError("--run-id needs --journal or --warehouse")
+    if args.parallel < 1:
+        raise StrongroomError("--parallel must be at least 1")
     if args.create_targets and not args.warehouse:
         raise StrongroomError("--create-targets needs --warehouse")
     spark = build_session()

@@ -44,6 +44,11 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*columns), _EXACT_TIMES), 256))
 
 
+def derived_record_id(*keys: str) -> Column:
+    """A record id for a row that no source delivered. It is negative, and so clashes with no delivered one."""
+    return -1 - F.shiftrightunsigned(F.xxhash64(*keys), 1)
+
+
 def _with_length(text: Column | str) -> Column:
     return F.concat(F.length(text), F.lit(":"), text)
 

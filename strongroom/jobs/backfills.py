@@ -35,11 +35,20 @@ def satellite_backfill(spark: SparkSession, data_dir: str, out_dir: str | None =
 def link_satellite_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the mandate satellite from all snapshots, with the dates on which each version began and ended."""
     wallet = Wallet(spark, data_dir, out_dir)
+    return wallet.warehouse.save("backfill", "sat_mandate", _mandate_versions(wallet.table("landed_mandates")))
+
+
+def complete_snapshot_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the mandate satellite without the snapshots that look partial.
+
+    One that broke off would otherwise end most mandates and start them again a week later.
+    """
+    wallet = Wallet(spark, data_dir, out_dir)
     mandates = wallet.table("landed_mandates")
-    staged = staged_mandates(mandates.dropna(subset=list(MANDATE_KEY)))
-    versions = snapshots.snapshot_versions(staged, snapshots.calendar(mandates, "snapshot_date"), KEY, "snapshot_date")
-    columns = [KEY, "from_date", "to_date", "end_reason", "ah_checksum", "ai_current_flag", "cadence", "amount"]
-    return wallet.warehouse.save("backfill", "sat_mandate", versions.select(*columns))
+    partial = snapshots.completeness(mandates, MANDATE_KEY, "snapshot_date").where("suspect")
+    skipped = wallet.warehouse.save("backfill", "skipped_snapshots", partial)
+    complete = mandates.join(skipped, "snapshot_date", "left_anti")
+    return wallet.warehouse.save("backfill", "sat_mandate", _mandate_versions(complete))
 
 
 def late_row_history_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,3 +79,11 @@ def status_tracking_satellite(spark: SparkSession, data_dir: str, out_dir: str |
     events = lifecycle_events(wallet.table("landed_accounts"), "account_no", CHANGE_ORDER, is_deletion())
     satellite = events.select("record_id", hash_key("account_no").alias(KEY), "changed_ts", "event", "ai_current_flag")
     return wallet.warehouse.save("backfill", "sat_account_lifecycle", satellite)
+
+
+def _mandate_versions(mandates: DataFrame) -> DataFrame:
+    staged = staged_mandates(mandates.dropna(subset=list(MANDATE_KEY)))
+    versions = snapshots.snapshot_versions(staged, snapshots.calendar(mandates, "snapshot_date"), KEY, "snapshot_date")
+    return versions.select(
+        KEY, "from_date", "to_date", "end_reason", "ah_checksum", "ai_current_flag", "cadence", "amount"
+    )

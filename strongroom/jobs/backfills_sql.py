@@ -1,5 +1,6 @@
 """What the jobs in ``backfills`` return, in DuckDB's SQL."""
 
+from strongroom.jobs.previews_sql import SNAPSHOT_COMPLETENESS_CHECK
 from strongroom.jobs.wallet_sql import ACCOUNT_PARTS, LAST_CHANGED, PAYLOADS, hashed
 
 _DAILY_CHECKSUMS = " UNION ALL ".join(
@@ -41,6 +42,13 @@ SELECT r.kh_key, from_date, d.snapshot_date AS to_date,
 FROM runs r LEFT JOIN days d ON d.n = r.following LEFT JOIN present p ON p.kh_key = r.kh_key AND p.n = r.following
 """
 
+COMPLETE_SNAPSHOT_BACKFILL = f"""
+WITH complete AS (
+    FROM landed_mandates
+    WHERE snapshot_date NOT IN (SELECT snapshot_date FROM ({SNAPSHOT_COMPLETENESS_CHECK}) WHERE suspect))
+SELECT * FROM ({LINK_SATELLITE_BACKFILL.replace("landed_mandates", "complete")})
+"""
+
 LATE_ROW_HISTORY_REPAIR = """
 WITH used AS (
     SELECT DISTINCT record_id, account_no, changed_ts, status, tier, landed_ts > changed_ts + INTERVAL 24 HOUR AS late

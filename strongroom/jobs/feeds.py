@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.columns import all_filled
 from strongroom.functions.hashing import checksum, digest, hash_key
-from strongroom.jobs.wallet import CHANGE_ORDER, KEY, MAIN_SYSTEM, PAYMENT_BUSINESS_KEYS, SATELLITES
+from strongroom.jobs.wallet import CHANGE_ORDER, KEY, MAIN_SYSTEM, PARENT_HUBS, PAYMENT_BUSINESS_KEYS, SATELLITES
 from strongroom.operators.rows import latest_rows
 
 MANDATE_KEY = ("account_no", "merchant_code")
@@ -24,6 +24,12 @@ def latest_account_images(accounts: DataFrame, *attributes: str) -> DataFrame:
     return latest_rows(changes, ["account_no"], CHANGE_ORDER).withColumn(KEY, hash_key("account_no"))
 
 
+def business_keys(transactions: DataFrame) -> DataFrame:
+    """Every mention of a ``business_key`` in the landed transactions, with its hub as the ``datastore``."""
+    per_hub = [F.col(column).alias(PARENT_HUBS[parent]) for parent, column in PAYMENT_BUSINESS_KEYS.items()]
+    return transactions.unpivot(["record_id", "landed_ts"], per_hub, "datastore", "business_key").dropna()
+
+
 def staged_transactions(transactions: DataFrame) -> DataFrame:
     """Add hash keys, checksums and control columns to the landed transactions that have a number."""
     return transactions.dropna(subset="transaction_no").withColumns(

@@ -188,7 +188,8 @@ def _unused_payload(specs: Sequence[LoadSpec]) -> dict[str, set[str]]:
     """The other satellites' columns, per satellite. Two that are paired under different names keep them all."""
     pairs = [{spec.src_datastore_nm, spec.tgt_datastore_nm} for spec in specs]
     crossed = {name for pair in pairs if len(pair - {None}) == 2 for name in pair}
-    return {name: set(PAYLOAD_COLUMNS) - set(SATELLITES[name].payload) for name in SATELLITES.keys() - crossed}
+    keys = {key for spec in specs for key in (spec.src_datastore_hashkey_nm, spec.tgt_datastore_hashkey_nm)}
+    return {name: set(PAYLOAD_COLUMNS) - keys - set(SATELLITES[name].payload) for name in SATELLITES.keys() - crossed}
 
 
 def _unfit_for_a_hub(spec: LoadSpec) -> str | None:

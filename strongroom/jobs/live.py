@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import digest, hash_key
 from strongroom.functions.times import date_of, hour_of, is_late
-from strongroom.jobs.feeds import staged_mandates, staged_transactions
-from strongroom.jobs.wallet import KEY, LATE_AFTER, MAIN_SYSTEM, PARENT_HUBS, PAYMENT_BUSINESS_KEYS, SATELLITES, Wallet
+from strongroom.jobs.feeds import business_keys, staged_mandates, staged_transactions
+from strongroom.jobs.wallet import KEY, LATE_AFTER, MAIN_SYSTEM, PAYMENT_BUSINESS_KEYS, SATELLITES, Wallet
 from strongroom.streaming.batches import StreamLoad
 from strongroom.streaming.loads import OrderedSatelliteLoad, RegisterLoad, RunningTotals, SnapshotLoad
 
@@ -17,29 +17,25 @@ def hubs(wallet: Wallet) -> StreamLoad:
     """All four hubs, from landed transactions. They share a table, so a batch reaches them together."""
     load = RegisterLoad(wallet.stored_stack("vault_hubs"), [KEY, "datastore"], MAIN_SYSTEM)
 
-    def prepare(landed: DataFrame) -> DataFrame:
-        per_hub = [F.col(column).alias(PARENT_HUBS[parent]) for parent, column in PAYMENT_BUSINESS_KEYS.items()]
-        return landed.unpivot(["record_id", "landed_ts"], per_hub, "datastore", "business_key").dropna()
-
     def apply(mentions: DataFrame, load_id: str) -> None:
         keys = _first_mentions(mentions, ["business_key", "datastore"])
         load(keys.withColumn(KEY, hash_key("business_key")), load_id)
 
-    return StreamLoad(load.register, prepare, apply)
+    return StreamLoad(load.register, business_keys, apply)
 
 
 def payment_link(wallet: Wallet) -> StreamLoad:
     """The payment link, from landed transactions."""
     load = RegisterLoad(wallet.stored("lnk_payment"), [KEY], MAIN_SYSTEM)
-    business_keys = list(PAYMENT_BUSINESS_KEYS.values())
+    key_columns = list(PAYMENT_BUSINESS_KEYS.values())
 
     def prepare(landed: DataFrame) -> DataFrame:
-        return landed.dropna(subset="transaction_no").select("record_id", "landed_ts", *business_keys)
+        return landed.dropna(subset="transaction_no").select("record_id", "landed_ts", *key_columns)
 
     def apply(mentions: DataFrame, load_id: str) -> None:
         parents = {parent: hash_key(column) for parent, column in PAYMENT_BUSINESS_KEYS.items()}
-        payments = _first_mentions(mentions, business_keys).withColumns({KEY: digest(*business_keys), **parents})
-        load(payments.drop(*business_keys), load_id)
+        payments = _first_mentions(mentions, key_columns).withColumns({KEY: digest(*key_columns), **parents})
+        load(payments.drop(*key_columns), load_id)
 
     return StreamLoad(load.register, prepare, apply)
 

@@ -14,6 +14,7 @@ from strongroom.functions.columns import all_filled
 from strongroom.jobs.wallet import KEY, LINKS, MAIN_SYSTEM, PARENT_HUBS, Wallet
 from strongroom.operators import registers, satellites
 from strongroom.operators.rows import union_all
+from strongroom.operators.satellites import SatelliteRule
 from strongroom.plans.loads import change_feed, load_table, store_versions
 from strongroom.session import in_parallel
 from strongroom.sources.scratch import materialize
@@ -67,10 +68,9 @@ def table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     datasets = {staging: wallet.staged(name), vault: wallet.vault(name)}
 
     def register(dataset: str) -> None:
-        spark.sql(f"CREATE DATABASE {dataset} LOCATION :folder", {"folder": (root / dataset).uri})
+        spark.sql(f"CREATE DATABASE {dataset} LOCATION :folder", {"folder": (wallet.warehouse.root / dataset).uri})
         datasets[dataset].write.format("parquet").saveAsTable(f"{dataset}.{name}")
 
-    root = wallet.warehouse.root
     in_parallel(spark, register, datasets)
     try:
         load_table(
@@ -94,7 +94,7 @@ def load_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     wallet, name, load_id = Wallet(spark, data_dir, out_dir), "sat_mandate", uuid4().hex
     satellite = wallet.stored(name)
     try:
-        store_versions(satellite, wallet.staged(name), KEY, snapshot=True, load_id=load_id)
+        store_versions(satellite, wallet.staged(name), SatelliteRule(KEY, snapshot=True), load_id)
         changes = change_feed(satellite, load_id)
     except AmbiguousBatchError as error:
         log.warning("%s was refused: %s", name, error)
@@ -144,7 +144,7 @@ def satellite_load_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
     is_sound = F.col("reason").isNull()
 
     rejected = wallet.warehouse.save("quarantine", name, screened.where(~is_sound))
-    log.info("%s: %s", name, store_versions(satellite, screened.where(is_sound).drop("reason"), KEY))
+    log.info("%s: %s", name, store_versions(satellite, screened.where(is_sound).drop("reason"), SatelliteRule(KEY)))
     return union_all([rejected, satellite.read()]).select(
         "reason", "record_id", KEY, "ah_checksum", "ai_current_flag", "name", "status"
     )

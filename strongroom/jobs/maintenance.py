@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.control import CONTROL
-from strongroom.jobs.feeds import is_deletion, latest_account_images
+from strongroom.functions.columns import is_distinct, mapped
+from strongroom.functions.hashing import derived_record_id, hash_key
+from strongroom.jobs.feeds import business_keys, is_deletion, latest_account_images
 from strongroom.jobs.wallet import (
     ACCOUNT_PAYLOADS,
     KEY,
     LINKS,
+    MAIN_SYSTEM,
     MEMBER,
     PARENT_HUBS,
+    SATELLITES,
     SNAPSHOT_SATELLITE,
     VERSION_ORDER,
     Wallet,
@@ -26,9 +30,9 @@ from strongroom.jobs.wallet import (
 )
 from strongroom.operators import maintenance
 from strongroom.operators.backfill import split_versions
-from strongroom.operators.joins import lookup
+from strongroom.operators.joins import lookup, unmatched
 from strongroom.operators.keyed import KeyedRows
-from strongroom.operators.rows import stack
+from strongroom.operators.rows import stack, union_all
 from strongroom.session import in_parallel
 from strongroom.sources.scratch import materialize
 
@@ -67,6 +71,69 @@ def current_flag_repair(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+def checksum_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recompute the satellites' checksums from their payload; returns the records whose checksum changed.
+
+    A current row without a checksum never differs from anything, so until this is done its key is frozen.
+    """
+    table = Wallet(spark, data_dir, out_dir).stored_stack("vault_sats")
+    rows = table.read()
+    repaired = [
+        maintenance.repair_checksums(rows.where(is_datastore(name)), satellite.payload)
+        for name, satellite in SATELLITES.items()
+    ]
+    table.replace(union_all([*repaired, rows.where(~is_datastore(*SATELLITES))]))
+    return (
+        table.read(notes="old_checksum string")
+        .where(is_datastore(*SATELLITES) & is_distinct("old_checksum", "ah_checksum"))
+        .select("record_id", "datastore", KEY, "ai_current_flag", "old_checksum", "ah_checksum")
+        .distinct()
+    )
+
+
+def duplicate_key_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Leave hubs and links one row per key and source system, so that joins to them no longer multiply rows.
+
+    Later records of a key go to a side table. Returns the rows that remain.
+    """
+    wallet = Wallet(spark, data_dir, out_dir)
+
+    def repair(family: str) -> DataFrame:
+        table = wallet.stored_stack(f"vault_{family}s")
+        kept = materialize(maintenance.deduplicate_keys(table.read(), [KEY, "datastore"]))
+        removed = lookup(table.read(), kept.select("record_id").distinct(), ["record_id"], "left_anti")
+        wallet.warehouse.table("duplicates", f"vault_{family}s").append(removed, f"version {table.version}")
+        table.replace(kept)
+        return table.read().select(F.lit(family).alias("family"), "datastore", "record_id", KEY, "ai_src_system")
+
+    return union_all(in_parallel(spark, repair, ["hub", "link"]))
+
+
+def missing_parent_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give the hubs the parent keys that links use but they lack, so that joins lose no link; returns the new rows.
+
+    Such a key is dated by its first link. Its business key is taken from the transaction feed if that has it.
+    """
+    wallet, keys = Wallet(spark, data_dir, out_dir), [KEY, "datastore"]
+    hubs = wallet.stored_stack("vault_hubs")
+    used = (
+        wallet.table("vault_links")
+        .unpivot("load_ts", list(PARENT_HUBS), "parent", KEY)
+        .dropna()
+        .groupBy(KEY, mapped("parent", PARENT_HUBS).alias("datastore"))
+        .agg(F.min("load_ts").alias("load_ts"))
+    )
+    landed = business_keys(wallet.table("landed_transactions")).select("business_key", "datastore").distinct()
+    inferred = (
+        unmatched(used, hubs.read(), keys, unique=True)
+        .join(landed.withColumn(KEY, hash_key("business_key")), keys, "left")
+        .withColumns({"ai_src_system": F.lit(MAIN_SYSTEM), "record_id": derived_record_id(*keys)})
+    )
+    before = hubs.version
+    hubs.append(inferred)
+    return hubs.added_since(before).select("datastore", KEY, "ai_src_system", "load_ts", "business_key")
+
+
 def satellite_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shrink the satellites by merging consecutive versions that have the same checksum."""
     table = Wallet(spark, data_dir, out_dir).stored_stack("vault_sats")
@@ -111,13 +178,11 @@ def hash_key_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
     hub_keys = maintenance.key_map(wallet.table("vault_hubs"), [KEY, "datastore"], "business_key", "sha256")
     hub_keys = wallet.warehouse.save("migration", "hub_key_map", hub_keys)
     parents = LINKS[name]
-    business_keys = {
-        parent: hub_keys.where(is_datastore(PARENT_HUBS[parent])).select(KEY, "business_key") for parent in parents
-    }
+    known = {name: hub_keys.where(is_datastore(PARENT_HUBS[name])).select(KEY, "business_key") for name in parents}
 
     link, has_key = wallet.vault(name).distinct(), F.col("new_key").isNotNull()
     new_parents = [F.col("new_parents")[parent].alias(parent.replace("kh_", "new_")) for parent in parents]
-    rekeyed = materialize(maintenance.rekey_link(link, business_keys, "sha256"))
+    rekeyed = materialize(maintenance.rekey_link(link, known, "sha256"))
     tables = {
         name: rekeyed.where(has_key).select(
             "record_id", F.col("new_key").alias(KEY), "ai_src_system", "load_ts", "new_parents.*"

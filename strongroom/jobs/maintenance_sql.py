@@ -1,6 +1,6 @@
 """What the jobs in ``maintenance`` return, in DuckDB's SQL."""
 
-from strongroom.jobs.wallet_sql import LAST_LOADED, LATEST_ACCOUNTS, MEMBER, VERSIONS, hashed, hashed_or_null
+from strongroom.jobs.wallet_sql import LAST_LOADED, LATEST_ACCOUNTS, MEMBER, PAYLOADS, VERSIONS, hashed, hashed_or_null
 
 _SAME_MEMBER = """o.datastore = v.datastore AND o.kh_key = v.kh_key
     AND o.ax_sub_sequence IS NOT DISTINCT FROM v.ax_sub_sequence"""
@@ -21,6 +21,38 @@ SELECT record_id, datastore, kh_key, ax_sub_sequence, v.ai_current_flag AS old_f
 FROM (SELECT DISTINCT * FROM vault_sats) v
 """
 
+CHECKSUM_REPAIR = " UNION ALL ".join(
+    f"""
+    SELECT DISTINCT record_id, datastore, kh_key, ai_current_flag, v.ah_checksum AS old_checksum,
+        {hashed(*payload)} AS ah_checksum
+    FROM vault_sats v WHERE datastore = '{satellite}' AND (v.ah_checksum IS NULL OR (
+        v.ah_checksum <> {hashed(*payload)} AND {hashed(*payload)} <> md5(repeat('~', {len(payload)}))))"""
+    for satellite, payload in PAYLOADS.items()
+)
+
+DUPLICATE_KEY_REPAIR = " UNION ALL ".join(
+    f"""
+    SELECT '{family}' AS family, datastore, record_id, kh_key, ai_src_system FROM vault_{family}s
+    QUALIFY kh_key IS NULL
+        OR row_number() OVER (PARTITION BY datastore, kh_key, ai_src_system ORDER BY load_ts, record_id) = 1"""
+    for family in ("hub", "link")
+)
+
+MISSING_PARENT_REPAIR = f"""
+WITH used AS (
+    SELECT load_ts, unnest([kh_transaction, kh_account, kh_master, kh_merchant, kh_owner, kh_provider]) AS kh_key,
+        'hub_' || unnest(['transaction', 'account', 'account', 'merchant', 'merchant', 'provider']) AS datastore
+    FROM vault_links),
+landed AS (
+    SELECT DISTINCT unnest([transaction_no, account_no, merchant_code, provider_code]) AS business_key,
+        'hub_' || unnest(['transaction', 'account', 'merchant', 'provider']) AS hub
+    FROM landed_transactions)
+SELECT datastore, kh_key, 1 AS ai_src_system, min(load_ts) AS load_ts, business_key
+FROM (FROM used ANTI JOIN vault_hubs USING (datastore, kh_key))
+LEFT JOIN landed ON hub = datastore AND kh_key = {hashed_or_null("business_key")}
+WHERE kh_key IS NOT NULL GROUP BY datastore, kh_key, business_key
+"""
+
 SATELLITE_COMPACTION = f"""
 WITH islands AS (
     SELECT *, if(kh_key IS NULL OR ah_checksum IS NULL, record_id, NULL) AS alone, row_number() OVER {VERSIONS}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strongroom.functions.hashing import checksum, digest, hash_key
+from strongroom.functions.hashing import checksum, derived_record_id, digest, hash_key
 from strongroom.jobs.feeds import is_deletion, latest_account_images, staged_transactions
 from strongroom.jobs.wallet import (
     ACCOUNT_PAYLOADS,
@@ -24,6 +24,7 @@ from strongroom.jobs.wallet import (
 from strongroom.operators.delimited import parse_lines
 from strongroom.operators.joins import unmatched
 from strongroom.operators.rows import latest_rows, stack, union_all
+from strongroom.operators.satellites import SatelliteRule
 from strongroom.plans.loads import store_keys, store_versions
 from strongroom.session import in_parallel
 from strongroom.sources.scratch import materialize
@@ -98,7 +99,7 @@ def transactions_landing_to_vault(spark: SparkSession, data_dir: str, out_dir: s
         table = wallet.stored(name, run_id="string")
         source = sources[name].select(*columns_of(name), F.lit(run_id).alias("run_id"))
         if name in SATELLITES:
-            counts = store_versions(table, source, KEY)
+            counts = store_versions(table, source, SatelliteRule(KEY))
         else:
             counts = store_keys(table, source, KEY, MAIN_SYSTEM, unique=True)
         log.info("%s: %s", name, counts)
@@ -122,7 +123,7 @@ def multi_source_hub_load(spark: SparkSession, data_dir: str, out_dir: str | Non
         .groupBy(F.col("account_no").alias("business_key"))
         .agg(F.min(F.struct("landed_ts", "feed")).alias("first"), F.every(F.col("feed") != master).alias("inferred"))
         .select(
-            F.lit(None).cast("long").alias("record_id"),
+            derived_record_id("business_key").alias("record_id"),
             hash_key("business_key").alias(KEY),
             F.lit(MAIN_SYSTEM).alias("ai_src_system"),
             F.col("first.landed_ts").alias("load_ts"),

@@ -10,12 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.operators.rows import stack
 from strongroom.sources.files import Folder
+from strongroom.sources.scratch import shared_folder
 from strongroom.sources.tables import StoredTable
 from strongroom.sources.warehouse import Warehouse
 
@@ -124,13 +126,14 @@ class Wallet:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
-        self._data = Folder(spark, str(data_dir))
+        self._data = Folder(spark, data_dir)
         self._out_dir = out_dir
+        self._scratch_name = f"warehouse-{uuid4().hex}"
         self._tables: dict[str, DataFrame] = {}
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self._out_dir)
+        return Warehouse(self.spark, self._out_dir or (shared_folder(self.spark) / self._scratch_name).path)
 
     def table(self, name: str) -> DataFrame:
         """A table under its schema in ``SCHEMAS``. Its files are listed once, however often it is asked for."""

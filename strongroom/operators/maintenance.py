@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.control import CONTROL, ControlColumns
-from strongroom.functions.columns import all_of, as_flag, first_by, last_by
-from strongroom.functions.hashing import digest, hash_key
+from strongroom.functions.columns import all_filled, all_of, as_flag, first_by, last_by
+from strongroom.functions.hashing import checksum, digest, hash_key
 from strongroom.functions.times import moment
 from strongroom.operators.joins import lookup
 from strongroom.operators.keyed import KeyedRows, Previous, RunningCount
+from strongroom.operators.rows import earliest_rows
 
 
 def roll_back(
@@ -62,6 +63,23 @@ def repair_flags(
     )
 
 
+def repair_checksums(satellite: DataFrame, payload: Sequence[str], control: ControlColumns = CONTROL) -> DataFrame:
+    """Recompute every checksum from its ``payload``, with the stored one in ``old_checksum``.
+
+    A row whose payload is all null keeps a checksum that it has, because that is how erased rows look.
+    """
+    looks_erased = all_of(F.col(name).isNull() for name in payload)
+    repaired = F.coalesce(F.when(looks_erased, F.col(control.checksum)), checksum(satellite, payload))
+    return satellite.withColumns({"old_checksum": F.col(control.checksum), control.checksum: repaired})
+
+
+def deduplicate_keys(register: DataFrame, keys: Sequence[str], control: ControlColumns = CONTROL) -> DataFrame:
+    """A hub or link with only the first row of each key and source system. Rows without a key all stay."""
+    has_key = all_filled(keys)
+    firsts = earliest_rows(register.where(has_key), [*keys, control.system], control.version_order)
+    return register.where(~has_key).unionByName(firsts)
+
+
 def compact(satellite: DataFrame, member: Sequence[str], control: ControlColumns = CONTROL) -> DataFrame:
     """Merge each run of consecutive versions with one checksum into its first, counting ``merged_versions``.
 

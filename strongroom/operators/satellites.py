@@ -14,14 +14,16 @@ No dates are compared: the batch loaded last is current.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strongroom.control import CONTROL, ControlColumns
 from strongroom.errors import AmbiguousBatchError, SchemaMismatchError
 from strongroom.functions.columns import all_filled
-from strongroom.operators.alignment import Pairing, conform
+from strongroom.operators.alignment import Pairing, align_columns, conform
 from strongroom.operators.changes import ambiguous_keys, checksum_range, current_rows, differs_from_range
 from strongroom.operators.joins import lookup
 from strongroom.operators.keyed import KeyedRows
@@ -34,19 +36,64 @@ CLOSE_CHANGED = "close_changed"
 CLOSE_ABSENT = "close_absent"
 AMBIGUOUS = "ambiguous"
 
+_PACKED_KEYS = ("_key", "_sub_key")
+
+
+@dataclass(frozen=True)
+class SatelliteRule:
+    """How a source is merged into a satellite whose hash key is the column ``key``.
+
+    In a ``multi_active`` satellite each sub-sequence of a key is versioned on its own. If the source is a full
+    ``snapshot``, current rows that it does not match are closed. See ``pair_columns`` for ``source_key`` and ``by``.
+    """
+
+    key: str
+    multi_active: bool = False
+    snapshot: bool = False
+    source_key: str | None = None
+    by: Pairing = "name"
+    control: ControlColumns = CONTROL
+
+    def next_state(self, target: DataFrame, source: DataFrame) -> DataFrame:
+        """The satellite after the load. Raises ``AmbiguousBatchError`` at once if the batch must be refused."""
+        stored = target.select(*self._keys(self.key), self.control.checksum, self.control.flag)
+        contested = ambiguous_keys(stored, self.staged_keys(target.schema, source), self._keys(self.key), self.control)
+        count, example = contested.agg(F.count("*"), F.min(self.key)).first()
+        if count:
+            raise AmbiguousBatchError(f"the batch repeats {count} keys that it would change, such as {example}")
+        return self.actions(target, source).drop(ACTION)
+
+    def actions(self, target: DataFrame, source: DataFrame) -> DataFrame:
+        """The satellite after the load, with one more column, ``ACTION``, that is null on untouched rows.
+
+        Nothing is raised for an ambiguous batch. Its contested current rows have the action ``AMBIGUOUS``,
+        which lets a writer count them on the way and discard the result.
+        """
+        source, match_key = conform(source, target.schema, self.key, self.source_key, self.by)
+        current = _packed(current_rows(target, self.control), self._keys(self.key), self.control)
+        staged = _packed(source, self._keys(match_key), self.control)
+        return _merge(target, current, staged, F.lit(self.snapshot), self.control)
+
+    def staged_keys(self, schema: StructType, source: DataFrame) -> DataFrame:
+        """The source's keys and checksums, named and typed as in a target with this schema."""
+        source, match_key = conform(source, schema, self.key, self.source_key, self.by)
+        return source.select(*self._keys(match_key), self.control.checksum).withColumnRenamed(match_key, self.key)
+
+    def _keys(self, hash_key: str) -> list[str]:
+        return [hash_key, self.control.sub_sequence] if self.multi_active else [hash_key]
+
 
 def load_satellite(target: DataFrame, source: DataFrame, key: str, **options) -> DataFrame:
-    """A satellite's next state. Keys that the source lacks stay current.
+    """A satellite's next state, in which keys that the source lacks stay current.
 
-    Raises ``AmbiguousBatchError`` at once if the batch must be refused. The options are ``source_key`` and
-    ``by`` (see ``pair_columns``) and ``control``.
+    The options are the ``source_key``, ``by`` and ``control`` of a ``SatelliteRule``.
     """
-    return _next_state(target, source, key, **options)
+    return SatelliteRule(key, **options).next_state(target, source)
 
 
 def load_multi_active_satellite(target: DataFrame, source: DataFrame, key: str, **options) -> DataFrame:
     """Like ``load_satellite``, with each sub-sequence of a key versioned on its own."""
-    return _next_state(target, source, key, multi_active=True, **options)
+    return SatelliteRule(key, multi_active=True, **options).next_state(target, source)
 
 
 def load_link_satellite(target: DataFrame, source: DataFrame, key: str, **options) -> DataFrame:
@@ -54,7 +101,7 @@ def load_link_satellite(target: DataFrame, source: DataFrame, key: str, **option
 
     A partial or empty source therefore closes valid rows; see ``snapshots.completeness``.
     """
-    return _next_state(target, source, key, snapshot=True, **options)
+    return SatelliteRule(key, snapshot=True, **options).next_state(target, source)
 
 
 def load_member_sets(target: DataFrame, source: DataFrame, key: str, control: ControlColumns = CONTROL) -> DataFrame:
@@ -64,33 +111,11 @@ def load_member_sets(target: DataFrame, source: DataFrame, key: str, control: Co
     Of a repeated member the last record counts, so the batch is never ambiguous.
     """
     keys = [key, control.sub_sequence]
-    members = source.dropna(subset=keys)
-    named = members.select(key).distinct().withColumn("_named", F.lit(True))
-    current = lookup(_packed(current_rows(target, control), keys, control), named.toDF("_key0", "_named"), ["_key0"])
-    latest, _ = conform(latest_rows(members, keys, [control.record_id]), target.schema, key, None, "name")
-    return _apply(target, current, _packed(latest, keys, control), F.col("_named"), control).drop(ACTION)
-
-
-def satellite_actions(
-    target: DataFrame,
-    source: DataFrame,
-    key: str,
-    *,
-    multi_active: bool = False,
-    snapshot: bool = False,
-    source_key: str | None = None,
-    by: Pairing = "name",
-    control: ControlColumns = CONTROL,
-) -> DataFrame:
-    """A satellite's next state with one more column, ``ACTION``, that is null on untouched rows.
-
-    Nothing is raised for an ambiguous batch. Its contested current rows have the action ``AMBIGUOUS``,
-    which lets a writer count them on the way and discard the result.
-    """
-    source, match_key = conform(source, target.schema, key, source_key, by)
-    sub_keys = [control.sub_sequence] if multi_active else []
-    current = _packed(current_rows(target, control), [key, *sub_keys], control)
-    return _apply(target, current, _packed(source, [match_key, *sub_keys], control), F.lit(snapshot), control)
+    members = align_columns(source, target.schema).dropna(subset=keys)
+    named = members.select(F.col(key).alias("_key")).distinct().withColumn("_is_named", F.lit(True))
+    current = lookup(_packed(current_rows(target, control), keys, control), named, ["_key"])
+    latest = align_columns(latest_rows(members, keys, [control.record_id]), target.schema)
+    return _merge(target, current, _packed(latest, keys, control), F.col("_is_named"), control).drop(ACTION)
 
 
 def screen_batch(source: DataFrame, keys: Sequence[str], control: ControlColumns = CONTROL) -> DataFrame:
@@ -114,39 +139,16 @@ def screen_batch(source: DataFrame, keys: Sequence[str], control: ControlColumns
     return records.with_totals(**totals).rows().withColumn("reason", F.coalesce("reason", rivalry)).drop(*totals)
 
 
-def _next_state(
-    target: DataFrame,
-    source: DataFrame,
-    key: str,
-    *,
-    multi_active: bool = False,
-    snapshot: bool = False,
-    source_key: str | None = None,
-    by: Pairing = "name",
-    control: ControlColumns = CONTROL,
-) -> DataFrame:
-    source, match_key = conform(source, target.schema, key, source_key, by)
-    sub_keys = [control.sub_sequence] if multi_active else []
-    stored = target.select(key, *sub_keys, control.checksum, control.flag)
-    staged = source.select(F.col(match_key).alias(key), *sub_keys, control.checksum)
-    contested = ambiguous_keys(stored, staged, [key, *sub_keys], control).agg(F.count("*"), F.min(key)).first()
-    if contested[0]:
-        raise AmbiguousBatchError(f"the batch repeats {contested[0]} keys that it would change, such as {contested[1]}")
-    return satellite_actions(
-        target, source, key, multi_active=multi_active, snapshot=snapshot, source_key=match_key, control=control
-    ).drop(ACTION)
-
-
 def _packed(rows: DataFrame, keys: Sequence[str], control: ControlColumns) -> DataFrame:
     """Keys and checksum under fixed names, beside the whole row as a struct that is carried but never read."""
     return rows.select(
-        *[F.col(key).alias(f"_key{number}") for number, key in enumerate(keys)],
+        *[F.col(key).alias(name) for key, name in zip(keys, _PACKED_KEYS)],
         F.col(control.checksum).alias("_checksum"),
         F.struct("*").alias("_row"),
     )
 
 
-def _apply(
+def _merge(
     target: DataFrame, current: DataFrame, staged: DataFrame, expires: Column, control: ControlColumns
 ) -> DataFrame:
     """Bring current and staged rows together by key in one shuffle, and decide on each from its key's totals.
@@ -156,7 +158,7 @@ def _apply(
     """
     if ACTION in target.columns:
         raise SchemaMismatchError(f"the column name {ACTION} is reserved")
-    keys = [name for name in staged.columns if name.startswith("_key")]
+    keys = [name for name in _PACKED_KEYS if name in staged.columns]
     is_staged, row = F.col("_staged"), F.col("_row")
     both = current.withColumn("_staged", F.lit(False)).unionByName(
         staged.withColumn("_staged", F.lit(True)), allowMissingColumns=True
@@ -177,17 +179,13 @@ def _apply(
         .when(~matched & expires, F.lit([CLOSE_ABSENT]))
         .otherwise(F.lit([None]))
     )
-    action = F.col(ACTION)
+    action, closed = F.col(ACTION), F.lit(0).cast(dict(target.dtypes)[control.flag])
+    flag = F.when(action.isin(CLOSE_CHANGED, CLOSE_ABSENT), closed).otherwise(F.col(control.flag))
     revised = (
         judged.rows()
         .select("_row", "_replacement", F.explode(actions).alias(ACTION))
         .select(F.when(action == INSERT_CHANGED, F.col("_replacement")).otherwise(row).alias("_row"), ACTION)
         .select("_row.*", ACTION)
-        .withColumn(control.flag, _flag_after(action.isin(CLOSE_CHANGED, CLOSE_ABSENT), target, control))
+        .withColumn(control.flag, flag)
     )
     return revised.unionByName(target.where(~control.is_current), allowMissingColumns=True)
-
-
-def _flag_after(closes: Column, target: DataFrame, control: ControlColumns) -> Column:
-    closed = F.lit(0).cast(target.schema[control.flag].dataType.simpleString())
-    return F.when(closes, closed).otherwise(F.col(control.flag))

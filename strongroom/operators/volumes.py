@@ -47,12 +47,12 @@ class VolumeModel:
     """Expected volume as a slowly moving level times a factor for the weekday.
 
     Both are medians, so the faulty loads that are looked for do not bend the model. A load is flagged only
-    if it is far off in ratio *and* in ``score``, its distance in units of the table's usual scatter. That
-    keeps small tables, where three rows against one mean nothing, quiet.
+    if it is far off in ratio *and* in ``score``, its distance in units of the table's usual scatter. The
+    ratio lets a merely busy day pass, and the score a small table, where three rows against one mean nothing.
     """
 
     partial_ratio: float = 0.6
-    doubled_ratio: float = 1.5
+    doubled_ratio: float = 1.75
     least_score: float = 4.0
     level_days: int = 14
 

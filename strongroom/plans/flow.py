@@ -5,6 +5,7 @@ No load depends on another, so they run side by side and one that fails does not
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 from collections import defaultdict
@@ -18,7 +19,7 @@ from strongroom.control import CONTROL, ControlColumns
 from strongroom.errors import AmbiguousBatchError, FlowError
 from strongroom.operators.alignment import Pairing
 from strongroom.plans.loads import LoadCounts, load_spec
-from strongroom.plans.specs import LoadSpec, TableType, read_specs
+from strongroom.plans.specs import SPEC_COLUMNS, LoadSpec, TableType, read_specs
 from strongroom.plans.validation import find_problems, problem_of
 from strongroom.session import PARALLEL_JOBS, in_parallel
 from strongroom.sources.files import Folder, safe_name
@@ -89,20 +90,23 @@ class RunJournal:
         self.run_id = run_id
         self.folder = root / "_runs" / safe_name(run_id)
 
-    def load_id(self, spec: LoadSpec) -> str:
-        return f"{self.run_id}/{spec.spec_id}"
+    def load_id(self, spec: LoadSpec, turn: int = 0) -> str:
+        """Names a load by what it does and its ``turn`` at the target, not by its place in a file.
 
-    def result_of(self, spec: LoadSpec) -> LoadResult | None:
+        A run can thus be spread over several commands, and resumed with its files in another order.
+        """
+        description = json.dumps([turn, *[getattr(spec, name) for name in SPEC_COLUMNS]])
+        return f"{safe_name(self.run_id)}-{hashlib.sha256(description.encode()).hexdigest()[:16]}"
+
+    def result_of(self, spec: LoadSpec, load_id: str) -> LoadResult | None:
         """The load's result if it has finished."""
-        if not (self.folder / f"{spec.spec_id}.json").exists():
+        if not (self.folder / f"{load_id}.json").exists():
             return None
-        entry = json.loads(self.folder.read_text(f"{spec.spec_id}.json"))
-        if LoadSpec(**entry["spec"]) != spec:
-            raise FlowError(f"entry {spec.spec_id} has changed since run {self.run_id} finished it")
+        entry = json.loads(self.folder.read_text(f"{load_id}.json"))
         return LoadResult(spec, entry["outcome"], LoadCounts(**entry["counts"]), entry["detail"])
 
-    def record(self, result: LoadResult) -> None:
-        self.folder.create_text(f"{result.spec.spec_id}.json", json.dumps(asdict(result)))
+    def record(self, result: LoadResult, load_id: str) -> None:
+        self.folder.create_text(f"{load_id}.json", json.dumps(asdict(result)))
 
 
 @dataclass(frozen=True)
@@ -150,19 +154,22 @@ class Flow:
         return FlowReport(sorted(results, key=lambda result: result.spec.spec_id))
 
     def _work_off(self, queue: Sequence[LoadSpec]) -> list[LoadResult]:
-        return [self._resume(spec) if self.journal else self._attempt(spec, None) for spec in queue]
+        if self.journal is None:
+            return [self._attempt(spec, None) for spec in queue]
+        return [self._resume(spec, self.journal.load_id(spec, turn)) for turn, spec in enumerate(queue)]
 
-    def _resume(self, spec: LoadSpec) -> LoadResult:
-        result = self.journal.result_of(spec)
+    def _resume(self, spec: LoadSpec, load_id: str) -> LoadResult:
+        """Run a load unless it has finished. One that failed or was refused changed nothing and is tried again."""
+        result = self.journal.result_of(spec, load_id)
         if result is None:
-            result = self._attempt(spec, self.journal.load_id(spec))
-            if result.outcome != "failed":
-                self.journal.record(result)
+            result = self._attempt(spec, load_id)
+            if result.outcome == "loaded":
+                self.journal.record(result, load_id)
         return result
 
     def _attempt(self, spec: LoadSpec, load_id: str | None) -> LoadResult:
         try:
-            counts = load_spec(spec, self.sources, self.targets, load_id=load_id, by=self.by, control=self.control)
+            counts = load_spec(spec, self.sources, self.targets, self.by, self.control, load_id)
         except AmbiguousBatchError as error:
             log.warning("%s was refused: %s", spec.tgt_datastore_nm, error)
             return LoadResult(spec, "refused", LoadCounts(), str(error))

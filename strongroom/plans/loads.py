@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from strongroom.control import CONTROL, ControlColumns
 from strongroom.errors import AmbiguousBatchError, InvalidSpecError
 from strongroom.operators import satellites
-from strongroom.operators.alignment import Pairing, conform
+from strongroom.operators.alignment import Pairing
 from strongroom.operators.registers import register_inserts
+from strongroom.operators.satellites import SatelliteRule
 from strongroom.plans.layout import SatelliteLayout
 from strongroom.plans.specs import LoadSpec, TableType
 from strongroom.plans.validation import PROBLEMS, problem_of
@@ -75,7 +76,7 @@ def load_table(
     sources, targets = sources or Catalog(spark), targets or Catalog(spark)
     if problem := problem_of(spec, sources, targets, by, control):
         raise InvalidSpecError(f"cannot load {tgt_datastore_nm}: {PROBLEMS[problem]}")
-    return load_spec(spec, sources, targets, by=by, control=control)
+    return load_spec(spec, sources, targets, by, control)
 
 
 def create_missing_targets(specs: Iterable[LoadSpec], sources: Sources, warehouse: Warehouse) -> None:
@@ -90,16 +91,22 @@ def create_missing_targets(specs: Iterable[LoadSpec], sources: Sources, warehous
             warehouse.table(*spec.target).create(source.schema)
 
 
-def load_spec(spec: LoadSpec, sources: Sources, targets: Targets, **options) -> LoadCounts:
-    """Carry out a valid specification by its rule. The options are ``load_id``, ``by`` and ``control``."""
-    table, source = targets.table(*spec.target), sources.read(*spec.source)
-    key = spec.tgt_datastore_hashkey_nm
-    options["source_key"] = spec.src_datastore_hashkey_nm
+def load_spec(
+    spec: LoadSpec,
+    sources: Sources,
+    targets: Targets,
+    by: Pairing = "name",
+    control: ControlColumns = CONTROL,
+    load_id: str | None = None,
+) -> LoadCounts:
+    """Carry out a valid specification by the rule that its type names."""
+    table, source, key = targets.table(*spec.target), sources.read(*spec.source), spec.tgt_datastore_hashkey_nm
+    options = {"source_key": spec.src_datastore_hashkey_nm, "by": by, "control": control}
     if spec.rule.is_versioned:
         multi_active, snapshot = spec.rule is TableType.MULTI_ACTIVE_SATELLITE, spec.rule is TableType.LINK_SATELLITE
-        counts = store_versions(table, source, key, multi_active=multi_active, snapshot=snapshot, **options)
+        counts = store_versions(table, source, SatelliteRule(key, multi_active, snapshot, **options), load_id)
     else:
-        counts = store_keys(table, source, key, spec.tgt_partition_id, **options)
+        counts = store_keys(table, source, key, spec.tgt_partition_id, load_id=load_id, **options)
     log.info("%s: %s", spec.tgt_datastore_nm, counts)
     return counts
 
@@ -114,31 +121,23 @@ def store_keys(
 
 
 def store_versions(
-    table: TargetTable,
-    source: DataFrame,
-    key: str,
-    *,
-    multi_active: bool = False,
-    snapshot: bool = False,
-    source_key: str | None = None,
-    by: Pairing = "name",
-    control: ControlColumns = CONTROL,
-    load_id: str | None = None,
+    table: TargetTable, source: DataFrame, rule: SatelliteRule, load_id: str | None = None
 ) -> LoadCounts:
-    """Apply ``satellite_actions`` to those partitions of a stored satellite that the source can affect.
+    """Merge a source into those partitions of a stored satellite that it can affect.
 
     Closed and inserted rows become visible together. An ambiguous batch is noticed during the write, which
     is then discarded; sound batches thus pay for no separate check.
     """
     if (counts := table.receipt(load_id)) is not None:
         return LoadCounts(**counts)
-    source, match_key = conform(source, table.schema, key, source_key, by)
-    layout = SatelliteLayout(table, control.load_time, control)
-    affected = layout.current_partitions if snapshot else layout.partitions_with(source.select(match_key).toDF(key))
-    rule = {"multi_active": multi_active, "snapshot": snapshot, "source_key": match_key, "control": control}
+    layout = SatelliteLayout(table, rule.control.load_time, rule.control)
+    if rule.snapshot:
+        affected = layout.current_partitions
+    else:
+        affected = layout.partitions_with(rule.staged_keys(table.schema, source).select(rule.key))
 
     seen, action = Observation(), F.col(satellites.ACTION)
-    rows = satellites.satellite_actions(table.read_partitions(affected), source, key, **rule).observe(
+    rows = rule.actions(table.read_partitions(affected), source).observe(
         seen,
         F.count_if(action.isin(satellites.INSERT_NEW, satellites.INSERT_CHANGED)).alias("inserted"),
         F.count_if(action.isin(satellites.CLOSE_CHANGED, satellites.CLOSE_ABSENT)).alias("closed"),

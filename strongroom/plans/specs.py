@@ -84,8 +84,12 @@ def read_specs(spark: SparkSession, paths: Sequence[str]) -> list[LoadSpec]:
     """
 
     def entries_of(path: str) -> list[dict]:
-        rows = spark.read.options(**_CSV_OPTIONS).csv(path).collect()
-        return [{"flow": PurePosixPath(path).stem} | row.asDict() for row in rows]
+        if not Folder(spark, path).exists():
+            raise InvalidSpecError(f"there is no specification file {path}")
+        file = spark.read.options(**_CSV_OPTIONS).csv(path)
+        if not set(file.columns) & set(SPEC_COLUMNS):
+            raise InvalidSpecError(f"{path} does not start with a header such as {','.join(SPEC_COLUMNS)}")
+        return [{"flow": PurePosixPath(path).stem} | row.asDict() for row in file.collect()]
 
     entries = [entry for file in in_parallel(spark, entries_of, paths) for entry in file]
     ids = [_whole_number(entry.get("spec_id")) for entry in entries]

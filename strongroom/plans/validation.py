@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 from strongroom.control import CONTROL, ControlColumns
 from strongroom.errors import SchemaMismatchError
 from strongroom.operators.alignment import Pairing, pair_columns
 from strongroom.plans.specs import LoadSpec, TableType
 from strongroom.sources.warehouse import Sources
 
+log = logging.getLogger(__name__)
+
 # What can be wrong with a specification, in the order in which it is checked.
 PROBLEMS = {
     "missing_field": "a field other than tgt_partition_id is empty",
     "unknown_type": f"table_type is none of {', '.join(rule.value for rule in TableType)}",
     "missing_system": "a hub or link has no tgt_partition_id",
-    "unknown_table": "the source or the target does not exist",
+    "unknown_table": "the source or the target does not exist or cannot be read",
     "unknown_key": "a hash key is no column of its table",
     "column_mismatch": "the columns of source and target do not pair up, or lack a control column",
     "repeated_target": "an earlier entry names the same target",
@@ -33,7 +39,11 @@ def problem_of(
     if not spec.rule.is_versioned and spec.tgt_partition_id is None:
         return "missing_system"
 
-    source, target = sources.columns(*spec.source), targets.columns(*spec.target)
+    try:
+        source, target = sources.columns(*spec.source), targets.columns(*spec.target)
+    except (PySparkException, Py4JJavaError) as error:
+        log.warning("a table of entry %s cannot be read: %s", spec.spec_id, error)
+        return "unknown_table"
     if source is None or target is None:
         return "unknown_table"
     if spec.src_datastore_hashkey_nm not in source or spec.tgt_datastore_hashkey_nm not in target:

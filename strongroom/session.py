@@ -22,6 +22,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A satellite load writes to a few partitions at once; this spares it a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "6",
+    # A load's counts arrive as an event, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
 }
 
 
@@ -36,7 +38,10 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # On small data, time goes into building and compiling plans rather than into running them.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return build_session(settings={**local, **(settings or {})})
 

@@ -19,8 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder inside the one named by ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder named by ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting out; it then gets a temporary folder of this machine.
     """
@@ -29,7 +29,12 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
         if spark.conf.get("spark.master").partition("[")[0] != "local":
             raise StrongroomError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = _folder_for_local_sessions()
-    return OwnFolder(Folder(spark, shared), label)
+    return Folder(spark, shared)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder inside the shared one."""
+    return OwnFolder(shared_folder(spark), label)
 
 
 @cache

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from strongroom.functions.columns import mapped
 from strongroom.session import in_parallel
 from strongroom.sources.files import Folder, OwnFolder, safe_name
-from strongroom.sources.scratch import scratch_folder
 from strongroom.sources.tables import Audit, Counts, StoredTable
 
 
@@ -54,14 +53,11 @@ class Targets(Sources, Protocol):
 
 
 class Warehouse:
-    """Stored tables in the folders ``<root>/<dataset>/<name>``. Catalog names play no part.
+    """Stored tables in the folders ``<root>/<dataset>/<name>``. Catalog names play no part."""
 
-    Without a root, the warehouse is a new folder in the cluster's shared scratch space.
-    """
-
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = Folder(spark, root) if root else scratch_folder(spark, "warehouse")
+        self.root = Folder(spark, root)
 
     def table(self, dataset: str, name: str, catalog: str | None = None) -> StoredTable:
         return StoredTable(_folder_of(self.root, dataset, name))
@@ -93,13 +89,14 @@ class Warehouse:
         numbered = stacks.datasets[dataset].where(F.col(by).isin(list(tables))).withColumn(by, mapped(by, numbers))
         numbered.write.partitionBy(by).parquet(parts.path)
 
-        written = parts.names()
-        for name, table in tables.items():
-            folders = []
-            if (part := f"{by}={numbers[name]}") in written:
-                folders.append(OwnFolder(table.folder, "rows"))
-                parts.hand_over(part, folders[0])
+        def adopt(name: str) -> None:
+            table, part = tables[name], f"{by}={numbers[name]}"
+            folders = [OwnFolder(table.folder, "rows")] if (parts / part).exists() else []
+            for folder in folders:
+                parts.hand_over(part, folder)
             table.create(stacks.schema(dataset, name), folders)
+
+        in_parallel(self.spark, adopt, tables)
         parts.remove()
 
 

@@ -18,6 +18,7 @@ from strongroom.control import CONTROL, ControlColumns
 from strongroom.functions.columns import as_flag, is_distinct
 from strongroom.operators.joins import unmatched
 from strongroom.operators.keyed import KeyedRows, Previous, RunningMax
+from strongroom.operators.satellites import SatelliteRule
 from strongroom.plans.layout import SatelliteLayout
 from strongroom.plans.loads import store_versions
 from strongroom.sources.scratch import Checkpoint, materialize
@@ -55,12 +56,11 @@ class SnapshotLoad:
 
     def __call__(self, batch: DataFrame, load_id: str) -> None:
         """Rows without a key are not loaded, but they do show that their snapshot exists."""
+        rule = SatelliteRule(self.key, snapshot=True, control=self.control)
         snapshots = Checkpoint(batch, days=F.collect_set(F.col(self.day).cast("string")))
         for day in sorted(snapshots.measures["days"]):
             snapshot = snapshots.rows.where(F.col(self.day) == day).dropna(subset=self.key)
-            store_versions(
-                self.satellite, snapshot, self.key, snapshot=True, control=self.control, load_id=f"{load_id}/{day}"
-            )
+            store_versions(self.satellite, snapshot, rule, f"{load_id}/{day}")
 
 
 @dataclass(frozen=True)

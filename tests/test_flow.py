@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from strongroom import Flow, FlowError, InvalidSpecError, RunJournal
+from strongroom import Flow, FlowError, InvalidSpecError, ParquetFolders, RunJournal
 from strongroom.plans.loads import LoadCounts, change_feed
 from strongroom.plans.specs import LoadSpec, TableType, read_specs, write_specs
 from strongroom.sources.files import Folder
@@ -62,9 +62,11 @@ def test_any_text_survives_a_specification_file(spark, tmp_path):
 
 
 def test_a_run_reports_each_load_and_feeds_its_changes(spark, warehouse, batch, spec_files):
-    report = Flow(spark, sources(batch), warehouse, RunJournal(warehouse.root, "night")).run(spec_files).check()
+    journal = RunJournal(warehouse.root, "night")
+    report = Flow(spark, sources(batch), warehouse, journal).run(spec_files).check()
     assert [result.counts for result in report.results] == [LoadCounts(1), LoadCounts(1), LoadCounts(2, 1)]
-    assert bag(change_feed(warehouse.table("vault", "sat"), "night/3").select("kh", "ah_checksum", "action")) == bag(
+    feed = change_feed(warehouse.table("vault", "sat"), journal.load_id(report.attempted[-1]))
+    assert bag(feed.select("kh", "ah_checksum", "action")) == bag(
         [("a", "x", "close_changed"), ("a", "y", "insert_changed"), (None, "y", "insert_new")]
     )
 
@@ -81,17 +83,17 @@ def test_failures_stop_no_other_load_and_only_they_are_retried(spark, warehouse,
         report.check()
 
     report = Flow(spark, sources(batch), warehouse, journal).run(spec_files)
-    assert [result.outcome for result in report.results] == ["loaded", "loaded", "refused"]
-    assert sizes(warehouse) == [2, 2, 1]
+    assert [result.outcome for result in report.results] == ["loaded", "loaded", "loaded"]
+    assert sizes(warehouse) == [2, 2, 3]
 
 
 @pytest.mark.parametrize("last_written", [1, 2, 3])
 def test_a_run_that_stops_between_a_write_and_its_record_resumes(spark, warehouse, batch, spec_files, last_written):
     class StoppingJournal(RunJournal):
-        def record(self, result):
+        def record(self, result, load_id):
             if result.spec.spec_id >= last_written:
                 raise KeyboardInterrupt
-            super().record(result)
+            super().record(result, load_id)
 
     stopping = Flow(spark, sources(batch), warehouse, StoppingJournal(warehouse.root, "night"), parallel_loads=1)
     with pytest.raises(KeyboardInterrupt):
@@ -102,9 +104,27 @@ def test_a_run_that_stops_between_a_write_and_its_record_resumes(spark, warehous
     assert sizes(warehouse) == [2, 2, 3]
 
 
-def test_a_new_run_id_loads_again_and_an_edited_entry_is_not_mistaken_for_done(spark, warehouse, batch, spec_files):
-    for run_id in ("monday", "tuesday"):
-        Flow(spark, sources(batch), warehouse, RunJournal(warehouse.root, run_id)).run(spec_files)
+def test_a_run_may_come_in_parts_and_any_order_while_a_new_run_loads_again(spark, warehouse, batch, spec_files):
+    for files in (spec_files[:1], spec_files[1:], spec_files[::-1]):
+        Flow(spark, sources(batch), warehouse, RunJournal(warehouse.root, "monday")).run(files).check()
+    assert sizes(warehouse) == [2, 2, 3]
+    Flow(spark, sources(batch), warehouse, RunJournal(warehouse.root, "tuesday")).run(spec_files)
     assert sizes(warehouse) == [3, 3, 4]
-    with pytest.raises(FlowError, match="has changed"):
-        Flow(spark, sources(batch), warehouse, RunJournal(warehouse.root, "tuesday")).run(spec_files[::-1])
+
+
+def test_unreadable_sources_stop_only_their_own_loads(spark, warehouse, batch, spec_files, tmp_path):
+    sources(batch).read("in", "sat").write.parquet(str(tmp_path / "in" / "sat"))
+    for name in ("hub", "link"):
+        (tmp_path / "in" / name).mkdir()
+    (tmp_path / "in" / "link" / "part.parquet").write_text("deliberately corrupt, made up for this test")
+
+    report = Flow(spark, ParquetFolders(spark, str(tmp_path)), warehouse).run(spec_files)
+    assert [result.detail or result.outcome for result in report.results] == ["unknown_table"] * 2 + ["loaded"]
+
+
+@pytest.mark.parametrize("content", [None, "", HEADER.replace(",", ";")])
+def test_a_file_that_is_no_specification_is_an_error(spark, tmp_path, content):
+    if content is not None:
+        (tmp_path / "specs.csv").write_text(content)
+    with pytest.raises(InvalidSpecError):
+        read_specs(spark, [str(tmp_path / "specs.csv")])

@@ -6,6 +6,7 @@ import pytest
 
 from strongroom import load_link_satellite, load_satellite
 from strongroom.jobs import flows, flows_sql, streams, streams_sql
+from strongroom.operators.satellites import SatelliteRule
 from strongroom.plans.layout import REWRITE_SETTING
 from strongroom.plans.loads import LoadCounts, store_versions
 from tests.support import assert_matches_sql, bag, configured
@@ -27,23 +28,23 @@ def test_closed_rows_and_untouched_months_stay_in_their_files(spark, frame, ware
     target, batch = frame(SAT + time_type, *HISTORY), frame(SAT + time_type, *BATCH)
     table = warehouse.table("vault", "sat")
     table.create(target.schema)
-    store_versions(table, target, "kh")
+    store_versions(table, target, SatelliteRule("kh"))
     files_before = set(table.read().inputFiles())
     untouched = set(table.read_partitions(["closed", "current-2025-01-01"]).inputFiles())
 
     with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert store_versions(table, batch, "kh") == LoadCounts(inserted=3, closed=1)
+        assert store_versions(table, batch, SatelliteRule("kh")) == LoadCounts(inserted=3, closed=1)
     assert files_before & set(table.read().inputFiles()) == untouched
     assert bag(table.read()) == bag(load_satellite(target, batch, "kh"))
-    assert store_versions(table, batch, "kh") == LoadCounts()
+    assert store_versions(table, batch, SatelliteRule("kh")) == LoadCounts()
 
 
 def test_a_snapshot_reaches_every_month(frame, warehouse):
     target, batch = frame(SAT + "timestamp_ntz", *HISTORY), frame(SAT + "timestamp_ntz", *BATCH)
     table = warehouse.table("vault", "sat")
     table.create(target.schema)
-    store_versions(table, target, "kh")
-    store_versions(table, batch, "kh", snapshot=True)
+    store_versions(table, target, SatelliteRule("kh"))
+    store_versions(table, batch, SatelliteRule("kh", snapshot=True))
     assert bag(table.read()) == bag(load_link_satellite(target, batch, "kh"))
 
 

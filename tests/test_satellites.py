@@ -16,7 +16,7 @@ from strongroom import (
     load_satellite,
 )
 from strongroom.operators.changes import load_metrics
-from strongroom.operators.satellites import satellite_actions
+from strongroom.operators.satellites import SatelliteRule
 from tests.support import bag, planned
 
 SAT = "kh string, ah_checksum string, ai_current_flag int"
@@ -129,7 +129,7 @@ def test_the_action_column_is_reserved(frame):
 
 
 def test_a_load_is_one_shuffle_and_no_join(frame):
-    plan = planned(satellite_actions(frame(SAT, *rows_of(CASES, 0)), frame(SAT, *rows_of(CASES, 1)), "kh"))
+    plan = planned(SatelliteRule("kh").actions(frame(SAT, *rows_of(CASES, 0)), frame(SAT, *rows_of(CASES, 1))))
     assert plan.count("Exchange") == 1
     assert "Join" not in plan
 
