@@ -29,7 +29,8 @@ def same_as_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     components = _components(wallet)
     sizes = components.groupBy("cluster_key").agg((F.count("*") + 1).alias("cluster_size"))
     accounts = _with_cluster(_accounts(wallet), components)
-    return lookup(accounts, sizes, ["cluster_key"]).fillna({"cluster_size": 1}).withColumnRenamed(KEY, "kh_account")
+    clusters = lookup(accounts, sizes, ["cluster_key"], like=components)
+    return clusters.fillna({"cluster_size": 1}).withColumnRenamed(KEY, "kh_account")
 
 
 def same_as_final_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def same_as_candidates(spark: SparkSession, data_dir: str, max_edits: int = 2) -
     ends = ["kh_account", "kh_master"]
     linked = wallet.vault("lnk_same_account").dropna(subset=ends).select(F.least(*ends), F.greatest(*ends)).distinct()
     linked = linked.toDF(*sides).withColumn("already_linked", F.lit(True))
-    return lookup(pairs, linked, sides).fillna({"already_linked": False})
+    return pairs.join(linked, sides, "left").fillna({"already_linked": False})
 
 
 def same_as_match_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -121,7 +121,7 @@ def link_load_parent_check(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     wallet, name = Wallet(spark, data_dir, out_dir), "lnk_payment"
     link, held = wallet.stored(name), wallet.warehouse.table("held", name)
-    records = union_all([wallet.staged(name), *([held.read()] if held.exists() else [])]).distinct()
+    records = materialize(union_all([wallet.staged(name), *([held.read()] if held.exists() else [])]).distinct())
     hubs = {
         parent: wallet.vault(PARENT_HUBS[parent]).unionByName(wallet.staged(PARENT_HUBS[parent])).select(KEY)
         for parent in LINKS[name]

@@ -30,7 +30,7 @@ from strongroom.jobs.wallet import (
 )
 from strongroom.operators import maintenance
 from strongroom.operators.backfill import split_versions
-from strongroom.operators.joins import lookup, unmatched
+from strongroom.operators.joins import unmatched
 from strongroom.operators.keyed import KeyedRows
 from strongroom.operators.rows import stack, union_all
 from strongroom.session import in_parallel
@@ -101,7 +101,7 @@ def duplicate_key_repair(spark: SparkSession, data_dir: str, out_dir: str | None
     def repair(family: str) -> DataFrame:
         table = wallet.stored_stack(f"vault_{family}s")
         kept = materialize(maintenance.deduplicate_keys(table.read(), [KEY, "datastore"]))
-        removed = lookup(table.read(), kept.select("record_id").distinct(), ["record_id"], "left_anti")
+        removed = unmatched(table.read(), kept, ["record_id"])
         wallet.warehouse.table("duplicates", f"vault_{family}s").append(removed, f"version {table.version}")
         table.replace(kept)
         return table.read().select(F.lit(family).alias("family"), "datastore", "record_id", KEY, "ai_src_system")
@@ -152,8 +152,7 @@ def history_archive(
     move_id = f"{active.version}/{before}"
     archive.append(maintenance.archivable(active.read(), MEMBER, before), move_id)
 
-    archived = archive.written_by(move_id).select("record_id").distinct()
-    active.replace(lookup(active.read(), archived, ["record_id"], "left_anti"))
+    active.replace(unmatched(active.read(), archive.written_by(move_id), ["record_id"]))
     return stack({"active": active.read(), "archive": archive.read()}, "store").select(
         "store", "datastore", "record_id", KEY, "load_ts", "ai_current_flag"
     )
@@ -180,7 +179,7 @@ def hash_key_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
     parents = LINKS[name]
     known = {name: hub_keys.where(is_datastore(PARENT_HUBS[name])).select(KEY, "business_key") for name in parents}
 
-    link, has_key = wallet.vault(name).distinct(), F.col("new_key").isNotNull()
+    link, has_key = wallet.vault(name), F.col("new_key").isNotNull()
     new_parents = [F.col("new_parents")[parent].alias(parent.replace("kh_", "new_")) for parent in parents]
     rekeyed = materialize(maintenance.rekey_link(link, known, "sha256"))
     tables = {

@@ -95,7 +95,7 @@ def payment_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     amounts = history.current_versions(wallet.vault("sat_payment"), KEY, ["amount", "fee"])
     facts = latest_rows(links, ["kh_transaction"], VERSION_ORDER).drop(*VERSION_ORDER)
     facts = facts.join(states.withColumnRenamed(KEY, "kh_transaction"), "kh_transaction", "left")
-    facts = lookup(facts, amounts, [KEY]).drop(KEY)
+    facts = lookup(facts, amounts, [KEY], like=links).drop(KEY)
 
     for parent, satellite, attribute in [
         ("kh_account", "sat_account_location", F.col("province").alias("account_province")),

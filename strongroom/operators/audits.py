@@ -57,7 +57,7 @@ def hash_key_issues(
     )
     marked = lookup(records, shared_by_several(key, "_collides"), [*per, key])
     return (
-        lookup(marked, shared_by_several("_canonical", "_varies"), [*per, "_canonical"])
+        lookup(marked, shared_by_several("_canonical", "_varies"), [*per, "_canonical"], like=records)
         .select(control.record_id, F.explode(issues).alias("issue"), *per, key, business_key)
         .where(F.col("issue").isNotNull())
         .distinct()

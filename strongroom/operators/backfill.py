@@ -95,7 +95,7 @@ class ChangeHistory:
             .without_copies()
             .scan(_before=Previous(state))
             .transform(lambda rows: rows.withColumn("is_version", is_distinct(state, "_before")).drop("_before"))
-            .scan(by=["is_version"], valid_to=Following(F.when(is_version, F.col(self.order[0]))))
+            .scan(apart="is_version", valid_to=Following(F.when(is_version, F.col(self.order[0]))))
             .rows()
             .withColumn(self.control.flag, as_flag(is_version & valid_to.isNull()))
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strongroom.control import CONTROL, ControlColumns
 from strongroom.functions.columns import all_filled, named, sum_where
-from strongroom.operators.joins import lookup
+from strongroom.operators.joins import lookup, unmatched
 from strongroom.operators.rows import union_all
 
 
@@ -45,7 +45,7 @@ def new_rows(
     fresh = lookup(source, known, match_keys).where(~matched.eqNullSafe(True))
     if sub_keys:
         siblings = known.select(*keys).distinct().withColumn("_matched", F.lit(False))
-        fresh = lookup(fresh.drop("_matched"), siblings, keys)
+        fresh = lookup(fresh.drop("_matched"), siblings, keys, like=source)
     reason = F.when(~all_filled(keys), "null_key").when(matched.isNull(), "unseen").otherwise("out_of_scope")
     return fresh.withColumn("reason", reason).drop("_matched")
 
@@ -81,7 +81,7 @@ def absent_rows(
     target: DataFrame, source: DataFrame, keys: Sequence[str], control: ControlColumns = CONTROL
 ) -> DataFrame:
     """The current rows that no source row matches."""
-    return lookup(current_rows(target, control), source.select(*keys).distinct(), keys, "left_anti")
+    return unmatched(current_rows(target, control), source, keys)
 
 
 def ambiguous_keys(

@@ -11,38 +11,48 @@ from strongroom.errors import SchemaMismatchError
 from strongroom.functions.columns import all_of
 from strongroom.operators.keyed import KeyedRows, LastKnown
 from strongroom.operators.rows import union_all
+from strongroom.operators.skew import HotKeys
+from strongroom.session import input_bytes
 
+_FAR_LARGER = 20
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a DataFrame that has been reduced to one row, or a few, per key. Null keys match nothing.
 
-    Adaptive execution splits a hot key's partition only if both sides come straight from a shuffle and
-    nothing downstream relies on the join's partitioning. An aggregate on either end of the join usually
-    prevents that. Joining on a hash of the keys as well gives this join a partitioning of its own, so the
-    split is always possible. Spark still broadcasts ``per_key`` when it measures it to be small.
+    Hot keys are salted: their rows are dealt into pieces, and their row of ``per_key`` is copied to each.
+    They are found by counting the keys of ``rows``. If those are costly to compute, pass as ``like`` a cheaper
+    DataFrame with much the same keys, such as the table they come from. That affects only the speed.
     """
     for key in keys:
         if rows.schema[key].dataType != per_key.schema[key].dataType:
             raise SchemaMismatchError(f"the two sides of a lookup differ in the type of {key}")
+    if hot := HotKeys.find(rows if like is None else like, keys):
+        # The input partition tells even exact copies apart and, unlike a random number, is the same on a retry.
+        rows = rows.withColumn("_salt", F.spark_partition_id() % hot.pieces)
+        per_key = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
+        keys = [*keys, "_salt"]
     renamed = {key: f"_lookup_{number}" for number, key in enumerate(keys)}
-    # Seeded with the column names, so that two lookups in a row do not share a partitioning either.
-    seed = F.lit(",".join(per_key.columns))
-    same_hash = F.xxhash64(seed, *renamed) == F.xxhash64(seed, *renamed.values())
     same_key = all_of(F.col(key) == F.col(other) for key, other in renamed.items())
-    return rows.join(per_key.withColumnsRenamed(renamed), same_hash & same_key, how).drop(*renamed.values())
+    joined = rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    return joined.drop("_salt") if hot else joined
 
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str], *, unique: bool = False) -> DataFrame:
     """The rows whose key no row of ``others`` has, repeats and null keys included.
 
-    Made for a batch against a far larger table. That table is cut down to the distinct keys it shares
-    with the batch, so its keys are shuffled once, and not at all if the batch's keys fit a broadcast.
-    Pass ``unique`` if no key has more than a few ``rows``; they are then computed only once.
+    If ``others`` is far larger, it is first cut down to the keys that it shares with ``rows``. Its keys are then
+    not shuffled at all where those of ``rows`` fit a broadcast. Pass ``unique`` if no key has more than a few
+    ``rows``; they are then computed only once.
     """
     held = others.select(*keys).distinct()
     if unique:
         return rows.join(held, list(keys), "left_anti")
-    return lookup(rows, held.join(rows.select(*keys).distinct(), list(keys), "left_semi"), keys, "left_anti")
+    if input_bytes(held) > _FAR_LARGER * input_bytes(rows):
+        held = held.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+    return lookup(rows, held, keys, "left_anti")
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, time: str, order: Sequence[str]) -> DataFrame:
@@ -61,16 +71,13 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, time: str, order
         F.col(tie_breaker).alias("_tie"),
         F.struct(*attributes).alias("_version"),
     )
-    # The hash lets a hot key's facts be sliced even if they all carry the same time.
     questions = facts.select(
-        key,
-        F.col(time).alias("_time"),
-        F.lit(True).alias("_is_fact"),
-        F.xxhash64("*").alias("_tie"),
-        F.struct("*").alias("_fact"),
+        key, F.col(time).alias("_time"), F.lit(True).alias("_is_fact"), F.struct("*").alias("_fact")
     )
+    # Ordering by input partition last lets a hot key be sliced even between rows that are otherwise alike.
+    sequence = union_all([answers, questions]).withColumn("_origin", F.spark_partition_id())
     return (
-        KeyedRows.of(union_all([answers, questions]), [key], ["_time", "_is_fact", "_tie"])
+        KeyedRows.of(sequence, [key], ["_time", "_is_fact", "_tie", "_origin"])
         .scan(_known=LastKnown("_version"))
         .rows()
         .where("_is_fact")

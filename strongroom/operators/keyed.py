@@ -16,41 +16,15 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.columns import is_distinct, named
 from strongroom.operators.rows import one_of_each
-from strongroom.session import input_bytes, shuffle_partitions
+from strongroom.operators.skew import HotKeys
+from strongroom.session import shuffle_partitions
 from strongroom.sources.scratch import materialize
 
-HOT_KEY_SETTING = "spark.strongroom.hotKeyRows"
-_HOT_KEY_ROWS = 200_000
-_FEWEST_BUCKETS = 512
-_STORED_ROW_BYTES = 32
+_SLICE = "_slice"
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A filter for the rows of keys that are too large for one task, or ``None`` if there are none.
-
-    A key is hot if it has over ``spark.strongroom.hotKeyRows`` rows and over twice the rows of an average
-    hash bucket, with at least one bucket per shuffle partition. Counting by bucket first reads only the
-    key columns and shuffles next to nothing. Neither result fetched here can have more rows than buckets.
-    Inputs of a few megabytes, which a single task would read anyway, are not counted at all.
-    """
-    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
-    if input_bytes(rows) < least_rows * _STORED_ROW_BYTES:
-        return None
-    buckets = max(shuffle_partitions(rows.sparkSession), _FEWEST_BUCKETS)
-    key_hash = F.xxhash64(*keys)
-    bucket = F.pmod(key_hash, F.lit(buckets))
-
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(least_rows, 2 * sum(sizes.values()) // buckets)
-    crowded = [number for number, size in sizes.items() if size > limit]
-    if not crowded:
-        return None
-    hot = dict(rows.where(bucket.isin(crowded)).groupBy(key_hash).count().where(F.col("count") > limit).collect())
-    return key_hash.isin(list(hot)) if hot else None
-
-
 @dataclass(frozen=True)
 class Scan(ABC):
     """A calculation along a key's ordered rows that can be continued from slice to slice."""
@@ -169,11 +143,11 @@ class KeyedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> KeyedRows:
-        """Group ``rows``. This runs one narrow Spark job to find hot keys, so materialize costly rows first."""
-        is_hot = hot_keys(rows, keys)
-        if is_hot is None:
+        """Group ``rows``. Their keys are counted at once to find the hot ones, so materialize costly rows first."""
+        hot = HotKeys.find(rows, keys)
+        if not hot:
             return cls(keys, order, rows.repartition(*keys), None)
-        return cls(keys, order, rows.where(~is_hot).repartition(*keys), rows.where(is_hot))
+        return cls(keys, order, rows.where(~hot.is_hot).repartition(*keys), rows.where(hot.is_hot))
 
     def transform(self, step: Step) -> KeyedRows:
         """Apply a projection, filter or aggregation that keeps the key columns."""
@@ -202,48 +176,55 @@ class KeyedRows:
             lambda rows: _attach(rows, rows.groupBy(*self.keys).agg(*named(totals)), self.keys),
         )
 
-    def scan(self, by: Sequence[str] = (), **scans: Scan) -> KeyedRows:
-        """Add calculations along each key's rows in order, separately for each value of the columns ``by``."""
-        group = [*self.keys, *by]
+    def scan(self, apart: str | None = None, **scans: Scan) -> KeyedRows:
+        """Add calculations along each key's rows in order, separately for each value of the boolean ``apart``."""
+        group = [*self.keys, apart] if apart else [*self.keys]
         window = Window.partitionBy(*group).orderBy(*self.order)
         return self._each(
             lambda rows: rows.withColumns({name: scan.over(window) for name, scan in scans.items()}),
-            lambda rows: _scan_in_slices(rows, group, self.order, scans),
+            lambda rows: _scan_slices(_sliced(rows, [*self.keys, *self.order]), group, self.order, scans),
         )
 
     def rows(self) -> DataFrame:
-        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_SLICE))
 
     def _each(self, for_ordinary: Step, for_hot: Step) -> KeyedRows:
         return replace(self, ordinary=for_ordinary(self.ordinary), hot=None if self.hot is None else for_hot(self.hot))
 
 
-def _scan_in_slices(rows: DataFrame, group: list[str], order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-    # Spark draws range bounds anew for every job, so the slices are written down before they are read twice.
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    one_slice = [*group, "_slice"]
+def _sliced(rows: DataFrame, sort: Sequence[str]) -> DataFrame:
+    """Number consecutive ranges of the rows, unless an earlier scan has.
 
-    position = F.struct(*order)
-    across = Window.partitionBy(*group).orderBy("_slice")
-    # Each cut divides at most one group, so at most two rows per slice pass the filter.
+    Spark draws range bounds anew for every job, so the slices are written down before they are read twice.
+    """
+    if _SLICE not in rows.columns:
+        rows = rows.repartitionByRange(*sort).withColumn(_SLICE, F.spark_partition_id())
+    return materialize(rows)
+
+
+def _scan_slices(sliced: DataFrame, group: list[str], order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    one_slice = [*group, _SLICE]
+    across, within = Window.partitionBy(*group).orderBy(_SLICE), Window.partitionBy(*one_slice).orderBy(*order)
+    carries = {name: scan.carry(F.col(name), across) for name, scan in scans.items()}
     carried = (
         sliced.groupBy(*one_slice)
-        .agg(*[scan.summary(position).alias(name) for name, scan in scans.items()])
-        .withColumns({name: scan.carry(F.col(name), across) for name, scan in scans.items()})
-        .withColumn("_slices", F.count("*").over(Window.partitionBy(*group)))
-        .where(F.col("_slices") > 1)
-        .select(*one_slice, F.struct(*scans).alias("_carried"))
+        .agg(*[scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()])
+        .select(*one_slice, F.struct(*named(carries)).alias("_carried"))
     )
-    within = Window.partitionBy(*one_slice).orderBy(*order)
+    one_per_task = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
     return (
-        _attach(sliced, carried, one_slice)
+        _attach(one_per_task, carried, one_slice)
         .withColumns({name: scan.resume(within, F.col("_carried")[name]) for name, scan in scans.items()})
-        .drop("_slice", "_carried")
+        .drop("_carried")
     )
 
 
 def _attach(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join in which null keys match. The summaries number at most two per shuffle partition or hash bucket."""
+    """Left join in which null keys match.
+
+    The broadcast is bounded whatever the data: there is one summary per hot key or slice, hot keys number
+    fewer than the hash buckets that found them, and slices no more than the shuffle partitions.
+    """
     key = F.struct(*keys)
     small = F.broadcast(summaries.withColumn("_group", key).drop(*keys))
     return rows.join(small, key == F.col("_group"), "left").drop("_group")

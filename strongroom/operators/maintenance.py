@@ -12,7 +12,7 @@ from strongroom.control import CONTROL, ControlColumns
 from strongroom.functions.columns import all_filled, all_of, as_flag, first_by, last_by
 from strongroom.functions.hashing import checksum, digest, hash_key
 from strongroom.functions.times import moment
-from strongroom.operators.joins import lookup
+from strongroom.operators.joins import lookup, unmatched
 from strongroom.operators.keyed import KeyedRows, Previous, RunningCount
 from strongroom.operators.rows import earliest_rows
 
@@ -116,7 +116,7 @@ def archivable(
     old = satellite.dropna(subset=member[0]).where(F.col(control.load_time) < moment(before))
     last_of_old = old.groupBy(*member).agg(last_by(control.record_id, control.version_order).alias(control.record_id))
     closed = old.where(F.col(control.flag) == 0)
-    return lookup(closed, last_of_old.select(control.record_id), [control.record_id], "left_anti")
+    return unmatched(closed, last_of_old, [control.record_id])
 
 
 def erase(satellite: DataFrame, keys: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -141,16 +141,17 @@ def key_map(hubs: DataFrame, keys: Sequence[str], business_key: str, algorithm:
 
 
 def rekey_link(link: DataFrame, business_keys: Mapping[str, DataFrame], algorithm: str) -> DataFrame:
-    """Add the link's ``new_key`` and a struct of its ``new_parents``, hashed from the parents' business keys.
+    """Each record of a link once, with a ``new_key`` and ``new_parents`` hashed from its parents' business keys.
 
     ``business_keys`` maps each parent column, in hashing order, to a DataFrame of hash key and business key
     with one row per hash key. ``new_key`` is null if a parent is given but not found there.
     """
     found = {parent: f"_business{number}" for number, parent in enumerate(business_keys)}
+    records = link.distinct()
     for parent, pairs in business_keys.items():
-        link = lookup(link, pairs.toDF(parent, found[parent]), [parent])
+        records = lookup(records, pairs.toDF(parent, found[parent]), [parent], like=link)
     is_resolved = all_of(F.col(parent).isNull() | F.col(name).isNotNull() for parent, name in found.items())
-    return link.withColumns(
+    return records.withColumns(
         {
             "new_key": F.when(is_resolved, digest(*found.values(), algorithm=algorithm)),
             "new_parents": F.struct(*[hash_key(name, algorithm).alias(parent) for parent, name in found.items()]),

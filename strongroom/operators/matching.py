@@ -36,10 +36,11 @@ def pair_features(pairs: DataFrame, sides: tuple[str, str], people: DataFrame) -
 
     Every feature is symmetric in the two sides, and is 0, for no evidence, if either lacks the attribute.
     """
+    described = pairs
     for side, name in zip(sides, ("_a", "_b")):
-        pairs = lookup(pairs, people.toDF(side, name), [side])
+        described = lookup(described, people.toDF(side, name), [side], like=pairs)
     features = {name: F.zeroifnull(value.cast("double")) for name, value in _features().items()}
-    return pairs.withColumns(features).drop("_a", "_b")
+    return described.withColumns(features).drop("_a", "_b")
 
 
 def train(examples: DataFrame, label: str) -> PipelineModel:

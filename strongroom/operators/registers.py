@@ -66,20 +66,6 @@ def inserts_per_system(
     return unmatched(first_records, target, identity, unique=True)
 
 
-def count_missing_parents(links: DataFrame, hubs: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``missing_parents``: how many of a link row's non-null parent keys their hubs lack.
-
-    ``hubs`` maps each parent column to a one-column DataFrame of the keys that its hub holds.
-    """
-    links = links.withColumn("missing_parents", F.lit(0))
-    for parent, hub_keys in hubs.items():
-        held = hub_keys.toDF(parent).distinct().withColumn("_held", F.lit(True))
-        is_missing = F.col(parent).isNotNull() & F.col("_held").isNull()
-        links = lookup(links, held, [parent])
-        links = links.withColumn("missing_parents", F.col("missing_parents") + as_flag(is_missing)).drop("_held")
-    return links
-
-
 def check_link_parents(
     target: DataFrame,
     source: DataFrame,
@@ -88,15 +74,20 @@ def check_link_parents(
     hubs: Mapping[str, DataFrame],
     control: ControlColumns = CONTROL,
 ) -> DataFrame:
-    """Add ``missing_parents`` and an ``outcome`` to each source row of a link.
+    """Add to each source row of a link its number of ``missing_parents`` and an ``outcome``.
 
-    The outcome is ``present`` if the link has the key, ``held`` if the row lacks a key or a parent, and
-    otherwise ``inserted``.
+    ``hubs`` maps each parent column to a one-column DataFrame of the keys that its hub holds; a null parent is
+    not missing. The outcome is ``present`` if the link has the key, ``held`` if the row lacks a key or a parent,
+    and otherwise ``inserted``.
     """
-    present = target.where(F.col(control.system) == system).select(key).distinct().withColumn("_present", F.lit(True))
+    known = {key: target.where(F.col(control.system) == system).select(key), **hubs}
+    checked = source
+    for column, keys in known.items():
+        marked = keys.toDF(column).distinct().withColumn(f"_has_{column}", F.lit(True))
+        checked = lookup(checked, marked, [column], like=source)
+
+    missing = sum(as_flag(F.col(parent).isNotNull() & F.col(f"_has_{parent}").isNull()) for parent in hubs)
     outcome = (
-        F.when(F.col("_present"), "present")
-        .when(F.col(key).isNull() | (F.col("missing_parents") > 0), "held")
-        .otherwise("inserted")
+        F.when(F.col(f"_has_{key}"), "present").when(F.col(key).isNull() | (missing > 0), "held").otherwise("inserted")
     )
-    return lookup(count_missing_parents(source, hubs), present, [key]).withColumn("outcome", outcome).drop("_present")
+    return checked.select(*source.columns, outcome.alias("outcome"), missing.alias("missing_parents"))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.columns import all_of, quoted
-from strongroom.operators.joins import lookup
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -93,11 +92,11 @@ def bloom_filter(keys: DataFrame) -> DataFrame:
 
 
 def screen(rows: DataFrame, keys: Sequence[str], bloom: DataFrame) -> DataFrame:
-    """Add ``maybe_known``, which is false only for keys that were certainly not put into the filter."""
+    """Add ``maybe_known`` to rows with distinct keys. It is false only for keys that were not put into the filter."""
     any_block = bloom.select("blocks").first()
     block, bits = _bloom_address(keys, any_block["blocks"] if any_block else 1)
     all_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, bits))
-    probed = lookup(rows.withColumn("block", block), bloom, ["block"])
+    probed = rows.withColumn("block", block).join(bloom, "block", "left")
     return probed.select(*map(quoted, rows.columns), all_set.eqNullSafe(True).alias("maybe_known"))
 
 

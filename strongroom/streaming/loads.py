@@ -109,7 +109,7 @@ class OrderedSatelliteLoad:
             .without_copies()
             .scan(_newest_yet=RunningMax(NEWEST_CHANGE))
             .with_columns({"_stale": F.col(NEWEST_CHANGE) < F.col("_newest_yet")})
-            .scan(by=["_stale"], _before=Previous(checksum))
+            .scan(apart="_stale", _before=Previous(checksum))
             .with_columns({"_version": ~F.col("_stale") & is_distinct(checksum, "_before")})
             .with_totals(_newest=F.max(NEWEST_CHANGE), _last=F.max(F.when(is_version, position)))
             .rows()

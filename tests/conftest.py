@@ -11,11 +11,10 @@ from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strongroom.operators.keyed import HOT_KEY_SETTING
 from strongroom.session import local_session
 from strongroom.sources.warehouse import Warehouse
 from tests.made_up_wallet import write_wallet
-from tests.support import configured
+from tests.support import ALL_KEYS_HOT, configured
 
 settings.register_profile(
     "spark",
@@ -33,6 +32,8 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     session = local_session(
         settings={
+            # Two attempts per task, so that retries can be tested.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -78,15 +79,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def all_keys_hot(spark):
-    """Makes every key with more than two rows hot, and has its rows cut into many slices."""
-    with configured(spark, {HOT_KEY_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+@pytest.fixture(params=[{}, ALL_KEYS_HOT], ids=["ordinary keys", "hot keys"])
+def either_path(request, spark):
+    """Runs a test once as is and once with nearly every key treated as hot."""
+    with configured(spark, request.param):
         yield
-
-
-@pytest.fixture(params=["ordinary keys", "hot keys"])
-def either_path(request):
-    """Runs a test once as is and once with ``all_keys_hot``."""
-    if request.param == "hot keys":
-        request.getfixturevalue("all_keys_hot")

@@ -11,6 +11,10 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.jobs.wallet import SCHEMAS
+from strongroom.operators.skew import HOT_KEY_SETTING
+
+# Makes every key with more than two rows hot, and has its rows cut into many slices.
+ALL_KEYS_HOT = {HOT_KEY_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
@@ -40,12 +44,6 @@ def planned(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def executed(rows: DataFrame) -> str:
-    """The physical plan that adaptive execution ended up running."""
-    rows.collect()
-    return planned(rows).partition("== Initial Plan ==")[0]
-
-
 @contextmanager
 def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

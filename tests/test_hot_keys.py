@@ -11,18 +11,10 @@ from strongroom import SchemaMismatchError
 from strongroom.operators import changes
 from strongroom.operators.audits import checksum_drift
 from strongroom.operators.joins import as_of_join, lookup, unmatched
-from strongroom.operators.keyed import (
-    HOT_KEY_SETTING,
-    Following,
-    KeyedRows,
-    LastKnown,
-    Previous,
-    RunningCount,
-    RunningMax,
-    hot_keys,
-)
+from strongroom.operators.keyed import Following, KeyedRows, LastKnown, Previous, RunningCount, RunningMax
 from strongroom.operators.satellites import load_satellite
-from tests.support import bag, configured, executed
+from strongroom.operators.skew import HOT_KEY_SETTING, HotKeys
+from tests.support import bag, configured, planned
 
 ROWS = 90_000
 
@@ -35,8 +27,7 @@ def skewed(spark):
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
     }
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
     with configured(spark, as_on_a_cluster):
@@ -72,13 +63,13 @@ def test_scans_agree_with_plain_loops(frame, either_path):
 
 
 def test_only_the_hot_key_is_found(skewed):
-    assert bag(skewed.where(hot_keys(skewed, ["kh"])).select("kh").distinct()) == bag([("hot",)])
-    assert hot_keys(skewed, ["id"]) is None
+    assert bag(skewed.where(HotKeys.find(skewed, ["kh"]).is_hot).select("kh").distinct()) == bag([("hot",)])
+    assert not HotKeys.find(skewed, ["id"])
 
 
 def test_a_scan_spreads_the_hot_key(skewed):
     numbered = KeyedRows.of(skewed, ["kh"], ["id"]).scan(place=RunningCount(F.lit(True))).rows()
-    assert largest_partition(numbered) < ROWS / 10
+    assert largest_partition(numbered) < ROWS / 40
     assert numbered.where("kh = 'hot' AND place != id / 3 + 1").isEmpty()
 
 
@@ -98,14 +89,23 @@ def test_a_key_that_is_hot_on_both_sides_is_never_multiplied_out(skewed):
     assert changes.load_metrics(unlike, unlike, ["kh"]).first().changed_rows == (ROWS // 3) * (ROWS // 3 - 1)
 
 
+@pytest.mark.parametrize("hot_value", ["hot", None])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_lookup_between_two_aggregates_has_its_hot_partition_split(skewed, how):
-    joined = lookup(skewed, skewed.where("id < 30000").groupBy("kh").count(), ["kh"], how)
-    assert "skew=true" in executed(joined.groupBy("kh").agg(F.max(F.struct("*"))))
+def test_a_lookup_spreads_even_exact_copies_and_equals_a_plain_join(skewed, how, hot_value):
+    rows, per_key = skewed.select("kh").replace("hot", hot_value), skewed.where("id < 30000").groupBy("kh").count()
+    joined = lookup(rows, per_key, ["kh"], how)
+    assert largest_partition(joined) < ROWS / 10
+    assert bag(joined) == bag(rows.join(per_key, "kh", how))
 
 
-def test_an_anti_join_has_its_hot_partition_split(skewed):
-    assert "skew=true" in executed(unmatched(skewed, skewed.where("id > 10"), ["kh"]))
+def test_without_hot_keys_a_lookup_reuses_the_partitioning_of_its_aggregate(skewed):
+    assert planned(lookup(skewed, skewed.groupBy("text").count(), ["text"])).count("Exchange") == 2
+
+
+def test_a_small_batch_filters_a_large_table_before_any_shuffle(frame, spark):
+    plan = planned(unmatched(frame("id long", (-1,), (1,)), spark.range(10**9).selectExpr("id div 2 AS id"), ["id"]))
+    nearest_exchange_above_the_table = plan.rindex("Exchange", 0, plan.index("Range"))
+    assert "BroadcastHashJoin" in plan[nearest_exchange_above_the_table : plan.index("Range")]
 
 
 def test_a_lookup_rejects_keys_of_different_types(frame):

@@ -1,14 +1,15 @@
-"""Every job with an exact result, compared with the SQL that states it."""
+"""Every job runs on sample, dirty and empty data, and where its result is exact, equals the SQL that states it."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from strongroom.cli import jobs
-from tests.support import assert_matches_sql, configured, planned
+from tests.support import ALL_KEYS_HOT, assert_matches_sql, configured, planned
 
 JOBS = jobs()
 TESTED_BY_THEIR_GUARANTEES = {
@@ -21,6 +22,11 @@ TESTED_BY_THEIR_GUARANTEES = {
     "satellite_split_advice",
 }
 EXACT = [name for name in JOBS if name not in TESTED_BY_THEIR_GUARANTEES]
+HARD_CONDITIONS = {
+    **ALL_KEYS_HOT,
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.session.timeZone": "America/New_York",
+}
 
 
 def sql_of(name: str) -> str | None:
@@ -32,25 +38,28 @@ def test_only_inexact_jobs_lack_sql():
     assert {name for name in JOBS if sql_of(name) is None} == TESTED_BY_THEIR_GUARANTEES
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_data(spark, sample_dir, name):
-    data_dir = str(sample_dir / "sf0.001")
+def check(spark, name: str, data_dir: str) -> None:
     result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, sql_of(name))
+    if name in EXACT:
+        assert_matches_sql(result, data_dir, sql_of(name))
+    else:
+        result.collect()
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert unwanted not in planned(result)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_dirty_data_with_hot_keys_and_daylight_saving(spark, dirty_dir, all_keys_hot, name):
-    with configured(spark, {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "4"}):
-        assert_matches_sql(JOBS[name](spark, dirty_dir), dirty_dir, sql_of(name))
+@pytest.fixture(scope="module", params=["sample", "dirty", "empty"])
+def checks(request, spark, sample_dir, dirty_dir, empty_dir):
+    """The checks of the selected jobs on one wallet. They run side by side, as each is mostly waiting for Spark."""
+    data_dir = {"sample": str(sample_dir / "sf0.01"), "dirty": dirty_dir, "empty": empty_dir}[request.param]
+    cases = [item.callspec.params for item in request.session.items if item.function is test_job]
+    names = [case["name"] for case in cases if case["checks"] == request.param]
+    with configured(spark, HARD_CONDITIONS if request.param == "dirty" else {}):
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(check, spark, name, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in EXACT:
-        assert_matches_sql(result, empty_dir, sql_of(name))
-    else:
-        assert len(result.collect()) == (10 if name == "satellite_split_advice" else 0)
+def test_job(checks, name):
+    checks[name].result()

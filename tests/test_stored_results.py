@@ -22,8 +22,16 @@ def wallet(spark, dirty_dir):
     return Wallet(spark, dirty_dir)
 
 
-@pytest.mark.parametrize("job", [loading.multi_system_hub_load, staging.multi_source_hub_load])
-def test_hub_loads_that_are_safe_to_repeat(run, job):
+@pytest.mark.parametrize(
+    "job",
+    [
+        loading.multi_system_hub_load,
+        staging.multi_source_hub_load,
+        maintenance.missing_parent_repair,
+        maintenance.checksum_repair,
+    ],
+)
+def test_a_second_run_finds_nothing_left_to_do(run, job):
     assert not run(job).isEmpty()
     assert run(job).isEmpty()
 

@@ -4,9 +4,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from strongroom import SchemaMismatchError, StrongroomError, TableStateError
+from strongroom.plans.loads import store_keys
 from strongroom.sources.files import Folder
 from strongroom.sources.scratch import Checkpoint, scratch_folder, scratch_scope
 from tests.support import bag
@@ -68,6 +70,19 @@ def test_a_failing_task_leaves_the_table_as_it_was(spark, reopen):
     assert ids(reopen().read()) == [1]
 
 
+def test_tasks_that_fail_halfway_and_are_retried_write_and_count_each_row_once(spark, warehouse):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    keys = spark.range(0, 1000, numPartitions=2).withColumn("ai_src_system", F.lit(1))
+    warehouse.save("vault", "hub", keys.where("id < 100"))
+    counts = store_keys(warehouse.table("vault", "hub"), keys.mapInArrow(fail_on_first_attempt, keys.schema), "id", 1)
+    assert counts.inserted == 900
+    assert ids(warehouse.read("vault", "hub")) == list(range(1000))
+
+
 def test_files_that_were_written_but_not_committed_are_never_read(reopen, frame, monkeypatch):
     def lose_connection(*args):
         raise ConnectionError
