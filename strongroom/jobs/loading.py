@@ -62,7 +62,10 @@ def multi_active_set_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Put the transaction satellite and its batch into the Spark catalog, and load the one from the other by name."""
+    """Put the transaction satellite and its batch into the Spark catalog, and load the one from the other by name.
+
+    Each run makes two databases of its own, ``staging_<id>`` and ``vault_<id>``, and leaves them in the catalog.
+    """
     wallet, name, run = Wallet(spark, data_dir, out_dir), "sat_transaction", uuid4().hex
     staging, vault = f"staging_{run}", f"vault_{run}"
     datasets = {staging: wallet.staged(name), vault: wallet.vault(name)}

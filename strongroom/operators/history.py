@@ -38,16 +38,17 @@ def versions_as_of(
 ) -> DataFrame:
     """Each member's last version loaded at or before ``when``, its ``later_versions`` and ``changed_since``."""
     order, loaded_by_then = control.version_order, F.col(control.load_time) <= moment(when)
+    versions = satellite.dropna(subset=member[0]).select(*member, *order, control.checksum)
+    summary = [
+        last_by(F.struct(*order, control.checksum), order, where=loaded_by_then).alias("_then"),
+        F.count_if(~loaded_by_then).alias("later_versions"),
+        last_by(control.checksum, order).alias("_now"),
+    ]
     return (
-        satellite.dropna(subset=member[0])
-        .select(*member, *order, control.checksum)
-        .distinct()
-        .groupBy(*member)
-        .agg(
-            last_by(F.struct(*order, control.checksum), order, where=loaded_by_then).alias("_then"),
-            F.count_if(~loaded_by_then).alias("later_versions"),
-            last_by(control.checksum, order).alias("_now"),
-        )
+        KeyedRows.of(versions, member, order)
+        .without_copies()
+        .transform(lambda rows: rows.groupBy(*member).agg(*summary))
+        .rows()
         .where(F.col("_then").isNotNull())
         .withColumn("changed_since", is_distinct(F.col("_then")[control.checksum], "_now"))
         .select(*member, "_then.*", "later_versions", "changed_since")

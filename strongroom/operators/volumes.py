@@ -57,7 +57,7 @@ class VolumeModel:
     level_days: int = 14
 
     def judge(self, volumes: DataFrame, table: Sequence[str]) -> DataFrame:
-        """Give every day from a table's first load to its last a ``verdict``.
+        """Give every day from a table's first load to the last load of any table a ``verdict``.
 
         The verdict is ``initial`` for the first load, which fills the table and is left out of the model,
         and otherwise ``missing``, ``partial``, ``doubled`` or ``normal``. Days without a load are listed only
@@ -90,16 +90,16 @@ class VolumeModel:
 
 
 def _with_empty_days(volumes: DataFrame, table: Sequence[str]) -> DataFrame:
-    day, previous = F.col("load_date"), F.col("_previous")
-    since_previous = F.sequence(F.coalesce(F.date_add(previous, 1), day), day)
+    day, days = F.col("load_date"), Window.partitionBy(*table).orderBy("load_date")
+    quiet_until = F.coalesce(F.date_sub(F.lead(day).over(days), 1), volumes.agg(F.max(day)).scalar())
     return (
-        volumes.withColumn("_previous", F.lag(day).over(Window.partitionBy(*table).orderBy(day)))
-        .withColumn("_day", F.explode(since_previous))
+        volumes.withColumns({"_quiet_until": quiet_until, "_initial": F.lag(day).over(days).isNull()})
+        .withColumn("_day", F.explode(F.sequence(day, "_quiet_until")))
         .select(
             *table,
             F.when(F.col("_day") == day, F.col("rows_loaded")).otherwise(0).alias("rows_loaded"),
             F.col("_day").alias("load_date"),
-            previous.isNull().alias("_initial"),
+            "_initial",
         )
     )
 

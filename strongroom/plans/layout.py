@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from strongroom.control import CONTROL, ControlColumns
+from strongroom.functions.times import date_of
 from strongroom.operators.joins import lookup
 from strongroom.session import input_bytes
+from strongroom.sources.tables import stored_partition
 from strongroom.sources.warehouse import TargetTable
 
 REWRITE_SETTING = "spark.strongroom.rewriteBytes"
@@ -32,15 +34,18 @@ class SatelliteLayout:
 
     @property
     def partition(self) -> Column:
-        """The name of a row's partition."""
-        return F.when(self.control.is_current, F.concat_ws("-", F.lit("current"), self._month)).otherwise(_CLOSED)
+        """The name of the partition in which to file a row."""
+        types = {column.name: column.dataType for column in self.table.schema}
+        is_dated = isinstance(types.get(self.time), (DateType, TimestampNTZType, TimestampType))
+        month = F.trunc(date_of(self.time), "month") if is_dated else F.lit(None)
+        return F.when(self.control.is_current, F.concat_ws("-", F.lit("current"), month)).otherwise(_CLOSED)
 
     @property
     def current_partitions(self) -> set[str]:
         return self.table.partitions - {_CLOSED}
 
     def partitions_with(self, keys: DataFrame) -> set[str]:
-        """The partitions that have a current row for any of the keys, found from the key and time columns alone.
+        """The partitions that have a current row for any of the keys, found by reading the key columns alone.
 
         Below ``spark.strongroom.rewriteBytes`` of current rows, looking saves nothing and all are returned.
         """
@@ -50,15 +55,6 @@ class SatelliteLayout:
         current = self.table.read_partitions(names)
         if input_bytes(current) < int(keys.sparkSession.conf.get(REWRITE_SETTING, str(_REWRITE_BYTES))):
             return names
-        matches = lookup(current, keys.distinct(), keys.columns, "left_semi")
-        return names.intersection(matches.agg(F.collect_set(self.partition)).first()[0])
-
-    @property
-    def _month(self) -> Column:
-        """The first day of the row's month. It must not depend on the zone of the session that happens to load."""
-        data_type = {column.name: column.dataType for column in self.table.schema}.get(self.time)
-        if isinstance(data_type, TimestampType):
-            return F.trunc(F.date_from_unix_date((F.unix_seconds(self.time) / 86_400).cast("int")), "month")
-        if isinstance(data_type, (TimestampNTZType, DateType)):
-            return F.trunc(F.col(self.time).cast("date"), "month")
-        return F.lit(None)
+        placed = current.select(*keys.columns, stored_partition().alias("_partition"))
+        matches = lookup(placed, keys.distinct(), keys.columns, "left_semi")
+        return names.intersection(matches.agg(F.collect_set("_partition")).first()[0])

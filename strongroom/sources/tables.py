@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strongroom.errors import SchemaMismatchError, TableStateError
@@ -187,6 +188,11 @@ class StoredTable:
         self._head = commit
 
 
+def stored_partition() -> Column:
+    """The partition in which a filed row lies, for rows that come straight from ``read_partitions``."""
+    return F.substring_index(F.substring_index("_metadata.file_path", f"/{_PARTITION}=", -1), "/", 1)
+
+
 def _write(rows: DataFrame, by: Column | None, draft: OwnFolder) -> list[str]:
     """Write a change in one Spark job and return the folders that hold its rows."""
     if by is None:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from strongroom import load_link_satellite, load_satellite
+from strongroom import ControlColumns, load_link_satellite, load_satellite
 from strongroom.jobs import flows, flows_sql, streams, streams_sql
 from strongroom.operators.satellites import SatelliteRule
 from strongroom.plans.layout import REWRITE_SETTING
@@ -32,8 +32,10 @@ def test_closed_rows_and_untouched_months_stay_in_their_files(spark, frame, ware
     files_before = set(table.read().inputFiles())
     untouched = set(table.read_partitions(["closed", "current-2025-01-01"]).inputFiles())
 
+    # Rows are found where they lie, even by a load that would have filed them elsewhere.
+    other_conventions = SatelliteRule("kh", control=ControlColumns(load_time="loaded_at"))
     with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert store_versions(table, batch, SatelliteRule("kh")) == LoadCounts(inserted=3, closed=1)
+        assert store_versions(table, batch, other_conventions) == LoadCounts(inserted=3, closed=1)
     assert files_before & set(table.read().inputFiles()) == untouched
     assert bag(table.read()) == bag(load_satellite(target, batch, "kh"))
     assert store_versions(table, batch, SatelliteRule("kh")) == LoadCounts()

@@ -46,7 +46,7 @@ def test_planted_volume_faults_are_found_and_nothing_else(frame):
         "weekly": lambda day: 400 * (day % 7 == 0),
         "tiny": lambda day: generator.choice([0, 1, 1, 3]) if day else 1,
     }
-    planted = {("busy", 18): 0.4, ("busy", 34): 2, ("busy", 50): 0, ("weekly", 28): 0, ("weekly", 49): 2}
+    planted = {("busy", 18): 0.4, ("busy", 34): 2, ("busy", 50): 0, ("weekly", 49): 2, ("weekly", 77): 0}
     rows = [
         (table, monday + timedelta(day), int(volume(day) * planted.get((table, day), 1) * generator.gauss(1, 0.04)))
         for table, volume in usual.items()

@@ -13,9 +13,9 @@ SAT = "kh string, ah_checksum string, ai_current_flag int"
 
 
 @pytest.fixture
-def database(spark):
+def database(spark, tmp_path):
     name = f"test_{uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {name}")
+    spark.sql(f"CREATE DATABASE {name} LOCATION :folder", {"folder": str(tmp_path / "it's 100% odd")})
     return name
 
 
@@ -44,7 +44,7 @@ def test_a_view_is_appended_to_a_partitioned_hub(spark, frame, database, load):
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
-def test_a_satellite_keeps_its_name_schema_and_format(spark, frame, database, load, file_format):
+def test_a_satellite_keeps_its_name_schema_and_format(spark, frame, database, load, tmp_path, file_format):
     frame(SAT, ("a", "x", 1), ("b", "x", 1)).write.format(file_format).saveAsTable(f"{database}.target")
     frame(SAT, ("a", "y", 1)).write.saveAsTable(f"{database}.source")
 
@@ -52,6 +52,7 @@ def test_a_satellite_keeps_its_name_schema_and_format(spark, frame, database, lo
     assert load(table_type="sat_lnk") == LoadCounts(closed=1)
     assert spark.table(f"{database}.target").dtypes == frame(SAT).dtypes
     assert bag(spark.table(f"{database}.target")) == bag([("a", "x", 0), ("a", "y", 1), ("b", "x", 0)])
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 @pytest.mark.parametrize(
