@@ -12,7 +12,7 @@ from strongroom.functions.columns import all_filled, last_by
 from strongroom.functions.hashing import fingerprint, hash_key
 from strongroom.functions.text import canonical_key
 from strongroom.operators.changes import current_rows
-from strongroom.operators.joins import lookup
+from strongroom.operators.joins import lookup, pair
 from strongroom.operators.keyed import KeyedRows
 from strongroom.operators.rows import union_all
 from strongroom.sources.scratch import materialize
@@ -142,18 +142,14 @@ def checksum_drift(
         suspects.dropna(subset=side).select(*keys, F.col(control.record_id).alias(f"{side}_record_id"), side)
         for side in sides
     )
-    return (
-        lookup(
-            staged.withColumn("_place", _meeting_places("staged", "current")),
-            current.select(*keys, "current").distinct().withColumn("_place", _meeting_places("current", "staged")),
-            [*keys, "_place"],
-            "inner",
-        )
-        .withColumn("finding", _finding(F.col("staged"), F.col("current")))
-        .where(F.col("finding").isNotNull())
-        .join(current, [*keys, "current"])
-        .select("staged_record_id", "current_record_id", *keys, "finding")
+    contents = current.select(*keys, "current").distinct()
+    met = pair(
+        staged.withColumn("_place", _meeting_places("staged", "current")),
+        contents.withColumn("_place", _meeting_places("current", "staged")),
+        [*keys, "_place"],
     )
+    findings = met.withColumn("finding", _finding(F.col("staged"), F.col("current"))).dropna(subset="finding")
+    return pair(findings, current, [*keys, "current"]).select("staged_record_id", "current_record_id", *keys, "finding")
 
 
 def _finding(staged: Column, current: Column) -> Column:

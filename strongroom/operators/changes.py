@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from strongroom.control import CONTROL, ControlColumns
 from strongroom.functions.columns import all_filled, named, sum_where
-from strongroom.operators.joins import lookup, unmatched
+from strongroom.operators.joins import lookup, pair, unmatched
 from strongroom.operators.rows import union_all
+from strongroom.sources.scratch import materialize
 
 
 def checksum_range(checksum: Column | str) -> dict[str, Column]:
@@ -59,12 +60,10 @@ def changed_rows(
     so a key with many equal copies on both sides never has its pairs enumerated.
     """
     staged = source.select(*keys, F.col(control.checksum).alias("_new"), F.struct("*").alias("staged"))
-    current = current_rows(target, control).select(
-        *keys, F.col(control.checksum).alias("_old"), F.struct("*").alias("current")
-    )
-    checksums = current.select(*keys, "_old").distinct()
-    differing = lookup(staged, checksums, keys, "inner").where(F.col("_new") != F.col("_old"))
-    return differing.join(current, [*keys, "_old"]).select(*keys, "staged", "current")
+    superseded = materialize(superseded_rows(target, source, keys, control))
+    current = superseded.select(*keys, F.col(control.checksum).alias("_old"), F.struct("*").alias("current"))
+    differing = pair(staged, current.select(*keys, "_old").distinct(), keys).where(F.col("_new") != F.col("_old"))
+    return pair(differing, current, [*keys, "_old"]).select(*keys, "staged", "current")
 
 
 def superseded_rows(
@@ -122,7 +121,7 @@ def load_metrics(
     derived from the number of rows per key and checksum, so no rows are paired.
     """
     checksum = control.checksum
-    # A blank row per group of the target has even those reported that have neither current nor staged rows.
+    # One blank row per group, so that a group with nothing but closed rows is reported too.
     groups = [target.select(*per).distinct()] if per else []
     per_checksum = (
         union_all([_both_sides(current_rows(target, control), source, keys, control), *groups])

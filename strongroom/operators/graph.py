@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.joins import lookup
+from strongroom.operators.joins import lookup, pair
 from strongroom.sources.scratch import Checkpoint
 
 
@@ -89,7 +89,7 @@ def ancestors(steps: DataFrame) -> DataFrame:
     state, covered = Checkpoint(direct, deepest=deepest), 1
     while state.measures["deepest"] == covered:
         longest = state.rows.where(F.col("depth") == covered).select("node", F.col("ancestor").alias("via"))
-        extended = longest.join(state.rows.withColumnRenamed("node", "via"), "via").select(
+        extended = pair(longest, state.rows.withColumnRenamed("node", "via"), ["via"]).select(
             "node", "ancestor", (F.col("depth") + covered).alias("depth")
         )
         paths = state.rows.unionByName(extended.where(is_proper))

@@ -26,18 +26,23 @@ def lookup(
     They are found by counting the keys of ``rows``. If those are costly to compute, pass as ``like`` a cheaper
     DataFrame with much the same keys, such as the table they come from. That affects only the speed.
     """
-    for key in keys:
-        if rows.schema[key].dataType != per_key.schema[key].dataType:
-            raise SchemaMismatchError(f"the two sides of a lookup differ in the type of {key}")
-    if hot := HotKeys.find(rows if like is None else like, keys):
-        # The input partition tells even exact copies apart and, unlike a random number, is the same on a retry.
-        rows = rows.withColumn("_salt", F.spark_partition_id() % hot.pieces)
-        per_key = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
-        keys = [*keys, "_salt"]
-    renamed = {key: f"_lookup_{number}" for number, key in enumerate(keys)}
+    _require_same_types(rows, per_key, keys)
+    rows, per_key, salt = _salted(rows, per_key, HotKeys.find(rows if like is None else like, keys), "_salt")
+    renamed = {key: f"_lookup_{number}" for number, key in enumerate([*keys, *salt])}
     same_key = all_of(F.col(key) == F.col(other) for key, other in renamed.items())
-    joined = rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-    return joined.drop("_salt") if hot else joined
+    return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values(), *salt)
+
+
+def pair(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join whose pairs are all wanted, and in which a key may be hot on either side or on both.
+
+    The keys of both sides are counted, so materialize a side that is costly to compute.
+    """
+    _require_same_types(left, right, keys)
+    hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
+    left, right, left_salt = _salted(left, right, hot_left, "_left_salt")
+    right, left, right_salt = _salted(right, left, hot_right, "_right_salt")
+    return left.join(right, [*keys, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
 
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str], *, unique: bool = False) -> DataFrame:
@@ -83,3 +88,21 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, time: str, order
         .where("_is_fact")
         .select("_fact.*", "_known.*")
     )
+
+
+def _salted(dealt: DataFrame, copied: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal one side's hot rows into pieces and copy the other's to each; also returns the column to join on, if any.
+
+    The input partition tells even exact copies apart and, unlike a random number, is the same on a retry.
+    """
+    if not hot:
+        return dealt, copied, []
+    every_piece = F.explode(F.sequence(F.lit(0), hot.pieces - 1))
+    return dealt.withColumn(salt, F.spark_partition_id() % hot.pieces), copied.withColumn(salt, every_piece), [salt]
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Hot keys are recognised by their hash, which depends on their type."""
+    for key in keys:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
+            raise SchemaMismatchError(f"the two sides of a join differ in the type of {key}")

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.joins import lookup
+from strongroom.operators.joins import lookup, pair
 from strongroom.operators.rows import union_all
 from strongroom.session import shuffle_partitions
 from strongroom.sources.scratch import Checkpoint, materialize
@@ -32,9 +32,9 @@ def near_rows(rows: DataFrame, key: str, text: str, block: Sequence[str], max_ed
     texts = near_texts(rows, text, block, max_edits).unionByName(
         shared.select(*block, F.col(text).alias("text_a"), F.col(text).alias("text_b"), F.lit(0).alias("distance"))
     )
+    with_one = pair(materialize(texts), rows.toDF(*block, "text_a", "_one"), [*block, "text_a"])
     return (
-        texts.join(rows.toDF(*block, "text_a", "_one"), [*block, "text_a"])
-        .join(rows.toDF(*block, "text_b", "_other"), [*block, "text_b"])
+        pair(with_one, rows.toDF(*block, "text_b", "_other"), [*block, "text_b"])
         .where((F.col("distance") > 0) | (F.col("_one") < F.col("_other")))
         .select(F.least("_one", "_other").alias("key_a"), F.greatest("_one", "_other").alias("key_b"), "distance")
     )
@@ -106,8 +106,7 @@ def _cut(entries: DataFrame, max_edits: int, may_shift: bool) -> DataFrame:
 def _meet(filed: DataFrame, probes: DataFrame, block: Sequence[str]) -> DataFrame:
     place = ["_bucket", *block]
     return (
-        filed.select(*place, F.col("_text").alias("_filed"))
-        .join(probes.select(*place, "_text"), place)
+        lookup(probes.select(*place, "_text"), filed.select(*place, F.col("_text").alias("_filed")), place, "inner")
         .where(F.col("_filed") != F.col("_text"))
         .select(*block, F.least("_filed", "_text").alias("text_a"), F.greatest("_filed", "_text").alias("text_b"))
     )

@@ -145,7 +145,9 @@ class Flow:
         results = [LoadResult(spec, "invalid", detail=problem) for spec, problem in problems.items() if problem]
         per_target = defaultdict(list)
         for spec, problem in problems.items():
-            if not problem:
+            if problem:
+                log.warning("entry %s for %s is invalid: %s", spec.spec_id, spec.tgt_datastore_nm, problem)
+            else:
                 per_target[spec.tgt_dataset_nm, spec.tgt_datastore_nm].append(spec)
 
         queues = sorted(per_target.values(), key=lambda queue: list(TableType).index(queue[0].rule))

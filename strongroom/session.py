@@ -17,9 +17,6 @@ PARALLEL_JOBS = 8
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins that produce pairs rely on adaptive execution to split the partitions of hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # A satellite load writes to a few partitions at once; this spares it a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "6",
     # A load's counts arrive as an event, which a full queue would drop.

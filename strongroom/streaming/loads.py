@@ -7,6 +7,7 @@ Each load is called as ``load(batch, load_id)`` and may be called again with the
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from strongroom.plans.loads import store_versions
 from strongroom.sources.scratch import Checkpoint, materialize
 from strongroom.sources.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 NEWEST_CHANGE = "newest_change_ts"
 
 
@@ -47,7 +50,10 @@ class RegisterLoad:
 
 @dataclass(frozen=True)
 class SnapshotLoad:
-    """Applies the full snapshots in a batch to a link satellite, one after another by their date."""
+    """Applies the full snapshots in a batch to a link satellite, one after another by their date.
+
+    A date is applied only once. Stragglers of a snapshot would otherwise pass for a whole one and close the rest.
+    """
 
     satellite: StoredTable
     key: str
@@ -59,17 +65,21 @@ class SnapshotLoad:
         rule = SatelliteRule(self.key, snapshot=True, control=self.control)
         snapshots = Checkpoint(batch, days=F.collect_set(F.col(self.day).cast("string")))
         for day in sorted(snapshots.measures["days"]):
+            if self.satellite.receipt(f"snapshot {day}") is not None:
+                log.warning("batch %s has rows of the snapshot of %s, which has been applied already", load_id, day)
+                continue
             snapshot = snapshots.rows.where(F.col(self.day) == day).dropna(subset=self.key)
-            store_versions(self.satellite, snapshot, rule, f"{load_id}/{day}")
+            log.info("snapshot of %s: %s", day, store_versions(self.satellite, snapshot, rule, f"snapshot {day}"))
 
 
 @dataclass(frozen=True)
 class OrderedSatelliteLoad:
     """Versions a satellite from changes that arrive in record order, setting aside those that come too late.
 
-    A change is ``stale`` if its key has already seen one with a later time in the column ``changed``. Every
-    other change of checksum becomes a version, even if a batch has several for one key. The current row
-    remembers its key's latest time in ``NEWEST_CHANGE``, since a change that alters nothing still advances it.
+    A change is ``stale`` if its key has already seen one with a later time in the column ``changed``, or has a
+    current version from a later record. Every other change of checksum becomes a version, even if a batch has
+    several for one key. The current row remembers its key's latest time in ``NEWEST_CHANGE``, since a change
+    that alters nothing still advances it.
     """
 
     satellite: StoredTable
@@ -104,11 +114,12 @@ class OrderedSatelliteLoad:
         arrived = batch.withColumns({NEWEST_CHANGE: F.col(self.changed), "_arrived": F.lit(True)})
         order = ["_arrived", record_id]
         is_version, position = F.col("_version"), F.struct(*order)
+        is_stale = (F.col(NEWEST_CHANGE) < F.col("_newest_yet")) | (F.col(record_id) < F.col("_last_record"))
         return (
             KeyedRows.of(current.unionByName(arrived), [self.key], order)
             .without_copies()
-            .scan(_newest_yet=RunningMax(NEWEST_CHANGE))
-            .with_columns({"_stale": F.col(NEWEST_CHANGE) < F.col("_newest_yet")})
+            .scan(_newest_yet=RunningMax(NEWEST_CHANGE), _last_record=RunningMax(record_id))
+            .with_columns({"_stale": is_stale})
             .scan(apart="_stale", _before=Previous(checksum))
             .with_columns({"_version": ~F.col("_stale") & is_distinct(checksum, "_before")})
             .with_totals(_newest=F.max(NEWEST_CHANGE), _last=F.max(F.when(is_version, position)))

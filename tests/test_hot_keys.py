@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strongroom import SchemaMismatchError
 from strongroom.operators import changes
 from strongroom.operators.audits import checksum_drift
-from strongroom.operators.joins import as_of_join, lookup, unmatched
+from strongroom.operators.joins import as_of_join, lookup, pair, unmatched
 from strongroom.operators.keyed import Following, KeyedRows, LastKnown, Previous, RunningCount, RunningMax
 from strongroom.operators.satellites import load_satellite
 from strongroom.operators.skew import HOT_KEY_SETTING, HotKeys
@@ -98,6 +98,21 @@ def test_a_lookup_spreads_even_exact_copies_and_equals_a_plain_join(skewed, how,
     assert bag(joined) == bag(rows.join(per_key, "kh", how))
 
 
+def test_pairs_are_spread_whichever_side_is_hot(skewed):
+    few = skewed.where("id < 4").select("kh", F.col("id").alias("other"))
+    for joined in (pair(skewed, few, ["kh"]), pair(few, skewed, ["kh"])):
+        assert joined.count() == 2 * ROWS // 3 + 2
+        assert largest_partition(joined) < joined.count() / 4
+
+
+def test_pairs_of_a_key_that_is_hot_on_both_sides_each_appear_once(spark, skewed):
+    side = spark.range(0, 1200, numPartitions=6).withColumn("kh", F.lit("hot"))
+    with configured(spark, {HOT_KEY_SETTING: "100"}):
+        joined = pair(side, side.withColumnRenamed("id", "other"), ["kh"])
+    assert joined.count() == joined.distinct().count() == 1200**2
+    assert largest_partition(joined) < 1200**2 / 4
+
+
 def test_without_hot_keys_a_lookup_reuses_the_partitioning_of_its_aggregate(skewed):
     assert planned(lookup(skewed, skewed.groupBy("text").count(), ["text"])).count("Exchange") == 2
 

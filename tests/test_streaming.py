@@ -81,6 +81,14 @@ def test_a_crashed_stream_resumes_and_copies_in_later_batches_are_ignored(spark,
     assert_loaded(build(wallet), build, dirty_dir, sql)
 
 
+@pytest.mark.parametrize(("build", "feed", "order", "sql"), LOADS[2:4], ids=["changes", "snapshots"])
+def test_a_feed_that_a_new_stream_delivers_again_leaves_the_satellite_alone(spark, dirty_dir, build, feed, order, sql):
+    wallet = Wallet(spark, dirty_dir)
+    for _ in range(2):
+        build(wallet).replay(wallet.table(feed), order, deliveries=1)
+    assert_loaded(build(wallet), build, dirty_dir, sql)
+
+
 def test_stale_changes_go_to_the_side_table(spark, dirty_dir):
     wallet = Wallet(spark, dirty_dir)
     landed = wallet.table("landed_transactions")
