@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from strongroom.jobs import (
     estimates,
     flows,
     identity,
+    live,
     loading,
     maintenance,
     marts,
@@ -26,6 +28,7 @@ from strongroom.jobs import (
     staging,
     streams,
 )
+from strongroom.jobs.wallet import SCHEMAS, Wallet
 from strongroom.plans.flow import Flow, RunJournal
 from strongroom.plans.loads import create_missing_targets
 from strongroom.plans.specs import read_specs
@@ -34,6 +37,7 @@ from strongroom.session import PARALLEL_JOBS, build_session
 from strongroom.sources.catalog import Catalog
 from strongroom.sources.files import Folder
 from strongroom.sources.warehouse import ParquetFolders, Warehouse
+from strongroom.streaming.batches import read_inbox
 
 _JOB_MODULES = (
     flows,
@@ -103,7 +107,16 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=list(jobs()), metavar="NAME")
     job.add_argument("--data", required=True, metavar="DIR", help="folder with the wallet's tables")
     job.add_argument("--out", metavar="DIR", help="warehouse for the job's tables and, in results/NAME, its result")
+    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter that `jobs` lists")
     job.set_defaults(command=_run_job)
+
+    stream = commands.add_parser("stream", help="run one of the wallet's continuous loads")
+    stream.add_argument("name", choices=list(live.LOADS))
+    stream.add_argument("--data", required=True, metavar="DIR", help="folder with the vault to start from")
+    stream.add_argument("--inbox", required=True, metavar="DIR", help="folder in which the feed arrives")
+    stream.add_argument("--out", required=True, metavar="DIR", help="warehouse for the tables and the progress")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 minutes'; else catch up and stop")
+    stream.set_defaults(command=_run_stream)
     return parser
 
 
@@ -143,15 +156,48 @@ def _load(args: argparse.Namespace) -> int:
 
 def _list_jobs(args: argparse.Namespace) -> int:
     for name, job in jobs().items():
-        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+        parameters = [f"[{parameter}={default}]" for parameter, default in _parameters_of(job).items()]
+        print(f"{name:30}", inspect.getdoc(job).splitlines()[0], *parameters)
     return 0
 
 
 def _run_job(args: argparse.Namespace) -> int:
-    spark, job = build_session(), jobs()[args.name]
-    stores_tables = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, args.data, out_dir=args.out) if stores_tables else job(spark, args.data)
+    job = jobs()[args.name]
+    parameters = dict(_parse_parameter(job, assignment) for assignment in args.set)
+    if "out_dir" in inspect.signature(job).parameters:
+        parameters["out_dir"] = args.out
+    spark = build_session()
+    result = job(spark, args.data, **parameters)
     if args.out:
         result = Warehouse(spark, args.out).save("results", args.name, result)
     result.show()
     return 0
+
+
+def _run_stream(args: argparse.Namespace) -> int:
+    spark, (feed, build) = build_session(), live.LOADS[args.name]
+    wallet = Wallet(spark, args.data, args.out)
+    progress = wallet.warehouse.root / "_progress" / args.name
+    writer = build(wallet).writer(read_inbox(spark, args.inbox, SCHEMAS[feed]), progress.path)
+    writer = writer.trigger(processingTime=args.every) if args.every else writer.trigger(availableNow=True)
+    writer.start().awaitTermination()
+    return 0
+
+
+def _parameters_of(job: Callable[..., DataFrame]) -> dict[str, object]:
+    """The defaults of the parameters that are particular to a job."""
+    parameters = inspect.signature(job).parameters
+    return {name: parameters[name].default for name in parameters if name not in ("spark", "data_dir", "out_dir")}
+
+
+def _parse_parameter(job: Callable[..., DataFrame], assignment: str) -> tuple[str, object]:
+    """Read ``name=value``, giving the value the type of the parameter's default."""
+    name, _, text = assignment.partition("=")
+    defaults = _parameters_of(job)
+    if name not in defaults:
+        raise StrongroomError(f"{job.__name__} has the parameters {list(defaults)}, not {name}")
+    parse = {datetime: datetime.fromisoformat, int: int, float: float}.get(type(defaults[name]), str)
+    try:
+        return name, parse(text)
+    except ValueError as error:
+        raise StrongroomError(f"{name} needs a value like {defaults[name]}, not {text!r}") from error

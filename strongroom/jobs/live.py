@@ -52,7 +52,7 @@ def transaction_satellite(wallet: Wallet) -> StreamLoad:
             .select("record_id", KEY, "ah_checksum", "changed_ts", *SATELLITES[name].payload)
         )
 
-    load.create_tables(prepare(wallet.table("landed_transactions")))
+    load.create_tables(prepare(wallet.empty("landed_transactions")))
     return StreamLoad(load.satellite, prepare, load)
 
 
@@ -88,7 +88,7 @@ def arrivals(wallet: Wallet) -> StreamLoad:
             F.col("transaction_no").isNull().alias("is_keyless"),
         )
 
-    load.create_tables(prepare(wallet.table("landed_transactions")))
+    load.create_tables(prepare(wallet.empty("landed_transactions")))
     return StreamLoad(load.totals, prepare, load)
 
 
@@ -96,3 +96,13 @@ def _first_mentions(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key with the control columns of a hub or link."""
     first = rows.groupBy(*keys).agg(F.min("record_id").alias("record_id"), F.min("landed_ts").alias("load_ts"))
     return first.withColumn("ai_src_system", F.lit(MAIN_SYSTEM))
+
+
+# Each load by name, with the feed that it takes.
+LOADS = {
+    "hubs": ("landed_transactions", hubs),
+    "payment_link": ("landed_transactions", payment_link),
+    "transaction_satellite": ("landed_transactions", transaction_satellite),
+    "mandate_satellite": ("landed_mandates", mandate_satellite),
+    "arrivals": ("landed_transactions", arrivals),
+}

@@ -14,9 +14,11 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strongroom.operators.rows import stack
 from strongroom.sources.files import Folder
+from strongroom.sources.literals import empty_table
 from strongroom.sources.scratch import shared_folder
 from strongroom.sources.tables import StoredTable
 from strongroom.sources.warehouse import Warehouse
@@ -145,6 +147,10 @@ class Wallet:
         """A table under whatever schema its files have, for jobs that discover columns at run time."""
         return self.spark.read.parquet(self._files_of(name).path)
 
+    def empty(self, name: str) -> DataFrame:
+        """A table's columns without any rows; its files need not exist."""
+        return empty_table(self.spark, StructType.fromDDL(SCHEMAS[name]))
+
     def vault(self, datastore: str) -> DataFrame:
         """One hub, link or satellite with the columns that it uses."""
         return self._datastore("vault", datastore)

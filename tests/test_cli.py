@@ -1,8 +1,11 @@
 """The command line."""
 
+from datetime import datetime
+
 import pytest
 
 from strongroom.cli import jobs, main
+from strongroom.jobs.wallet import Wallet
 
 HEADER = (
     "project,src_dataset_nm,src_datastore_nm,src_datastore_hashkey_nm,"
@@ -46,3 +49,18 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_job_stores_its_result(dirty_dir, warehouse, name):
     assert main(["job", name, "--data", dirty_dir, "--out", warehouse.root.path]) == 0
     assert not warehouse.read("results", name).isEmpty()
+
+
+def test_a_job_takes_its_parameters(dirty_dir, warehouse):
+    command = ["job", "satellites_as_of", "--data", dirty_dir, "--out", warehouse.root.path, "--set"]
+    assert main([*command, "whenn=2025-01-06"]) == main([*command, "when=yesterday"]) == 1
+    assert main([*command, "when=2025-01-06"]) == 0
+    assert max(row.load_ts for row in warehouse.read("results", "satellites_as_of").collect()) == datetime(2025, 1, 6)
+
+
+def test_a_stream_catches_up_with_its_inbox_each_time(spark, dirty_dir, warehouse, tmp_path):
+    landed, inbox = Wallet(spark, dirty_dir).table("landed_transactions"), tmp_path / "inbox"
+    for count in (10, 25):
+        landed.where(f"record_id < {count}").write.parquet(str(inbox / str(count)))
+        assert main(["stream", "arrivals", "--data", "none", "--inbox", str(inbox), "--out", warehouse.root.path]) == 0
+        assert sum(row.records for row in warehouse.read("live", "arrivals").collect()) == count
