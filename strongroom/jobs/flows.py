@@ -150,9 +150,8 @@ def vault_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, r
 def vault_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create an empty vault, load the batch into it as any later one would be, and report what each table holds."""
     flows = WalletFlows(spark, data_dir, out_dir)
-    for dataset in _VAULT:
-        for name in flows.targets_in(dataset):
-            flows.warehouse.table(dataset, name).create(flows.vault.schema(dataset, name))
+    targets = [(dataset, name) for dataset in _VAULT for name in flows.targets_in(dataset)]
+    in_parallel(spark, lambda target: flows.warehouse.table(*target).create(flows.vault.schema(*target)), targets)
     return (
         flows.summary(flows.run())
         .where(F.col("outcome") != "invalid")
@@ -181,7 +180,7 @@ def _run_one_flow(flows: WalletFlows, flow: str, dataset: str, columns: Sequence
         flows.warehouse.read(*spec.target).select(F.lit(spec.tgt_datastore_nm).alias("datastore"), *columns)
         for spec in flows.run(only=belongs).attempted
     ]
-    return union_all(loaded or [flows.vault.datasets[dataset].select("datastore", *columns).limit(0)])
+    return union_all(loaded or [flows.vault.datasets[dataset].select("datastore", *columns).where("false")])
 
 
 def _unused_payload(specs: Sequence[LoadSpec]) -> dict[str, set[str]]:

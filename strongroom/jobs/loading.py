@@ -101,7 +101,7 @@ def load_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
         changes = change_feed(satellite, load_id)
     except AmbiguousBatchError as error:
         log.warning("%s was refused: %s", name, error)
-        changes = satellite.read().withColumn("action", F.lit("")).limit(0)
+        changes = satellite.read().withColumn("action", F.lit("")).where("false")
     feed = changes.select("action", "record_id", KEY, "ah_checksum", "cadence", "amount")
     return wallet.warehouse.save("changes", name, feed)
 

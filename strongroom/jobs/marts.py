@@ -48,6 +48,7 @@ def satellites_as_of(spark: SparkSession, data_dir: str, when: datetime = AS_OF)
 def account_point_in_time_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Point every account, at the end of each week with a load, to its versions in the four account satellites."""
     wallet = Wallet(spark, data_dir, out_dir)
+    # At most 53 dates a year, however large the vault is.
     sundays = wallet.table("vault_sats").agg(F.collect_set(week_end_of("load_ts"))).first()[0]
     pointers = [
         wallet.vault(name).select(

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.columns import first_by, last_by, quoted
 
+# Stands in for the number of cores while a cluster that grows on demand is still small.
+_FEW_TASKS = 4000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames. Columns are paired by name, and missing ones are null."""
@@ -21,6 +24,15 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows in at most about one partition per core, without a shuffle.
+
+    For aggregates whose partial results are large, such as sketches. Every task emits one per group, and a
+    huge table has so many tasks that merging those would become the bottleneck.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, _FEW_TASKS))
+
+
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``, nulls lowest. Tasks choose before the shuffle, so hot keys cost nothing."""
     return _one_row_per_key(rows, keys, lambda row: last_by(row, order))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.columns import all_of, quoted
+from strongroom.operators.rows import in_few_tasks
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -31,7 +32,8 @@ def daily_key_sketches(rows: DataFrame, day: str, columns: Sequence[str]) -> Dat
         )
         for name in columns
     ]
-    return rows.groupBy(day).agg(F.array(*summaries).alias("_summaries")).select(day, F.inline("_summaries"))
+    daily = in_few_tasks(rows).groupBy(day).agg(F.array(*summaries).alias("_summaries"))
+    return daily.select(day, F.inline("_summaries"))
 
 
 def running_key_counts(sketches: DataFrame, day: str) -> DataFrame:
@@ -56,7 +58,7 @@ def frequent_values(rows: DataFrame, value: str, per: Sequence[str], share: floa
     """
     top = F.call_function("approx_top_k", F.col(value), F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share)))
     return (
-        rows.dropna(subset=value)
+        in_few_tasks(rows.dropna(subset=value))
         .groupBy(*per)
         .agg(top.alias("_top"), F.count("*").alias("column_rows"))
         .select(*per, F.inline("_top").alias(value, "estimated_rows"), "column_rows")
@@ -70,7 +72,7 @@ def quantiles(
     """Per group, its ``row_count`` and one column per ``wanted`` quantile, each a value that occurs in it."""
     estimates = F.percentile_approx(value, list(wanted.values()), math.ceil(1 / rank_error))
     return (
-        rows.dropna(subset=value)
+        in_few_tasks(rows.dropna(subset=value))
         .groupBy(*per)
         .agg(F.count("*").alias("row_count"), estimates.alias("_estimates"))
         .select(*per, "row_count", *[F.col("_estimates")[number].alias(name) for number, name in enumerate(wanted)])

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.operators.rows import in_few_tasks
 from strongroom.session import input_bytes, shuffle_partitions
 
 HOT_KEY_SETTING = "spark.strongroom.hotKeyRows"
@@ -47,7 +48,7 @@ class HotKeys:
         buckets, key_hash = max(tasks, _FEWEST_BUCKETS), F.xxhash64(*keys)
         bucket = F.pmod(key_hash, F.lit(buckets))
 
-        bucket_sizes = dict(rows.groupBy(bucket).count().collect())
+        bucket_sizes = dict(in_few_tasks(rows).groupBy(bucket).count().collect())
         total = sum(bucket_sizes.values())
         limit = max(least_rows, 2 * total // buckets)
         crowded = [number for number, size in bucket_sizes.items() if size > limit]

@@ -18,4 +18,4 @@ def literal_table(spark: SparkSession, records: Iterable[Mapping[str, object]],
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame with the given schema and no rows."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").where("false")

@@ -53,7 +53,7 @@ class StreamLoad:
         """
         spark = landed.sparkSession
         shares = [number / deliveries for number in range(1, deliveries + 1)]
-        bounds = landed.agg(F.percentile_approx(order, shares)).first()[0] or []
+        bounds = landed.agg(F.percentile_approx(order, shares, accuracy=100)).first()[0] or []
         delivery = F.format_string("%06d", sum(((F.col(order) > bound).cast("int") for bound in bounds), F.lit(0)))
 
         outbox, work = scratch_folder(spark, "outbox"), scratch_folder(spark, "stream")
