@@ -1,6 +1,6 @@
 """Following links that relate a hub to itself, such as same-as links and hierarchies.
 
-Each algorithm needs a number of passes that grows only with the logarithm of the longest chain, and runs
+Each algorithm shortens chains by a factor with every pass, so even very long ones take few, and it runs
 until it is done. Every pass is written to the shared folder, so a lost executor costs one pass at most.
 No step gathers a node's neighbours in one place.
 """
@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.joins import lookup, pair
-from strongroom.sources.scratch import Checkpoint
+from strongroom.operators.rows import union_all
+from strongroom.sources.scratch import Checkpoint, materialize
+
+# Finished components are looked for once no more than this share of the edges still moves.
+_WORTH_SETTING_ASIDE = 0.25
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,11 +26,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = map(F.col, edges.columns)
     downhill = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    state = Checkpoint(downhill.distinct(), moved=F.count("*"))
+    state, finished = Checkpoint(downhill.distinct(), moved=F.count("*"), edges=F.count("*")), []
     while state.measures["moved"]:
-        previous, state = state, Checkpoint(_small_star(_large_star(state.rows)), moved=F.count_if("moved"))
-        previous.release()
-    return state.rows.select("node", "root")
+        unfinished = state.rows
+        if state.measures["moved"] < _WORTH_SETTING_ASIDE * state.measures["edges"]:
+            # A star whose root is on no edge that moved is a whole component. Most get there in a pass or two.
+            restless = state.rows.where("moved").select(F.explode(F.array("node", "root")).alias("root")).distinct()
+            finished.append(lookup(state.rows, restless, ["root"], "left_anti"))
+            unfinished = materialize(lookup(state.rows, restless, ["root"], "left_semi"))
+        state = Checkpoint(_small_star(_large_star(unfinished)), moved=F.count_if("moved"), edges=F.count("*"))
+    return union_all([*finished, state.rows]).select("node", "root")
 
 
 def _lowest_roots(edges: DataFrame) -> DataFrame:
@@ -59,11 +68,10 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     done = F.col("done")
     progress = {"finished": F.count_if(done), "pending": F.count_if(~done)}
     start = pointers.toDF("node", "next").withColumns({"end": F.col("next"), "hops": F.lit(1), "done": F.lit(False)})
-    state, finished_before = Checkpoint(start.withColumn("hops", F.col("hops").cast("long")), **progress), -1
-
-    # Distances to an end have no gaps, so once a pass finishes no node, only cycles are left.
-    while state.measures["pending"] and state.measures["finished"] > finished_before:
-        ahead = state.rows.select(F.col("node").alias("end"), F.struct("end", "hops", "done").alias("ahead"))
+    state, finished = Checkpoint(start.withColumn("hops", F.col("hops").cast("long")), **progress), []
+    while state.measures["pending"]:
+        nodes = union_all([*finished, state.rows])
+        ahead = nodes.select(F.col("node").alias("end"), F.struct("end", "hops", "done").alias("ahead"))
         jumped = lookup(state.rows.where(~done), ahead, ["end"]).select(
             "node",
             "next",
@@ -71,10 +79,13 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("ahead.hops")).alias("hops"),
             F.coalesce("ahead.done", F.lit(True)).alias("done"),
         )
-        previous, finished_before = state, state.measures["finished"]
-        state = Checkpoint(previous.rows.where(done).unionByName(jumped), **progress)
-        previous.release()
-    return state.rows.withColumns({name: F.when(done, F.col(name)) for name in ("end", "hops")}).drop("done")
+        finished.append(state.rows.where(done))
+        state = Checkpoint(jumped, **progress)
+        # Distances to an end have no gaps, so once a pass finishes no node, only cycles are left.
+        if not state.measures["finished"]:
+            break
+    ends = {name: F.when(done, F.col(name)) for name in ("end", "hops")}
+    return union_all([*finished, state.rows]).withColumns(ends).drop("done")
 
 
 def ancestors(steps: DataFrame) -> DataFrame:

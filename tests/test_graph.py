@@ -43,7 +43,10 @@ def distances(steps: list[tuple]) -> dict[int, dict[int, int]]:
     return found
 
 
-def test_connected_components(frame, edges):
+@pytest.mark.parametrize("plain_pairs", [0, 1000])
+def test_connected_components(frame, edges, plain_pairs):
+    """With many plain pairs, finished components are set aside while the others are still moving."""
+    edges = edges + [(1000 + 2 * number, 1001 + 2 * number) for number in range(plain_pairs)]
     reached = distances(edges + [edge[::-1] for edge in edges])
     expected = [(node, min(others)) for node, others in reached.items() if node != min(others)]
     assert bag(graph.connected_components(frame(EDGES, *edges))) == bag(expected)
