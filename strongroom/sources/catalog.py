@@ -38,8 +38,9 @@ class CatalogTable:
     Hubs and links are appended to and may have any format and layout. A satellite is written whole to
     a folder beside its present one, and the catalog is then pointed at it in one step; the old folder stays.
 
-    A catalog keeps no record of loads, so a run that stops between a write and its journal entry
-    repeats that load. Use a ``Warehouse`` where this matters, or where satellites have long histories.
+    A satellite's folder also holds the id of the load that wrote it. An append leaves no such record, so a
+    run that stops between one and its journal entry repeats it. Use a ``Warehouse`` where this matters, or
+    where satellites have long histories.
     """
 
     def __init__(self, spark: SparkSession, name_parts: list[str]):
@@ -62,7 +63,11 @@ class CatalogTable:
         return self.read()
 
     def receipt(self, load_id: str | None) -> Counts | None:
-        return None
+        """The counts of a satellite's last load, if that is the one asked for."""
+        if load_id is None:
+            return None
+        folder, name = Folder(self.spark, self._details()["location"]), _receipt_name(load_id)
+        return json.loads(folder.read_text(name)) if (folder / name).exists() else None
 
     def append(self, rows: DataFrame, load_id: str | None = None, audit: Audit = dict) -> Counts:
         self._own_columns(rows).write.insertInto(self.name)
@@ -72,7 +77,7 @@ class CatalogTable:
         self, names: Collection[str], rows: DataFrame, by: Column, load_id: str | None = None, audit: Audit = dict
     ) -> Counts:
         """Replace all rows, since none is ever filed in a partition here."""
-        details = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
+        details = self._details()
         file_format = details.get("provider", "").lower()
         if file_format not in ("parquet", "orc") or details.get("partition_columns") or details.get("num_buckets"):
             raise TableStateError(f"satellite {self.name} must be a Parquet or ORC table without partitions or buckets")
@@ -81,6 +86,8 @@ class CatalogTable:
         try:
             self._own_columns(rows).write.format(file_format).save(draft.path)
             counts = audit()
+            if load_id is not None:
+                draft.create_text(_receipt_name(load_id), json.dumps(counts))
         except Exception:
             draft.remove()
             raise
@@ -89,6 +96,14 @@ class CatalogTable:
         self.spark.catalog.refreshTable(self.name)
         return counts
 
+    def _details(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
+
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         """The table's columns in the table's order, because ``insertInto`` pairs columns by position."""
         return rows.select(*map(quoted, self.schema.names))
+
+
+def _receipt_name(load_id: str) -> str:
+    """Spark does not read files that start with an underscore as data."""
+    return f"_load-{safe_name(load_id)}.json"

@@ -4,8 +4,9 @@ from uuid import uuid4
 
 import pytest
 
-from strongroom import AmbiguousBatchError, InvalidSpecError, TableStateError, load_table
-from strongroom.plans.loads import LoadCounts
+from strongroom import AmbiguousBatchError, Catalog, InvalidSpecError, TableStateError, load_table
+from strongroom.operators.satellites import SatelliteRule
+from strongroom.plans.loads import LoadCounts, store_versions
 from tests.support import bag
 
 HUB = "kh string, ai_src_system int, business_key string"
@@ -82,3 +83,11 @@ def test_a_partitioned_satellite_is_turned_down_because_it_cannot_be_switched_at
     frame(SAT, ("a", "y", 1)).write.saveAsTable(f"{database}.source")
     with pytest.raises(TableStateError, match="without partitions"):
         load(table_type="sat")
+
+
+def test_a_satellite_recognises_its_last_load(spark, frame, database):
+    frame(SAT, ("a", "x", 1)).write.saveAsTable(f"{database}.target")
+    table, never_matches = Catalog(spark).table(database, "target"), frame(SAT, (None, "x", 1))
+    for load_id, rows_after in [("monday", 2), ("monday", 2), ("tuesday", 3)]:
+        assert store_versions(table, never_matches, SatelliteRule("kh"), load_id) == LoadCounts(inserted=1)
+        assert table.read().count() == rows_after
