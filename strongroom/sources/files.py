@@ -49,12 +49,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises ``FileExistsError`` rather than replace one."""
         file_system, file = self._locate(f"{self.path}/{name}")
         draft = file.getParent().suffix(f"/.draft-{uuid4().hex}")
         stream = file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if file_system.exists(file) or not file_system.rename(draft, file):
