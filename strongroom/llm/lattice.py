@@ -4,6 +4,8 @@ For a unigram model a path costs the sum of its pieces. BPE is not a sum, but it
 best-ranked merge first, again and again, ends in the segmentation whose sorted list of merges comes first in
 dictionary order. Adding the same merges to two lists keeps their order, so Viterbi's recurrence holds with such
 lists as costs, and gives the ids that the merge loop would.
+
+An edge or a path is one flat array of keys, its cost followed by its tokens, so the lesser array is the better path.
 """
 
 from __future__ import annotations
@@ -11,70 +13,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.piece_model import START_SHIFT, PieceModel
+from strongroom.llm.piece_model import ID_BITS, START_SHIFT, TOKEN, PieceModel
 
-# Ends every list of merges, so that a list comes before its own beginnings.
-_NO_MORE_MERGES = 2**31 - 1
+# The state holds the best path to each end so far, the latest first. The edge of a single character opens
+# an end, and the longer edges that follow compete with it.
+_VITERBI = """
+aggregate(edges, array({empty}), (best, edge) ->
+    IF(edge.length = 1,
+        array_prepend(best, {opened}),
+        array_prepend(slice(best, 2, {longest}), least(best[0], {contender}))),
+    best -> best[0])
+"""
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """The ``ids`` of each distinct ``word``. If the words are partitioned by word, their edges are not shuffled."""
-    edge = F.struct("end", "length", "id", "cost")
+    edge = F.struct("end", "length", "keys")
     lattices = _edges(words, model).groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select(*words.columns, _best_path(F.col("word"), F.col("edges"), model).alias("ids"))
+    tokens = F.filter(_best_path(model), lambda key: key >= TOKEN)
+    ids = F.transform(tokens, lambda token: (token % (1 << ID_BITS)).cast("int"))
+    return lattices.select(*words.columns, ids.alias("ids"))
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     """The substrings that are pieces, and every single character, since one that is no piece falls back on bytes."""
     pieces = words.sparkSession.createDataFrame(model.piece_table())
-    longest = F.least("end", F.lit(max(map(len, model.ids))))
     return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(model.longest_piece)))))
         .withColumn("piece", F.substring("word", F.col("end") - F.col("length") + 1, F.col("length")))
         .join(F.broadcast(pieces), "piece", "left")
-        .where(F.col("id").isNotNull() | (F.col("length") == 1))
+        .where(F.col("keys").isNotNull() | (F.col("length") == 1))
     )
 
 
-def _best_path(word: Column, edges: Column, model: PieceModel) -> Column:
-    """Fold the edges, ordered by end and length, into the ids of the cheapest path.
-
-    The state holds the ``best`` path to the current end so far, and the best paths to all ``earlier`` ends.
-    The edge of a single character opens each end, and longer edges compete with it.
-    """
-
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
-
-    def state(best: Column, earlier: Column) -> Column:
-        return F.struct(best.alias("best"), earlier.alias("earlier"))
-
-    def plus_character(before: Column, edge: Column) -> Column:
-        cost = before.cost if model.is_bpe else before.cost + F.coalesce(edge.cost, F.lit(model.unknown_cost))
-        as_bytes = F.concat(before.ids, _byte_ids(F.substring(word, edge.end, 1), model))
-        return path(cost, F.when(edge.id.isNull(), as_bytes).otherwise(F.concat(before.ids, F.array(edge.id))))
-
-    def plus_piece(earlier: Column, edge: Column) -> Column:
-        before = earlier[edge.length - 1]
-        if model.is_bpe:
-            merges = F.transform(edge.cost, lambda merge: merge + F.shiftleft(edge.end - edge.length, START_SHIFT))
-            cost = F.sort_array(F.concat(before.cost, merges))
-        else:
-            cost = before.cost + edge.cost
-        return path(cost, F.concat(before.ids, F.array(edge.id)))
-
-    def relax(known: Column, edge: Column) -> Column:
-        opened = state(plus_character(known.best, edge), F.concat(F.array(known.best), known.earlier))
-        contested = state(F.least(known.best, plus_piece(known.earlier, edge)), known.earlier)
-        return F.when(edge.length == 1, opened).otherwise(contested)
+def _best_path(model: PieceModel) -> Column:
+    """Fold a ``word``'s ``edges``, which are ordered by end and length."""
+    byte_tokens = f"""transform(regexp_extract_all(hex(substring(word, edge.end, 1)), '..', 0), (byte, place) ->
+        {TOKEN + model.first_byte_id} + shiftleft(place, {ID_BITS}) + int(conv(byte, 16, 10)))"""
+    as_bytes = byte_tokens if model.is_bpe else f"array_prepend({byte_tokens}, {model.unknown_cost}L)"
 
-    nothing = F.lit([_NO_MORE_MERGES] if model.is_bpe else 0.0)
-    path_type = f"struct<cost: {'array<int>' if model.is_bpe else 'double'}, ids: array<int>>"
-    start = state(path(nothing, F.array()).cast(path_type), F.array().cast(f"array<{path_type}>"))
-    return F.aggregate(edges, start, relax, lambda known: known.best.ids)
+    def placed(keys: str) -> str:
+        return f"transform({keys}, key -> key + shiftleft(bigint(edge.end - edge.length), {START_SHIFT}))"
 
+    def summed(path: str, keys: str) -> str:
+        tokens = placed(f"slice({keys}, 2, size({keys}))")
+        return f"concat(array({path}[0] + {keys}[0]), slice({path}, 2, size({path})), {tokens})"
 
-def _byte_ids(character: Column, model: PieceModel) -> Column:
-    digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-    return F.transform(digits, lambda byte: F.conv(byte, 16, 10).cast("int") + model.first_byte_id)
+    character = f"coalesce(edge.keys, {as_bytes})"
+    if model.is_bpe:
+        # Inside a lambda, Spark flattens two arrays much faster than it concatenates them.
+        empty, opened = "cast(array() AS array<bigint>)", f"flatten(array(best[0], {placed(character)}))"
+        contender = f"sort_array(flatten(array(best[edge.length], {placed('edge.keys')})))"
+    else:
+        empty, opened, contender = "array(0L)", summed("best[0]", character), summed("best[edge.length]", "edge.keys")
+    return F.expr(_VITERBI.format(empty=empty, opened=opened, contender=contender, longest=model.longest_piece))

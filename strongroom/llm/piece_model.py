@@ -9,11 +9,16 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import sentencepiece_model_pb2 as schema
 
-# A merge is one integer: from the top its rank, where in the word it starts, and its turn among merges that follow
-# at once. Its start has eight bits, which limits the words of the lattice to this many characters.
+# A merge is one key: from the top its rank, where in the word it starts, and room for ``_merges`` to order those that
+# follow at once. A token is a key of the highest rank with its id at the bottom. The start's eight bits limit words.
 LONGEST_WORD = 255
-START_SHIFT = 4
-_RANK_SHIFT = 12
+ID_BITS = 24
+START_SHIFT = 34
+TOKEN = 1 << 62
+_RANK_SHIFT = 42
+_LONGEST_PIECE = 64
+# Log probabilities are held as whole multiples of the inverse of this.
+_COST_SCALE = 1 << 32
 # What SentencePiece charges a unigram path for an unknown character, on top of the worst piece.
 _UNKNOWN_PENALTY = 10.0
 
@@ -46,6 +51,8 @@ class PieceModel:
             or any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in model.pieces)
         ):
             raise ValueError(f"{path} is not a lossless BPE or unigram model without user-defined pieces")
+        if len(model.pieces) >= TOKEN >> _RANK_SHIFT or trainer.max_sentencepiece_length > _LONGEST_PIECE:
+            raise ValueError(f"{path} has over a million pieces, or pieces of over {_LONGEST_PIECE} characters")
         surfaces = [_surface(piece, trainer.unk_surface) for piece in model.pieces]
         ids = {surfaces[n].decode(): n for n, piece in enumerate(model.pieces) if piece.type == _Piece.NORMAL}
         adds_space, normalizer.add_dummy_prefix = normalizer.add_dummy_prefix, False
@@ -60,20 +67,23 @@ class PieceModel:
         )
 
     @property
-    def unknown_cost(self) -> float:
-        return _UNKNOWN_PENALTY - min(self.scores.values())
+    def longest_piece(self) -> int:
+        return max(map(len, self.ids))
+
+    @property
+    def unknown_cost(self) -> int:
+        return round(_COST_SCALE * (_UNKNOWN_PENALTY - min(self.scores.values())))
 
     def piece_table(self) -> pa.Table:
-        """Each ``piece`` with its ``id`` and ``cost``: minus its log probability, or for BPE its merges."""
+        """Each ``piece`` with its ``keys``: minus its log probability, or for BPE its merges, and then its token."""
         if self.is_bpe:
             rank_of_score = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
             ranks = {piece: rank_of_score[score] for piece, score in self.scores.items()}
             costs = {piece: merges for piece in ranks if (merges := _merges(piece, ranks)) is not None}
         else:
-            costs = {piece: -score for piece, score in self.scores.items()}
-        ids = pa.array([self.ids[piece] for piece in costs], pa.int32())
-        cost_type = pa.list_(pa.int32()) if self.is_bpe else pa.float64()
-        return pa.table({"piece": list(costs), "id": ids, "cost": pa.array(list(costs.values()), cost_type)})
+            costs = {piece: [round(-score * _COST_SCALE)] for piece, score in self.scores.items()}
+        keys = [[*cost, TOKEN + self.ids[piece]] for piece, cost in costs.items()]
+        return pa.table({"piece": list(costs), "keys": keys})
 
     def word_breaks(self) -> np.ndarray:
         """For two adjacent bytes, as ``256 * first + second``, whether they lie in no one piece or character."""
@@ -93,15 +103,21 @@ def _surface(piece: _Piece, unknown: str) -> bytes:
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
-    """The merges by which BPE builds a piece from its characters, in order; None if it never does."""
-    symbols, merges = list(piece), []
+    """The merges by which BPE builds a piece from its characters, in order; None if it never does.
+
+    A merge that outranks the one that made it possible follows that one at once. Its key is that one's, and below
+    it its turn, its own rank and its own start, which decide between rivals for the same turn.
+    """
+    symbols, merges, leading, turn = list(piece), [], (-1, 0), 0
     while len(symbols) > 1:
         pairs = [left + right for left, right in zip(symbols, symbols[1:], strict=False)]
         known = [(ranks[pair], place) for place, pair in enumerate(pairs) if pair in ranks]
         if not known:
             return None
         rank, place = min(known)
-        merge = rank << _RANK_SHIFT | sum(map(len, symbols[:place])) << START_SHIFT
-        merges.append(max(merge, merges[-1] + 1) if merges else merge)
+        start = sum(map(len, symbols[:place]))
+        leading, turn = ((rank, start), 0) if (rank, start) > leading else (leading, turn + 1)
+        following = turn << 28 | rank << 8 | start - leading[1] + _LONGEST_PIECE
+        merges.append(leading[0] << _RANK_SHIFT | leading[1] << START_SHIFT | following)
         symbols[place : place + 2] = [pairs[place]]
     return merges

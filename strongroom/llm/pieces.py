@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from strongroom.llm.frames import most_frequent, spare_name, stored, text_or_empty
+from strongroom.llm.frames import most_frequent, setting, spare_name, stored, text_or_empty
 from strongroom.llm.lattice import segment_words
 from strongroom.llm.piece_model import LONGEST_WORD, PieceModel
 from strongroom.llm.tasks import chunks, offsets_of, ship_library
 
-_WORDS_PER_TASK = 25_000
+_GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+_WORDS_PER_TASK = 10_000
 _LOOKUP_BYTES = 12 << 20
 
 
@@ -44,7 +45,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_words: int = 1_0
     counts = stored(_word_counts(docs.select(text), breaks))
     tasks = max(math.ceil(counts.measures["count"] / _WORDS_PER_TASK), spark.sparkContext.defaultParallelism)
     words = most_frequent(counts.rows, broadcast_words).select("word", "frequent").repartition(tasks, "word")
-    lexicon = stored(segment_words(words, model))
+    # A task has so few words that it can group their edges in memory, instead of sorting them twice.
+    with setting(spark, _GROUPS_IN_MEMORY, str(2 * _WORDS_PER_TASK)):
+        lexicon = stored(segment_words(words, model))
     counts.release()
     frequent = spark.sparkContext.broadcast(lexicon.rows.where("frequent").drop("frequent").toArrow().combine_chunks())
 

@@ -25,7 +25,9 @@ def clustered_codes(count, width, clusters, noise):
     return np.packbits(centres[np.arange(count) % clusters] ^ flips, axis=1)
 
 
-@pytest.mark.parametrize("count, width, noise", [(1, 8, 0.5), (7, 1, 0.5), (900, 2, 0.1), (3000, 8, 0.5), (800, 17, 0.1)])
+@pytest.mark.parametrize(
+    "count, width, noise", [(1, 8, 0.5), (7, 1, 0.5), (900, 2, 0.1), (3000, 8, 0.5), (800, 17, 0.1)]
+)
 def test_search_equals_a_scan_ties_included(count, width, noise, monkeypatch):
     monkeypatch.setattr(multi_index, "_AT_A_TIME", 500)
     codes = clustered_codes(count, width, 5, noise)
