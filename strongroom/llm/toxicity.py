@@ -1,6 +1,7 @@
 """Toxicity scores from a linear model on character n-grams that are scaled by naive Bayes log-count ratios.
 
-The model is that of Wang and Manning, "Baselines and Bigrams" (2012), with a logistic loss.
+The model is that of Wang and Manning, "Baselines and Bigrams" (2012), with a logistic loss and with damped counts
+in place of mere presence, since insults recur in a toxic text and chance look-alikes in a clean one do not.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strongroom.llm.frames import labelled_texts, stored, text_or_empty
 from strongroom.llm.tasks import distinct, list_array, ship_library
@@ -51,18 +52,16 @@ def fit_toxicity_model(
     ship_library(docs.sparkSession)
     examples = labelled_texts(docs, labels, "toxic", max_examples).select(text_or_empty().alias("text"), "label")
     buckets, ratios = _telling_ngrams(examples, max_features)
-    found = examples.select(_present(F.col("text"), buckets).cast("array<string>").alias("found"), "label")
-    training = stored(found, toxic=F.count_if(F.col("label") == 1))
+    vectors = examples.select(_scaled_features(F.col("text"), buckets, ratios).alias("features"), "label")
+    training = stored(vectors, toxic=F.count_if(F.col("label") == 1))
     toxic, count = training.measures["toxic"], training.measures["count"]
     if not len(buckets):
         return ToxicityModel(buckets, ratios, ratios, math.log((toxic + 0.01) / (count - toxic + 1)))
 
-    vocabulary = [str(number) for number in range(len(buckets))]
-    presence = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="found", outputCol="presence")
-    scaling = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="presence", outputCol="features")
+    as_vectors = docs.sparkSession.read.schema(StructType().add("features", VectorUDT()).add("label", "integer"))
     # Standardising the features would undo their scaling.
-    learner = LogisticRegression(regParam=penalty / count, elasticNetParam=0.5, standardization=False, maxIter=40)
-    fitted = learner.fit(scaling.transform(presence.transform(training.rows)))
+    learner = LogisticRegression(regParam=penalty / count, elasticNetParam=0.5, standardization=False, maxIter=60)
+    fitted = learner.fit(as_vectors.parquet(*training.rows.inputFiles()))
     training.release()
     return ToxicityModel(buckets, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
@@ -74,14 +73,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     scored one by one, so equal texts score alike and an empty table stays empty.
     """
     ship_library(docs.sparkSession)
-    weights = F.from_json(F.lit(str((model.ratios * model.coefficients).tolist())), "array<double>")
-    found = _present(text_or_empty(), model.buckets)
-    margin = F.aggregate(found, F.lit(float(model.intercept)), lambda total, feature: total + weights[feature])
-    return docs.withColumn("score", 1 / (1 + F.exp(-margin)))
+    weights = model.ratios * model.coefficients
+
+    @F.arrow_udf("double")
+    def margins(texts: pa.Array) -> pa.Array:
+        return pa.array([weights[found] @ values for found, values in _features(texts, model.buckets)], pa.float64())
+
+    return docs.withColumn("score", 1 / (1 + F.exp(-model.intercept - margins(text_or_empty()))))
 
 
 def ngram_buckets(text: str) -> Iterator[np.ndarray]:
-    """The hash buckets of all n-grams of the lower-cased text, a bounded window at a time and with repeats."""
+    """The hash buckets of all n-grams of the lower-cased text, a bounded window at a time."""
     padded = f" {text.lower()} "
     for start in range(0, len(padded), _WINDOW_CHARACTERS):
         window = padded[start : start + _WINDOW_CHARACTERS + max(NGRAM_SIZES)]
@@ -90,7 +92,7 @@ def ngram_buckets(text: str) -> Iterator[np.ndarray]:
         for size in range(2, max(NGRAM_SIZES) + 1):
             hashes = ((hashes ^ hashes >> 15)[:-1] + points[size - 1 :]) * _MIXER
             if size in NGRAM_SIZES:
-                found.append(hashes >> (32 - _BUCKET_BITS))
+                found.append(hashes[:_WINDOW_CHARACTERS] >> (32 - _BUCKET_BITS))
         yield np.concatenate(found)
 
 
@@ -130,20 +132,26 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"bucket": used, "clean": clean, "toxic": toxic})
 
 
-def _present(text: Column, buckets: np.ndarray) -> Column:
-    """The positions in ``buckets`` of those that a text has."""
+def _features(texts: pa.Array, buckets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the positions in ``buckets`` of those that it has, and their counts on a log scale."""
+    feature_of = np.full(1 << _BUCKET_BITS, -1, np.int32)
+    feature_of[buckets] = np.arange(len(buckets))
+    is_feature = feature_of >= 0
+    for text in texts:
+        windows = (feature_of[window[is_feature.take(window)]] for window in ngram_buckets(text.as_py()))
+        counts = sum(np.bincount(features, minlength=len(buckets)) for features in windows)
+        found = np.flatnonzero(counts)
+        yield found, np.log1p(counts[found])
 
-    @F.arrow_udf("array<int>")
-    def present_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        feature_of = np.full(1 << _BUCKET_BITS, -1, np.int32)
-        feature_of[buckets] = np.arange(len(buckets))
-        is_feature = feature_of >= 0
 
-        def features(text: str) -> np.ndarray:
-            found = [distinct(window[is_feature.take(window)]) for window in ngram_buckets(text)]
-            return distinct(feature_of[np.concatenate(found)])
+def _scaled_features(text: Column, buckets: np.ndarray, ratios: np.ndarray) -> Column:
+    """A text's features times their ratios, as the struct in which Spark stores a sparse vector."""
 
-        for texts in batches:
-            yield list_array([features(text.as_py()) for text in texts], np.int32)
+    @F.arrow_udf("indices array<int>, values array<double>")
+    def scaled(texts: pa.Array) -> pa.Array:
+        rows = [(found, ratios[found] * values) for found, values in _features(texts, buckets)]
+        fields = [list_array([row[0] for row in rows], np.int32), list_array([row[1] for row in rows], np.float64)]
+        return pa.StructArray.from_arrays(fields, ["indices", "values"])
 
-    return present_features(text)
+    entries, sparse, size = scaled(text), F.lit(0).cast("byte").alias("type"), F.lit(len(buckets)).alias("size")
+    return F.struct(sparse, size, entries["indices"].alias("indices"), entries["values"].alias("values"))
