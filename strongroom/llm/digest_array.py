@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.frames import stored
-from strongroom.llm.tasks import offsets_of, shared_file, ship_library
+from strongroom.llm.tasks import offsets_of, prepare_executors, shared_file
 
 # What an entry takes besides its string: a digest, an offset and a flag.
 _ENTRY_BYTES = 13
@@ -41,7 +41,7 @@ class DigestArray:
         keeps all files on its disk, so more than ``max_bytes`` are refused.
         """
         spark = entries.sparkSession
-        ship_library(spark)
+        prepare_executors(spark)
         size = entries.agg(F.zeroifnull(F.sum(F.octet_length("key") + _ENTRY_BYTES))).first()[0]
         if size > max_bytes:
             raise ValueError(f"the entries take {size} bytes, more than the {max_bytes} allowed on each executor")

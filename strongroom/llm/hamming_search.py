@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.frames import stored
 from strongroom.llm.multi_index import MultiIndex
-from strongroom.llm.tasks import ship_library
+from strongroom.llm.tasks import prepare_executors
 
 _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.int32()})
 
@@ -40,7 +40,7 @@ def nearest_codes(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = items.sparkSession
-    ship_library(spark)
+    prepare_executors(spark)
     indexed, asked = (stored(_one_code_per_id(rows), width=F.max(F.length("code"))) for rows in (items, queries))
     width = max(indexed.measures["width"] or 1, asked.measures["width"] or 1)
     fewest = math.ceil(math.sqrt(spark.sparkContext.defaultParallelism))

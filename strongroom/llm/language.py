@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.context_trees import MAX_ORDER, ContextTree, byte_runs
 from strongroom.llm.frames import let, most_frequent, stored, text_or_empty, with_fields
-from strongroom.llm.tasks import chunks, ship_library
+from strongroom.llm.tasks import chunks, prepare_executors
 
 UNDETERMINED = "und"
 
@@ -29,7 +29,7 @@ def fit_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 2_000_0
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
-    ship_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +99,7 @@ def _normalized(texts: pa.Array) -> list[bytes]:
 
 
 def _prediction(docs: DataFrame, model: Mapping[str, ContextTree]) -> Column:
-    ship_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     names = [*sorted(model), UNDETERMINED]
     trees = docs.sparkSession.sparkContext.broadcast([model[name] for name in sorted(model)])
 

@@ -22,7 +22,7 @@ from strongroom.llm.components import LINKS_PER_TASK, linked_groups
 from strongroom.llm.frames import stored
 from strongroom.llm.prefix_filter import pairs_across_groups
 from strongroom.llm.shingles import estimated_similarity, lowest_estimate, shingle_set
-from strongroom.llm.tasks import ship_library
+from strongroom.llm.tasks import prepare_executors
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     Rows without an id are left out. Rows that repeat an id are one document, with the longest of their texts.
     Only ``doc_id`` and ``text`` are read, so other columns cannot clash. An empty table gives an empty result.
     """
-    ship_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     sketches = stored(_one_set_per_id(texts, settings, keep=settings.sketch_size)).rows
     per_set = [F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("hashes").alias("hashes")]

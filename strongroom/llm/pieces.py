@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from strongroom.llm.frames import most_frequent, setting, spare_name, stored, text_or_empty
 from strongroom.llm.lattice import segment_words
 from strongroom.llm.piece_model import LONGEST_WORD, PieceModel
-from strongroom.llm.tasks import chunks, offsets_of, ship_library
+from strongroom.llm.tasks import chunks, offsets_of, prepare_executors
 
 _GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 _WORDS_PER_TASK = 10_000
@@ -37,7 +37,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_words: int = 1_0
     Among unigram paths of equal cost, the lowest ids win. An empty table stays empty.
     """
     spark, breaks = docs.sparkSession, model.word_breaks()
-    ship_library(spark)
+    prepare_executors(spark)
     text = F.replace(text_or_empty(), F.lit("▁"), F.lit(" "))
     if model.adds_space:
         text = F.when(F.col("text") != "", F.concat(F.lit(" "), text)).otherwise("")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strongroom.llm.boosting import LEVELS, BoostedTrees, platt_scaling, sigmoid
 from strongroom.llm.frames import hash_sample, stored, text_or_empty
 from strongroom.llm.pii_candidates import HINT, KINDS, Span, candidate_spans, certain_spans, span_features
-from strongroom.llm.tasks import ship_library
+from strongroom.llm.tasks import prepare_executors
 
 _SPANS = "array<struct<kind: string, start: long, end: long, certain: boolean, probability: double>>"
 _ARROW_SPAN = pa.struct(
@@ -44,7 +44,7 @@ def fit_pii_model(labelled: DataFrame, max_candidates: int = 50_000, precision:
     texts in three fit the trees. The others calibrate them, and set each kind's threshold as low as keeps
     ``precision``, but not below one half. Raises ``ValueError`` if the texts have no candidates to learn from.
     """
-    ship_library(labelled.sparkSession)
+    prepare_executors(labelled.sparkSession)
     text = text_or_empty()
     texts = labelled.select(text.alias("text"), "spans", F.xxhash64(text).alias("text_hash"))
     proposed = texts.mapInArrow(_labelled_candidates, "text_hash long, kind string, features array<int>, label boolean")
@@ -75,7 +75,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     A null or empty text has no spans, and texts of any length are searched whole. Rows are searched one by one, so
     repeats agree and an empty table stays empty. An input column ``spans`` is replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
 
     @F.arrow_udf(_SPANS)
     def personal_spans(texts: pa.Array) -> pa.Array:
@@ -93,7 +93,7 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     Overlapping spans go as one, under the first one's kind. Texts without spans, null ones too, stay as they are.
     """
-    ship_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.frames import hash_sample, text_or_empty
 from strongroom.llm.pii_candidates import CUES, HARMLESS_CUES, iban_remainder, luhn_remainder
-from strongroom.llm.tasks import ship_library
+from strongroom.llm.tasks import prepare_executors
 
 LABELLED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
@@ -59,7 +59,7 @@ def planted_examples(docs: DataFrame, examples: int = 8000) -> DataFrame:
     documents' own personal data gets in unlabelled. The result depends on the documents but not on their order.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_executors(spark)
     chosen = hash_sample(docs.select("doc_id").dropna(), "doc_id", _PASSAGES)
     words = F.regexp_extract_all(text_or_empty(), F.lit(r"(?<!\S)\p{L}{3,20}(?!\S)"), 0)
     passages = (

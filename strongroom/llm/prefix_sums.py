@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.frames import spare_name, stored
-from strongroom.llm.tasks import offsets_of, ship_library
+from strongroom.llm.tasks import offsets_of, prepare_executors
 from strongroom.session import shuffle_partitions
 
 
@@ -23,7 +23,7 @@ def with_prefix_sums(
     range its offset. Range boundaries come from a sample, so the ranges are stored before they are read twice.
     """
     spark = rows.sparkSession
-    ship_library(spark)
+    prepare_executors(spark)
     running = F.arrow_udf(_running_sums, "long").asNondeterministic()
     part, offset = spare_name(), {name: spare_name() for name in amounts}
     in_order = rows.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)

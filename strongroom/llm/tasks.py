@@ -20,7 +20,7 @@ CHUNK_BYTES = 2 << 20
 _applications_served: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_executors(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they need not have it installed."""
     context = spark.sparkContext
     if context.applicationId in _applications_served:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strongroom.llm.frames import labelled_texts, stored, text_or_empty
-from strongroom.llm.tasks import distinct, list_array, ship_library
+from strongroom.llm.tasks import distinct, list_array, prepare_executors
 
 NGRAM_SIZES = (3, 4, 5, 6)
 
@@ -49,7 +49,7 @@ def fit_toxicity_model(
     the elastic net against the summed loss. Null labels are ignored. Unless both classes occur and have text,
     every score is the smoothed share of toxic examples, and nearly 0 if there are no examples at all.
     """
-    ship_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     examples = labelled_texts(docs, labels, "toxic", max_examples).select(text_or_empty().alias("text"), "label")
     buckets, ratios = _telling_ngrams(examples, max_features)
     vectors = examples.select(_scaled_features(F.col("text"), buckets, ratios).alias("features"), "label")
@@ -72,7 +72,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text has no n-grams and gets the intercept's score. Texts of any length are read whole. Rows are
     scored one by one, so equal texts score alike and an empty table stays empty.
     """
-    ship_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     weights = model.ratios * model.coefficients
 
     @F.arrow_udf("double")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.errors import StrongroomError
-from strongroom.llm.tasks import list_array, ship_library
+from strongroom.llm.tasks import list_array, prepare_executors
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -35,7 +35,7 @@ class BytePairTokenizer:
     """Tokenizes with a ``.tiktoken`` rank file. Every text is followed by ``end_of_text``, the first free id."""
 
     def __init__(self, spark: SparkSession, path: str | Path):
-        ship_library(spark)
+        prepare_executors(spark)
         ranks = Path(path).read_bytes()
         self.end_of_text = len(ranks.splitlines())
         self._ranks = spark.sparkContext.broadcast(ranks)
