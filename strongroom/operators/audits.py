@@ -148,7 +148,8 @@ def checksum_drift(
         contents.withColumn("_place", _meeting_places("current", "staged")),
         [*keys, "_place"],
     )
-    findings = met.withColumn("finding", _finding(F.col("staged"), F.col("current"))).dropna(subset="finding")
+    finding = _finding(F.col("staged"), F.col("current"))
+    findings = materialize(met.withColumn("finding", finding).dropna(subset="finding").drop("staged"))
     return pair(findings, current, [*keys, "current"]).select("staged_record_id", "current_record_id", *keys, "finding")
 
 

@@ -63,7 +63,7 @@ def changed_rows(
     superseded = materialize(superseded_rows(target, source, keys, control))
     current = superseded.select(*keys, F.col(control.checksum).alias("_old"), F.struct("*").alias("current"))
     differing = pair(staged, current.select(*keys, "_old").distinct(), keys).where(F.col("_new") != F.col("_old"))
-    return pair(differing, current, [*keys, "_old"]).select(*keys, "staged", "current")
+    return pair(materialize(differing), current, [*keys, "_old"]).select(*keys, "staged", "current")
 
 
 def superseded_rows(

@@ -27,6 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one, other = map(F.col, edges.columns)
     downhill = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     state, finished = Checkpoint(downhill.distinct(), moved=F.count("*"), edges=F.count("*")), []
+    progress = {"moved": F.count_if("moved"), "edges": F.count("*")}
     while state.measures["moved"]:
         unfinished = state.rows
         if state.measures["moved"] < _WORTH_SETTING_ASIDE * state.measures["edges"]:
@@ -34,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             restless = state.rows.where("moved").select(F.explode(F.array("node", "root")).alias("root")).distinct()
             finished.append(lookup(state.rows, restless, ["root"], "left_anti"))
             unfinished = materialize(lookup(state.rows, restless, ["root"], "left_semi"))
-        state = Checkpoint(_small_star(_large_star(unfinished)), moved=F.count_if("moved"), edges=F.count("*"))
+        state = Checkpoint(_small_star(materialize(_large_star(unfinished))), **progress)
     return union_all([*finished, state.rows]).select("node", "root")
 
 

@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows. None of them forces a broadcast."""
+"""Joins that hold up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
@@ -13,7 +13,10 @@ from strongroom.operators.keyed import KeyedRows, LastKnown
 from strongroom.operators.rows import union_all
 from strongroom.operators.skew import HotKeys
 from strongroom.session import input_bytes
+from strongroom.sources.scratch import materialize
 
+BROADCAST_SETTING = "spark.strongroom.broadcastRows"
+_BROADCAST_ROWS = 500_000
 _FAR_LARGER = 20
 
 
@@ -39,12 +42,23 @@ def pair(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     The keys of both sides are counted, so materialize a side that is costly to compute.
     """
     _require_same_types(left, right, keys)
-    hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
+    hot_left, hot_right = HotKeys.of_join(left, right, keys)
     left, right, left_salt = _salted(left, right, hot_left, "_left_salt")
     right, left, right_salt = _salted(right, left, hot_right, "_right_salt")
     return left.join(right, [*keys, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
 
 
+def join_keys(rows: DataFrame, narrow: DataFrame, size: int, keys: Sequence[str], how: str) -> DataFrame:
+    """Join ``rows`` to a stored table of keys and checksums that is known to have at most ``size`` rows.
+
+    Up to ``spark.strongroom.broadcastRows`` it is broadcast, and ``rows`` stay where they are. Beyond that both sides
+    are shuffled, as a ``pair`` if the join is an inner one and otherwise as a ``lookup``.
+    """
+    if size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_ROWS))):
+        return rows.join(F.broadcast(narrow), list(keys), how)
+    return pair(rows, materialize(narrow), keys) if how == "inner" else lookup(rows, narrow, keys, how)
+
+
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str], *, unique: bool = False) -> DataFrame:
     """The rows whose key no row of ``others`` has, repeats and null keys included.
 
@@ -60,29 +74,40 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str], *, unique
     return lookup(rows, held, keys, "left_anti")
 
 
-def as_of_join(facts: DataFrame, versions: DataFrame, key: str, time: str, order: Sequence[str]) -> DataFrame:
+def as_of_join(
+    facts: DataFrame, versions: DataFrame, key: str, time: str, order: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
     """Add to each fact the other columns of its key's last version at or before the fact's ``time``.
 
-    ``order`` names the versions' time column and an integer column that breaks ties. A fact without a
-    key, a time or such a version gets nulls. Facts and versions are sorted into one sequence per key
-    rather than paired, so the work is linear however many of each a key has.
+    ``order`` names the versions' time column and the columns that break ties. A fact without a key, a time
+    or such a version gets nulls. Facts and versions are sorted into one sequence per key rather than
+    paired, so the work is linear however many of each a key has. See ``lookup`` for ``like``.
     """
-    version_time, tie_breaker = order
+    version_time, *tie_breakers = order
     attributes = [name for name in versions.columns if name not in (key, *order)]
     answers = versions.dropna(subset=[key, version_time]).select(
         key,
+        F.lit(0).alias("_apart"),
         F.col(version_time).alias("_time"),
         F.lit(False).alias("_is_fact"),
-        F.col(tie_breaker).alias("_tie"),
+        F.struct(*tie_breakers).alias("_tie"),
         F.struct(*attributes).alias("_version"),
     )
+    # Facts without a key meet no version, so they are scattered instead of forming one huge key.
     questions = facts.select(
-        key, F.col(time).alias("_time"), F.lit(True).alias("_is_fact"), F.struct("*").alias("_fact")
+        key,
+        F.when(F.col(key).isNull(), F.hash(F.struct("*").cast("string"))).otherwise(0).alias("_apart"),
+        F.col(time).alias("_time"),
+        F.lit(True).alias("_is_fact"),
+        F.struct("*").alias("_fact"),
     )
+    keys = versions.select(key).union((facts if like is None else like).select(key)).dropna()
     # Ordering by input partition last lets a hot key be sliced even between rows that are otherwise alike.
     sequence = union_all([answers, questions]).withColumn("_origin", F.spark_partition_id())
     return (
-        KeyedRows.of(sequence, [key], ["_time", "_is_fact", "_tie", "_origin"])
+        KeyedRows.of(
+            sequence, [key, "_apart"], ["_time", "_is_fact", "_tie", "_origin"], keys.withColumn("_apart", F.lit(0))
+        )
         .scan(_known=LastKnown("_version"))
         .rows()
         .where("_is_fact")
@@ -93,12 +118,15 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, time: str, order
 def _salted(dealt: DataFrame, copied: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal one side's hot rows into pieces and copy the other's to each; also returns the column to join on, if any.
 
-    The input partition tells even exact copies apart and, unlike a random number, is the same on a retry.
+    Rows are dealt in turn, which parts even exact copies that lie side by side. They are first sorted by their
+    content, so that a task which is run again deals them alike in whatever order they reach it.
     """
     if not hot:
         return dealt, copied, []
-    every_piece = F.explode(F.sequence(F.lit(0), hot.pieces - 1))
-    return dealt.withColumn(salt, F.spark_partition_id() % hot.pieces), copied.withColumn(salt, every_piece), [salt]
+    content = F.when(hot.is_hot, F.xxhash64(F.struct("*").cast("string")))
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    dealt = dealt.withColumn(salt, content).sortWithinPartitions(salt).withColumn(salt, turn % hot.pieces)
+    return dealt, copied.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.pieces - 1))), [salt]
 
 
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:

@@ -142,9 +142,11 @@ class KeyedRows:
     hot: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> KeyedRows:
-        """Group ``rows``. Their keys are counted at once to find the hot ones, so materialize costly rows first."""
-        hot = HotKeys.find(rows, keys)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), like: DataFrame | None = None
+    ) -> KeyedRows:
+        """Group ``rows``. Their keys, or those of a cheaper DataFrame that is ``like`` them, are counted at once."""
+        hot = HotKeys.find(rows if like is None else like, keys)
         if not hot:
             return cls(keys, order, rows.repartition(*keys), None)
         return cls(keys, order, rows.where(~hot.is_hot).repartition(*keys), rows.where(hot.is_hot))

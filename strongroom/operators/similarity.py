@@ -34,7 +34,7 @@ def near_rows(rows: DataFrame, key: str, text: str, block: Sequence[str], max_ed
     )
     with_one = pair(materialize(texts), rows.toDF(*block, "text_a", "_one"), [*block, "text_a"])
     return (
-        pair(with_one, rows.toDF(*block, "text_b", "_other"), [*block, "text_b"])
+        pair(materialize(with_one), rows.toDF(*block, "text_b", "_other"), [*block, "text_b"])
         .where((F.col("distance") > 0) | (F.col("_one") < F.col("_other")))
         .select(F.least("_one", "_other").alias("key_a"), F.greatest("_one", "_other").alias("key_b"), "distance")
     )

@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.rows import in_few_tasks
-from strongroom.session import input_bytes, shuffle_partitions
+from strongroom.session import input_rows, shuffle_partitions
 
 HOT_KEY_SETTING = "spark.strongroom.hotKeyRows"
 _HOT_KEY_ROWS = 200_000
-_STORED_ROW_BYTES = 32
 _FEWEST_BUCKETS = 512
 # A salted piece is a fraction of a task's fair share, so that a few can land on one task without harm.
 _PIECES_PER_TASK = 4
@@ -39,10 +38,10 @@ class HotKeys:
         A key is hot if it has over ``spark.strongroom.hotKeyRows`` rows and over twice the rows of an average
         hash bucket, with at least one bucket per shuffle partition. Counting by bucket first reads only the
         key columns and shuffles next to nothing. Neither result fetched here can have more rows than buckets.
-        Inputs of a few megabytes, which a single task would read anyway, are not counted at all.
+        Inputs that are known to have too few rows for a hot key are not counted.
         """
-        least_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
-        if input_bytes(rows) < least_rows * _STORED_ROW_BYTES:
+        least_rows = _least_rows(rows)
+        if input_rows(rows) <= least_rows:
             return cls(keys, {})
         tasks = shuffle_partitions(rows.sparkSession)
         buckets, key_hash = max(tasks, _FEWEST_BUCKETS), F.xxhash64(*keys)
@@ -57,6 +56,27 @@ class HotKeys:
         sizes = rows.where(bucket.isin(crowded)).groupBy(key_hash).count().where(F.col("count") > limit).collect()
         return cls(keys, {hashed: math.ceil(_PIECES_PER_TASK * tasks * size / total) for hashed, size in sizes})
 
+    @classmethod
+    def of_join(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, HotKeys]:
+        """How to cut each side of an inner join. A key is judged by its rows and its pairs together.
+
+        Only the largest keys are fetched. Any beyond them has less than one task's share of the work.
+        """
+        least_rows, most_pieces = _least_rows(left), _PIECES_PER_TASK * shuffle_partitions(left.sparkSession)
+        if (input_rows(left) + 1) * (input_rows(right) + 1) <= least_rows:
+            return cls(keys, {}), cls(keys, {})
+        key_hash, is_left = F.xxhash64(*keys).alias("hash"), F.col("is_left")
+        sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
+        sizes = sides.groupBy("hash").agg(F.count_if(is_left).alias("left"), F.count_if(~is_left).alias("right"))
+        work = (F.col("left") + 1.0) * (F.col("right") + 1.0)
+        largest = sizes.select("*", work.alias("work")).where(F.col("work") > least_rows).orderBy(F.desc("work"))
+        left_pieces, right_pieces = {}, {}
+        for key in largest.limit(most_pieces).collect():
+            pieces = min(key.work / least_rows, most_pieces)
+            left_pieces[key.hash] = math.ceil(min(pieces, math.sqrt(pieces * (key.left + 1) / (key.right + 1))))
+            right_pieces[key.hash] = math.ceil(pieces / left_pieces[key.hash])
+        return cls(keys, left_pieces), cls(keys, right_pieces)
+
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)
 
@@ -73,3 +93,7 @@ class HotKeys:
             hashes_by_power[1 << (pieces - 1).bit_length()].append(hashed)
         cases = [F.when(F.xxhash64(*self.keys).isin(hashes), power) for power, hashes in hashes_by_power.items()]
         return F.coalesce(*cases, F.lit(1))
+
+
+def _least_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))

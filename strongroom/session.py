@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +16,8 @@ Result = TypeVar("Result")
 
 PARALLEL_JOBS = 8
 
+_FEW_FILES = 64
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -55,6 +59,33 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
 
 
+def input_rows(rows: DataFrame) -> float:
+    """The rows of everything that the plan scans, if a few Parquet footers or Spark itself can tell; else infinity."""
+    scans, total = rows._jdf.queryExecution().optimizedPlan().collectLeaves(), 0
+    for scan in map(scans.apply, range(scans.size())):
+        if (most := scan.maxRows()).isDefined():
+            total += most.get()
+        elif scan.nodeName() == "LogicalRelation" and scan.relation().toString() == "parquet":
+            files = scan.relation().inputFiles()
+            total += sum(_rows_in(rows.sparkSession, file) for file in files) if len(files) <= _FEW_FILES else math.inf
+        else:
+            return math.inf
+    return total
+
+
+@lru_cache(maxsize=4096)
+def _rows_in(spark: SparkSession, parquet_file: str) -> int:
+    def java(name: str):
+        return getattr(spark._jvm, name)
+
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(parquet_file))
+    reader = java("org.apache.parquet.hadoop.ParquetFileReader").open(spark._jsc.hadoopConfiguration(), path)
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], workers: int = PARALLEL_JOBS
 ) -> list[Result]:

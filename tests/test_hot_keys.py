@@ -14,6 +14,7 @@ from strongroom.operators.joins import as_of_join, lookup, pair, unmatched
 from strongroom.operators.keyed import Following, KeyedRows, LastKnown, Previous, RunningCount, RunningMax
 from strongroom.operators.satellites import load_satellite
 from strongroom.operators.skew import HOT_KEY_SETTING, HotKeys
+from strongroom.sources.scratch import materialize
 from tests.support import bag, configured, planned
 
 ROWS = 90_000
@@ -113,6 +114,20 @@ def test_pairs_of_a_key_that_is_hot_on_both_sides_each_appear_once(spark, skewed
     assert largest_partition(joined) < 1200**2 / 4
 
 
+def test_compressed_copies_in_one_input_partition_are_found_and_spread(spark, skewed, tmp_path):
+    spark.range(0, 2_000_000, numPartitions=1).select(F.lit("hot").alias("kh")).write.parquet(str(tmp_path / "copies"))
+    copies = spark.read.parquet(str(tmp_path / "copies"))
+    with configured(spark, {HOT_KEY_SETTING: "200000"}):
+        assert largest_partition(lookup(copies, skewed.groupBy("kh").count(), ["kh"])) < 2_000_000 / 10
+
+
+def test_a_key_that_is_small_on_both_sides_but_large_in_pairs_is_spread(spark, skewed):
+    side = materialize(spark.range(0, 900, numPartitions=1).withColumn("kh", F.lit("modest")))
+    joined = pair(side, side.withColumnRenamed("id", "other"), ["kh"])
+    assert joined.count() == 900**2
+    assert largest_partition(joined) < 900**2 / 10
+
+
 def test_without_hot_keys_a_lookup_reuses_the_partitioning_of_its_aggregate(skewed):
     assert planned(lookup(skewed, skewed.groupBy("text").count(), ["text"])).count("Exchange") == 2
 
