@@ -2,45 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.history import change_patterns
+from strongroom.sources.scratch import materialize
 
 # What every version costs besides its payload: hash key, checksum, record id, load time and flag.
 ROW_OVERHEAD_BYTES = 32 + 32 + 8 + 8 + 4
-# Keeps the table of change patterns, which is fetched, at or below 2**16 rows.
-MOST_ATTRIBUTES = 16
 
 
 @dataclass(frozen=True)
 class ChangeProfile:
-    """All that is needed to price any grouping exactly, in a size that does not grow with the data."""
+    """Prices any grouping exactly. Spark sums the stored change ``patterns`` for each group that is asked about."""
 
     keys: int
     widths: Mapping[str, float]
-    transitions: Mapping[frozenset[str], int]
+    patterns: DataFrame
+    _changes: dict[frozenset[str], int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str], attributes: Sequence[str]) -> ChangeProfile:
         """Measure a log of full row images: which attributes change together how often, and how wide they are."""
-        if len(attributes) > MOST_ATTRIBUTES:
-            raise ValueError(f"at most {MOST_ATTRIBUTES} attributes can be grouped at once")
         widths = [F.avg(F.zeroifnull(F.octet_length(F.col(name).cast("string")))) for name in attributes]
         keys, *averages = rows.dropna(subset=key).agg(F.count_distinct(key), *widths).first()
-        patterns = change_patterns(rows, [key], order, attributes).collect()
-        return cls(
-            keys,
-            {name: average or 0.0 for name, average in zip(attributes, averages)},
-            {frozenset(changed): transitions for changed, transitions in patterns},
-        )
+        patterns = materialize(change_patterns(rows, [key], order, attributes))
+        return cls(keys, {name: average or 0.0 for name, average in zip(attributes, averages)}, patterns)
+
+    def count_changes(self, groups: Iterable[frozenset[str]]) -> None:
+        """Find the ``changes`` of several groups in one pass over the patterns."""
+        unknown = list(set(groups).difference(self._changes))
+        if not unknown:
+            return
+        listed = F.from_json(F.lit(json.dumps(list(map(sorted, unknown)))), "array<array<string>>")
+        asked = self.patterns.select("*", F.posexplode(listed).alias("number", "group"))
+        sums = dict(asked.where(F.arrays_overlap("changed", "group")).groupBy("number").sum("transitions").collect())
+        self._changes.update({group: sums.get(number, 0) for number, group in enumerate(unknown)})
 
     def changes(self, group: frozenset[str]) -> int:
-        return sum(count for changed, count in self.transitions.items() if changed & group)
+        self.count_changes([group])
+        return self._changes[group]
 
     def versions(self, group: frozenset[str]) -> int:
         """The rows of a satellite with these attributes: one per key and one per change of any of them."""
@@ -60,6 +66,9 @@ class ChangeProfile:
             return sum(map(self.stored_bytes, pair)) - self.stored_bytes(pair[0] | pair[1])
 
         groups = [frozenset([name]) for name in self.widths]
-        while len(groups) > 1 and saving(best := max(combinations(groups, 2), key=saving)) > 0:
+        while len(groups) > 1:
+            self.count_changes([*groups, *(one | other for one, other in combinations(groups, 2))])
+            if saving(best := max(combinations(groups, 2), key=saving)) <= 0:
+                break
             groups = [group for group in groups if group not in best] + [best[0] | best[1]]
         return sorted(groups, key=lambda group: (-self.versions(group), sorted(group)))

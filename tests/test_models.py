@@ -99,3 +99,12 @@ def test_split_advice_counts_versions_exactly_and_beats_the_present_layout(spark
         assert versions == len(run_sql(data_dir, sql)[1])
     proposed = {row.proposed_satellite: row.proposed_bytes for row in advice}
     assert sum(proposed.values()) <= sum({row.present_satellite: row.present_bytes for row in advice}.values())
+
+
+def test_forty_attributes_can_be_grouped(frame):
+    names = [f"a{number}" for number in range(40)]
+    # Each step changes one attribute, but the last three always change together.
+    rows = [(1, step, *[f"{(step + min(number, 37)) // 38:0200}" for number in range(40)]) for step in range(200)]
+    images = frame("id int, step int, " + ", ".join(f"{name} string" for name in names), *rows)
+    groups = ChangeProfile.of(images, "id", ["step"], names).best_groups()
+    assert set(groups) == {frozenset(names[37:]), *(frozenset([name]) for name in names[:37])}
