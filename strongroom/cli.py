@@ -16,6 +16,7 @@ from strongroom.errors import StrongroomError
 from strongroom.jobs import (
     audits,
     backfills,
+    cycles,
     estimates,
     flows,
     identity,
@@ -52,6 +53,7 @@ _JOB_MODULES = (
     estimates,
     marts,
     identity,
+    cycles,
 )
 
 
@@ -106,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="run one of the wallet's jobs")
     job.add_argument("name", choices=list(jobs()), metavar="NAME")
     job.add_argument("--data", required=True, metavar="DIR", help="folder with the wallet's tables")
-    job.add_argument("--out", metavar="DIR", help="warehouse for the job's tables and, in results/NAME, its result")
+    job.add_argument("--out", metavar="DIR", help="warehouse that jobs share; the result goes to results/NAME")
     job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter that `jobs` lists")
     job.set_defaults(command=_run_job)
 

@@ -13,7 +13,8 @@ class ControlColumns:
     """Control column names. Pass another instance to work on a vault with other conventions.
 
     The loaders need only the first four. Jobs that read history also order versions by
-    ``load_time`` and then ``record_id``; rows that share a ``record_id`` are copies of one record.
+    ``load_time`` and then ``record_id``, and by ``store_time`` if a vault has one, because batches
+    may number their records alike. Rows of one key that agree in all of these are copies of one record.
     """
 
     system: str = "ai_src_system"
@@ -22,10 +23,21 @@ class ControlColumns:
     sub_sequence: str = "ax_sub_sequence"
     load_time: str = "load_ts"
     record_id: str = "record_id"
+    store_time: str | None = None
 
     @property
     def version_order(self) -> list[str]:
-        return [self.load_time, self.record_id]
+        return [self.load_time, self.record_id, *([self.store_time] if self.store_time else [])]
+
+    @property
+    def register_partitioning(self) -> list[str]:
+        """Hubs and links are stored by system, so that a load reads only its own system's files."""
+        return [self.system]
+
+    @property
+    def satellite_partitioning(self) -> list[str]:
+        """Satellites are stored by flag, so that no load reads history, and by month, as old keys rarely change."""
+        return [self.flag, self.load_time]
 
     @property
     def is_current(self) -> Column:

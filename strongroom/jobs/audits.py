@@ -20,6 +20,7 @@ from strongroom.jobs.wallet import (
     PAYLOAD_COLUMNS,
     SATELLITES,
     SNAPSHOT_SATELLITE,
+    STORED,
     Wallet,
     is_datastore,
 )
@@ -32,20 +33,21 @@ from strongroom.sources.literals import literal_table
 LAST_LOAD = datetime(2025, 3, 1)
 
 
-def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_key_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The keys that a hub or link holds more than once for one source system."""
-    registers = Wallet(spark, data_dir).families("hub", "link")
+    registers = Wallet(spark, data_dir, out_dir).families("hub", "link")
     return audits.duplicate_keys(registers, ["family", "datastore", KEY])
 
 
-def hash_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def hash_key_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The hub records whose hash key and business key do not identify each other."""
-    return audits.hash_key_issues(Wallet(spark, data_dir).table("vault_hubs"), KEY, "business_key", per=["datastore"])
+    hubs = Wallet(spark, data_dir, out_dir).table("vault_hubs")
+    return audits.hash_key_issues(hubs, KEY, "business_key", per=["datastore"])
 
 
-def link_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_orphan_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The parent keys that links use but hubs lack, with how many link rows use each and since when."""
-    wallet = Wallet(spark, data_dir)
+    wallet = Wallet(spark, data_dir, out_dir)
     uses = (
         wallet.table("vault_links")
         .unpivot(["datastore", "load_ts"], list(PARENT_HUBS), "parent_column", "missing_key")
@@ -58,9 +60,9 @@ def link_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched(uses, held, ["missing_key", "hub"], unique=True).select(*uses.columns).drop("hub")
 
 
-def satellite_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def satellite_coverage_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per satellite, the keys that have no parent and the parents that have no current description."""
-    wallet = Wallet(spark, data_dir)
+    wallet = Wallet(spark, data_dir, out_dir)
     satellites_of = {
         parent: [name for name, satellite in SATELLITES.items() if satellite.parent == parent]
         for parent in {satellite.parent for satellite in SATELLITES.values()}
@@ -71,23 +73,26 @@ def satellite_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(counts, "datastore", "left").fillna(0)
 
 
-def current_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_flag_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The satellite keys whose current flags are inconsistent."""
-    issues = audits.flag_issues(Wallet(spark, data_dir).table("vault_sats"), MEMBER, is_datastore(SNAPSHOT_SATELLITE))
+    versions = Wallet(spark, data_dir, out_dir).stack("vault_sats")
+    issues = audits.flag_issues(versions, MEMBER, is_datastore(SNAPSHOT_SATELLITE), STORED)
     return issues.select("datastore", KEY, "ax_sub_sequence", "issue", "row_count", "current_rows")
 
 
-def checksum_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def checksum_drift_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The changes that loading the batch would miss or invent, because checksum and payload disagree."""
-    wallet = Wallet(spark, data_dir)
+    wallet = Wallet(spark, data_dir, out_dir)
     target, source = wallet.matchable("vault_sats"), wallet.matchable("staged_sats")
     findings = audits.checksum_drift(target, source, MATCH_KEYS, PAYLOAD_COLUMNS)
     return findings.select("staged_record_id", "current_record_id", "datastore", KEY, "finding")
 
 
-def landing_reconciliation(spark: SparkSession, data_dir: str, due_before: datetime = LAST_LOAD) -> DataFrame:
+def landing_reconciliation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, due_before: datetime = LAST_LOAD
+) -> DataFrame:
     """The transactions on which feed and vault disagree, among those that landed ``due_before`` a moment."""
-    wallet = Wallet(spark, data_dir)
+    wallet = Wallet(spark, data_dir, out_dir)
     due = (
         wallet.table("landed_transactions")
         .where(F.col("transaction_no").isNotNull() & (F.col("landed_ts") < moment(due_before)))

@@ -21,9 +21,9 @@ def approx_key_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sketches.running_key_counts(wallet.warehouse.save("sketches", "daily_keys", daily), "landed_date")
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None, share: float = 0.01) -> DataFrame:
     """The parent keys that hold at least ``share`` of a link's rows, and would skew a join on them."""
-    links = Wallet(spark, data_dir).table("vault_links")
+    links = Wallet(spark, data_dir, out_dir).table("vault_links")
     parents = links.unpivot("datastore", list(PARENT_HUBS), "parent_column", "hot_key")
     return sketches.frequent_values(parents, "hot_key", ["datastore", "parent_column"], share)
 

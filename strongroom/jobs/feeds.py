@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.columns import all_filled
 from strongroom.functions.hashing import checksum, digest, hash_key
-from strongroom.jobs.wallet import CHANGE_ORDER, KEY, MAIN_SYSTEM, PARENT_HUBS, PAYMENT_BUSINESS_KEYS, SATELLITES
+from strongroom.jobs.wallet import (
+    ACCOUNT_PAYLOADS,
+    CHANGE_ORDER,
+    KEY,
+    MAIN_SYSTEM,
+    PARENT_HUBS,
+    PAYMENT_BUSINESS_KEYS,
+    SATELLITES,
+)
 from strongroom.operators.rows import latest_rows
+from strongroom.sources.scratch import materialize
 
 MANDATE_KEY = ("account_no", "merchant_code")
 
@@ -24,6 +33,18 @@ def latest_account_images(accounts: DataFrame, *attributes: str) -> DataFrame:
     return latest_rows(changes, ["account_no"], CHANGE_ORDER).withColumn(KEY, hash_key("account_no"))
 
 
+def staged_accounts(accounts: DataFrame) -> dict[str, DataFrame]:
+    """The latest image of every live account, split into its satellites, each with a checksum of its own."""
+    attributes = [name for payload in ACCOUNT_PAYLOADS.values() for name in payload]
+    live = materialize(latest_account_images(accounts, *attributes).where(~is_deletion()))
+    return {
+        name: live.select(KEY, "record_id", *payload).withColumns(
+            {"ah_checksum": checksum(live, payload), "ai_current_flag": F.lit(1)}
+        )
+        for name, payload in ACCOUNT_PAYLOADS.items()
+    }
+
+
 def business_keys(transactions: DataFrame) -> DataFrame:
     """Every mention of a ``business_key`` in the landed transactions, with its hub as the ``datastore``."""
     per_hub = [F.col(column).alias(PARENT_HUBS[parent]) for parent, column in PAYMENT_BUSINESS_KEYS.items()]

@@ -7,7 +7,7 @@ per flow, gives every target a stored table of its own, and hands the files to a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from strongroom.control import CONTROL
 from strongroom.functions.columns import named
-from strongroom.jobs.wallet import KEY, PAYLOAD_COLUMNS, SATELLITES, Wallet, columns_of
+from strongroom.jobs.wallet import KEY, STORED_AT, UNUSED_COLUMNS, Wallet, columns_of
 from strongroom.operators.rows import union_all
 from strongroom.plans.flow import Flow, FlowReport, RunJournal, SpecFilter
 from strongroom.plans.specs import LoadSpec, write_specs
 from strongroom.session import in_parallel
 from strongroom.sources.files import OwnFolder, safe_name
 from strongroom.sources.literals import literal_table
-from strongroom.sources.warehouse import StackedTables
 
 _STAGED = ("staged_hubs", "staged_links", "staged_sats")
 _VAULT = ("vault_hubs", "vault_links", "vault_sats")
@@ -35,13 +34,10 @@ class WalletFlows:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
-        wallet = Wallet(spark, data_dir, out_dir)
-        tables = ("load_specs", *_STAGED, *_VAULT)
-        frames = dict(zip(tables, in_parallel(spark, wallet.table_as_found, tables)))
-        self.specs = [LoadSpec(**row.asDict()) for row in frames["load_specs"].collect()]
+        self.wallet = wallet = Wallet(spark, data_dir, out_dir)
+        self.specs = [LoadSpec(**row.asDict()) for row in wallet.table("load_specs").collect()]
         unused = _unused_payload(self.specs)
-        self.staged = StackedTables({name: frames[name] for name in _STAGED}, "datastore", unused)
-        self.vault = StackedTables({name: frames[name] for name in _VAULT}, "datastore", unused)
+        self.staged, self.vault = in_parallel(spark, lambda layer: wallet.stacks(layer, unused), [_STAGED, _VAULT])
         self.warehouse = wallet.warehouse
 
     @cached_property
@@ -62,13 +58,14 @@ class WalletFlows:
         """Copy from the vault the targets that the warehouse lacks."""
 
         def store(dataset: str) -> None:
-            self.warehouse.unstack(self.vault, dataset, self.targets_in(dataset, only))
+            self.wallet.stored_tables(dataset, self.targets_in(dataset, only), self.vault)
 
         in_parallel(self.spark, store, _VAULT)
 
     def run(self, journal: RunJournal | None = None, only: SpecFilter = lambda spec: True) -> FlowReport:
+        """Run the loads and store their report."""
         flow = Flow(self.spark, self.staged, self.warehouse, journal)
-        return flow.run(list(self.files.values()), only).check(tolerate=_REPORTED)
+        return self.wallet.record(flow.run(list(self.files.values()), only)).check(tolerate=_REPORTED)
 
     def summary(self, report: FlowReport) -> DataFrame:
         """The report, with figures counted from the stored targets of its valid entries."""
@@ -125,9 +122,11 @@ def satellite_flow(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def hub_only_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every entry of the hub flow's file as a hub load, whatever type it states, and report each."""
     flows = WalletFlows(spark, data_dir, out_dir)
-    flows.store_targets(lambda spec: spec.flow == "hub" and not _unfit_for_a_hub(spec))
+    unfit = partial(_unfit_for_a_hub, flows)
+    flows.store_targets(lambda spec: spec.flow == "hub" and not unfit(spec))
     hub_files = [path for flow, path in flows.files.items() if flow == "hub"]
-    report = Flow(spark, flows.staged, flows.warehouse).run_as_hubs(hub_files, _unfit_for_a_hub).check(_REPORTED)
+    report = flows.wallet.record(Flow(spark, flows.staged, flows.warehouse).run_as_hubs(hub_files, unfit))
+    report.check(_REPORTED)
 
     later_loads = Window.partitionBy("tgt_datastore_nm").orderBy("spec_id").rowsBetween(1, Window.unboundedFollowing)
     rows_then = F.col("rows_after") - F.zeroifnull(F.sum("modified").over(later_loads))
@@ -171,6 +170,36 @@ def vault_rerun(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
+def source_system_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load every hub and link once per source system, each load touching only its own system's files.
+
+    Returns the figures of each entry and system. Staged rows without a system are counted but not loaded.
+    """
+    flows, system = WalletFlows(spark, data_dir, out_dir), CONTROL.system
+    flows.store_targets(lambda spec: spec.rule is not None and not spec.rule.is_versioned)
+    flow, files = Flow(spark, flows.staged, flows.warehouse), list(flows.files.values())
+    specs = [spec for spec, problem in flow.validate(files).items() if not (problem or spec.rule.is_versioned)]
+    flows.wallet.record(flow.run_per_system(files)).check()
+
+    def both_sides(spec: LoadSpec) -> DataFrame:
+        staged = flows.staged.read(*spec.source).select(system, F.lit(True).alias("is_staged"))
+        is_new = F.col(STORED_AT).eqNullSafe(flows.wallet.started)
+        stored = flows.warehouse.read(*spec.target).select(
+            system, F.col(spec.tgt_datastore_hashkey_nm).cast("string").alias("key"), is_new.alias("is_new")
+        )
+        names = {"spec_id": F.lit(spec.spec_id), "tgt_datastore_nm": F.lit(spec.tgt_datastore_nm)}
+        return union_all([staged, stored]).withColumns(names)
+
+    columns = f"spec_id long, tgt_datastore_nm string, {system} int, is_staged boolean, key string, is_new boolean"
+    rows = union_all([literal_table(spark, [], columns), *map(both_sides, specs)])
+    return rows.groupBy("spec_id", "tgt_datastore_nm", system).agg(
+        F.count("is_staged").alias("staged"),
+        F.count_if("is_new").alias("inserted"),
+        F.count("is_new").alias("rows_after"),
+        F.count_distinct("key").alias("distinct_keys"),
+    )
+
+
 def _run_one_flow(flows: WalletFlows, flow: str, dataset: str, columns: Sequence[str]) -> DataFrame:
     def belongs(spec: LoadSpec) -> bool:
         return spec.flow == flow and spec.tgt_dataset_nm == dataset
@@ -188,14 +217,16 @@ def _unused_payload(specs: Sequence[LoadSpec]) -> dict[str, set[str]]:
     pairs = [{spec.src_datastore_nm, spec.tgt_datastore_nm} for spec in specs]
     crossed = {name for pair in pairs if len(pair - {None}) == 2 for name in pair}
     keys = {key for spec in specs for key in (spec.src_datastore_hashkey_nm, spec.tgt_datastore_hashkey_nm)}
-    return {name: set(PAYLOAD_COLUMNS) - keys - set(SATELLITES[name].payload) for name in SATELLITES.keys() - crossed}
+    return {name: UNUSED_COLUMNS[name] - keys for name in UNUSED_COLUMNS.keys() - crossed}
 
 
-def _unfit_for_a_hub(spec: LoadSpec) -> str | None:
+def _unfit_for_a_hub(flows: WalletFlows, spec: LoadSpec) -> str | None:
     if None in (spec.src_datastore_nm, spec.tgt_datastore_nm):
         return "missing_field"
     if spec.tgt_partition_id is None:
         return "missing_system"
     if (spec.src_dataset_nm, spec.tgt_dataset_nm) != ("staged_hubs", "vault_hubs"):
         return "unknown_table"
-    return None if spec.src_datastore_hashkey_nm == spec.tgt_datastore_hashkey_nm == KEY else "unknown_key"
+    source_type = dict(flows.staged.read(*spec.source).dtypes).get(spec.src_datastore_hashkey_nm)
+    target_type = dict(flows.vault.read(*spec.target).dtypes).get(spec.tgt_datastore_hashkey_nm)
+    return None if source_type and source_type == target_type else "unknown_key"

@@ -62,7 +62,8 @@ checked AS (
             OR NOT list_contains(t.names, tgt_datastore_hashkey_nm) THEN 'unknown_key'
         WHEN s.names <> t.names OR NOT list_contains(t.names, if(rule LIKE 'sat%', 'ah_checksum', 'ai_src_system'))
             THEN 'column_mismatch'
-        WHEN spec_id > min(spec_id) OVER (PARTITION BY tgt_datastore_nm) THEN 'repeated_target' END AS problem
+        WHEN spec_id > min(spec_id) OVER (PARTITION BY tgt_dataset_nm, tgt_datastore_nm)
+            THEN 'repeated_target' END AS problem
     FROM load_specs specs
     LEFT JOIN ({_schemas("staged")}) s ON s.dataset = src_dataset_nm
     LEFT JOIN ({_schemas("vault")}) t ON t.dataset = tgt_dataset_nm)"""
@@ -116,6 +117,36 @@ VAULT_RERUN = f"""{_LOADED}, {_run("loaded", "reloaded")}
 SELECT spec_id, tgt_datastore_nm, outcome, inserted, closed, modified, rows_after FROM {_report("reloaded")}
 """
 
+SOURCE_SYSTEM_FLOWS = f"""
+WITH {_TABLES}, counted AS (
+    SELECT spec_id, ai_src_system, kh_key, false AS is_staged, true AS is_stored FROM vault
+    UNION ALL
+    SELECT spec_id, ai_src_system, kh_key, true, ai_src_system IS NOT NULL AND NOT EXISTS (
+        FROM vault t WHERE t.spec_id = s.spec_id AND t.kh_key = s.kh_key AND t.ai_src_system = s.ai_src_system)
+    FROM batch s)
+SELECT spec_id, tgt_datastore_nm, ai_src_system, count(*) FILTER (is_staged) AS staged,
+    count(*) FILTER (is_staged AND is_stored) AS inserted, count(*) FILTER (is_stored) AS rows_after,
+    count(DISTINCT kh_key) FILTER (is_stored) AS distinct_keys
+FROM valid JOIN counted USING (spec_id) WHERE rule NOT LIKE 'sat%' GROUP BY ALL
+"""
+
+
+def loaded_stack(family: str) -> str:
+    """A vault table after one complete run. Its record ids are doubled, and those of inserted rows made odd."""
+    rows = f"""(SELECT l.*, src_datastore_nm, tgt_datastore_nm FROM valid JOIN loaded l USING (spec_id)
+        WHERE tgt_dataset_nm = 'vault_{family}')"""
+    flag = ", l.ai_current_flag AS ai_current_flag" if family == "sats" else ""
+    return f"""({_LOADED}
+    SELECT * REPLACE (2 * record_id AS record_id) FROM vault_{family}
+    WHERE datastore NOT IN (SELECT tgt_datastore_nm FROM {rows})
+    UNION ALL
+    SELECT v.* REPLACE (2 * v.record_id AS record_id{flag})
+    FROM {rows} l JOIN (SELECT DISTINCT * FROM vault_{family}) v ON v.record_id = l.record_id AND NOT l.inserted
+    UNION ALL
+    SELECT s.* REPLACE (2 * s.record_id + 1 AS record_id, l.tgt_datastore_nm AS datastore)
+    FROM {rows} l JOIN (SELECT DISTINCT * FROM staged_{family}) s ON s.record_id = l.record_id AND l.inserted)"""
+
+
 HUB_ONLY_FLOW = """
 WITH RECURSIVE runs AS (
     SELECT *, row_number() OVER (PARTITION BY tgt_datastore_nm ORDER BY spec_id) AS turn FROM load_specs

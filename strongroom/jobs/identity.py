@@ -23,9 +23,9 @@ log = logging.getLogger(__name__)
 HELD_OUT_EVERY = 5
 
 
-def same_as_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_as_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group the accounts that same-as links connect, directly or through others, into one identity each."""
-    wallet = Wallet(spark, data_dir)
+    wallet = Wallet(spark, data_dir, out_dir)
     components = _components(wallet)
     sizes = components.groupBy("cluster_key").agg((F.count("*") + 1).alias("cluster_size"))
     accounts = _with_cluster(_accounts(wallet), components)
@@ -33,9 +33,9 @@ def same_as_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.fillna({"cluster_size": 1}).withColumnRenamed(KEY, "kh_account")
 
 
-def same_as_final_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_as_final_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow every duplicate account through its chain of masters to the one that survives."""
-    pairs = Wallet(spark, data_dir).vault("lnk_same_account").where(F.col("kh_account") != F.col("kh_master"))
+    pairs = Wallet(spark, data_dir, out_dir).vault("lnk_same_account").where(F.col("kh_account") != F.col("kh_master"))
     direct = latest_rows(pairs.select("kh_account", "kh_master", *VERSION_ORDER), ["kh_account"], VERSION_ORDER)
     return graph.chain_ends(direct.select("kh_account", "kh_master")).select(
         F.col("node").alias("kh_account"),
@@ -46,9 +46,9 @@ def same_as_final_master(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def golden_account_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def golden_account_record(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the accounts of each identity into one record with its freshest personal data and its total balance."""
-    wallet, personal = Wallet(spark, data_dir), ACCOUNT_PAYLOADS["sat_account_personal"]
+    wallet, personal = Wallet(spark, data_dir, out_dir), ACCOUNT_PAYLOADS["sat_account_personal"]
     details = current_rows(wallet.vault("sat_account_personal")).groupBy(KEY).agg(
         *[F.max(F.when(F.col(name).isNotNull(), F.struct(*VERSION_ORDER, name))).alias(name) for name in personal]
     )
@@ -75,9 +75,9 @@ def merchant_hierarchy_bridge(spark: SparkSession, data_dir: str, out_dir: str |
     return wallet.warehouse.save("mart", "bridge_merchant_hierarchy", bridge)
 
 
-def same_as_candidates(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+def same_as_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_edits: int = 2) -> DataFrame:
     """Propose same-as pairs: all accounts with the same birth date whose names are at most ``max_edits`` apart."""
-    wallet, sides = Wallet(spark, data_dir), ["kh_account_a", "kh_account_b"]
+    wallet, sides = Wallet(spark, data_dir, out_dir), ["kh_account_a", "kh_account_b"]
     people = (
         current_versions(wallet.vault("sat_account_personal"), KEY, ["name", "birth_date"])
         .withColumn("name", F.trim(F.lower("name")))

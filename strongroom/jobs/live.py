@@ -8,20 +8,39 @@ from pyspark.sql import functions as F
 from strongroom.functions.hashing import digest, hash_key
 from strongroom.functions.times import date_of, hour_of, is_late
 from strongroom.jobs.feeds import business_keys, staged_mandates, staged_transactions
-from strongroom.jobs.wallet import KEY, LATE_AFTER, MAIN_SYSTEM, PAYMENT_BUSINESS_KEYS, SATELLITES, Wallet
+from strongroom.jobs.wallet import (
+    DATASTORES,
+    KEY,
+    LATE_AFTER,
+    MAIN_SYSTEM,
+    PAYMENT_BUSINESS_KEYS,
+    SATELLITES,
+    SNAPSHOT_DATES,
+    SNAPSHOT_SATELLITE,
+    Wallet,
+    is_datastore,
+)
+from strongroom.session import in_parallel
+from strongroom.sources.scratch import materialize
 from strongroom.streaming.batches import StreamLoad
 from strongroom.streaming.loads import OrderedSatelliteLoad, RegisterLoad, RunningTotals, SnapshotLoad
 
 
 def hubs(wallet: Wallet) -> StreamLoad:
-    """All four hubs, from landed transactions. They share a table, so a batch reaches them together."""
-    load = RegisterLoad(wallet.stored_stack("vault_hubs"), [KEY, "datastore"], MAIN_SYSTEM)
+    """All four hubs, from landed transactions."""
+    tables = wallet.stored_tables("vault_hubs", DATASTORES["vault_hubs"])
 
     def apply(mentions: DataFrame, load_id: str) -> None:
-        keys = _first_mentions(mentions, ["business_key", "datastore"])
-        load(keys.withColumn(KEY, hash_key("business_key")), load_id)
+        firsts = _first_mentions(mentions, ["business_key", "datastore"])
+        keys = materialize(firsts.withColumn(KEY, hash_key("business_key")))
 
-    return StreamLoad(load.register, business_keys, apply)
+        def load(name: str) -> None:
+            own = wallet.stamped(keys.where(is_datastore(name)).drop("datastore"), tables[name])
+            RegisterLoad(tables[name], [KEY], MAIN_SYSTEM)(own, load_id)
+
+        in_parallel(wallet.spark, load, tables)
+
+    return StreamLoad(tables, business_keys, apply)
 
 
 def payment_link(wallet: Wallet) -> StreamLoad:
@@ -35,9 +54,9 @@ def payment_link(wallet: Wallet) -> StreamLoad:
     def apply(mentions: DataFrame, load_id: str) -> None:
         parents = {parent: hash_key(column) for parent, column in PAYMENT_BUSINESS_KEYS.items()}
         payments = _first_mentions(mentions, key_columns).withColumns({KEY: digest(*key_columns), **parents})
-        load(payments.drop(*key_columns), load_id)
+        load(wallet.stamped(materialize(payments.drop(*key_columns)), load.register), load_id)
 
-    return StreamLoad(load.register, prepare, apply)
+    return StreamLoad({"lnk_payment": load.register}, prepare, apply)
 
 
 def transaction_satellite(wallet: Wallet) -> StreamLoad:
@@ -53,19 +72,24 @@ def transaction_satellite(wallet: Wallet) -> StreamLoad:
         )
 
     load.create_tables(prepare(wallet.empty("landed_transactions")))
-    return StreamLoad(load.satellite, prepare, load)
+    return StreamLoad({name: load.satellite}, prepare, load)
 
 
 def mandate_satellite(wallet: Wallet) -> StreamLoad:
-    """The mandate satellite, from whole snapshots in date order. Those before its last batch load are skipped."""
-    load = SnapshotLoad(wallet.stored("sat_mandate", snapshot_date="date"), KEY, "snapshot_date")
+    """The mandate satellite, from full snapshots. Those before its last batch load are skipped."""
+    name = SNAPSHOT_SATELLITE
+    newest, late = wallet.warehouse.table("newest_snapshot", name), wallet.warehouse.table("stale", name)
+    load = SnapshotLoad(wallet.stored(name), newest, late, KEY, *SNAPSHOT_DATES)
     from_batch_loads = load.satellite.read().where(F.col("snapshot_date").isNull())
     loaded_until = from_batch_loads.agg(F.max(date_of("load_ts"))).first()[0]
 
     def prepare(landed: DataFrame) -> DataFrame:
         return landed if loaded_until is None else landed.where(F.col("snapshot_date") >= loaded_until)
 
-    return StreamLoad(load.satellite, prepare, lambda batch, load_id: load(staged_mandates(batch), load_id))
+    def apply(landed: DataFrame, load_id: str) -> None:
+        load(wallet.stamped(staged_mandates(landed), load.satellite), load_id)
+
+    return StreamLoad({name: load.satellite}, prepare, apply)
 
 
 def arrivals(wallet: Wallet) -> StreamLoad:
@@ -89,7 +113,7 @@ def arrivals(wallet: Wallet) -> StreamLoad:
         )
 
     load.create_tables(prepare(wallet.empty("landed_transactions")))
-    return StreamLoad(load.totals, prepare, load)
+    return StreamLoad({"arrivals": load.totals}, prepare, load)
 
 
 def _first_mentions(rows: DataFrame, keys: list[str]) -> DataFrame:

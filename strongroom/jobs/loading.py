@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,85 +12,97 @@ from pyspark.sql import functions as F
 
 from strongroom.errors import AmbiguousBatchError
 from strongroom.functions.columns import all_filled
-from strongroom.jobs.wallet import KEY, LINKS, MAIN_SYSTEM, PARENT_HUBS, Wallet
+from strongroom.functions.times import moment
+from strongroom.jobs.catalog_vault import LOAD_MONTH, CatalogVault
+from strongroom.jobs.feeds import staged_accounts
+from strongroom.jobs.wallet import ACCOUNT_PAYLOADS, KEY, LINKS, MAIN_SYSTEM, PARENT_HUBS, Wallet
 from strongroom.operators import registers, satellites
-from strongroom.operators.rows import union_all
+from strongroom.operators.rows import stack, union_all
 from strongroom.operators.satellites import SatelliteRule
-from strongroom.plans.loads import change_feed, load_table, store_versions
+from strongroom.plans.flow import FlowReport, LoadResult
+from strongroom.plans.loads import change_feed, store_versions
 from strongroom.session import in_parallel
 from strongroom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+ACCOUNT_BUCKETS = 8
+SECOND_BATCH_AT = datetime(2025, 5, 1)
 
-def hub_load(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def hub_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The account hub once the staged keys that it lacks for the main system are inserted."""
-    wallet = Wallet(spark, data_dir)
+    wallet = Wallet(spark, data_dir, out_dir)
     return registers.load_hub(wallet.vault("hub_account"), wallet.staged("hub_account"), KEY, MAIN_SYSTEM)
 
 
-def link_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The mandate link once the staged relationships that it lacks for the main system are inserted."""
-    wallet = Wallet(spark, data_dir)
+    wallet = Wallet(spark, data_dir, out_dir)
     return registers.load_link(wallet.vault("lnk_mandate"), wallet.staged("lnk_mandate"), KEY, MAIN_SYSTEM)
 
 
-def same_as_link_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_as_link_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The same-as link once the staged pairs of duplicate and master account are inserted."""
-    wallet, link = Wallet(spark, data_dir), "lnk_same_account"
+    wallet, link = Wallet(spark, data_dir, out_dir), "lnk_same_account"
     return registers.load_same_as_link(wallet.vault(link), wallet.staged(link), KEY, MAIN_SYSTEM)
 
 
-def satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def satellite_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every account's financial history after the batch, with changed versions closed and replaced."""
-    return _unless_refused(satellites.load_satellite, Wallet(spark, data_dir), "sat_account_financial")
+    return _unless_refused(satellites.load_satellite, Wallet(spark, data_dir, out_dir), "sat_account_financial")
 
 
-def multi_active_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_active_satellite_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The card satellite after the batch, with each of an account's card slots versioned on its own."""
-    return _unless_refused(satellites.load_multi_active_satellite, Wallet(spark, data_dir), "sat_account_card")
+    return _unless_refused(satellites.load_multi_active_satellite, Wallet(spark, data_dir, out_dir), "sat_account_card")
 
 
-def link_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_satellite_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The mandate satellite after the staged snapshot, with the mandates that left it closed."""
-    return _unless_refused(satellites.load_link_satellite, Wallet(spark, data_dir), "sat_mandate")
+    return _unless_refused(satellites.load_link_satellite, Wallet(spark, data_dir, out_dir), "sat_mandate")
 
 
-def multi_active_set_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_active_set_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The card satellite after a batch of complete card sets, with the cards that vanished from a set closed."""
-    wallet, cards = Wallet(spark, data_dir), "sat_account_card"
+    wallet, cards = Wallet(spark, data_dir, out_dir), "sat_account_card"
     return satellites.load_member_sets(wallet.vault(cards), wallet.staged(cards), KEY).drop("load_ts")
 
 
 def table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put the transaction satellite and its batch into the Spark catalog, and load the one from the other by name.
 
-    Each run makes two databases of its own, ``staging_<id>`` and ``vault_<id>``, and leaves them in the catalog.
+    The satellite is partitioned by month, so that the load leaves the months without a change alone.
     """
-    wallet, name, run = Wallet(spark, data_dir, out_dir), "sat_transaction", uuid4().hex
-    staging, vault = f"staging_{run}", f"vault_{run}"
-    datasets = {staging: wallet.staged(name), vault: wallet.vault(name)}
+    wallet, name = Wallet(spark, data_dir, out_dir), "sat_transaction"
+    catalog = CatalogVault(wallet)
+    catalog.create(name, lambda writer: writer.partitionBy(LOAD_MONTH))
+    wallet.record(FlowReport([catalog.load(name, wallet.staged(name))]))
+    return catalog.read(name).drop(LOAD_MONTH)
 
-    def register(dataset: str) -> None:
-        spark.sql(f"CREATE DATABASE {dataset} LOCATION :folder", {"folder": (wallet.warehouse.root / dataset).uri})
-        datasets[dataset].write.format("parquet").saveAsTable(f"{dataset}.{name}")
 
-    in_parallel(spark, register, datasets)
-    try:
-        load_table(
-            spark,
-            project_id=spark.catalog.currentCatalog(),
-            src_dataset_nm=staging,
-            src_datastore_nm=name,
-            src_datastore_hashkey_nm=KEY,
-            tgt_dataset_nm=vault,
-            tgt_datastore_nm=name,
-            tgt_datastore_hashkey_nm=KEY,
-            table_type="SAT",
-        )
-    except AmbiguousBatchError as error:
-        log.warning("%s was refused: %s", name, error)
-    return spark.table(f"{vault}.{name}")
+def partitioned_satellite_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load two batches each into a partitioned and a bucketed catalog satellite; returns both tables.
+
+    The first is the staged batch, and the second has the latest image of every live account.
+    """
+    wallet = Wallet(spark, data_dir, out_dir)
+    catalog, images = CatalogVault(wallet), staged_accounts(wallet.table("landed_accounts"))
+    layouts = {
+        "sat_account_location": lambda writer: writer.partitionBy(LOAD_MONTH),
+        "sat_account_operational": lambda writer: writer.bucketBy(ACCOUNT_BUCKETS, KEY),
+    }
+
+    def load_twice(name: str) -> list[LoadResult]:
+        catalog.create(name, layouts[name])
+        second = images[name].withColumn("load_ts", moment(SECOND_BATCH_AT))
+        return [catalog.load(name, batch) for batch in (wallet.staged(name), second)]
+
+    wallet.record(FlowReport([result for results in in_parallel(spark, load_twice, layouts) for result in results]))
+    payload = [column for name in layouts for column in ACCOUNT_PAYLOADS[name]]
+    return stack({name: catalog.read(name) for name in layouts}, "datastore").select(
+        "datastore", "record_id", KEY, "ah_checksum", "ai_current_flag", "load_ts", LOAD_MONTH, *payload
+    )
 
 
 def load_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,7 +110,8 @@ def load_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     wallet, name, load_id = Wallet(spark, data_dir, out_dir), "sat_mandate", uuid4().hex
     satellite = wallet.stored(name)
     try:
-        store_versions(satellite, wallet.staged(name), SatelliteRule(KEY, snapshot=True), load_id)
+        batch = wallet.stamped(wallet.staged(name), satellite)
+        store_versions(satellite, batch, SatelliteRule(KEY, snapshot=True), load_id)
         changes = change_feed(satellite, load_id)
     except AmbiguousBatchError as error:
         log.warning("%s was refused: %s", name, error)
@@ -109,12 +123,10 @@ def load_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def multi_system_hub_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every source system into all hubs at once, in a way that is safe to repeat; returns the new rows."""
     wallet = Wallet(spark, data_dir, out_dir)
-    hubs, staged = wallet.stored_stack("vault_hubs"), wallet.table("staged_hubs")
+    hubs, staged = wallet.table("vault_hubs"), wallet.table("staged_hubs")
     wallet.warehouse.save("quarantine", "staged_hubs", staged.where(~all_filled([KEY, "ai_src_system"])))
-
-    before = hubs.version
-    hubs.append(registers.inserts_per_system(hubs.read(), staged, [KEY, "datastore"]))
-    return hubs.added_since(before).select("datastore", KEY, "ai_src_system", "record_id", "load_ts", "business_key")
+    added = wallet.add_to_hubs(registers.inserts_per_system(hubs, staged, [KEY, "datastore"]))
+    return added.select("datastore", KEY, "ai_src_system", "record_id", "load_ts", "business_key")
 
 
 def link_load_parent_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,7 +143,7 @@ def link_load_parent_check(spark: SparkSession, data_dir: str, out_dir: str | No
     }
     judged = materialize(registers.check_link_parents(link.read(), records, KEY, MAIN_SYSTEM, hubs))
 
-    link.append(judged.where(F.col("outcome") == "inserted").select(*records.columns))
+    link.append(wallet.stamped(judged.where(F.col("outcome") == "inserted").select(*records.columns), link))
     held.replace(judged.where(F.col("outcome") == "held").select(*records.columns))
     return judged.select("record_id", KEY, "outcome", "missing_parents")
 
@@ -147,7 +159,8 @@ def satellite_load_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
     is_sound = F.col("reason").isNull()
 
     rejected = wallet.warehouse.save("quarantine", name, screened.where(~is_sound))
-    log.info("%s: %s", name, store_versions(satellite, screened.where(is_sound).drop("reason"), SatelliteRule(KEY)))
+    batch = wallet.stamped(screened.where(is_sound).drop("reason"), satellite)
+    log.info("%s: %s", name, store_versions(satellite, batch, SatelliteRule(KEY)))
     return union_all([rejected, satellite.read()]).select(
         "reason", "record_id", KEY, "ah_checksum", "ai_current_flag", "name", "status"
     )

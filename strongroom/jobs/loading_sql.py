@@ -1,6 +1,14 @@
 """What the jobs in ``loading`` return, in DuckDB's SQL."""
 
-from strongroom.jobs.wallet_sql import loaded_datastore, loaded_register, loaded_satellite, rows_of
+from strongroom.jobs.wallet_sql import (
+    LATEST_ACCOUNTS,
+    PAYLOADS,
+    hashed,
+    loaded_datastore,
+    loaded_register,
+    loaded_satellite,
+    rows_of,
+)
 
 _REGISTER = "record_id, kh_key, ai_src_system, load_ts"
 _VERSION = "record_id, kh_key, ah_checksum, ai_current_flag, load_ts"
@@ -86,3 +94,18 @@ SELECT reason, record_id, kh_key, ah_checksum, ai_current_flag, name, status FRO
 UNION ALL
 SELECT NULL, record_id, kh_key, ah_checksum, ai_current_flag, name, status FROM {_SOUND_MERCHANTS}
 """
+
+
+def _loaded_twice(satellite: str) -> str:
+    images = f"""(
+        SELECT '{satellite}' AS datastore, record_id, {hashed("account_no")} AS kh_key, 1 AS ai_current_flag,
+            {hashed(*PAYLOADS[satellite])} AS ah_checksum, TIMESTAMP '2025-05-01' AS load_ts,
+            {", ".join(PAYLOADS[satellite])}
+        FROM {LATEST_ACCOUNTS} WHERE op IS DISTINCT FROM 'D')"""
+    return f"""
+    SELECT datastore, record_id, kh_key, ah_checksum, ai_current_flag, load_ts,
+        date_trunc('month', load_ts)::DATE AS load_month, province, city, postal_code, status, tier
+    FROM {loaded_satellite(loaded_datastore(satellite), images)}"""
+
+
+PARTITIONED_SATELLITE_LOAD = " UNION ALL ".join(map(_loaded_twice, ["sat_account_location", "sat_account_operational"]))

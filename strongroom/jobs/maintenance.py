@@ -13,28 +13,38 @@ from pyspark.sql import functions as F
 
 from strongroom.control import CONTROL
 from strongroom.functions.columns import is_distinct, mapped
-from strongroom.functions.hashing import derived_record_id, hash_key
+from strongroom.functions.hashing import checksum, derived_record_id, digest, hash_key
 from strongroom.jobs.feeds import business_keys, is_deletion, latest_account_images
 from strongroom.jobs.wallet import (
     ACCOUNT_PAYLOADS,
+    CHANGE_ORDER,
     KEY,
     LINKS,
     MAIN_SYSTEM,
-    MEMBER,
     PARENT_HUBS,
+    PAYMENT_BUSINESS_KEYS,
     SATELLITES,
+    SNAPSHOT_DATES,
     SNAPSHOT_SATELLITE,
+    STORED,
+    STORED_AT,
     VERSION_ORDER,
     Wallet,
+    columns_of,
     is_datastore,
 )
 from strongroom.operators import maintenance
 from strongroom.operators.backfill import split_versions
 from strongroom.operators.joins import unmatched
 from strongroom.operators.keyed import KeyedRows
-from strongroom.operators.rows import stack, union_all
+from strongroom.operators.rows import latest_rows, stack
+from strongroom.operators.satellites import SatelliteRule
+from strongroom.plans.flow import FlowReport, LoadResult
+from strongroom.plans.loads import store_versions
+from strongroom.plans.specs import LoadSpec
 from strongroom.session import in_parallel
 from strongroom.sources.scratch import materialize
+from strongroom.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +53,8 @@ ARCHIVE_BEFORE = datetime(2025, 2, 1)
 TRANSACTION_SPLIT = {"sat_transaction_state": ("status",), "sat_transaction_note": ("txn_ts", "memo")}
 PERSONAL_SATELLITES = ("sat_account_personal", "sat_account_location")
 
+_MEMBER = (KEY, "ax_sub_sequence")
+
 
 def load_rollback(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = ROLLBACK_SINCE
@@ -52,23 +64,27 @@ def load_rollback(
     The removed rows go to a side table. The mandate satellite is left alone, as its expiries carry no date.
     """
     wallet = Wallet(spark, data_dir, out_dir)
-    table, is_exempt = wallet.stored_stack("vault_sats"), is_datastore(SNAPSHOT_SATELLITE)
-    rows = table.read()
-    remaining, removed = maintenance.roll_back(rows.where(~is_exempt), MEMBER, since)
 
-    wallet.warehouse.table("rolled_back", "vault_sats").append(removed, f"{table.version}/{since}")
-    table.replace(remaining.unionByName(rows.where(is_exempt)))
-    columns = ["datastore", "record_id", KEY, "ax_sub_sequence", "load_ts", "ai_current_flag"]
-    return table.read().where(~is_exempt).select(*columns)
+    def roll_back(name: str, table: StoredTable) -> DataFrame:
+        remaining, removed = maintenance.roll_back(table.read(), _MEMBER, since, STORED)
+        wallet.warehouse.table("rolled_back", name).append(removed, f"{table.version}/{since}")
+        table.replace(remaining)
+        return table.read().select("record_id", *_MEMBER, "load_ts", "ai_current_flag")
+
+    tables = wallet.stored_tables("vault_sats")
+    return wallet.for_each({name: tables[name] for name in tables if name != SNAPSHOT_SATELLITE}, roll_back)
 
 
 def current_flag_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore the rule of one current row per satellite key; returns every record with its old and new flag."""
-    table = Wallet(spark, data_dir, out_dir).stored_stack("vault_sats")
-    table.replace(maintenance.repair_flags(table.read(), MEMBER, may_expire=is_datastore(SNAPSHOT_SATELLITE)))
-    return table.read(notes="old_flag int").select(
-        "record_id", "datastore", KEY, "ax_sub_sequence", "old_flag", "ai_current_flag"
-    )
+    wallet = Wallet(spark, data_dir, out_dir)
+
+    def repair(name: str, table: StoredTable) -> DataFrame:
+        table.replace(maintenance.repair_flags(table.read(), _MEMBER, name == SNAPSHOT_SATELLITE, STORED))
+        return table.read(notes="old_flag int").select("record_id", *_MEMBER, "old_flag", "ai_current_flag")
+
+    repaired = wallet.for_each(wallet.stored_tables("vault_sats"), repair)
+    return repaired.select("record_id", "datastore", *_MEMBER, "old_flag", "ai_current_flag")
 
 
 def checksum_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,19 +92,15 @@ def checksum_repair(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     A current row without a checksum never differs from anything, so until this is done its key is frozen.
     """
-    table = Wallet(spark, data_dir, out_dir).stored_stack("vault_sats")
-    rows = table.read()
-    repaired = [
-        maintenance.repair_checksums(rows.where(is_datastore(name)), satellite.payload)
-        for name, satellite in SATELLITES.items()
-    ]
-    table.replace(union_all([*repaired, rows.where(~is_datastore(*SATELLITES))]))
-    return (
-        table.read(notes="old_checksum string")
-        .where(is_datastore(*SATELLITES) & is_distinct("old_checksum", "ah_checksum"))
-        .select("record_id", "datastore", KEY, "ai_current_flag", "old_checksum", "ah_checksum")
-        .distinct()
-    )
+    wallet, columns = Wallet(spark, data_dir, out_dir), [KEY, "ai_current_flag", "old_checksum", "ah_checksum"]
+
+    def repair(name: str, table: StoredTable) -> DataFrame:
+        table.replace(maintenance.repair_checksums(table.read(), _payload_of(name, table)))
+        rows = table.read(notes="old_checksum string")
+        return rows.where(is_distinct("old_checksum", "ah_checksum")).select("record_id", *columns)
+
+    changed = wallet.for_each(wallet.stored_tables("vault_sats", SATELLITES), repair)
+    return changed.select("record_id", "datastore", *columns).distinct()
 
 
 def duplicate_key_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,17 +108,16 @@ def duplicate_key_repair(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Later records of a key go to a side table. Returns the rows that remain.
     """
-    wallet = Wallet(spark, data_dir, out_dir)
+    wallet, families = Wallet(spark, data_dir, out_dir), ["hub", "link"]
 
-    def repair(family: str) -> DataFrame:
-        table = wallet.stored_stack(f"vault_{family}s")
-        kept = materialize(maintenance.deduplicate_keys(table.read(), [KEY, "datastore"]))
-        removed = unmatched(table.read(), kept, ["record_id"])
-        wallet.warehouse.table("duplicates", f"vault_{family}s").append(removed, f"version {table.version}")
+    def repair(name: str, table: StoredTable) -> DataFrame:
+        kept = materialize(maintenance.deduplicate_keys(table.read(), [KEY], STORED))
+        removed = maintenance.without_records(table.read(), kept, [KEY, *STORED.version_order])
+        wallet.warehouse.table("duplicates", name).append(removed, f"version {table.version}")
         table.replace(kept)
-        return table.read().select(F.lit(family).alias("family"), "datastore", "record_id", KEY, "ai_src_system")
+        return table.read().select("record_id", KEY, "ai_src_system")
 
-    return union_all(in_parallel(spark, repair, ["hub", "link"]))
+    return stack({name: wallet.for_each(wallet.stored_tables(f"vault_{name}s"), repair) for name in families}, "family")
 
 
 def missing_parent_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -115,7 +126,6 @@ def missing_parent_repair(spark: SparkSession, data_dir: str, out_dir: str | Non
     Such a key is dated by its first link. Its business key is taken from the transaction feed if that has it.
     """
     wallet, keys = Wallet(spark, data_dir, out_dir), [KEY, "datastore"]
-    hubs = wallet.stored_stack("vault_hubs")
     used = (
         wallet.table("vault_links")
         .unpivot("load_ts", list(PARENT_HUBS), "parent", KEY)
@@ -125,37 +135,58 @@ def missing_parent_repair(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
     landed = business_keys(wallet.table("landed_transactions")).select("business_key", "datastore").distinct()
     inferred = (
-        unmatched(used, hubs.read(), keys, unique=True)
+        unmatched(used, wallet.table("vault_hubs"), keys, unique=True)
         .join(landed.withColumn(KEY, hash_key("business_key")), keys, "left")
         .withColumns({"ai_src_system": F.lit(MAIN_SYSTEM), "record_id": derived_record_id(*keys)})
     )
-    before = hubs.version
-    hubs.append(inferred)
-    return hubs.added_since(before).select("datastore", KEY, "ai_src_system", "load_ts", "business_key")
+    return wallet.add_to_hubs(inferred).select("datastore", KEY, "ai_src_system", "load_ts", "business_key")
 
 
 def satellite_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shrink the satellites by merging consecutive versions that have the same checksum."""
-    table = Wallet(spark, data_dir, out_dir).stored_stack("vault_sats")
-    table.replace(maintenance.compact(table.read(), MEMBER))
-    return table.read(notes="merged_versions long").select(
-        "record_id", "datastore", KEY, "ax_sub_sequence", "ah_checksum", "load_ts", "ai_current_flag", "merged_versions"
-    )
+    wallet, columns = Wallet(spark, data_dir, out_dir), [*_MEMBER, "ah_checksum", "load_ts", "ai_current_flag"]
+
+    def compact(name: str, table: StoredTable) -> DataFrame:
+        table.replace(maintenance.compact(table.read(), _MEMBER, STORED))
+        return table.read(notes="merged_versions long").select("record_id", *columns, "merged_versions")
+
+    compacted = wallet.for_each(wallet.stored_tables("vault_sats"), compact)
+    return compacted.select("record_id", "datastore", *columns, "merged_versions")
 
 
 def history_archive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, before: datetime = ARCHIVE_BEFORE
 ) -> DataFrame:
     """Move the versions that were superseded ``before`` a moment to an archive; returns every row with its store."""
-    wallet = Wallet(spark, data_dir, out_dir)
-    active, archive = wallet.stored_stack("vault_sats"), wallet.warehouse.table("archive", "vault_sats")
-    move_id = f"{active.version}/{before}"
-    archive.append(maintenance.archivable(active.read(), MEMBER, before), move_id)
+    wallet, columns = Wallet(spark, data_dir, out_dir), ["record_id", KEY, "load_ts", "ai_current_flag"]
 
-    active.replace(unmatched(active.read(), archive.written_by(move_id), ["record_id"]))
-    return stack({"active": active.read(), "archive": archive.read()}, "store").select(
-        "store", "datastore", "record_id", KEY, "load_ts", "ai_current_flag"
-    )
+    def move(name: str, active: StoredTable) -> DataFrame:
+        archive, move_id = wallet.warehouse.table("archive", name), f"{active.version}/{before}"
+        archive.append(maintenance.archivable(active.read(), _MEMBER, before, STORED), move_id)
+        identity = [*_MEMBER, *STORED.version_order]
+        active.replace(maintenance.without_records(active.read(), archive.written_by(move_id), identity))
+        return stack({"active": active.read().select(*columns), "archive": archive.read().select(*columns)}, "store")
+
+    return wallet.for_each(wallet.stored_tables("vault_sats"), move).select("store", "datastore", *columns)
+
+
+def satellite_schema_evolution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the memo to the payment satellite and load the latest landed payments; returns the satellite.
+
+    The column and the checksums that include it are stored in one step, so only real changes make new versions.
+    """
+    wallet, name = Wallet(spark, data_dir, out_dir), "sat_payment"
+    table, landed = wallet.stored(name), wallet.table("landed_transactions").dropna(subset="transaction_no")
+    if "memo" not in table.schema.names:
+        table.redefine(maintenance.widen(table.read(), _payload_of(name, table), landed.schema["memo"]))
+
+    payload, key = [*SATELLITES[name].payload, "memo"], digest(*PAYMENT_BUSINESS_KEYS.values())
+    changes = landed.select(key.alias(KEY), F.col("landed_ts").alias("load_ts"), *CHANGE_ORDER, *payload)
+    control = {"ah_checksum": checksum(changes, payload), "ai_current_flag": F.lit(1)}
+    batch = materialize(latest_rows(changes, [KEY], CHANGE_ORDER).drop("changed_ts").withColumns(control))
+    counts = store_versions(table, wallet.stamped(batch, table), SatelliteRule(KEY))
+    wallet.record(FlowReport([LoadResult(LoadSpec(tgt_datastore_nm=name), "loaded", counts)]))
+    return table.read().select(*columns_of(name), "memo")
 
 
 def satellite_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -163,7 +194,7 @@ def satellite_split(spark: SparkSession, data_dir: str, out_dir: str | None = No
     wallet = Wallet(spark, data_dir, out_dir)
     versions = KeyedRows.of(wallet.vault("sat_transaction").dropna(subset=KEY), [KEY], VERSION_ORDER).without_copies()
     parts = split_versions(versions, TRANSACTION_SPLIT, is_open=CONTROL.is_current)
-    return stack(wallet.warehouse.save_all("vault", parts), "datastore").select(
+    return stack(wallet.warehouse.save_all("split", parts), "datastore").select(
         "datastore", "record_id", KEY, "load_ts", "ah_checksum", "ai_current_flag"
     )
 
@@ -195,21 +226,39 @@ def hash_key_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
 def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Erase the personal data of deleted accounts from every stored version, and record which keys were erased.
 
+    That covers the two satellites, their copies anywhere in the warehouse, and the marts and results made from them.
     Files that an earlier run wrote are not removed. Those that still hold the old values are named in a
     warning, and the erasure is complete only when the storage's owner has deleted them.
     """
     wallet = Wallet(spark, data_dir, out_dir)
     deleted = materialize(latest_account_images(wallet.table("landed_accounts")).where(is_deletion()).select(KEY))
+    attributes = [column for name in PERSONAL_SATELLITES for column in ACCOUNT_PAYLOADS[name]]
 
-    def erase(name: str) -> DataFrame:
-        table = wallet.stored(name)
-        table.replace(maintenance.erase(table.read(), deleted, ACCOUNT_PAYLOADS[name]))
-        for folder in table.purge():
-            log.warning("%s is no longer read but may still hold erased data", folder)
-        return table.read(notes="erased boolean")
+    def erase(table: StoredTable) -> None:
+        columns = table.schema.names
+        key = "kh_account" if "account_province" in columns else KEY
+        personal = [name for name in (*attributes, "account_province") if name in columns]
+        if personal and key in columns:
+            table.replace(maintenance.erase(table.read().drop("erased"), deleted.toDF(key), personal))
+            for folder in table.purge():
+                log.warning("%s is no longer read but may still hold erased data", folder)
+
+    satellites, warehouse = wallet.stored_tables("vault_sats", PERSONAL_SATELLITES), wallet.warehouse
+    derived = [
+        warehouse.table(dataset, name)
+        for dataset in warehouse.datasets()
+        for name in warehouse.names(dataset)
+        if dataset in ("mart", "results") or (name in PERSONAL_SATELLITES and dataset != "vault_sats")
+    ]
+    in_parallel(spark, erase, [*satellites.values(), *derived])
 
-    rows = stack(dict(zip(PERSONAL_SATELLITES, in_parallel(spark, erase, PERSONAL_SATELLITES))), "datastore")
+    rows = stack({name: table.read(notes="erased boolean") for name, table in satellites.items()}, "datastore")
     erased_keys = rows.where("erased").groupBy(KEY, "datastore").agg(F.count("*").alias("erased_rows"))
-    wallet.warehouse.save("erasure", "erased_keys", erased_keys)
-    attributes = [column for name in PERSONAL_SATELLITES for column in ACCOUNT_PAYLOADS[name]]
+    warehouse.save("erasure", "erased_keys", erased_keys)
     return rows.select("datastore", "record_id", KEY, "ah_checksum", "ai_current_flag", "erased", *attributes)
+
+
+def _payload_of(name: str, table: StoredTable) -> list[str]:
+    """A stored satellite's attributes in checksum order. Those that were added later come last in the table too."""
+    later = table.schema.names[table.schema.names.index(STORED_AT) + 1 :]
+    return [*SATELLITES[name].payload, *(column for column in later if column not in SNAPSHOT_DATES)]

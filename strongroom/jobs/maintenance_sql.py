@@ -1,6 +1,16 @@
 """What the jobs in ``maintenance`` return, in DuckDB's SQL."""
 
-from strongroom.jobs.wallet_sql import LAST_LOADED, LATEST_ACCOUNTS, MEMBER, PAYLOADS, VERSIONS, hashed, hashed_or_null
+from strongroom.jobs.wallet_sql import (
+    LAST_CHANGED,
+    LAST_LOADED,
+    LATEST_ACCOUNTS,
+    MEMBER,
+    PAYLOADS,
+    VERSIONS,
+    hashed,
+    hashed_or_null,
+    loaded_satellite,
+)
 
 _SAME_MEMBER = """o.datastore = v.datastore AND o.kh_key = v.kh_key
     AND o.ax_sub_sequence IS NOT DISTINCT FROM v.ax_sub_sequence"""
@@ -110,3 +120,14 @@ SELECT datastore, record_id, kh_key, ah_checksum, ai_current_flag, erased, {_KEP
 FROM (SELECT *, EXISTS (FROM deleted d WHERE d.kh_key = v.kh_key) AS erased FROM vault_sats v)
 WHERE datastore IN ('sat_account_personal', 'sat_account_location')
 """
+
+_WIDENED = f"""(
+    SELECT record_id, kh_key, {hashed("amount", "fee", "NULL")} AS ah_checksum, ai_current_flag, load_ts, amount, fee,
+        NULL::VARCHAR AS memo
+    FROM vault_sats WHERE datastore = 'sat_payment')"""
+_LATEST_PAYMENTS = f"""(
+    SELECT record_id, {hashed("transaction_no", "account_no", "merchant_code", "provider_code")} AS kh_key,
+        {hashed("amount", "fee", "memo")} AS ah_checksum, 1 AS ai_current_flag, landed_ts AS load_ts, amount, fee, memo
+    FROM landed_transactions WHERE transaction_no IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY kh_key {LAST_CHANGED}) = 1)"""
+SATELLITE_SCHEMA_EVOLUTION = f"FROM {loaded_satellite(_WIDENED, _LATEST_PAYMENTS)}"

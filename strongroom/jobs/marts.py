@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import week_end_of
-from strongroom.jobs.wallet import ACCOUNT_PAYLOADS, KEY, MAIN_SYSTEM, MEMBER, VERSION_ORDER, Wallet
+from strongroom.jobs.payment_mart import PaymentMart
+from strongroom.jobs.wallet import ACCOUNT_PAYLOADS, KEY, MAIN_SYSTEM, MEMBER, STORED, VERSION_ORDER, Wallet
 from strongroom.operators import history
 from strongroom.operators.changes import current_rows
-from strongroom.operators.joins import as_of_join, lookup
-from strongroom.operators.rows import earliest_rows, latest_rows, union_all
-from strongroom.sources.scratch import materialize
+from strongroom.operators.joins import lookup
+from strongroom.operators.rows import earliest_rows, union_all
 
 AS_OF = datetime(2025, 2, 1)
 _CURRENT_DIMENSION = {
@@ -30,17 +30,19 @@ _HISTORY_DIMENSION = {
 }
 
 
-def satellite_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def satellite_validity_periods(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every satellite version the number and the end date that the loads never store."""
-    periods = history.validity_periods(Wallet(spark, data_dir).table("vault_sats"), MEMBER)
+    periods = history.validity_periods(Wallet(spark, data_dir, out_dir).table("vault_sats"), MEMBER)
     return periods.select(
         "record_id", "datastore", KEY, "ax_sub_sequence", F.col("version_no").cast("int"), "valid_from", "valid_to"
     )
 
 
-def satellites_as_of(spark: SparkSession, data_dir: str, when: datetime = AS_OF) -> DataFrame:
+def satellites_as_of(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, when: datetime = AS_OF
+) -> DataFrame:
     """The version of every satellite key as it was known at a moment, and whether it has changed since."""
-    return history.versions_as_of(Wallet(spark, data_dir).table("vault_sats"), MEMBER, when).select(
+    return history.versions_as_of(Wallet(spark, data_dir, out_dir).table("vault_sats"), MEMBER, when).select(
         "record_id", "datastore", KEY, "ax_sub_sequence", "load_ts", "ah_checksum", "later_versions", "changed_since"
     )
 
@@ -60,29 +62,30 @@ def account_point_in_time_table(spark: SparkSession, data_dir: str, out_dir: str
     return wallet.warehouse.save("mart", "pit_account", table)
 
 
-def account_current_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_current_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per account with its number, its current attributes and its number of cards."""
-    wallet = Wallet(spark, data_dir)
-    first_seen = earliest_rows(wallet.vault("hub_account").dropna(subset=KEY), [KEY], VERSION_ORDER)
+    wallet = Wallet(spark, data_dir, out_dir)
+    first_seen = earliest_rows(wallet.versions("hub_account").dropna(subset=KEY), [KEY], STORED.version_order)
     dimension = first_seen.select(KEY, F.col("business_key").alias("account_no"))
     # Every side has one row per account and is already partitioned by it, so these joins shuffle nothing.
     for name, attributes in _CURRENT_DIMENSION.items():
-        dimension = dimension.join(history.current_versions(wallet.vault(name), KEY, attributes), KEY, "left")
+        current = history.current_versions(wallet.versions(name), KEY, attributes, STORED)
+        dimension = dimension.join(current, KEY, "left")
     cards = current_rows(wallet.vault("sat_account_card")).groupBy(KEY)
     card_counts = cards.agg(F.count_distinct("ax_sub_sequence").alias("card_count"))
     return dimension.join(card_counts, KEY, "left").fillna({"card_count": 0})
 
 
-def account_history_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_history_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the histories of balance, city, status and email into one dimension with validity dates."""
-    wallet = Wallet(spark, data_dir)
+    wallet = Wallet(spark, data_dir, out_dir)
     parts = [wallet.vault(name).select(KEY, *VERSION_ORDER, column) for name, column in _HISTORY_DIMENSION.items()]
     return history.merged_history(parts, KEY)
 
 
-def driving_key_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def driving_key_effectivity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive from the insert-only payment link which provider was in effect for each transaction, and when."""
-    link = Wallet(spark, data_dir).vault("lnk_payment").where(F.col("ai_src_system") == MAIN_SYSTEM)
+    link = Wallet(spark, data_dir, out_dir).vault("lnk_payment").where(F.col("ai_src_system") == MAIN_SYSTEM)
     columns = ["kh_transaction", KEY, "kh_provider"]
     periods = history.effectivity(link.select(*columns, *VERSION_ORDER), "kh_transaction", KEY)
     return periods.select(*columns, "effective_from", "effective_to", "ai_current_flag")
@@ -90,21 +93,7 @@ def driving_key_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per transaction, with account and merchant attributes as the vault knew them when it began."""
-    wallet = Wallet(spark, data_dir, out_dir)
-    links = wallet.vault("lnk_payment").dropna(subset="kh_transaction").drop("ai_src_system", "kh_provider")
-    states = history.current_versions(wallet.vault("sat_transaction"), KEY, ["status", "txn_ts"])
-    amounts = history.current_versions(wallet.vault("sat_payment"), KEY, ["amount", "fee"])
-    facts = latest_rows(links, ["kh_transaction"], VERSION_ORDER).drop(*VERSION_ORDER)
-    facts = facts.join(states.withColumnRenamed(KEY, "kh_transaction"), "kh_transaction", "left")
-    facts = lookup(facts, amounts, [KEY], like=links).drop(KEY)
-
-    for parent, satellite, attribute in [
-        ("kh_account", "sat_account_location", F.col("province").alias("account_province")),
-        ("kh_merchant", "sat_merchant", F.col("category").alias("merchant_category")),
-    ]:
-        versions = wallet.vault(satellite).select(F.col(KEY).alias(parent), *VERSION_ORDER, attribute)
-        facts = as_of_join(materialize(facts), versions, parent, "txn_ts", VERSION_ORDER)
-    return wallet.warehouse.save("mart", "fact_payment", facts)
+    return PaymentMart(Wallet(spark, data_dir, out_dir)).build_facts()
 
 
 def account_merchant_bridge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -20,14 +20,14 @@ from strongroom.operators.rows import union_all
 _VERSION_COLUMNS = ("datastore", "record_id", KEY, "ax_sub_sequence", "ah_checksum", "load_ts")
 
 
-def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current version of everything in the satellites, exactly as flagged."""
-    return changes.current_rows(Wallet(spark, data_dir).table("vault_sats")).select(*_VERSION_COLUMNS)
+    return changes.current_rows(Wallet(spark, data_dir, out_dir).table("vault_sats")).select(*_VERSION_COLUMNS)
 
 
-def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The staged rows of all hubs, links and satellites that match nothing in their targets, and why not."""
-    wallet, keys = Wallet(spark, data_dir), [KEY, "datastore"]
+    wallet, keys = Wallet(spark, data_dir, out_dir), [KEY, "datastore"]
     in_main_system, is_current = F.col("ai_src_system") == MAIN_SYSTEM, F.col("ai_current_flag") == 1
     stored, staged = _satellites(wallet)
     has_slots = is_datastore(MULTI_ACTIVE_SATELLITE)
@@ -40,9 +40,9 @@ def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(rows.select("datastore", "record_id", KEY, "reason") for rows in families)
 
 
-def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every staged satellite row paired with each current version whose checksum it would change."""
-    return changes.changed_rows(*_satellites(Wallet(spark, data_dir)), MATCH_KEYS).select(
+    return changes.changed_rows(*_satellites(Wallet(spark, data_dir, out_dir)), MATCH_KEYS).select(
         "datastore",
         KEY,
         F.col("staged.record_id").alias("staged_record_id"),
@@ -52,29 +52,29 @@ def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def superseded_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current satellite rows that the batch would replace."""
-    return changes.superseded_rows(*_satellites(Wallet(spark, data_dir)), MATCH_KEYS).select(*_VERSION_COLUMNS)
+    return changes.superseded_rows(*_satellites(Wallet(spark, data_dir, out_dir)), MATCH_KEYS).select(*_VERSION_COLUMNS)
 
 
-def absent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def absent_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current mandates that the staged snapshot lacks, and that loading it would therefore close."""
-    wallet = Wallet(spark, data_dir)
+    wallet = Wallet(spark, data_dir, out_dir)
     absent = changes.absent_rows(wallet.vault(SNAPSHOT_SATELLITE), wallet.staged(SNAPSHOT_SATELLITE), [KEY])
     return absent.drop("ai_current_flag")
 
 
-def ambiguous_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The repeated staged keys that would get a satellite's load refused."""
     sub_sequence = F.when(is_datastore(MULTI_ACTIVE_SATELLITE), F.col("slot"))
-    return changes.ambiguous_keys(*_satellites(Wallet(spark, data_dir)), MATCH_KEYS).select(
+    return changes.ambiguous_keys(*_satellites(Wallet(spark, data_dir, out_dir)), MATCH_KEYS).select(
         "datastore", KEY, sub_sequence.alias("ax_sub_sequence"), "staged_rows", "staged_checksums", "current_rows"
     )
 
 
-def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A dry run of all satellite loads: what each would insert and close, and whether it would be refused."""
-    target, source = _satellites(Wallet(spark, data_dir))
+    target, source = _satellites(Wallet(spark, data_dir, out_dir))
     return changes.load_metrics(target, source, MATCH_KEYS, ["datastore"], expires=is_datastore(SNAPSHOT_SATELLITE))
 
 

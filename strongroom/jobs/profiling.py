@@ -26,15 +26,15 @@ from strongroom.sources.literals import literal_table
 _TABLE = ("family", "datastore")
 
 
-def source_system_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_system_overlap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How far every two source systems share their keys in each hub."""
-    overlap = system_overlap(Wallet(spark, data_dir).table("vault_hubs"), KEY, per="datastore")
+    overlap = system_overlap(Wallet(spark, data_dir, out_dir).table("vault_hubs"), KEY, per="datastore")
     return overlap.select("datastore", "system_a", "system_b", "keys_a", "keys_b", "shared_keys", "overlap")
 
 
-def attribute_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_change_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How often each attribute takes part in its satellite's new versions, and how often it is their only cause."""
-    versions = Wallet(spark, data_dir).table("vault_sats")
+    versions = Wallet(spark, data_dir, out_dir).table("vault_sats")
     patterns = change_patterns(versions, MEMBER, VERSION_ORDER, PAYLOAD_COLUMNS, per=["datastore"])
     payloads = [{"datastore": name, "payload": satellite.payload} for name, satellite in SATELLITES.items()]
     changed = F.array_intersect("changed", "payload")
@@ -53,14 +53,14 @@ def attribute_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_volume_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The growth of every vault table per load day, and the gaps between its loads."""
-    return volumes.growth(Wallet(spark, data_dir).families("hub", "link", "sat"), _TABLE, KEY)
+    return volumes.growth(Wallet(spark, data_dir, out_dir).families("hub", "link", "sat"), _TABLE, KEY)
 
 
-def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_volume_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare every load with its table's usual volume on that weekday, and flag missing, partial and doubled ones."""
-    daily = volumes.daily_volumes(Wallet(spark, data_dir).families("hub", "link", "sat"), _TABLE)
+    daily = volumes.daily_volumes(Wallet(spark, data_dir, out_dir).families("hub", "link", "sat"), _TABLE)
     return volumes.VolumeModel().judge(daily, _TABLE)
 
 

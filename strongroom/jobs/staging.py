@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import logging
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strongroom.functions.hashing import checksum, derived_record_id, digest, hash_key
-from strongroom.jobs.feeds import is_deletion, latest_account_images, staged_transactions
+from strongroom.jobs.feeds import is_deletion, latest_account_images, staged_accounts, staged_transactions
 from strongroom.jobs.wallet import (
-    ACCOUNT_PAYLOADS,
     CHANGE_ORDER,
     KEY,
     MAIN_SYSTEM,
     PAYMENT_BUSINESS_KEYS,
     SATELLITES,
+    STORED_AT,
     Wallet,
     columns_of,
 )
@@ -43,15 +42,7 @@ def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_account_satellites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the latest image of every live account into four staged satellites, each with a checksum of its own."""
     wallet = Wallet(spark, data_dir, out_dir)
-    attributes = [name for payload in ACCOUNT_PAYLOADS.values() for name in payload]
-    live = materialize(latest_account_images(wallet.table("landed_accounts"), *attributes).where(~is_deletion()))
-    satellites = {
-        name: live.select(KEY, "record_id", *payload).withColumns(
-            {"ah_checksum": checksum(live, payload), "ai_current_flag": F.lit(1)}
-        )
-        for name, payload in ACCOUNT_PAYLOADS.items()
-    }
-    stored = wallet.warehouse.save_all("staging", satellites)
+    stored = wallet.warehouse.save_all("staging", staged_accounts(wallet.table("landed_accounts")))
     return stack(stored, "datastore").select("datastore", KEY, "record_id", "ah_checksum", "ai_current_flag")
 
 
@@ -88,16 +79,16 @@ def merchant_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
 def transactions_landing_to_vault(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the landed transactions and load them into their hub, their link and the satellites of both.
 
-    Every inserted row carries the id of this run, from which the result's ``is_new`` is told.
+    Every inserted row carries the time of this run, from which the result's ``is_new`` is told.
     """
-    wallet, run_id = Wallet(spark, data_dir, out_dir), uuid4().hex
+    wallet = Wallet(spark, data_dir, out_dir)
     landed = wallet.table("landed_transactions")
     wallet.warehouse.save("quarantine", "landed_transactions", landed.where(F.col("transaction_no").isNull()))
     sources = _transaction_sources(landed)
 
     def load(name: str) -> DataFrame:
-        table = wallet.stored(name, run_id="string")
-        source = sources[name].select(*columns_of(name), F.lit(run_id).alias("run_id"))
+        table = wallet.stored(name)
+        source = wallet.stamped(sources[name].select(*columns_of(name)), table)
         if name in SATELLITES:
             counts = store_versions(table, source, SatelliteRule(KEY))
         else:
@@ -106,7 +97,7 @@ def transactions_landing_to_vault(spark: SparkSession, data_dir: str, out_dir: s
         return table.read()
 
     loaded = stack(dict(zip(sources, in_parallel(spark, load, sources))), "datastore")
-    is_new = F.col("run_id").eqNullSafe(run_id)
+    is_new = F.col(STORED_AT).eqNullSafe(wallet.started)
     return loaded.select("datastore", KEY, "ai_src_system", "ah_checksum", "ai_current_flag", is_new.alias("is_new"))
 
 
@@ -132,10 +123,11 @@ def multi_source_hub_load(spark: SparkSession, data_dir: str, out_dir: str | Non
             "inferred",
         )
     )
-    hub = wallet.stored("hub_account", first_source="string", inferred="boolean")
+    hub = wallet.stored("hub_account")
     before = hub.version
-    hub.append(unmatched(accounts, hub.read().where(F.col("ai_src_system") == MAIN_SYSTEM), [KEY], unique=True))
-    return hub.added_since(before).select(
+    new = unmatched(accounts, hub.read_where("ai_src_system", MAIN_SYSTEM), [KEY], unique=True)
+    hub.append(wallet.stamped(new, hub))
+    return hub.added_since(before, notes="first_source string, inferred boolean").select(
         KEY, "business_key", "ai_src_system", F.col("load_ts").alias("first_seen_ts"), "first_source", "inferred"
     )
 

@@ -12,9 +12,10 @@ def stream_hub_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Keep all four hubs up to date from the stream of landed transactions; returns the rows inserted."""
     wallet = Wallet(spark, data_dir, out_dir)
     load = live.hubs(wallet)
-    before = load.table.version
+    before = {name: hub.version for name, hub in load.tables.items()}
     load.replay(wallet.table("landed_transactions"), "record_id")
-    return load.table.added_since(before).select("datastore", KEY, "business_key", "ai_src_system")
+    inserted = wallet.for_each(load.tables, lambda name, hub: hub.added_since(before[name]))
+    return inserted.select("datastore", KEY, "business_key", "ai_src_system")
 
 
 def stream_link_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,12 +3,16 @@
 The data folder has one ``<table>.parquet`` per table. ``landed_*`` is what the source delivered, ``staged_*``
 is the batch waiting to be loaded and ``vault_*`` is the vault as it stands. The hubs, the links and the
 satellites are each stacked into one table, in which the column ``datastore`` tells them apart.
+
+The first job to change a hub, link or satellite copies it to ``<warehouse>/vault_<family>/<datastore>``. From then on
+that is the table's one home, which every job on the same warehouse reads and writes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from functools import cached_property
 from uuid import uuid4
 
@@ -16,12 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strongroom.operators.rows import stack
+from strongroom.control import ControlColumns
+from strongroom.operators.rows import stack, union_all
+from strongroom.plans.flow import FlowReport
+from strongroom.session import in_parallel
 from strongroom.sources.files import Folder
 from strongroom.sources.literals import empty_table
-from strongroom.sources.scratch import shared_folder
+from strongroom.sources.scratch import Checkpoint, shared_folder
 from strongroom.sources.tables import StoredTable
-from strongroom.sources.warehouse import Warehouse
+from strongroom.sources.warehouse import StackedTables, Warehouse
 
 _HUBS = "record_id long, datastore string, kh_key string, ai_src_system int, load_ts timestamp_ntz, business_key string"
 _LINKS = """record_id long, datastore string, kh_key string, ai_src_system int, load_ts timestamp_ntz,
@@ -120,11 +127,22 @@ VERSION_ORDER = ("load_ts", "record_id")
 CHANGE_ORDER = ("changed_ts", "record_id")
 LATE_AFTER = timedelta(hours=24)
 
+# Stored tables record when a job inserted each row. It is null in the rows that came from the data folder.
+STORED_AT = "stored_at"
+STORED = ControlColumns(store_time=STORED_AT)
+# The snapshot satellite also has the dates of the streamed snapshots that inserted and closed a row.
+SNAPSHOT_DATES = ("snapshot_date", "closed_on")
+UNUSED_COLUMNS = {
+    name: {*PAYLOAD_COLUMNS, *(SNAPSHOT_DATES if name != SNAPSHOT_SATELLITE else ())} - set(satellite.payload)
+    for name, satellite in SATELLITES.items()
+}
+DATASTORES = {"vault_hubs": sorted(set(PARENT_HUBS.values())), "vault_links": [*LINKS], "vault_sats": [*SATELLITES]}
+
 _FAMILIES = {"hub": "hubs", "lnk": "links", "sat": "sats"}
 
 
 class Wallet:
-    """The tables in ``data_dir``, and the warehouse in ``out_dir`` that a job writes to."""
+    """The tables in ``data_dir``, and the warehouse in ``out_dir`` that jobs share."""
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
@@ -132,16 +150,23 @@ class Wallet:
         self._out_dir = out_dir
         self._scratch_name = f"warehouse-{uuid4().hex}"
         self._tables: dict[str, DataFrame] = {}
+        self.started = F.lit(datetime.now(timezone.utc).isoformat()).cast("timestamp")
 
     @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self._out_dir or (shared_folder(self.spark) / self._scratch_name).path)
 
     def table(self, name: str) -> DataFrame:
-        """A table under its schema in ``SCHEMAS``. Its files are listed once, however often it is asked for."""
-        if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._files_of(name).path)
-        return self._tables[name]
+        """A table under its schema in ``SCHEMAS``. In the vault, stored datastores replace those of the data folder."""
+        return self.stack(name).drop(STORED_AT) if self._stored_names(name) else self._given(name)
+
+    def stack(self, dataset: str) -> DataFrame:
+        """One of the vault's three tables as it stands, with ``STORED_AT``."""
+        given = self._given(dataset).select("*", _never_stored())
+        if not (names := self._stored_names(dataset)):
+            return given
+        stored = stack({name: self.warehouse.read(dataset, name) for name in names}, "datastore")
+        return union_all([given.where(~is_datastore(*names)), stored]).select(*given.columns)
 
     def table_as_found(self, name: str) -> DataFrame:
         """A table under whatever schema its files have, for jobs that discover columns at run time."""
@@ -153,11 +178,19 @@ class Wallet:
 
     def vault(self, datastore: str) -> DataFrame:
         """One hub, link or satellite with the columns that it uses."""
-        return self._datastore("vault", datastore)
+        return self.versions(datastore).drop(STORED_AT)
+
+    def versions(self, datastore: str) -> DataFrame:
+        """Like ``vault``, with all columns of ``STORED.version_order``."""
+        dataset = dataset_of("vault", datastore)
+        if datastore in self._stored_names(dataset):
+            return self.warehouse.read(dataset, datastore).select(*columns_of(datastore), STORED_AT)
+        return self._given(dataset).where(is_datastore(datastore)).select(*columns_of(datastore), _never_stored())
 
     def staged(self, datastore: str) -> DataFrame:
         """The batch for one hub, link or satellite with the columns that it uses."""
-        return self._datastore("staged", datastore)
+        batches = self._given(dataset_of("staged", datastore))
+        return batches.where(is_datastore(datastore)).select(*columns_of(datastore))
 
     def families(self, *names: str) -> DataFrame:
         """The whole vault's ``hub``, ``link`` or ``sat`` rows together, with a column ``family`` that says which."""
@@ -168,30 +201,77 @@ class Wallet:
         slot = F.when(is_datastore(MULTI_ACTIVE_SATELLITE), F.col("ax_sub_sequence")).otherwise(0)
         return self.table(name).withColumn("slot", slot)
 
-    def stored(self, datastore: str, **more_columns: str) -> StoredTable:
-        """A hub, link or satellite as a table of its own in the warehouse, copied from the vault on first use.
-
-        ``more_columns`` gives the types of further columns, which are null in the copied rows.
-        """
-        table = self.warehouse.table("vault", datastore)
-        if not table.exists():
-            nulls = {name: F.lit(None).cast(data_type) for name, data_type in more_columns.items()}
-            table.replace(self.vault(datastore).withColumns(nulls))
-        return table
+    def stacks(self, datasets: Iterable[str], unused: Mapping[str, set[str]] = UNUSED_COLUMNS) -> StackedTables:
+        """Staged or vault tables of the data folder, with the columns that their datastores have when stored."""
+
+        def widened(dataset: str) -> DataFrame:
+            dates = dict.fromkeys(SNAPSHOT_DATES if dataset.endswith("_sats") else (), F.lit(None).cast("date"))
+            stored_at = _never_stored() if dataset in DATASTORES else self.started
+            return self.table_as_found(dataset).withColumns({STORED_AT: stored_at, **dates})
+
+        return StackedTables(dict(zip(datasets, in_parallel(self.spark, widened, datasets))), "datastore", unused)
+
+    def stored_tables(
+        self, dataset: str, names: Iterable[str] | None = None, stacks: StackedTables | None = None
+    ) -> dict[str, StoredTable]:
+        """The homes of some of a vault table's datastores, by default of all. Missing ones are filled first."""
+        if names is None:
+            found = self._given(dataset).agg(F.collect_set("datastore")).first()[0]
+            names = sorted({*DATASTORES[dataset], *self._stored_names(dataset), *found})
+        partitioning = STORED.satellite_partitioning if dataset == "vault_sats" else STORED.register_partitioning
+        return self.warehouse.unstack(stacks or self.stacks([dataset]), dataset, names, partitioning)
+
+    def stored(self, datastore: str) -> StoredTable:
+        """The home of one hub, link or satellite."""
+        return self.stored_tables(dataset_of("vault", datastore), [datastore])[datastore]
+
+    def for_each(self, tables: Mapping[str, StoredTable], job: Callable[[str, StoredTable], DataFrame]) -> DataFrame:
+        """Call ``job(name, table)`` on the tables side by side, and stack the results by ``datastore``."""
+        results = in_parallel(self.spark, lambda name: job(name, tables[name]), tables)
+        return stack(dict(zip(tables, results)), "datastore")
+
+    def stamped(self, rows: DataFrame, table: StoredTable) -> DataFrame:
+        """New rows for a stored table: with this job's time, and with nulls in the columns that they lack."""
+        lacking = {own.name: F.lit(None).cast(own.dataType) for own in table.schema if own.name not in rows.columns}
+        return rows.withColumns(lacking | {STORED_AT: self.started})
+
+    def add_to_hubs(self, rows: DataFrame) -> DataFrame:
+        """Append each row to the hub that its ``datastore`` names, and return the rows as stored."""
+        new = Checkpoint(rows, hubs=F.collect_set("datastore"))
+
+        def add(name: str, hub: StoredTable) -> DataFrame:
+            before = hub.version
+            hub.append(self.stamped(new.rows.where(is_datastore(name)).drop("datastore"), hub))
+            return hub.added_since(before)
+
+        return self.for_each(self.stored_tables("vault_hubs", new.measures["hubs"] or DATASTORES["vault_hubs"]), add)
+
+    def record(self, report: FlowReport) -> FlowReport:
+        """Add a run's outcomes and counts to the table ``reports/loads``."""
+        self.warehouse.table("reports", "loads").append(report.to_frame(self.spark).withColumn(STORED_AT, self.started))
+        return report
+
+    def _given(self, name: str) -> DataFrame:
+        """A table of the data folder. Its files are listed once, however often it is asked for."""
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._files_of(name).path)
+        return self._tables[name]
 
-    def stored_stack(self, name: str) -> StoredTable:
-        """A whole stacked table in the warehouse. At first it refers to the files in ``data_dir``; none is copied."""
-        table = self.warehouse.table("vault", name)
-        if not table.exists():
-            table.create(self.table_as_found(name).schema, [self._files_of(name)])
-        return table
+    def _stored_names(self, dataset: str) -> list[str]:
+        has_warehouse = self._out_dir or "warehouse" in vars(self)
+        return self.warehouse.names(dataset) if has_warehouse and dataset in DATASTORES else []
 
     def _files_of(self, name: str) -> Folder:
         return self._data / f"{name}.parquet"
 
-    def _datastore(self, layer: str, datastore: str) -> DataFrame:
-        stacked = self.table(f"{layer}_{_FAMILIES[datastore.partition('_')[0]]}")
-        return stacked.where(is_datastore(datastore)).select(*columns_of(datastore))
+
+def _never_stored() -> Column:
+    return F.lit(None).cast("timestamp").alias(STORED_AT)
+
+
+def dataset_of(layer: str, datastore: str) -> str:
+    """The ``staged`` or ``vault`` table to which a hub, link or satellite belongs."""
+    return f"{layer}_{_FAMILIES[datastore.partition('_')[0]]}"
 
 
 def is_datastore(*names: str) -> Column:

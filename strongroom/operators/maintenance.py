@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from strongroom.control import CONTROL, ControlColumns
 from strongroom.functions.columns import all_filled, all_of, as_flag, first_by, last_by
@@ -14,7 +15,7 @@ from strongroom.functions.hashing import checksum, digest, hash_key
 from strongroom.functions.times import moment
 from strongroom.operators.joins import lookup, unmatched
 from strongroom.operators.keyed import KeyedRows, Previous, RunningCount
-from strongroom.operators.rows import earliest_rows
+from strongroom.operators.rows import earliest_rows, latest_rows
 
 
 def roll_back(
@@ -25,21 +26,21 @@ def roll_back(
     Where a current row is removed, the member's last remaining version becomes current again. This does
     not suit link satellites, whose expiries leave no row behind that could be removed.
     """
-    is_undone = F.col(control.load_time) >= moment(since)
+    is_undone, record = F.col(control.load_time) >= moment(since), F.struct(*member, *control.version_order)
     revived = (
         satellite.dropna(subset=member[0])
         .groupBy(*member)
         .agg(
             F.bool_or(is_undone & control.is_current).alias("_revived"),
-            last_by(control.record_id, control.version_order, where=~is_undone).alias(control.record_id),
+            last_by(record, control.version_order, where=~is_undone).alias("_record"),
         )
         .where("_revived")
-        .select(control.record_id, "_revived")
+        .select("_record", "_revived")
     )
     remaining = (
-        lookup(satellite.where(~is_undone), revived, [control.record_id])
+        lookup(satellite.where(~is_undone).withColumn("_record", record), revived, ["_record"])
         .withColumn(control.flag, F.when(F.col("_revived"), 1).otherwise(F.col(control.flag)))
-        .drop("_revived")
+        .drop("_revived", "_record")
     )
     return remaining, satellite.where(is_undone)
 
@@ -52,11 +53,12 @@ def repair_flags(
     Where keys ``may_expire``, as in a link satellite, a last version that was closed stays closed.
     """
     has_expired = F.col(control.flag).eqNullSafe(0) & may_expire
-    is_last = F.col(member[0]).isNotNull() & (F.col(control.record_id) == F.col("_last"))
+    position = F.struct(*control.version_order)
+    is_last = F.col(member[0]).isNotNull() & (position == F.col("_last"))
     return (
         KeyedRows.of(satellite, member, control.version_order)
         .without_copies()
-        .with_totals(_last=last_by(control.record_id, control.version_order))
+        .with_totals(_last=F.max(position))
         .rows()
         .withColumns({"old_flag": F.col(control.flag), control.flag: as_flag(is_last & ~has_expired)})
         .drop("_last")
@@ -114,9 +116,23 @@ def archivable(
 ) -> DataFrame:
     """The closed rows, repeats included, that a later version had already superseded ``before`` a moment."""
     old = satellite.dropna(subset=member[0]).where(F.col(control.load_time) < moment(before))
-    last_of_old = old.groupBy(*member).agg(last_by(control.record_id, control.version_order).alias(control.record_id))
-    closed = old.where(F.col(control.flag) == 0)
-    return unmatched(closed, last_of_old, [control.record_id])
+    identity = [*member, *control.version_order]
+    last_of_old = latest_rows(old.select(*identity), member, control.version_order)
+    return without_records(old.where(F.col(control.flag) == 0), last_of_old, identity)
+
+
+def without_records(rows: DataFrame, others: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The rows that none of ``others`` equals in the ``identity`` columns, where null equals null."""
+    record = F.struct(*identity).alias("_record")
+    return unmatched(rows.select("*", record), others.select(record), ["_record"]).drop("_record")
+
+
+def widen(
+    satellite: DataFrame, payload: Sequence[str], added: StructField, control: ControlColumns = CONTROL
+) -> DataFrame:
+    """Add an attribute as null, and recompute all checksums with it, so that it causes no false new versions."""
+    widened = satellite.withColumn(added.name, F.lit(None).cast(added.dataType))
+    return widened.withColumn(control.checksum, checksum(widened, [*payload, added.name]))
 
 
 def erase(satellite: DataFrame, keys: DataFrame, attributes: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ No dates are compared: the batch loaded last is current.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from strongroom.errors import AmbiguousBatchError, SchemaMismatchError
 from strongroom.functions.columns import all_filled
 from strongroom.operators.alignment import Pairing, align_columns, conform
 from strongroom.operators.changes import ambiguous_keys, checksum_range, current_rows, differs_from_range
-from strongroom.operators.joins import lookup
+from strongroom.operators.joins import join_keys, lookup
 from strongroom.operators.keyed import KeyedRows
 from strongroom.operators.rows import latest_rows
 
@@ -35,7 +35,10 @@ INSERT_CHANGED = "insert_changed"
 CLOSE_CHANGED = "close_changed"
 CLOSE_ABSENT = "close_absent"
 AMBIGUOUS = "ambiguous"
+INSERTS = (INSERT_NEW, INSERT_CHANGED)
+CLOSES = (CLOSE_CHANGED, CLOSE_ABSENT)
 
+_MATCH = "_match"
 _PACKED_KEYS = ("_key", "_sub_key")
 
 
@@ -67,13 +70,44 @@ class SatelliteRule:
         """The satellite after the load, with one more column, ``ACTION``, that is null on untouched rows.
 
         Nothing is raised for an ambiguous batch. Its contested current rows have the action ``AMBIGUOUS``,
-        which lets a writer count them on the way and discard the result.
+        which lets a caller count them along with the other actions.
         """
         source, match_key = conform(source, target.schema, self.key, self.source_key, self.by)
         current = _packed(current_rows(target, self.control), self._keys(self.key), self.control)
         staged = _packed(source, self._keys(match_key), self.control)
         return _merge(target, current, staged, F.lit(self.snapshot), self.control)
 
+    def decisions(self, current: DataFrame, staged: DataFrame, carried: str) -> DataFrame:
+        """One narrow row per modification: keys, checksum, ``ACTION`` and a current row's column ``carried``.
+
+        ``current`` are the satellite's current rows and ``staged`` the ``staged_keys``. No payload is read.
+        """
+        flag = self.control.flag
+        stored = current.select(*staged.columns, carried).withColumn(flag, F.lit(1))
+        offered = staged.withColumns({carried: F.lit(None), flag: F.lit(1)})
+        aligned = replace(self, source_key=None, by="name")
+        return aligned.actions(stored, offered).where(F.col(ACTION).isNotNull()).drop(flag)
+
+    def with_closes(self, stored: DataFrame, decisions: DataFrame, count: int) -> DataFrame:
+        """Some of the satellite's rows, with the flag and ``ACTION`` set on the ``count`` that are to be closed."""
+        version = F.struct(*self._keys(self.key), self.control.checksum)
+        closes = decisions.where(F.col(ACTION).isin(*CLOSES)).select(version.alias(_MATCH), ACTION).distinct()
+        candidates = stored.withColumn(_MATCH, F.when(self.control.is_current, version))
+        judged = join_keys(candidates, closes, count, [_MATCH], "left").drop(_MATCH)
+        return judged.withColumn(self.control.flag, _flag_after(stored, self.control))
+
+    def inserts(self, schema: StructType, source: DataFrame, decisions: DataFrame, count: int) -> DataFrame:
+        """The ``count`` rows that are to be inserted, whole and with their ``ACTION``."""
+        source, match_key = conform(source, schema, self.key, self.source_key, self.by)
+
+        def member(key: str) -> Column:
+            return F.struct(*[F.col(name).alias(packed) for name, packed in zip(self._keys(key), _PACKED_KEYS)])
+
+        # Each row of a new key is inserted once, and the one row of a changed key once per row that it closes.
+        wanted, action = decisions.select(member(self.key).alias(_MATCH), ACTION), F.col(ACTION)
+        wanted = wanted.where(action == INSERT_NEW).distinct().union(wanted.where(action == INSERT_CHANGED))
+        return join_keys(source.withColumn(_MATCH, member(match_key)), wanted, count, [_MATCH], "inner").drop(_MATCH)
+
     def staged_keys(self, schema: StructType, source: DataFrame) -> DataFrame:
         """The source's keys and checksums, named and typed as in a target with this schema."""
         source, match_key = conform(source, schema, self.key, self.source_key, self.by)
@@ -179,13 +213,17 @@ def _merge(
         .when(~matched & expires, F.lit([CLOSE_ABSENT]))
         .otherwise(F.lit([None]))
     )
-    action, closed = F.col(ACTION), F.lit(0).cast(dict(target.dtypes)[control.flag])
-    flag = F.when(action.isin(CLOSE_CHANGED, CLOSE_ABSENT), closed).otherwise(F.col(control.flag))
+    action = F.col(ACTION)
     revised = (
         judged.rows()
         .select("_row", "_replacement", F.explode(actions).alias(ACTION))
         .select(F.when(action == INSERT_CHANGED, F.col("_replacement")).otherwise(row).alias("_row"), ACTION)
         .select("_row.*", ACTION)
-        .withColumn(control.flag, flag)
+        .withColumn(control.flag, _flag_after(target, control))
     )
     return revised.unionByName(target.where(~control.is_current), allowMissingColumns=True)
+
+
+def _flag_after(satellite: DataFrame, control: ControlColumns) -> Column:
+    closed = F.lit(0).cast(dict(satellite.dtypes)[control.flag])
+    return F.when(F.col(ACTION).isin(*CLOSES), closed).otherwise(F.col(control.flag))

@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strongroom.control import CONTROL, ControlColumns
 from strongroom.errors import AmbiguousBatchError, FlowError
@@ -120,6 +121,7 @@ class Flow:
     by: Pairing = "name"
     control: ControlColumns = CONTROL
     parallel_loads: int = PARALLEL_JOBS
+    own_system_only: bool = False
 
     def validate(self, spec_files: Sequence[str]) -> dict[LoadSpec, str | None]:
         """Each entry of the files with its problem, or ``None``. No table is changed."""
@@ -141,6 +143,17 @@ class Flow:
         ]
         return self._run({spec: check(spec) for spec in specs})
 
+    def run_per_system(self, spec_files: Sequence[str]) -> FlowReport:
+        """Run every valid hub and link entry once for each system in its source, with only that system's rows."""
+        valid = [spec for spec, problem in self.validate(spec_files).items() if not (problem or spec.rule.is_versioned)]
+
+        def per_system(spec: LoadSpec) -> list[LoadSpec]:
+            systems = self.sources.read(*spec.source).agg(F.collect_set(self.control.system)).first()[0]
+            return [replace(spec, tgt_partition_id=system) for system in sorted(systems)]
+
+        loads = [load for loads in in_parallel(self.spark, per_system, valid) for load in loads]
+        return replace(self, own_system_only=True)._run(dict.fromkeys(loads))
+
     def _run(self, problems: Mapping[LoadSpec, str | None]) -> FlowReport:
         results = [LoadResult(spec, "invalid", detail=problem) for spec, problem in problems.items() if problem]
         per_target = defaultdict(list)
@@ -171,7 +184,7 @@ class Flow:
 
     def _attempt(self, spec: LoadSpec, load_id: str | None) -> LoadResult:
         try:
-            counts = load_spec(spec, self.sources, self.targets, self.by, self.control, load_id)
+            counts = load_spec(spec, self.sources, self.targets, self.by, self.control, load_id, self.own_system_only)
         except AmbiguousBatchError as error:
             log.warning("%s was refused: %s", spec.tgt_datastore_nm, error)
             return LoadResult(spec, "refused", LoadCounts(), str(error))

@@ -1,4 +1,4 @@
-"""Loading one stored table. Rows are counted while they are written, so a load is a single write job."""
+"""Loading one stored table."""
 
 from __future__ import annotations
 
@@ -6,20 +6,21 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.control import CONTROL, ControlColumns
-from strongroom.errors import AmbiguousBatchError, InvalidSpecError
+from strongroom.errors import AmbiguousBatchError, InvalidSpecError, SchemaMismatchError
 from strongroom.operators import satellites
 from strongroom.operators.alignment import Pairing
 from strongroom.operators.registers import register_inserts
+from strongroom.operators.rows import union_all
 from strongroom.operators.satellites import SatelliteRule
-from strongroom.plans.layout import SatelliteLayout
 from strongroom.plans.specs import LoadSpec, TableType
 from strongroom.plans.validation import PROBLEMS, problem_of
 from strongroom.sources.catalog import Catalog
-from strongroom.sources.tables import Counts, StoredTable
+from strongroom.sources.scratch import Checkpoint, scratch_scope
+from strongroom.sources.tables import PART, StoredTable
 from strongroom.sources.warehouse import Sources, Targets, TargetTable, Warehouse
 
 log = logging.getLogger(__name__)
@@ -98,14 +99,20 @@ def load_spec(
     by: Pairing = "name",
     control: ControlColumns = CONTROL,
     load_id: str | None = None,
+    own_system_only: bool = False,
 ) -> LoadCounts:
-    """Carry out a valid specification by the rule that its type names."""
+    """Carry out a valid specification by the rule that its type names.
+
+    With ``own_system_only``, a hub or link takes only the source rows of the system that it is loaded for.
+    """
     table, source, key = targets.table(*spec.target), sources.read(*spec.source), spec.tgt_datastore_hashkey_nm
     options = {"source_key": spec.src_datastore_hashkey_nm, "by": by, "control": control}
     if spec.rule.is_versioned:
         multi_active, snapshot = spec.rule is TableType.MULTI_ACTIVE_SATELLITE, spec.rule is TableType.LINK_SATELLITE
         counts = store_versions(table, source, SatelliteRule(key, multi_active, snapshot, **options), load_id)
     else:
+        if own_system_only:
+            source = source.where(F.col(control.system) == spec.tgt_partition_id)
         counts = store_keys(table, source, key, spec.tgt_partition_id, load_id=load_id, **options)
     log.info("%s: %s", spec.tgt_datastore_nm, counts)
     return counts
@@ -115,46 +122,51 @@ def store_keys(
     table: TargetTable, source: DataFrame, key: str, system: int, *, load_id: str | None = None, **options
 ) -> LoadCounts:
     """Append to a stored hub or link the ``register_inserts``, whose options this takes."""
-    seen = Observation()
-    inserts = register_inserts(table.read(), source, key, system, **options)
+    seen, control = Observation(), options.get("control", CONTROL)
+    held = table.partitioned_by(control.register_partitioning).read_where(control.system, system).drop(PART)
+    inserts = register_inserts(held, source, key, system, **options)
     return LoadCounts(**table.append(inserts.observe(seen, F.count("*").alias("inserted")), load_id, lambda: seen.get))
 
 
 def store_versions(
-    table: TargetTable, source: DataFrame, rule: SatelliteRule, load_id: str | None = None
+    table: TargetTable, source: DataFrame, rule: SatelliteRule, load_id: str | None = None, **on_close: Column
 ) -> LoadCounts:
-    """Merge a source into those partitions of a stored satellite that it can affect.
+    """Merge a source into a stored satellite, at a cost that follows what changes.
 
-    Closed and inserted rows become visible together. An ambiguous batch is noticed during the write, which
-    is then discarded; sound batches thus pay for no separate check.
+    Keys and checksums are compared first. A batch that is ambiguous or changes nothing writes no table file, and
+    one with only new keys rewrites none. Otherwise the parts that hold a row to close are rewritten, and become
+    visible together with the inserted rows. The source is read twice, so it must give the same rows both times.
+    ``on_close`` gives new values to further columns of the rows that are closed.
     """
     if (counts := table.receipt(load_id)) is not None:
         return LoadCounts(**counts)
-    layout = SatelliteLayout(table, rule.control.load_time, rule.control)
-    if rule.snapshot:
-        affected = layout.current_partitions
-    else:
-        affected = layout.partitions_with(rule.staged_keys(table.schema, source).select(rule.key))
-
-    seen, action = Observation(), F.col(satellites.ACTION)
-    rows = rule.actions(table.read_partitions(affected), source).observe(
-        seen,
-        F.count_if(action.isin(satellites.INSERT_NEW, satellites.INSERT_CHANGED)).alias("inserted"),
-        F.count_if(action.isin(satellites.CLOSE_CHANGED, satellites.CLOSE_ABSENT)).alias("closed"),
-        F.count_if(action == satellites.AMBIGUOUS).alias("contested"),
-    )
-
-    def audit() -> Counts:
-        counts = dict(seen.get)
+    schema, action = table.schema, F.col(satellites.ACTION)
+    if reserved := {satellites.ACTION, PART}.intersection(schema.names):
+        raise SchemaMismatchError(f"the column names {sorted(reserved)} are reserved")
+    current = table.partitioned_by(rule.control.satellite_partitioning).read_where(rule.control.flag, 1)
+    with scratch_scope():
+        decided = Checkpoint(
+            rule.decisions(current, rule.staged_keys(schema, source), carried=PART),
+            inserted=F.count_if(action.isin(*satellites.INSERTS)),
+            closed=F.count_if(action.isin(*satellites.CLOSES)),
+            contested=F.count_if(action == satellites.AMBIGUOUS),
+            parts=F.collect_set(PART),
+        )
+        counts, rows = dict(decided.measures), []
         if contested := counts.pop("contested"):
             raise AmbiguousBatchError(f"repeated keys in the batch would change {contested} current rows")
-        return counts
-
-    return LoadCounts(**table.replace_partitions(affected, rows, layout.partition, load_id, audit))
+        if parts := counts.pop("parts"):
+            revised = rule.with_closes(table.read_parts(parts), decided.rows, counts["closed"])
+            is_closed = action.isin(*satellites.CLOSES)
+            stamps = {name: F.when(is_closed, value).otherwise(F.col(name)) for name, value in on_close.items()}
+            rows.append(revised.withColumns(stamps))
+        if counts["inserted"]:
+            rows.append(rule.inserts(schema, source, decided.rows, counts["inserted"]))
+        return LoadCounts(**table.replace_parts(parts, union_all(rows) if rows else None, load_id, lambda: counts))
 
 
 def change_feed(satellite: StoredTable, load_id: str) -> DataFrame:
-    """The rows that a recent satellite load inserted or closed, each with its ``action``.
+    """The rows that a satellite load inserted or closed, each with its ``action``.
 
     They are read from the files that the load committed, so the feed cannot disagree with the table.
     """

@@ -12,6 +12,7 @@ from strongroom.control import CONTROL, ControlColumns
 from strongroom.errors import SchemaMismatchError
 from strongroom.operators.alignment import Pairing, pair_columns
 from strongroom.plans.specs import LoadSpec, TableType
+from strongroom.sources.catalog import Catalog
 from strongroom.sources.warehouse import Sources
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,7 @@ PROBLEMS = {
     "unknown_table": "the source or the target does not exist or cannot be read",
     "unknown_key": "a hash key is no column of its table",
     "column_mismatch": "the columns of source and target do not pair up, or lack a control column",
+    "unsupported_target": "a catalog satellite is no Parquet or ORC table of the session catalog",
     "repeated_target": "an earlier entry names the same target",
 }
 
@@ -52,7 +54,10 @@ def problem_of(
         pair_columns(source, target, spec.tgt_datastore_hashkey_nm, spec.src_datastore_hashkey_nm, by)
     except SchemaMismatchError:
         return "column_mismatch"
-    return None if set(_needed_columns(spec.rule, control)) <= set(target) else "column_mismatch"
+    if not set(_needed_columns(spec.rule, control)) <= set(target):
+        return "column_mismatch"
+    needs_switch = spec.rule.is_versioned and isinstance(targets, Catalog)
+    return "unsupported_target" if needs_switch and not targets.table(*spec.target).is_switchable else None
 
 
 def find_problems(
@@ -65,9 +70,10 @@ def find_problems(
     """Each specification's problem, or ``None``. Of those that name one target, only the first can be valid."""
     problems, taken = {}, set()
     for spec in sorted(specs, key=lambda spec: spec.spec_id):
-        repeated = "repeated_target" if spec.tgt_datastore_nm in taken else None
+        target = (spec.tgt_dataset_nm, spec.tgt_datastore_nm)
+        repeated = "repeated_target" if target in taken else None
         problems[spec] = problem_of(spec, sources, targets, by, control) or repeated
-        taken.add(spec.tgt_datastore_nm)
+        taken.add(target)
     return problems
 
 

@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
+from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strongroom.errors import TableStateError
 from strongroom.functions.columns import quoted
-from strongroom.sources.files import Folder, OwnFolder, safe_name
-from strongroom.sources.tables import Audit, Counts
+from strongroom.sources.files import Folder, OwnFolder, hashed_name, safe_name
+from strongroom.sources.tables import PART, Audit, Counts
+
+log = logging.getLogger(__name__)
+
+# A partition as pairs of column and value. A table without partition columns is the one partition ().
+_Partition = tuple[tuple[str, str], ...]
 
 
 class Catalog:
@@ -22,7 +32,7 @@ class Catalog:
         self.spark = spark
 
     def table(self, dataset: str, name: str, catalog: str | None = None) -> CatalogTable:
-        return CatalogTable(self.spark, [part for part in (catalog, dataset, name) if part])
+        return CatalogTable(self.spark, catalog or self.spark.catalog.currentCatalog(), dataset, name)
 
     def columns(self, dataset: str, name: str, catalog: str | None = None) -> list[str] | None:
         table = self.table(dataset, name, catalog)
@@ -33,77 +43,174 @@ class Catalog:
 
 
 class CatalogTable:
-    """A catalog table as the target of a load.
+    """A catalog table as the target of a load. It keeps its name, format, partitioning and buckets.
 
-    Hubs and links are appended to and may have any format and layout. A satellite is written whole to
-    a folder beside its present one, and the catalog is then pointed at it in one step; the old folder stays.
-
-    A satellite's folder also holds the id of the load that wrote it. An append leaves no such record, so a
-    run that stops between one and its journal entry repeats it. Use a ``Warehouse`` where this matters, or
-    where satellites have long histories.
+    Hubs and links are appended to. A satellite's parts are its partitions: those in which rows close or arrive are
+    written to a new folder, and one catalog operation then points the table at all of them. The others' files are not
+    touched. A satellite without partitions is a single part, so partition one that has a long history.
     """
 
-    def __init__(self, spark: SparkSession, name_parts: list[str]):
+    def __init__(self, spark: SparkSession, catalog: str, dataset: str, table: str):
         self.spark = spark
-        self.name = ".".join(map(quoted, name_parts))
-        self._label = safe_name(name_parts[-1])
+        self.name = ".".join(map(quoted, (catalog, dataset, table)))
+        self._short_name = f"{quoted(dataset)}.{quoted(table)}"
+        self._catalog, self._dataset, self._table = catalog, dataset, table
 
     @property
     def schema(self) -> StructType:
         return self.read().schema
 
-    @property
-    def partitions(self) -> set[str]:
-        return set()
+    @cached_property
+    def is_switchable(self) -> bool:
+        """Whether this is a Parquet or ORC table of the session catalog, which keeps the places of its partitions."""
+        if self._catalog != "spark_catalog":
+            return False
+        details = self._details()
+        is_tracked = not details.get("partition_columns") or details.get("partition_provider") == "Catalog"
+        return details.get("provider", "").lower() in ("parquet", "orc") and is_tracked
+
+    def partitioned_by(self, columns: Collection[str]) -> CatalogTable:
+        """The table as it is, since its owner has chosen its partitioning."""
+        return self
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def read_partitions(self, names: Collection[str]) -> DataFrame:
-        return self.read()
+    def read_where(self, column: str, value: int) -> DataFrame:
+        return self.read().where(F.col(quoted(column)) == value).withColumn(PART, self._part)
+
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        return self.read().where(self._part.isin(list(parts)))
 
     def receipt(self, load_id: str | None) -> Counts | None:
-        """The counts of a satellite's last load, if that is the one asked for."""
-        if load_id is None:
+        """The counts of a satellite load, for as long as the table has a partition that the load wrote."""
+        if load_id is None or not self.is_switchable:
             return None
-        folder, name = Folder(self.spark, self._details()["location"]), _receipt_name(load_id)
-        return json.loads(folder.read_text(name)) if (folder / name).exists() else None
+        name = _receipt_name(load_id)
+        holders = (folder for folder in self._folders().values() if (folder / name).exists())
+        return next((json.loads(folder.read_text(name)) for folder in holders), None)
 
     def append(self, rows: DataFrame, load_id: str | None = None, audit: Audit = dict) -> Counts:
-        self._own_columns(rows).write.insertInto(self.name)
-        return audit()
+        """Add rows. With a ``load_id`` they are written aside, noted and moved in; a repeat only ends the move."""
+        if load_id is None:
+            self._insert(rows)
+            return audit()
+        self._require_switchable()
+        notes, name = self._location() / "_loads", _receipt_name(load_id)
+        if not (notes / name).exists():
+            with self._draft(OwnFolder(notes, "rows")) as draft:
+                draft._insert(rows)
+                written = draft._folders()
+            self._add_partitions(written)
+            homes = self._folders()
+            moves = {folder.path: homes[partition].path for partition, folder in written.items()}
+            notes.create_text(name, json.dumps({"moves": moves, "counts": audit()}))
+        note = json.loads(notes.read_text(name))
+        for origin, home in note["moves"].items():
+            Folder(self.spark, origin).move_data_files(Folder(self.spark, home))
+        self.spark.catalog.refreshTable(self.name)
+        return note["counts"]
 
-    def replace_partitions(
-        self, names: Collection[str], rows: DataFrame, by: Column, load_id: str | None = None, audit: Audit = dict
+    def replace_parts(
+        self, parts: Collection[str], rows: DataFrame | None, load_id: str | None = None, audit: Audit = dict
     ) -> Counts:
-        """Replace all rows, since none is ever filed in a partition here."""
-        details = self._details()
-        file_format = details.get("provider", "").lower()
-        if file_format not in ("parquet", "orc") or details.get("partition_columns") or details.get("num_buckets"):
-            raise TableStateError(f"satellite {self.name} must be a Parquet or ORC table without partitions or buckets")
+        """Put ``rows`` in the place of some parts, all at once. The folders that fall out of use are logged."""
+        if rows is None:
+            return audit()
+        self._require_switchable()
+        before, location = self._folders(), self._location()
+        beside = OwnFolder(Folder(self.spark, location.path.rpartition("/")[0]), safe_name(self._table))
+        with self._draft(OwnFolder(location, "_rows") if self._partition_columns else beside) as draft:
+            draft._insert(rows)
+            receiving = {row[0] for row in draft.read().select(self._part).distinct().collect()}.difference(parts)
+            if receiving:
+                draft._insert(self.read_parts(receiving))
+            # A partition can lose all its rows, if the flag is a partition column.
+            draft._add_partitions(tuple(sorted(json.loads(part).items())) for part in parts)
+            written, counts = draft._folders(), audit()
+            for folder in written.values() if load_id else ():
+                folder.create_text(_receipt_name(load_id), json.dumps(counts))
+            self._switch_to(draft)
+        for partition in before.keys() & written.keys():
+            log.info("%s no longer uses %s", self.name, before[partition].path)
+        return counts
 
-        draft = OwnFolder(Folder(self.spark, details["location"].rstrip("/").rpartition("/")[0]), self._label)
-        try:
-            self._own_columns(rows).write.format(file_format).save(draft.path)
-            counts = audit()
-            if load_id is not None:
-                draft.create_text(_receipt_name(load_id), json.dumps(counts))
-        except Exception:
-            draft.remove()
-            raise
-        location = re.sub(r"(['\\])", r"\\\1", draft.path)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
+    def _switch_to(self, draft: CatalogTable) -> None:
+        """SQL can move only one partition at a time, so several are moved through the catalog's own interface."""
+        if self._partition_columns:
+            self._add_partitions(draft._folders())
+            self._session_catalog.alterPartitions(self._identifier, draft._partitions())
+        else:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(draft._location().path)}")
         self.spark.catalog.refreshTable(self.name)
-        return counts
+
+    @contextmanager
+    def _draft(self, folder: OwnFolder) -> Iterator[CatalogTable]:
+        """An empty table of the same layout in ``folder``. It is external, so its files outlive it."""
+        draft = CatalogTable(self.spark, self._catalog, self._dataset, f"strongroom_draft_{uuid4().hex}")
+        self.spark.sql(f"CREATE TABLE {draft._short_name} LIKE {self._short_name} LOCATION {_literal(folder.path)}")
+        try:
+            yield draft
+        finally:
+            self.spark.sql(f"DROP TABLE {draft.name}")
+
+    def _insert(self, rows: DataFrame) -> None:
+        """Columns go in the table's order, because ``insertInto`` pairs them by position."""
+        rows.select(*map(quoted, self.schema.names)).write.insertInto(self.name)
+
+    def _add_partitions(self, partitions: Iterable[_Partition]) -> None:
+        """Add, without rows, those that the table lacks."""
+        specs = [", ".join(f"{quoted(name)} = {_literal(value)}" for name, value in pairs) for pairs in partitions]
+        if clauses := " ".join(f"PARTITION ({spec})" for spec in specs if spec):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+
+    def _folders(self) -> dict[_Partition, Folder]:
+        if not self._partition_columns:
+            return {(): self._location()}
+        as_java = self.spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+        as_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        return {
+            tuple(sorted(as_java(entry.spec()).items())): Folder(self.spark, as_path(entry.location()).toString())
+            for entry in as_java(self._partitions())
+        }
+
+    def _partitions(self):
+        return self._session_catalog.listPartitions(self._identifier, self.spark._jvm.scala.Option.empty())
+
+    @property
+    def _session_catalog(self):
+        return self.spark._jsparkSession.sessionState().catalog()
+
+    @property
+    def _identifier(self):
+        return self.spark._jsparkSession.sessionState().sqlParser().parseTableIdentifier(self._short_name)
+
+    @cached_property
+    def _partition_columns(self) -> list[str]:
+        return self._details().get("partition_columns", []) if self.is_switchable else []
+
+    @property
+    def _part(self) -> Column:
+        """A row's partition values as JSON. Spark evaluates a filter on this against the partitions, not the rows."""
+        values = [F.col(quoted(name)).cast("string").alias(name) for name in self._partition_columns]
+        return F.to_json(F.struct(*values), {"ignoreNullFields": "false"}) if values else F.lit("{}")
+
+    def _location(self) -> Folder:
+        return Folder(self.spark, self._details()["location"])
 
     def _details(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
 
-    def _own_columns(self, rows: DataFrame) -> DataFrame:
-        """The table's columns in the table's order, because ``insertInto`` pairs columns by position."""
-        return rows.select(*map(quoted, self.schema.names))
+    def _require_switchable(self) -> None:
+        if not self.is_switchable:
+            raise TableStateError(f"{self.name} must be a Parquet or ORC table of the session catalog for this load")
 
 
 def _receipt_name(load_id: str) -> str:
     """Spark does not read files that start with an underscore as data."""
-    return f"_load-{safe_name(load_id)}.json"
+    return f"_load-{hashed_name(load_id)}.json"
+
+
+def _literal(text: str | None) -> str:
+    """A text in SQL. The catalog has a name of its own for the null partition."""
+    return "NULL" if text in (None, "__HIVE_DEFAULT_PARTITION__") else "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -13,6 +14,11 @@ def safe_name(name: str) -> str:
     return quote(name, safe="").replace(".", "%2E") or "%00"
 
 
+def hashed_name(name: str) -> str:
+    """A short path element or identifier for a name of any length."""
+    return sha256(name.encode()).hexdigest()[:32]
+
+
 class Folder:
     """A folder reached through Hadoop's file system API. It need not exist yet."""
 
@@ -64,6 +70,19 @@ class Folder:
             file_system.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move_data_files(self, destination: Folder) -> None:
+        """Move the files that Spark wrote here into another folder. After a stop, a second call moves the rest."""
+        for name in self.names():
+            if name.startswith("part-"):
+                self._move(name, destination / name)
+
+    def _move(self, name: str, destination: Folder) -> None:
+        file_system, entry = self._locate(f"{self.path}/{name}")
+        _, target = self._locate(destination.path)
+        file_system.mkdirs(target.getParent())
+        if file_system.exists(target) or not file_system.rename(entry, target):
+            raise OSError(f"could not move {self.path}/{name} to {destination.path}")
+
     def _locate(self, path: str):
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
@@ -78,14 +97,11 @@ class OwnFolder(Folder):
 
     def hand_over(self, name: str, destination: Folder) -> None:
         """Move one of this folder's entries so that it becomes ``destination``."""
-        file_system, entry = self._locate(f"{self.path}/{name}")
-        _, target = self._locate(destination.path)
-        file_system.mkdirs(target.getParent())
-        if file_system.exists(target) or not file_system.rename(entry, target):
-            raise OSError(f"could not move {self.path}/{name} to {destination.path}")
+        self._move(name, destination)
 
-    def remove(self) -> None:
-        file_system, folder = self._locate(self.path)
+    def remove(self, entry: str = "") -> None:
+        """Remove the folder, or only one of its entries."""
+        file_system, folder = self._locate((self / entry).path)
         file_system.delete(folder, True)
         file_system.cancelDeleteOnExit(folder)
 

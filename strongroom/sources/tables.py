@@ -1,15 +1,15 @@
-"""Parquet tables whose changes become visible all at once.
+"""Parquet tables with the two things that loads need and plain Parquet lacks: an atomic switch, and receipts.
 
-Plain Parquet cannot be updated, and overwriting a path destroys the old rows before the new ones
-are safe. So every change is written to a new folder, and then one small commit file says which
-folders make up the table. A job that stops before that leaves files that nobody reads.
+Overwriting a path destroys the old rows before the new ones are safe. So every change is written to a new
+folder, and then one small commit file says which folders, the *parts*, make up the table. A job that stops
+before that leaves files that nobody reads.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -17,35 +17,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strongroom.errors import SchemaMismatchError, TableStateError
-from strongroom.sources.files import Folder, OwnFolder
+from strongroom.functions.columns import quoted
+from strongroom.sources.files import Folder, OwnFolder, hashed_name
 from strongroom.sources.literals import empty_table
 
 Counts = dict[str, int]
 Audit = Callable[[], Counts]
 
-LOADS_REMEMBERED = 1000
-_PARTITION = "strongroom_partition"
+PART = "_part"
+PARTITION = "strongroom_partition"
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """A table's state after one change. ``loads`` maps the ids of recent loads to their versions."""
+    """A table's state after one change, and the receipt of the load that made the change."""
 
     version: int = 0
     schema: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    loads: dict[str, int] = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
+    folders: Sequence[str] = ()
+    load_id: str | None = None
     counts: Counts = field(default_factory=dict)
 
 
 class StoredTable:
     """A table as it stood when this object first looked at it, plus the changes made through the object.
 
-    All writes take the same two options:
-
-    * ``load_id`` makes a write safe to repeat: a table that has taken this load ignores it.
-    * ``audit`` is called when the files are complete but not yet visible. It returns the counts to keep
-      with the load, or raises to call the change off.
+    A write with a ``load_id`` is safe to repeat: a table that has taken this load ignores it. Its ``audit`` is
+    called when the files are complete but not yet visible, and returns the counts to keep with the load.
 
     Columns that the table does not have are stored as *notes* on the written rows. Readers see them only
     by asking, as in ``read(notes="action string")``.
@@ -70,107 +69,108 @@ class StoredTable:
             raise TableStateError(f"there is no table at {self.folder.path}")
         return StructType.fromJson(self._head.schema)
 
-    @property
-    def partitions(self) -> set[str]:
-        """The partitions into which ``replace_partitions`` has filed rows. Rows written otherwise are unfiled."""
-        return set(map(_partition_of, self._head.folders)) - {None}
+    def partitioned_by(self, columns: Sequence[str]) -> StoredTable:
+        """Have all further writes file rows by their ``partition_name``, unless the table has a partitioning."""
+        self._head = replace(self._head, partition_by=self._head.partition_by or list(columns))
+        return self
 
     def read(self, notes: str = "") -> DataFrame:
-        return self._scan(self._head.folders, notes)
-
-    def read_partitions(self, names: Collection[str]) -> DataFrame:
-        """The rows in the named partitions, and all unfiled ones."""
-        return self._scan([folder for folder in self._head.folders if _partition_of(folder) in (None, *names)])
+        return self.read_parts(self._head.folders, notes)
+
+    def read_where(self, column: str, value: int) -> DataFrame:
+        """The rows with that value, each with its ``PART``. Partitions of other values are not even listed."""
+        folders = self._head.folders
+        if column in self._head.partition_by[:1]:
+            folders = [name for name in folders if "/" not in name or f"/{PARTITION}={value}_" in f"{name}_"]
+        return self.read_with_parts(folders).where(F.col(quoted(column)) == value)
+
+    def read_with_parts(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of some parts, by default of all, each with its ``PART``."""
+        parts = self._head.folders if parts is None else parts
+        part = F.regexp_extract("_metadata.file_path", rf"(rows-\w+(/{PARTITION}=[^/]*)?)/[^/]*$", 1)
+        return self.read_parts(parts).withColumn(PART, part if parts else F.lit(""))
+
+    def read_parts(self, parts: Collection[str], notes: str = "") -> DataFrame:
+        schema = StructType([*self.schema, *StructType.fromDDL(notes)]) if notes else self.schema
+        if not parts:
+            return empty_table(self.folder.spark, schema)
+        return self.folder.spark.read.schema(schema).parquet(*[(self.folder / part).path for part in parts])
 
     def added_since(self, version: int, notes: str = "") -> DataFrame:
         """The rows in files written after ``version``; for a table that is only appended to, its new rows."""
-        return self._scan(_added(self._commit_at(version), self._head), notes)
+        return self.read_parts(set(self._head.folders) - set(self._commit_at(version).folders), notes)
 
     def written_by(self, load_id: str, notes: str = "") -> DataFrame:
-        """The rows that a recent load wrote."""
-        version = self._head.loads[load_id]
-        return self._scan(_added(self._commit_at(version - 1), self._commit_at(version)), notes)
+        """The rows that a load wrote."""
+        commit = self._commit_of(load_id)
+        return self.read_parts(set(commit.folders) - set(self._commit_at(commit.version - 1).folders), notes)
 
     def receipt(self, load_id: str | None) -> Counts | None:
-        """The counts of a recent load, or ``None`` if the table has not taken it."""
-        return self._commit_at(self._head.loads[load_id]).counts if load_id in self._head.loads else None
+        """The counts of a load, however old, or ``None`` if the table has not taken it."""
+        commit = self._commit_of(load_id) if load_id else None
+        return commit and commit.counts
 
-    def create(self, schema: StructType, existing: Sequence[Folder] = ()) -> None:
-        """Create the table, empty or over ``existing`` Parquet data, which is read in place and never changed."""
+    def create(self, schema: StructType, written: OwnFolder | None = None) -> None:
+        """Create the table, empty or from rows that were ``written`` into a folder of its own."""
         if self.exists():
             raise TableStateError(f"there is a table at {self.folder.path} already")
-        folders = [folder.uri.removeprefix(f"{self.folder.uri}/") for folder in existing]
-        self._publish(_Commit(1, schema.toNullable().jsonValue(), folders))
+        if written:
+            self._own_folders[written.name] = written
+        self._publish(schema, _parts_in(written) if written else [], None, {})
 
     def append(self, rows: DataFrame, load_id: str | None = None, audit: Audit = dict) -> Counts:
         """Add rows, creating the table if need be."""
-        return self._change(self._head.folders, rows, None, load_id, audit)
+        return self.replace_parts([], rows, load_id, audit)
 
     def replace(self, rows: DataFrame, load_id: str | None = None, audit: Audit = dict) -> Counts:
         """Replace all rows, creating the table if need be. ``rows`` may be computed from the table itself."""
-        return self._change([], rows, None, load_id, audit)
+        return self.replace_parts(self._head.folders, rows, load_id, audit)
+
+    def redefine(self, rows: DataFrame) -> None:
+        """Replace the rows and the schema in one step."""
+        self._publish(rows.schema, self._write(rows), None, {})
 
-    def replace_partitions(
-        self, names: Collection[str], rows: DataFrame, by: Column, load_id: str | None = None, audit: Audit = dict
+    def replace_parts(
+        self, parts: Collection[str], rows: DataFrame | None, load_id: str | None = None, audit: Audit = dict
     ) -> Counts:
-        """Replace what ``read_partitions(names)`` returns, filing each row in the partition that ``by`` names."""
-        kept = [folder for folder in self._head.folders if _partition_of(folder) not in (None, *names)]
-        return self._change(kept, rows, by, load_id, audit)
+        """Put ``rows`` in the place of some parts. Without rows, only the load's receipt is written."""
+        if (counts := self.receipt(load_id)) is not None:
+            return counts
+        schema = self.schema if self.exists() else rows.schema
+        folders = [name for name in self._head.folders if name not in parts]
+        if rows is not None:
+            offered = dict(rows.dtypes)
+            if lacking := [own.name for own in schema if offered.get(own.name) != own.dataType.simpleString()]:
+                raise SchemaMismatchError(f"rows for {self.folder.path} lack or mistype the columns {lacking}")
+            folders += self._write(rows)
+        counts = audit()
+        if load_id or rows is not None:
+            self._publish(schema, folders, load_id, counts)
+        return counts
 
     def purge(self) -> list[str]:
-        """Remove the replaced folders that this object wrote, and return the paths of all other unused ones.
+        """Remove the replaced parts that this object wrote, and return the paths of all other unused ones.
 
         What earlier runs left behind is not removed, as their readers may still be at work. That is for
         the retention job of whoever owns the storage.
         """
-        in_use, unused = set(self._head.folders), []
-        for name in self.folder.names():
-            if name in in_use or not name.startswith("rows-"):
-                continue
-            if any(folder.startswith(f"{name}/") for folder in in_use):
-                entries = {f"{name}/{entry}" for entry in (self.folder / name).names()}
-                unused += sorted(filter(_partition_of, entries - in_use))
-            elif name in self._own_folders:
-                self._own_folders.pop(name).remove()
-            else:
-                unused.append(name)
-        return [self._path_of(folder) for folder in unused]
-
-    def _change(self, kept: list[str], rows: DataFrame, by: Column | None, load_id: str | None, audit: Audit) -> Counts:
-        if (counts := self.receipt(load_id)) is not None:
-            return counts
-        schema = self._schema_for(rows)
-        draft = OwnFolder(self.folder, "rows")
-        try:
-            written = _write(rows, by, draft)
-            counts = audit()
-        except Exception:
-            draft.remove()
-            raise
+        left = []
+        for name in [name for name in self.folder.names() if name.startswith("rows-")]:
+            parts = set(_parts_in(self.folder / name))
+            unused = [name] if parts.isdisjoint(self._head.folders) else sorted(parts.difference(self._head.folders))
+            for part in unused:
+                if name in self._own_folders:
+                    self._own_folders[name].remove(part.partition("/")[2])
+                else:
+                    left.append((self.folder / part).path)
+        return left
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        draft, by = OwnFolder(self.folder, "rows"), self._head.partition_by
         self._own_folders[draft.name] = draft
-
-        version = self.version + 1
-        loads = self._head.loads | ({load_id: version} if load_id else {})
-        self._publish(_Commit(version, schema, kept + written, dict(list(loads.items())[-LOADS_REMEMBERED:]), counts))
-        return counts
-
-    def _schema_for(self, rows: DataFrame) -> dict:
-        if not self.exists():
-            return rows.schema.toNullable().jsonValue()
-        offered = dict(rows.dtypes)
-        lacking = [column.name for column in self.schema if offered.get(column.name) != column.dataType.simpleString()]
-        if lacking:
-            raise SchemaMismatchError(f"rows for {self.folder.path} lack or mistype the columns {lacking}")
-        return self._head.schema
-
-    def _scan(self, folders: Sequence[str], notes: str = "") -> DataFrame:
-        schema = StructType([*self.schema, *StructType.fromDDL(notes)]) if notes else self.schema
-        if not folders:
-            return empty_table(self.folder.spark, schema)
-        return self.folder.spark.read.schema(schema).parquet(*map(self._path_of, folders))
-
-    def _path_of(self, folder: str) -> str:
-        return folder if ":/" in folder else (self.folder / folder).path
+        writer = rows.withColumn(PARTITION, partition_name(rows, by)).write.partitionBy(PARTITION) if by else rows.write
+        writer.parquet(draft.path)
+        return _parts_in(draft)
 
     @cached_property
     def _head(self) -> _Commit:
@@ -180,31 +180,35 @@ class StoredTable:
     def _commit_at(self, version: int) -> _Commit:
         return _Commit(**json.loads(self._log.read_text(f"{version:010}.json"))) if version else _Commit()
 
-    def _publish(self, commit: _Commit) -> None:
+    def _commit_of(self, load_id: str) -> _Commit | None:
+        """Before it commits, a load notes the version that it is about to write. The commit says if it did."""
+        claimed = [int(name) for name in self._claims(load_id).names() if name.isdigit()]
+        commits = (self._commit_at(version) for version in claimed if version <= self.version)
+        return next((commit for commit in commits if commit.load_id == load_id), None)
+
+    def _claims(self, load_id: str) -> Folder:
+        return self.folder / "_loads" / hashed_name(load_id)
+
+    def _publish(self, schema: StructType, folders: Sequence[str], load_id: str | None, counts: Counts) -> None:
+        version = self.version + 1
+        commit = _Commit(version, schema.toNullable().jsonValue(), self._head.partition_by, folders, load_id, counts)
+        if load_id and str(version) not in self._claims(load_id).names():
+            self._claims(load_id).create_text(str(version), load_id)
         try:
-            self._log.create_text(f"{commit.version:010}.json", json.dumps(asdict(commit)))
+            self._log.create_text(f"{version:010}.json", json.dumps(asdict(commit)))
         except FileExistsError as error:
             raise TableStateError(f"another writer changed {self.folder.path} in the meantime") from error
         self._head = commit
 
 
-def stored_partition() -> Column:
-    """The partition in which a filed row lies, for rows that come straight from ``read_partitions``."""
-    return F.substring_index(F.substring_index("_metadata.file_path", f"/{_PARTITION}=", -1), "/", 1)
-
-
-def _write(rows: DataFrame, by: Column | None, draft: OwnFolder) -> list[str]:
-    """Write a change in one Spark job and return the folders that hold its rows."""
-    if by is None:
-        rows.write.parquet(draft.path)
-        return [draft.name]
-    rows.withColumn(_PARTITION, by).write.partitionBy(_PARTITION).parquet(draft.path)
-    return list(filter(_partition_of, [f"{draft.name}/{name}" for name in draft.names()]))
-
-
-def _partition_of(folder: str) -> str | None:
-    return folder.partition(f"/{_PARTITION}=")[2] or None
+def partition_name(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """The first column as a whole number, then the month of each other one that ``rows`` has as a date or time."""
+    number, types = F.col(quoted(columns[0])).try_cast("long").cast("string"), dict(rows.dtypes)
+    times = [F.col(quoted(name)) for name in columns[1:] if types.get(name, "").startswith(("date", "timestamp"))]
+    return F.concat_ws("_", F.nvl(number, F.lit("null")), *[time.cast("string").substr(1, 7) for time in times])
 
 
-def _added(before: _Commit, after: _Commit) -> list[str]:
-    return sorted(set(after.folders) - set(before.folders))
+def _parts_in(written: Folder) -> list[str]:
+    name, entries = written.path.rpartition("/")[2], written.names()
+    partitions = [f"{name}/{entry}" for entry in entries if entry.startswith(f"{PARTITION}=")]
+    return [name] if any(entry.endswith(".parquet") for entry in entries) else partitions

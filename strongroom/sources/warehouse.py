@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strongroom.functions.columns import mapped
+from strongroom.functions.columns import mapped, quoted
 from strongroom.session import in_parallel
 from strongroom.sources.files import Folder, OwnFolder, safe_name
-from strongroom.sources.tables import Audit, Counts, StoredTable
+from strongroom.sources.tables import PARTITION, Audit, Counts, StoredTable, partition_name
 
 
 class TargetTable(Protocol):
@@ -21,19 +22,18 @@ class TargetTable(Protocol):
     @property
     def schema(self) -> StructType: ...
 
-    @property
-    def partitions(self) -> set[str]: ...
+    def partitioned_by(self, columns: Sequence[str]) -> TargetTable: ...
 
-    def read(self) -> DataFrame: ...
+    def read_where(self, column: str, value: int) -> DataFrame: ...
 
-    def read_partitions(self, names: Collection[str]) -> DataFrame: ...
+    def read_parts(self, parts: Collection[str]) -> DataFrame: ...
 
     def receipt(self, load_id: str | None) -> Counts | None: ...
 
     def append(self, rows: DataFrame, load_id: str | None, audit: Audit) -> Counts: ...
 
-    def replace_partitions(
-        self, names: Collection[str], rows: DataFrame, by: Column, load_id: str | None, audit: Audit
+    def replace_parts(
+        self, parts: Collection[str], rows: DataFrame | None, load_id: str | None, audit: Audit
     ) -> Counts: ...
 
 
@@ -79,25 +79,37 @@ class Warehouse:
         """``save`` several tables side by side."""
         return dict(zip(tables, in_parallel(self.spark, lambda name: self.save(dataset, name, tables[name]), tables)))
 
-    def unstack(self, stacks: StackedTables, dataset: str, names: Iterable[str]) -> None:
-        """Copy those of the named tables that do not exist here yet, in one pass over their stack."""
-        tables = {name: table for name in names if not (table := self.table(dataset, name)).exists()}
-        if not tables:
-            return
-        by, numbers = stacks.by, {name: number for number, name in enumerate(tables)}
-        parts = OwnFolder(self.root, "_import")
-        numbered = stacks.datasets[dataset].where(F.col(by).isin(list(tables))).withColumn(by, mapped(by, numbers))
-        numbered.write.partitionBy(by).parquet(parts.path)
+    def names(self, dataset: str) -> list[str]:
+        """The tables of a dataset."""
+        names = map(unquote, (self.root / safe_name(dataset)).names())
+        return [name for name in names if self.table(dataset, name).exists()]
+
+    def datasets(self) -> list[str]:
+        return [unquote(name) for name in self.root.names() if not name.startswith("_")]
+
+    def unstack(
+        self, stacks: StackedTables, dataset: str, names: Iterable[str], partition_by: Sequence[str]
+    ) -> dict[str, StoredTable]:
+        """The named tables. Those that do not exist here yet are copied, in one pass over their stack."""
+        tables = {name: self.table(dataset, name).partitioned_by(partition_by) for name in names}
+        numbers = {name: number for number, name in enumerate(tables) if not tables[name].exists()}
+        if not numbers:
+            return tables
+        by, copies = stacks.by, OwnFolder(self.root, "_import")
+        rows = stacks.datasets[dataset].where(F.col(by).isin(list(numbers)))
+        used = dict.fromkeys(column for name in numbers for column in stacks.columns(dataset, name))
+        places = [mapped(by, numbers).alias(by), partition_name(rows, partition_by).alias(PARTITION)]
+        rows.select(*map(quoted, used), *places).write.partitionBy(by, PARTITION).parquet(copies.path)
 
         def adopt(name: str) -> None:
-            table, part = tables[name], f"{by}={numbers[name]}"
-            folders = [OwnFolder(table.folder, "rows")] if (parts / part).exists() else []
-            for folder in folders:
-                parts.hand_over(part, folder)
-            table.create(stacks.schema(dataset, name), folders)
-
-        in_parallel(self.spark, adopt, tables)
-        parts.remove()
+            copy, folder = f"{by}={numbers[name]}", OwnFolder(tables[name].folder, "rows")
+            if (copies / copy).exists():
+                copies.hand_over(copy, folder)
+            tables[name].create(stacks.schema(dataset, name), folder)
+
+        in_parallel(self.spark, adopt, numbers)
+        copies.remove()
+        return tables
 
 
 class ParquetFolders:

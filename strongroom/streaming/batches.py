@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +21,22 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> Dat
 
 @dataclass(frozen=True)
 class StreamLoad:
-    """A continuous load of ``table``.
+    """A continuous load of the named ``tables``.
 
     ``prepare`` holds the row-by-row steps, which become part of the streaming plan so that its source reads
     only the columns in use. ``apply(batch, load_id)`` then stores each prepared micro-batch.
     """
 
-    table: StoredTable
+    tables: Mapping[str, StoredTable]
     prepare: Callable[[DataFrame], DataFrame]
     apply: Callable[[DataFrame, str], None]
 
+    @property
+    def table(self) -> StoredTable:
+        """The table of a load that has only one."""
+        (table,) = self.tables.values()
+        return table
+
     def writer(self, stream: DataFrame, progress_dir: str) -> DataStreamWriter:
         """A writer for the stream; give it a trigger and start it.
 

@@ -17,13 +17,13 @@ from pyspark.sql.types import StructType
 
 from strongroom.control import CONTROL, ControlColumns
 from strongroom.functions.columns import as_flag, is_distinct
-from strongroom.operators.joins import unmatched
+from strongroom.operators.joins import join_keys, unmatched
 from strongroom.operators.keyed import KeyedRows, Previous, RunningMax
+from strongroom.operators.rows import latest_rows
 from strongroom.operators.satellites import SatelliteRule
-from strongroom.plans.layout import SatelliteLayout
 from strongroom.plans.loads import store_versions
 from strongroom.sources.scratch import Checkpoint, materialize
-from strongroom.sources.tables import StoredTable
+from strongroom.sources.tables import PART, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +34,8 @@ NEWEST_CHANGE = "newest_change_ts"
 class RegisterLoad:
     """Keeps a hub or link at one row per key: that of the first batch to bring it.
 
-    A batch must have at most one row per key. It is written down first so that Spark knows its size, and
-    can send a small batch to the register's keys instead of shuffling those.
+    A batch must have at most one row per key. Write it down first, so that Spark knows its size and can
+    send a small batch to the register's keys instead of shuffling those.
     """
 
     register: StoredTable
@@ -44,32 +44,64 @@ class RegisterLoad:
     control: ControlColumns = CONTROL
 
     def __call__(self, batch: DataFrame, load_id: str) -> None:
-        held = self.register.read().where(F.col(self.control.system) == self.system)
-        self.register.append(unmatched(materialize(batch), held, self.keys), load_id)
+        held = self.register.read_where(self.control.system, self.system)
+        self.register.append(unmatched(batch, held, self.keys), load_id)
 
 
 @dataclass(frozen=True)
 class SnapshotLoad:
     """Applies the full snapshots in a batch to a link satellite, one after another by their date.
 
-    A date is applied only once. Stragglers of a snapshot would otherwise pass for a whole one and close the rest.
+    The rows of the ``newest`` snapshot are kept. If more of them arrive, that snapshot is undone and applied
+    again with them, as if it had come whole. Rows of older dates go to the table ``late``.
+    The satellite has the date that inserted a row in the column ``day``, and that which closed it in ``closed_on``.
     """
 
     satellite: StoredTable
+    newest: StoredTable
+    late: StoredTable
     key: str
     day: str
+    closed_on: str
     control: ControlColumns = CONTROL
 
     def __call__(self, batch: DataFrame, load_id: str) -> None:
         """Rows without a key are not loaded, but they do show that their snapshot exists."""
-        rule = SatelliteRule(self.key, snapshot=True, control=self.control)
-        snapshots = Checkpoint(batch, days=F.collect_set(F.col(self.day).cast("string")))
-        for day in sorted(snapshots.measures["days"]):
-            if self.satellite.receipt(f"snapshot {day}") is not None:
-                log.warning("batch %s has rows of the snapshot of %s, which has been applied already", load_id, day)
-                continue
-            snapshot = snapshots.rows.where(F.col(self.day) == day).dropna(subset=self.key)
-            log.info("snapshot of %s: %s", day, store_versions(self.satellite, snapshot, rule, f"snapshot {day}"))
+        if self.newest.receipt(load_id) is not None:
+            return
+        _ensure(self.newest, batch.schema)
+        _ensure(self.late, batch.schema)
+        rule, day = SatelliteRule(self.key, snapshot=True, control=self.control), F.col(self.day).cast("string")
+        arrived = Checkpoint(batch, days=F.collect_set(day))
+        applied = self.newest.read().agg(F.max(day)).first()[0] or ""
+        if any(date < applied for date in arrived.measures["days"]):
+            too_late = arrived.rows.where(day < applied)
+            self.late.append(unmatched(too_late, self.late.read(), [self.control.record_id], unique=True), load_id)
+
+        snapshot = None
+        for date in sorted(date for date in arrived.measures["days"] if date >= applied):
+            snapshot = arrived.rows.where(F.col(self.day) == date)
+            if date == applied:
+                snapshot = latest_rows(snapshot.unionByName(self.newest.read()), [self.key], [self.control.record_id])
+                self._undo(date, f"{load_id}/undo")
+            keyed, stamp = snapshot.dropna(subset=self.key), {self.closed_on: F.lit(date).cast("date")}
+            counts = store_versions(self.satellite, keyed, rule, f"{load_id}/{date}", **stamp)
+            log.info("snapshot of %s: %s", date, counts)
+        # This goes last: until it has changed, a repeated batch takes exactly the same steps.
+        if snapshot is not None:
+            self.newest.replace(snapshot, load_id)
+        self.newest.purge()
+        self.satellite.purge()
+
+    def _undo(self, date: str, load_id: str) -> None:
+        inserted, closed = (F.col(name).eqNullSafe(date) for name in (self.day, self.closed_on))
+        flag = self.control.flag
+        touched = self.satellite.read_where(flag, 1).union(self.satellite.read_where(flag, 0)).where(inserted | closed)
+        parts = touched.agg(F.collect_set(PART)).first()[0]
+        earlier = {flag: 1, self.closed_on: None}
+        reopened = {name: F.when(closed, value).otherwise(F.col(name)) for name, value in earlier.items()}
+        rows = self.satellite.read_parts(parts).where(~inserted).withColumns(reopened)
+        self.satellite.replace_parts(parts, rows, load_id)
 
 
 @dataclass(frozen=True)
@@ -97,15 +129,29 @@ class OrderedSatelliteLoad:
     def __call__(self, batch: DataFrame, load_id: str) -> None:
         if self.satellite.receipt(load_id) is not None:
             return
-        layout = SatelliteLayout(self.satellite, self.changed, self.control)
-        affected = layout.partitions_with(batch.select(self.key))
-        stored = self.satellite.read_partitions(affected)
-        judged = materialize(self._judge(stored.where(self.control.is_current), batch))
+        satellite = self.satellite.partitioned_by([self.control.flag, self.changed])
+        arrived = Checkpoint(batch, count=F.count("*"), first_record=F.min(self.control.record_id))
+        named = arrived.rows.select(self.key, F.lit(1).alias(self.control.flag)).distinct()
+
+        def by_name(rows: DataFrame, how: str) -> DataFrame:
+            return join_keys(rows, named, arrived.measures["count"], named.columns, how)
+
+        held = by_name(satellite.read_where(self.control.flag, 1), "left_semi")
+        current = Checkpoint(held, parts=F.collect_set(PART))
+        judged, parts = materialize(self._judge(current.rows.drop(PART), arrived.rows)), current.measures["parts"]
 
         # The satellite goes last: until it has changed, a repeated batch is judged exactly as before.
-        self.stale.append(judged.where("_stale").select(*batch.columns), load_id)
-        versions = judged.where("_version").select(*stored.columns).union(stored.where(~self.control.is_current))
-        self.satellite.replace_partitions(affected, versions, layout.partition, load_id)
+        stale = judged.where("_stale").select(*batch.columns)
+        self.stale.append(self._not_yet_stored(stale, arrived.measures["first_record"]), load_id)
+        versions = judged.where("_version").select(*satellite.schema.names)
+        satellite.replace_parts(parts, versions.unionByName(by_name(satellite.read_parts(parts), "left_anti")), load_id)
+        satellite.purge()
+
+    def _not_yet_stored(self, changes: DataFrame, first_record: int | None) -> DataFrame:
+        """Without copies of what earlier batches brought. Parquet's statistics skip the files of older records."""
+        record_id = self.control.record_id
+        held = self.stale.read().select(record_id).union(self.satellite.read().select(record_id))
+        return unmatched(changes, held.where(F.col(record_id) >= first_record), [record_id], unique=True)
 
     def _judge(self, current: DataFrame, batch: DataFrame) -> DataFrame:
         """Line each key's changes up behind its current row, and mark the stale ones and the versions."""
@@ -160,6 +206,7 @@ class RunningTotals:
         parts = self.totals.read().unionByName(self._totals_of(self.seen.written_by(load_id)))
         merged = [F.sum(name).alias(name) for name in self.counts] + [F.max(name).alias(name) for name in self.maxima]
         self.totals.replace(parts.groupBy(*self.group).agg(*merged), load_id)
+        self.totals.purge()
 
     def _totals_of(self, records: DataFrame) -> DataFrame:
         return records.groupBy(*self.group).agg(

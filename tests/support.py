@@ -16,6 +16,15 @@ from strongroom.operators.skew import HOT_KEY_SETTING
 # Makes every key with more than two rows hot, and has its rows cut into many slices.
 ALL_KEYS_HOT = {HOT_KEY_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+# DuckDB's names for the types that Spark names differently. It widens sums of whole numbers, which Spark does not.
+_SPARK_TYPES = {
+    "INTEGER": "int",
+    "HUGEINT": "bigint",
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset, because in a vault repeats matter and order does not."""
@@ -23,22 +32,28 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
 
 
-def run_sql(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB query over a wallet's tables."""
+def run_sql(data_dir: str | Path, sql: str) -> tuple[dict[str, str], list[tuple]]:
+    """The columns, each with its Spark type, and the rows of a DuckDB query over a wallet's tables."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         result = database.sql(sql)
-        return result.columns, result.fetchall()
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return dict(zip(result.columns, types, strict=True)), result.fetchall()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
     columns, rows = run_sql(data_dir, sql)
     found, expected = bag(result), bag(rows)
-    assert result.columns == columns, f"columns are {result.columns}, not {columns}"
+    assert result.dtypes == list(columns.items()), f"columns are {result.dtypes}, not {columns}"
     assert found == expected, f"missing {list(expected - found)[:3]}, unexpected {list(found - expected)[:3]}"
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """Every file of rows below a folder, whether or not a table uses it."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def planned(rows: DataFrame) -> str:
     """The physical plan as it stands before running."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -9,6 +9,7 @@ from importlib.util import find_spec
 import pytest
 
 from strongroom.cli import jobs
+from strongroom.operators.joins import BROADCAST_SETTING
 from tests.support import ALL_KEYS_HOT, assert_matches_sql, configured, planned
 
 JOBS = jobs()
@@ -24,6 +25,7 @@ TESTED_BY_THEIR_GUARANTEES = {
 EXACT = [name for name in JOBS if name not in TESTED_BY_THEIR_GUARANTEES]
 HARD_CONDITIONS = {
     **ALL_KEYS_HOT,
+    BROADCAST_SETTING: "10",
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.session.timeZone": "America/New_York",
 }

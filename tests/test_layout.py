@@ -1,59 +1,80 @@
-"""A load of a large stored satellite rewrites only the months that its batch touches."""
+"""A load reads and writes only the files that its changes call for."""
 
 from datetime import datetime
 
 import pytest
 
-from strongroom import ControlColumns, load_link_satellite, load_satellite
-from strongroom.jobs import flows, flows_sql, streams, streams_sql
+from strongroom import AmbiguousBatchError, ControlColumns, load_link_satellite, load_satellite
+from strongroom.jobs import flows
+from strongroom.operators.joins import BROADCAST_SETTING
 from strongroom.operators.satellites import SatelliteRule
-from strongroom.plans.layout import REWRITE_SETTING
-from strongroom.plans.loads import LoadCounts, store_versions
-from tests.support import assert_matches_sql, bag, configured
+from strongroom.plans.loads import LoadCounts, store_keys, store_versions
+from tests.support import bag, configured, data_files, planned
 
 SAT = "kh string, ah_checksum string, ai_current_flag int, load_ts "
+DATED = SAT + "timestamp_ntz"
 JANUARY, FEBRUARY, MARCH, APRIL = (datetime(2025, month, 1) for month in (1, 2, 3, 4))
 HISTORY = [("old", "w", 0, JANUARY), ("old", "x", 1, JANUARY), ("mid", "x", 1, FEBRUARY), ("new", "x", 1, MARCH)]
 BATCH = [("mid", "y", 1, APRIL), ("new", "x", 1, APRIL), ("newer", "x", 1, APRIL), ("undated", "x", 1, None)]
 
 
-@pytest.fixture(autouse=True)
-def every_table_counts_as_large(spark):
-    with configured(spark, {REWRITE_SETTING: "0"}):
-        yield
+def filled(warehouse, rows):
+    table = warehouse.table("vault", "sat")
+    table.create(rows.schema)
+    store_versions(table, rows, SatelliteRule("kh"))
+    return table
 
 
 @pytest.mark.parametrize("time_type", ["timestamp_ntz", "timestamp", "date"])
-def test_closed_rows_and_untouched_months_stay_in_their_files(spark, frame, warehouse, time_type):
+def test_only_the_month_with_a_close_is_rewritten(spark, frame, warehouse, time_type):
     target, batch = frame(SAT + time_type, *HISTORY), frame(SAT + time_type, *BATCH)
-    table = warehouse.table("vault", "sat")
-    table.create(target.schema)
-    store_versions(table, target, SatelliteRule("kh"))
+    table = filled(warehouse, target)
     files_before = set(table.read().inputFiles())
-    untouched = set(table.read_partitions(["closed", "current-2025-01-01"]).inputFiles())
 
     # Rows are found where they lie, even by a load that would have filed them elsewhere.
     other_conventions = SatelliteRule("kh", control=ControlColumns(load_time="loaded_at"))
     with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert store_versions(table, batch, other_conventions) == LoadCounts(inserted=3, closed=1)
-    assert files_before & set(table.read().inputFiles()) == untouched
+    (replaced,) = files_before - set(table.read().inputFiles())
+    assert "=1_2025-02/" in replaced
     assert bag(table.read()) == bag(load_satellite(target, batch, "kh"))
     assert store_versions(table, batch, SatelliteRule("kh")) == LoadCounts()
 
 
-def test_a_snapshot_reaches_every_month(frame, warehouse):
-    target, batch = frame(SAT + "timestamp_ntz", *HISTORY), frame(SAT + "timestamp_ntz", *BATCH)
-    table = warehouse.table("vault", "sat")
-    table.create(target.schema)
-    store_versions(table, target, SatelliteRule("kh"))
-    store_versions(table, batch, SatelliteRule("kh", snapshot=True))
+def test_an_unchanged_or_refused_batch_writes_no_file_and_new_keys_only_add_one(frame, warehouse):
+    table = filled(warehouse, frame(DATED, *HISTORY))
+    on_disk, in_use = data_files(table.folder.path), set(table.read().inputFiles())
+    assert store_versions(table, frame(DATED, *HISTORY[1:]), SatelliteRule("kh"), "night") == LoadCounts()
+    with pytest.raises(AmbiguousBatchError):
+        store_versions(table, frame(DATED, *BATCH, *BATCH), SatelliteRule("kh"))
+    assert data_files(table.folder.path) == on_disk
+
+    assert store_versions(table, frame(DATED, *BATCH[1:3]), SatelliteRule("kh")) == LoadCounts(inserted=1)
+    assert in_use < set(table.read().inputFiles()) and len(data_files(table.folder.path) - on_disk) == 1
+
+
+def test_payload_is_not_shuffled(frame, warehouse, monkeypatch):
+    table, plans = filled(warehouse, frame(DATED, *HISTORY)), []
+    monkeypatch.setattr(table, "replace_parts", lambda parts, rows, *_: plans.append(planned(rows)) or {})
+    store_versions(table, frame(DATED, *BATCH), SatelliteRule("kh"))
+    assert plans[0].count("BroadcastHashJoin") == plans[0].count("Join ") == 2 and "Window" not in plans[0]
+
+
+@pytest.mark.parametrize("broadcast_rows", ["1000", "0"])
+def test_a_snapshot_reaches_every_month(spark, frame, warehouse, broadcast_rows):
+    twins = [("mid", "y", 1, JANUARY), ("mid", "z", 1, MARCH), (None, None, 1, MARCH)]
+    target, batch = frame(DATED, *HISTORY, *twins), frame(DATED, *BATCH, *twins[2:] * 2)
+    table = filled(warehouse, target)
+    with configured(spark, {BROADCAST_SETTING: broadcast_rows}):
+        assert store_versions(table, batch, SatelliteRule("kh", snapshot=True)) == LoadCounts(inserted=6, closed=4)
     assert bag(table.read()) == bag(load_link_satellite(target, batch, "kh"))
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [(flows.vault_rerun, flows_sql.VAULT_RERUN), (streams.stream_satellite_load, streams_sql.STREAM_SATELLITE_LOAD)],
-    ids=["rerun", "stream"],
-)
-def test_jobs_that_load_a_satellite_repeatedly_are_unaffected(spark, dirty_dir, job, sql):
-    assert_matches_sql(job(spark, dirty_dir), dirty_dir, sql)
+def test_a_hub_load_never_opens_the_files_of_other_systems(spark, frame, dirty_dir, warehouse):
+    flows.hub_flow(spark, dirty_dir, warehouse.root.path)
+    hub = warehouse.table("vault_hubs", "hub_account")
+    foreign = [file for file in data_files(hub.folder.path) if not file.parent.name.endswith("=1")]
+    for file in foreign:
+        file.write_text("deliberately corrupt, made up for this test")
+    new_key = frame("kh_key string, ai_src_system int", ("new", 1)).to(hub.schema)
+    assert foreign and store_keys(hub, new_key, "kh_key", 1) == LoadCounts(inserted=1)

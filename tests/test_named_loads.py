@@ -4,10 +4,11 @@ from uuid import uuid4
 
 import pytest
 
-from strongroom import AmbiguousBatchError, Catalog, InvalidSpecError, TableStateError, load_table
+from strongroom import AmbiguousBatchError, Catalog, InvalidSpecError, load_satellite, load_table
 from strongroom.operators.satellites import SatelliteRule
-from strongroom.plans.loads import LoadCounts, store_versions
-from tests.support import bag
+from strongroom.plans.loads import LoadCounts, store_keys, store_versions
+from strongroom.sources.files import Folder
+from tests.support import bag, data_files
 
 HUB = "kh string, ai_src_system int, business_key string"
 SAT = "kh string, ah_checksum string, ai_current_flag int"
@@ -78,13 +79,78 @@ def test_a_load_that_cannot_run_leaves_the_target_alone(spark, frame, database,
     assert bag(spark.table(f"{database}.target")) == bag([("a", "x", 1)])
 
 
-def test_a_partitioned_satellite_is_turned_down_because_it_cannot_be_switched_at_once(frame, database, load):
-    frame(SAT, ("a", "x", 1)).write.partitionBy("ai_current_flag").saveAsTable(f"{database}.target")
+LAYOUTS = {
+    "partitioned": lambda writer: writer.partitionBy("month"),
+    "by flag too": lambda writer: writer.partitionBy("ai_current_flag", "month"),
+    "with buckets": lambda writer: writer.partitionBy("month").bucketBy(3, "kh"),
+    "only buckets": lambda writer: writer.bucketBy(3, "kh"),
+}
+MONTHLY = f"{SAT}, month string"
+STORED = [(key, "x", 1, month) for key, month in zip("abcde", ["jan", "it's 1/2", None, "calm", "may"], strict=True)]
+STAGED = [("a", "y", 1, "may"), ("b", "y", 1, "new"), ("c", "y", 1, "new"), ("d", "x", 1, "new")]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_satellite_keeps_its_layout_and_its_quiet_partitions(spark, frame, database, load, tmp_path, layout):
+    name = f"{database}.target"
+    LAYOUTS[layout](frame(MONTHLY, *STORED).write).saveAsTable(name)
+    frame(MONTHLY, *STAGED).write.saveAsTable(f"{database}.source")
+    columns = spark.catalog.listColumns(name)
+    calm = {file for file in spark.table(name).inputFiles() if "=calm" in file}
+
+    assert load(table_type="sat") == LoadCounts(inserted=3, closed=3)
+    assert bag(spark.table(name)) == bag(load_satellite(frame(MONTHLY, *STORED), frame(MONTHLY, *STAGED), "kh"))
+    assert spark.table(name).where("kh = 'b'").groupBy("kh").count().first()[1] == 2
+    assert spark.catalog.listColumns(name) == columns and calm <= set(spark.table(name).inputFiles())
+    assert len(spark.catalog.listTables(database)) == 2
+
+    on_disk = data_files(tmp_path)
+    assert load(table_type="sat") == LoadCounts()
+    assert data_files(tmp_path) == on_disk
+
+
+def test_a_stop_just_before_the_switch_shows_none_of_the_load(spark, frame, database, monkeypatch):
+    frame(MONTHLY, *STORED).write.partitionBy("month").saveAsTable(f"{database}.target")
+    table = Catalog(spark).table(database, "target")
+    add_partitions = table._add_partitions
+
+    def add_and_stop(partitions):
+        add_partitions(partitions)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(table, "_add_partitions", add_and_stop)
+        store_versions(table, frame(MONTHLY, *STAGED), SatelliteRule("kh"), "night")
+    assert bag(table.read()) == bag(STORED)
+    for _ in range(2):
+        assert store_versions(table, frame(MONTHLY, *STAGED), SatelliteRule("kh"), "night") == LoadCounts(3, 3)
+
+
+def test_a_satellite_that_cannot_be_switched_is_rejected_before_anything_is_written(frame, database, load):
+    frame(SAT, ("a", "x", 1)).write.format("json").saveAsTable(f"{database}.target")
     frame(SAT, ("a", "y", 1)).write.saveAsTable(f"{database}.source")
-    with pytest.raises(TableStateError, match="without partitions"):
+    with pytest.raises(InvalidSpecError, match="Parquet or ORC"):
         load(table_type="sat")
 
 
+@pytest.mark.parametrize("partition_by", [[], ["ai_src_system"]])
+def test_a_resumed_hub_load_inserts_nothing_twice(spark, frame, database, monkeypatch, partition_by):
+    frame(HUB, ("a", 1, "A")).write.partitionBy(partition_by).saveAsTable(f"{database}.target")
+    table, move = Catalog(spark).table(database, "target"), Folder.move_data_files
+    never_match = frame(HUB, (None, 1, "B"), (None, None, "C"))
+
+    def move_and_stop(*folders):
+        move(*folders)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "move_data_files", move_and_stop)
+        store_keys(table, never_match, "kh", 1, load_id="night")
+    for _ in range(2):
+        assert store_keys(table, never_match, "kh", 1, load_id="night") == LoadCounts(inserted=2)
+        assert bag(table.read().select("business_key")) == bag([("A",), ("B",), ("C",)])
+
+
 def test_a_satellite_recognises_its_last_load(spark, frame, database):
     frame(SAT, ("a", "x", 1)).write.saveAsTable(f"{database}.target")
     table, never_matches = Catalog(spark).table(database, "target"), frame(SAT, (None, "x", 1))

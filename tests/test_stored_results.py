@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from strongroom.jobs import flows, loading, maintenance, staging
+from strongroom.jobs import audits, backfills, flows, loading, maintenance, marts, staging
 from strongroom.jobs.wallet import ACCOUNT_PAYLOADS, LINKS, PARENT_HUBS, SATELLITES, Wallet
+from strongroom.operators.rows import stack
 from strongroom.sources.tables import StoredTable
 from tests.support import bag
 
@@ -22,6 +23,16 @@ def wallet(spark, dirty_dir):
     return Wallet(spark, dirty_dir)
 
 
+@pytest.fixture
+def shared(spark, dirty_dir, warehouse):
+    """The wallet as the jobs have left it."""
+    return Wallet(spark, dirty_dir, warehouse.root.path)
+
+
+def stacked(warehouse, dataset):
+    return stack({name: warehouse.read(dataset, name) for name in warehouse.names(dataset)}, "datastore")
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -37,19 +48,19 @@ def test_a_second_run_finds_nothing_left_to_do(run, job):
 
 
 @pytest.mark.parametrize("job", [maintenance.current_flag_repair, maintenance.satellite_compaction])
-def test_repairs_keep_schema_and_payload_and_find_nothing_the_second_time(run, wallet, warehouse, job):
+def test_repairs_keep_schema_and_payload_and_find_nothing_the_second_time(run, wallet, shared, job):
     run(job)
-    stored = warehouse.read("vault", "vault_sats")
+    stored = shared.table("vault_sats")
     assert stored.dtypes == wallet.table("vault_sats").dtypes
     assert bag(stored.drop("ai_current_flag")) < bag(wallet.table("vault_sats").drop("ai_current_flag"))
     run(job)
-    assert bag(warehouse.read("vault", "vault_sats")) == bag(stored)
+    assert bag(shared.table("vault_sats")) == bag(stored)
 
 
 @pytest.mark.parametrize(
     ("job", "side_table"), [(maintenance.load_rollback, "rolled_back"), (maintenance.history_archive, "archive")]
 )
-def test_stops_and_repeats_neither_lose_nor_double_moved_rows(run, wallet, warehouse, monkeypatch, job, side_table):
+def test_stops_and_repeats_neither_lose_nor_double_moved_rows(run, wallet, shared, monkeypatch, job, side_table):
     def stop(*args):
         raise KeyboardInterrupt
 
@@ -59,7 +70,8 @@ def test_stops_and_repeats_neither_lose_nor_double_moved_rows(run, wallet, wareh
     run(job)
     run(job)
 
-    kept, moved = (warehouse.read(dataset, "vault_sats").drop("ai_current_flag") for dataset in ("vault", side_table))
+    kept = shared.table("vault_sats").drop("ai_current_flag")
+    moved = stacked(shared.warehouse, side_table).to(kept.schema)
     assert bag(moved)
     assert bag(kept) + bag(moved) == bag(wallet.table("vault_sats").drop("ai_current_flag"))
 
@@ -70,7 +82,7 @@ def test_erased_values_are_in_no_file_of_the_warehouse(spark, run, warehouse):
     assert warehouse.read("erasure", "erased_keys").agg(F.sum("erased_rows")).first()[0] == len(keys) > 0
 
     for name in maintenance.PERSONAL_SATELLITES:
-        files = map(str, Path(warehouse.table("vault", name).folder.path).rglob("*.parquet"))
+        files = map(str, Path(warehouse.table("vault_sats", name).folder.path).rglob("*.parquet"))
         on_disk = spark.read.parquet(*files).where(F.col("kh_key").isin(keys))
         assert on_disk.dropna(how="all", subset=list(ACCOUNT_PAYLOADS[name])).isEmpty()
 
@@ -86,7 +98,8 @@ def test_held_links_are_loaded_once_their_parents_arrive(spark, run, dirty_dir,
     outcomes = dict(run(loading.link_load_parent_check).groupBy("outcome").count().collect())
     held = warehouse.read("held", "lnk_payment")
     assert held.count() == outcomes["held"]
-    assert warehouse.read("vault", "lnk_payment").count() == wallet.vault("lnk_payment").count() + outcomes["inserted"]
+    link = warehouse.read("vault_links", "lnk_payment")
+    assert link.count() == wallet.vault("lnk_payment").count() + outcomes["inserted"]
 
     next_day = shutil.copytree(dirty_dir, tmp_path / "next day", ignore=shutil.ignore_patterns("staged_*"))
     wallet.table("staged_links").limit(0).write.parquet(str(next_day / "staged_links.parquet"))
@@ -111,7 +124,7 @@ def test_landing_stores_payloads_and_quarantines_rows_without_a_number(run, wall
     assert bag(warehouse.read("quarantine", "landed_transactions")) == bag(landed.where("transaction_no IS NULL"))
     for name in ("sat_transaction", "sat_payment"):
         columns = ["record_id", *SATELLITES[name].payload]
-        inserted = set(warehouse.read("vault", name).dropna(subset="run_id").select(*columns).collect())
+        inserted = set(warehouse.read("vault_sats", name).dropna(subset="stored_at").select(*columns).collect())
         assert inserted and inserted <= set(landed.select(*columns).collect())
     assert run(staging.transactions_landing_to_vault).where("is_new").isEmpty()
 
@@ -119,4 +132,66 @@ def test_landing_stores_payloads_and_quarantines_rows_without_a_number(run, wall
 def test_a_vault_load_under_the_same_run_id_only_repeats_its_report(spark, dirty_dir, warehouse):
     first = bag(flows.vault_load(spark, dirty_dir, warehouse.root.path, run_id="night"))
     assert bag(flows.vault_load(spark, dirty_dir, warehouse.root.path, run_id="night")) == first
-    assert warehouse.columns("vault_sats", "sat_account_card")[-2:] == ["card_kind", "card_last4"]
+    assert warehouse.columns("vault_sats", "sat_account_card")[-3:] == ["card_kind", "card_last4", "stored_at"]
+
+
+def test_each_job_on_a_warehouse_sees_the_last_and_no_live_table_keeps_an_erased_value(spark, sample_dir, warehouse):
+    def run(job):
+        return job(spark, data_dir, warehouse.root.path)
+
+    data_dir = str(sample_dir / "sf0.01")
+    wallet, shared = Wallet(spark, data_dir), Wallet(spark, data_dir, warehouse.root.path)
+    name, columns = "sat_account_personal", list(ACCOUNT_PAYLOADS["sat_account_personal"])
+    report = run(flows.vault_load)
+    inserted = report.where(F.col("tgt_datastore_nm") == name).first().inserted
+    assert inserted and shared.vault(name).count() == wallet.vault(name).count() + inserted
+    assert bag(shared.warehouse.read("reports", "loads").drop("stored_at")) == bag(report.select(report.columns[:6]))
+
+    assert bag(run(audits.current_flag_audit))
+    run(maintenance.current_flag_repair)
+    assert run(audits.current_flag_audit).isEmpty()
+
+    run(backfills.satellite_backfill)
+    is_erased = F.col("kh_key").isin([row.kh_key for row in run(maintenance.account_erasure).where("erased").collect()])
+    for rows in (shared.vault(name), shared.warehouse.read("backfill", name), run(marts.account_current_dimension)):
+        described = rows.dropna(how="all", subset=[column for column in columns if column in rows.columns])
+        assert bag(rows.where(is_erased)) and bag(described) and described.where(is_erased).isEmpty()
+
+
+@pytest.mark.parametrize(("job", "loads"), [(flows.link_flow, 2), (loading.partitioned_satellite_load, 4)])
+def test_loads_leave_a_report(run, warehouse, job, loads):
+    run(job)
+    assert warehouse.read("reports", "loads").dropna(subset="modified").count() == loads
+
+
+def test_a_refusal_is_reported_and_leaves_the_satellite_as_it_was(spark, dirty_dir, wallet, tmp_path, caplog):
+    doubled = shutil.copytree(dirty_dir, tmp_path / "doubled", ignore=shutil.ignore_patterns("staged_sats*"))
+    changes = wallet.table("vault_sats").withColumn("ah_checksum", F.lit("changed"))
+    changes.union(changes).write.parquet(str(doubled / "staged_sats.parquet"))
+    assert bag(loading.satellite_load(spark, str(doubled))) == bag(wallet.vault("sat_account_financial"))
+    assert "sat_account_financial was refused" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("job", "dataset", "payloads", "origin"),
+    [
+        (staging.stage_account_satellites, "staging", ACCOUNT_PAYLOADS, "landed_accounts"),
+        (backfills.satellite_backfill, "backfill", ACCOUNT_PAYLOADS, "landed_accounts"),
+        (maintenance.satellite_split, "split", maintenance.TRANSACTION_SPLIT, "vault_sats"),
+    ],
+)
+def test_each_stored_satellite_has_its_own_payload_and_no_other(run, wallet, warehouse, job, dataset, payloads, origin):
+    run(job)
+    for name, payload in payloads.items():
+        stored = warehouse.read(dataset, name)
+        assert {column for other in payloads.values() for column in other} & set(stored.columns) == set(payload)
+        kept, offered = (set(bag(rows.select("record_id", *payload))) for rows in (stored, wallet.table(origin)))
+        assert kept and kept <= offered
+
+
+def test_the_later_records_of_a_duplicate_key_are_in_the_side_table(run, wallet, warehouse):
+    def records(rows):
+        return set(bag(rows.select("datastore", "record_id")))
+
+    kept, moved = records(run(maintenance.duplicate_key_repair)), records(stacked(warehouse, "duplicates"))
+    assert moved and kept.isdisjoint(moved) and kept | moved == records(wallet.families("hub", "link"))

@@ -7,9 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from strongroom.jobs import live, streams_sql
 from strongroom.jobs.wallet import SCHEMAS, Wallet
+from strongroom.operators.rows import stack
 from strongroom.sources.files import Folder
 from strongroom.streaming.batches import read_inbox
-from tests.support import assert_matches_sql, bag, run_sql
+from tests.support import assert_matches_sql, bag, data_files, run_sql
 
 LOADS = [
     (live.hubs, "landed_transactions", "record_id", streams_sql.STREAM_HUB_LOAD),
@@ -25,7 +26,8 @@ class Stopped(BaseException):
 
 
 def assert_loaded(load, build, data_dir, sql):
-    rows = load.table.added_since(1) if build in (live.hubs, live.payment_link) else load.table.read()
+    since = 1 if build in (live.hubs, live.payment_link) else 0
+    rows = stack({name: table.added_since(since) for name, table in load.tables.items()}, "datastore")
     assert_matches_sql(rows.select(*run_sql(data_dir, sql)[0]), data_dir, sql)
 
 
@@ -97,3 +99,29 @@ def test_stale_changes_go_to_the_side_table(spark, dirty_dir):
     changes = set(landed.select("record_id", "transaction_no", "changed_ts").dropna().collect())
     stale = [(n,) for n, key, at in changes if any(k == key and m < n and t > at for m, k, t in changes)]
     assert stale and bag(wallet.warehouse.read("stale", "sat_transaction").select("record_id")) == bag(stale)
+
+
+def test_copies_that_a_batch_boundary_parts_count_once_and_replaced_files_go(spark, dirty_dir):
+    whole, parted = Wallet(spark, dirty_dir), Wallet(spark, dirty_dir)
+    landed = whole.table("landed_transactions")
+    load = live.transaction_satellite(whole)
+    load.apply(load.prepare(landed), "all")
+    stale = whole.warehouse.read("stale", "sat_transaction")
+
+    load, boundary = live.transaction_satellite(parted), sorted(stale.collect())[3].record_id
+    for side in ("<=", ">="):
+        load.apply(load.prepare(landed.where(f"record_id {side} {boundary}")), side)
+    assert bag(parted.warehouse.read("stale", "sat_transaction")) == bag(stale)
+    assert_loaded(load, live.transaction_satellite, dirty_dir, streams_sql.STREAM_SATELLITE_LOAD)
+    assert len(data_files(load.table.folder.path)) == len(load.table.read().inputFiles())
+
+
+def test_a_snapshot_in_two_batches_equals_the_whole_one_and_an_older_one_is_kept_aside(spark, dirty_dir):
+    wallet = Wallet(spark, dirty_dir)
+    landed, load = wallet.table("landed_mandates"), live.mandate_satellite(wallet)
+    early = "snapshot_date < '2025-03-23' OR record_id % 3 = 0"
+    older = landed.where("snapshot_date = '2025-03-09'").dropna().limit(1)
+    for number, batch in enumerate([landed.where(early), landed.where(f"NOT ({early})"), older, older]):
+        load.apply(load.prepare(batch), str(number))
+    assert_loaded(load, live.mandate_satellite, dirty_dir, streams_sql.STREAM_LINK_SATELLITE_LOAD)
+    assert bag(wallet.warehouse.read("stale", "sat_mandate").select("record_id")) == bag(older.select("record_id"))

@@ -11,6 +11,7 @@ from strongroom import SchemaMismatchError, StrongroomError, TableStateError
 from strongroom.plans.loads import store_keys
 from strongroom.sources.files import Folder
 from strongroom.sources.scratch import Checkpoint, scratch_folder, scratch_scope
+from strongroom.sources.tables import PART
 from tests.support import bag
 
 ROWS = "id int, open boolean"
@@ -51,16 +52,38 @@ def test_a_load_id_is_applied_once(reopen, frame):
     assert ids(reopen().added_since(1)) == [2, 3]
 
 
-def test_only_the_named_partitions_and_unfiled_rows_are_replaced(reopen, frame):
-    by = F.col("open").cast("string")
-    reopen().replace_partitions([], frame(ROWS, (2, False), (3, True)), by)
-    reopen().append(frame(ROWS, (4, False)))
-    assert reopen().partitions == {"true", "false"}
-    assert ids(reopen().read_partitions(["true"])) == [3, 4]
+def test_a_load_id_is_known_however_many_loads_follow(reopen, frame):
+    table = reopen()
+    table.append(frame(ROWS, (2, True)), "first", lambda: {"inserted": 1})
+    for number in range(1001):
+        table.replace_parts([], None, f"later {number}")
+    assert reopen().append(frame(ROWS, (2, True)), "first") == {"inserted": 1}
+    assert ids(reopen().read()) == [1, 2]
+
+
+def test_a_load_that_stopped_before_its_commit_is_not_mistaken_for_the_next_one(reopen, frame, monkeypatch):
+    create = Folder.create_text
+
+    def stop_at_the_commit(folder, name, text):
+        if name.endswith(".json"):
+            raise ConnectionError
+        create(folder, name, text)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "create_text", stop_at_the_commit)
+        reopen().append(frame(ROWS, (2, True)), "night")
+    reopen().append(frame(ROWS, (3, True)), "morning")
+    assert reopen().receipt("night") is None
 
-    reopen().replace_partitions(["true"], frame(ROWS, (5, False)), by)
-    assert (reopen().partitions, ids(reopen().read())) == ({"false"}, [2, 5])
-    assert ids(reopen().folder.spark.read.parquet(*reopen().purge())) == [1, 3, 4]
+
+def test_only_the_named_parts_are_replaced(reopen, frame):
+    reopen().partitioned_by(["id"]).append(frame(ROWS, (1, False), (12, True), (None, True)))
+    found = {row.open: row[PART] for row in reopen().read_where("id", 1).collect()}
+    assert len(found) == 2 and not any("=12/" in file for file in reopen().read_where("id", 1).inputFiles())
+
+    reopen().replace_parts([found[False]], frame(ROWS, (5, False)))
+    assert bag(reopen().read()) == bag([(1, True), (12, True), (None, True), (5, False)])
+    assert bag(reopen().folder.spark.read.parquet(*reopen().purge())) == bag([(1, False)])
 
 
 def test_a_failing_task_leaves_the_table_as_it_was(spark, reopen):
@@ -128,13 +151,12 @@ def test_purge_removes_only_what_the_same_object_wrote(reopen, frame):
     assert ids(reopen().read()) == [3]
 
 
-def test_existing_files_are_adopted_in_place_and_left_alone(spark, warehouse, frame, tmp_path):
-    frame(ROWS, (1, True)).write.parquet(str(tmp_path / "existing"))
-    table = warehouse.table("vault", "adopted")
-    table.create(frame(ROWS).schema, [Folder(spark, str(tmp_path / "existing"))])
-    table.replace(table.read().union(frame(ROWS, (2, True))))
-    table.purge()
-    assert (ids(table.read()), ids(spark.read.parquet(str(tmp_path / "existing")))) == ([1, 2], [1])
+def test_redefining_changes_rows_and_schema_together_or_not_at_all(reopen):
+    with pytest.raises(Exception, match="made-up failure"):
+        reopen().redefine(reopen().read().withColumn("why", F.raise_error("made-up failure").cast("string")))
+    assert bag(reopen().read()) == bag([(1, True)])
+    reopen().redefine(reopen().read().withColumn("why", F.lit("because")))
+    assert bag(reopen().read()) == bag([(1, True, "because")])
 
 
 @pytest.mark.parametrize("name", ["..", "../../out", "", "a b*[c]%20", "ñ:🙂"])
