@@ -198,32 +198,32 @@ class _Wallet:
 
     def specs(self) -> list[dict]:
         specs = [
-            _spec("hub", "hubs", "hub_account", "hub", 1),
-            _spec("hub", "hubs", "hub_merchant", "HUB", 2),
-            _spec("hub", "hubs", "hub_account", "sat", 2, src_datastore_nm="hub_merchant"),
-            _spec("hub", "hubs", "hub_account", None, 1, project=None),
-            _spec("hub", "hubs", 'odd, "name"/..\n ', "hub", 1, src_datastore_nm="hub_provider"),
-            _spec("hub", "hubs", "", "hub", 1, src_datastore_nm="hub_provider"),
-            _spec("hub", "hubs", "hub_provider", "hub", None),
-            _spec("lnk", "links", "lnk_payment", "lnk", 1),
-            _spec("lnk", "links", "lnk_same_account", "Same_As_Lnk", 1),
-            _spec("sat", "sats", "sat_merchant", "sat"),
-            _spec("sat", "sats", "sat_account_card", "sat_subseq"),
-            _spec("sat", "sats", "sat_mandate", "SAT_LNK"),
-            _spec("sat", "sats", "sat_provider", "sat_lnk", src_datastore_nm="sat_payment"),
-            _spec("more/loads", "sats", "sat_transaction", "sat"),
-            _spec("draft", "sats", "sat_mandate", "sat"),
-            _spec("draft", "sats", "sat_a", " sat"),
-            _spec("draft", "sats", "sat_b", "hub", 1),
-            _spec("draft", "hubs", "hub_c", "hub", 1, src_dataset_nm="vault_hubs"),
-            _spec("draft", "hubs", "hub_d", "hub", 1, src_dataset_nm="staged_links"),
-            _spec("draft", "hubs", "hub_e", "hub", 1, tgt_datastore_hashkey_nm="KH_KEY"),
-            _spec("draft", "hubs", None, "hub", 1),
+            load_spec("hub", "hubs", "hub_account", "hub", 1),
+            load_spec("hub", "hubs", "hub_merchant", "HUB", 2),
+            load_spec("hub", "hubs", "hub_account", "sat", 2, src_datastore_nm="hub_merchant"),
+            load_spec("hub", "hubs", "hub_account", None, 1, project=None),
+            load_spec("hub", "hubs", 'odd, "name"/..\n ', "hub", 1, src_datastore_nm="hub_provider"),
+            load_spec("hub", "hubs", "", "hub", 1, src_datastore_nm="hub_provider"),
+            load_spec("hub", "hubs", "hub_provider", "hub", None),
+            load_spec("lnk", "links", "lnk_payment", "lnk", 1),
+            load_spec("lnk", "links", "lnk_same_account", "Same_As_Lnk", 1),
+            load_spec("sat", "sats", "sat_merchant", "sat"),
+            load_spec("sat", "sats", "sat_account_card", "sat_subseq"),
+            load_spec("sat", "sats", "sat_mandate", "SAT_LNK"),
+            load_spec("sat", "sats", "sat_provider", "sat_lnk", src_datastore_nm="sat_payment"),
+            load_spec("more/loads", "sats", "sat_transaction", "sat"),
+            load_spec("draft", "sats", "sat_mandate", "sat"),
+            load_spec("draft", "sats", "sat_a", " sat"),
+            load_spec("draft", "sats", "sat_b", "hub", 1),
+            load_spec("draft", "hubs", "hub_c", "hub", 1, src_dataset_nm="vault_hubs"),
+            load_spec("draft", "hubs", "hub_d", "hub", 1, src_dataset_nm="staged_links"),
+            load_spec("draft", "hubs", "hub_e", "hub", 1, tgt_datastore_hashkey_nm="KH_KEY"),
+            load_spec("draft", "hubs", None, "hub", 1),
         ]
         return self.random.sample([spec | {"spec_id": 10 * number} for number, spec in enumerate(specs)], len(specs))
 
 
-def _spec(flow: str, family: str, name: str | None, table_type: str | None, system: int | None = None, **changes):
+def load_spec(flow: str, family: str, name: str | None, table_type: str | None, system: int | None = None, **changes):
     return {
         "flow": flow,
         "project": "any project",
