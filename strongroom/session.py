@@ -17,6 +17,7 @@ Result = TypeVar("Result")
 PARALLEL_JOBS = 8
 
 _FEW_FILES = 64
+_WORTH_LISTING_BYTES = 1 << 30
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -66,6 +67,8 @@ def input_rows(rows: DataFrame) -> float:
         if (most := scan.maxRows()).isDefined():
             total += most.get()
         elif scan.nodeName() == "LogicalRelation" and scan.relation().toString() == "parquet":
+            if scan.relation().sizeInBytes() > _WORTH_LISTING_BYTES:
+                return math.inf
             files = scan.relation().inputFiles()
             total += sum(_rows_in(rows.sparkSession, file) for file in files) if len(files) <= _FEW_FILES else math.inf
         else:
