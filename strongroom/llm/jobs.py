@@ -117,7 +117,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The bucket, batch and slot of every token sequence of every document."""
     tokenizer = BytePairTokenizer(spark, vocabulary_path(BYTE_PAIR_FILE, tokenizer_dir))
-    return plan_batches(read_table(spark, data_dir, "documents"), tokenizer)
+    return plan_batches(read_table(spark, data_dir, "documents"), tokenizer).drop("source_row")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -50,13 +50,14 @@ def plan_batches(
     a bucket, sequences are mixed by ``seed``, and every batch but the last holds as many as fit ``token_budget``.
 
     A long text becomes several sequences of up to ``max_length`` tokens and loses none. A null or empty text is one
-    end-of-text token. Null and repeated ids are packed like any others. Only ``doc_id`` and ``text`` are read, and
-    an empty table gives no batches.
+    end-of-text token. Null ids and repeated rows are packed like any others, and ``source_row`` tells repeats apart.
+    Only ``doc_id`` and ``text`` are read, and an empty table gives no batches.
     """
     if buckets < 1 or not 1 <= max_length <= token_budget:
         raise ValueError("packing needs a bucket, and a token budget that holds the longest sequence")
     text = text_or_empty()
-    counted = stored(docs.select("doc_id", F.xxhash64(text).alias("text_hash"), tokenizer.count(text).alias("total")))
+    origin = ["doc_id", F.xxhash64(text).alias("text_hash"), F.monotonically_increasing_id().alias("source_row")]
+    counted = stored(docs.select(*origin, tokenizer.count(text).alias("total")))
     starts = F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(max_length).cast("long"))
     sequences = (
         counted.rows.withColumn("token_start", F.explode(starts))
@@ -92,12 +93,12 @@ def plan_batches(
 def fill_batches(plan: DataFrame, docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     """Add to a plan of ``docs`` each sequence's ``input_ids``, padded to its bucket's length with end-of-text ids.
 
-    Texts are smaller than their tokens, so they are shuffled first and then tokenized, once each.
+    Texts are smaller than their tokens, so they are shuffled first and then tokenized, once per source row.
     """
     text = text_or_empty()
     document = F.struct("doc_id", F.xxhash64(text).alias("text_hash"))
     texts = docs.select(document.alias("document"), text.alias("text")).dropDuplicates(["document"])
-    places = plan.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(
+    places = plan.groupBy(F.struct("doc_id", "text_hash").alias("document"), "source_row").agg(
         F.collect_list(F.struct(*plan.columns)).alias("sequences")
     )
     tokens = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens"))
