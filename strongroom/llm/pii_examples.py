@@ -48,24 +48,22 @@ _HARMLESS = (
 _DOMAINS = ("com", "net", "org", "edu", "info", "de", "fr", "es", "co.uk")
 _FRAMES = ("{} ", "{} ", "{}. ", "{}, ", "{}\n", '"{}" ', "<{}> ", "{}; ")
 _STAND_IN_WORDS = ["lorem", "ipsum", "dolor", "sit", "amet", "consectetur"]
-_PASSAGES = 500
-_PASSAGE_WORDS = 40
 
 
-def planted_examples(docs: DataFrame, examples: int = 8000) -> DataFrame:
+def planted_examples(docs: DataFrame, examples: int = 8000, documents: int = 500, words_each: int = 40) -> DataFrame:
     """Short texts with their true ``spans``. About half hold an invented personal value, the others a look-alike.
 
-    The words around a value come from a sample of 500 documents. Only plain words are taken, so none of the
-    documents' own personal data gets in unlabelled. The result depends on the documents but not on their order.
+    The words around the values are ``words_each`` from a sample of ``documents``. Only plain words are taken, so
+    none of the documents' own addresses and numbers gets in unlabelled. The order of the rows plays no part.
     """
     spark = docs.sparkSession
     prepare_executors(spark)
-    chosen = hash_sample(docs.select("doc_id").dropna(), "doc_id", _PASSAGES)
+    chosen = hash_sample(docs.select("doc_id").dropna(), "doc_id", documents)
     words = F.regexp_extract_all(text_or_empty(), F.lit(r"(?<!\S)\p{L}{3,20}(?!\S)"), 0)
     passages = (
         docs.join(F.broadcast(chosen), "doc_id", "left_semi")
         .groupBy("doc_id")
-        .agg(F.max(F.slice(words, 1, _PASSAGE_WORDS)).alias("words"))
+        .agg(F.max(F.slice(words, 1, words_each)).alias("words"))
     )
     contexts = sorted(row.words for row in passages.collect() if row.words) or [_STAND_IN_WORDS]
 
