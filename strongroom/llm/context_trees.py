@@ -15,7 +15,7 @@ from strongroom.llm.tasks import offsets_of
 
 MAX_ORDER = 6
 
-_WINDOW_BYTES = 4 << 20
+_WINDOW_BYTES = 3 << 20
 
 
 def byte_runs(texts: Sequence[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

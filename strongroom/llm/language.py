@@ -16,7 +16,6 @@ from strongroom.llm.tasks import chunks, prepare_executors
 
 UNDETERMINED = "und"
 
-_CHUNK_BYTES = 4 << 20
 # Turns the ASCII characters that are not letters into spaces. Digits and symbols say nothing about a language.
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
@@ -34,7 +33,7 @@ def fit_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 2_000_0
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch["lang"].unique():
-                for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], language)), _CHUNK_BYTES):
+                for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], language))):
                     for runs, _ in byte_runs(_normalized(texts), order):
                         seen, counts = pc.value_counts(runs).flatten()
                         yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "run": seen, "count": counts})
@@ -106,7 +105,7 @@ def _prediction(docs: DataFrame, model: Mapping[str, ContextTree]) -> Column:
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for chunk in chunks(batch, _CHUNK_BYTES):
+            for chunk in chunks(batch):
                 texts = _normalized(chunk)
                 sizes, bits = np.array([len(text) for text in texts]), _code_lengths(texts, trees.value)
                 unknown = (sizes == 0) | (not trees.value)

@@ -17,11 +17,20 @@ from strongroom.sources.scratch import scratch_folder
 
 CHUNK_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 _applications_served: set[str] = set()
 
 
 def prepare_executors(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so that they need not have it installed."""
+    """Send this package to the executors, once per application, so that they need not have it installed.
+
+    Unless the session has chosen a size, this also makes its Arrow batches small. Spark's default lets a batch of
+    documents and the copies made of it take hundreds of megabytes outside the heap, in every task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     context = spark.sparkContext
     if context.applicationId in _applications_served:
         return
