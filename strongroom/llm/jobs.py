@@ -86,10 +86,11 @@ def pii_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    """Every document's SentencePiece ids, and whether they decode to a text with the same hash as its own."""
     model = PieceModel.load(vocabulary_path(PIECE_MODEL_FILE, tokenizer_dir))
-    encoded = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    round_trip = decode_pieces(F.col("ids"), model).eqNullSafe(F.col("text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    encoded = encode_pieces(docs, model)
+    round_trip = F.xxhash64(decode_pieces(F.col("ids"), model)) == F.col("text_hash")
     n_tokens = F.zeroifnull(F.array_size("ids")).cast("long")
     return encoded.select("doc_id", n_tokens.alias("n_tokens"), "ids", round_trip.alias("round_trip"))
 

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.piece_model import ID_BITS, START_SHIFT, TOKEN, PieceModel
 
-# The state holds the best path to each end so far, the latest first. The edge of a single character opens
-# an end, and the longer edges that follow compete with it.
+# Every end has one edge of a single character, which comes first, so those mark where the edges of each end begin.
+_EDGES_BY_END = """
+transform(array(filter(sequence(1, size(edges) + 1), n -> n > size(edges) OR edges[n - 1].length = 1)), firsts ->
+    transform(sequence(1, size(firsts) - 1), n -> slice(edges, firsts[n - 1], firsts[n] - firsts[n - 1])))[0]
+"""
+# The state holds the best path to each end so far.
 _VITERBI = """
-aggregate(edges, array({empty}), (best, edge) ->
-    IF(edge.length = 1,
-        array_prepend(best, {opened}),
-        array_prepend(slice(best, 2, {longest}), least(best[0], {contender}))),
-    best -> best[0])
+aggregate({edges_by_end}, array({empty}),
+    (best, arriving) -> array_append(best, array_min(transform(arriving, edge -> {extended}))),
+    best -> element_at(best, -1))
 """
 
 
@@ -56,15 +58,11 @@ def _best_path(model: PieceModel) -> Column:
     def placed(keys: str) -> str:
         return f"transform({keys}, key -> key + shiftleft(bigint(edge.end - edge.length), {START_SHIFT}))"
 
-    def summed(path: str, keys: str) -> str:
-        tokens = placed(f"slice({keys}, 2, size({keys}))")
-        return f"concat(array({path}[0] + {keys}[0]), slice({path}, 2, size({path})), {tokens})"
-
-    character = f"coalesce(edge.keys, {as_bytes})"
+    path, keys = "best[edge.end - edge.length]", f"coalesce(edge.keys, {as_bytes})"
     if model.is_bpe:
         # Inside a lambda, Spark flattens two arrays much faster than it concatenates them.
-        empty, opened = "cast(array() AS array<bigint>)", f"flatten(array(best[0], {placed(character)}))"
-        contender = f"sort_array(flatten(array(best[edge.length], {placed('edge.keys')})))"
+        empty, extended = "cast(array() AS array<bigint>)", f"sort_array(flatten(array({path}, {placed(keys)})))"
     else:
-        empty, opened, contender = "array(0L)", summed("best[0]", character), summed("best[edge.length]", "edge.keys")
-    return F.expr(_VITERBI.format(empty=empty, opened=opened, contender=contender, longest=model.longest_piece))
+        tokens = placed(f"slice({keys}, 2, size({keys}))")
+        empty, extended = "array(0L)", f"concat(array({path}[0] + {keys}[0]), slice({path}, 2, size({path})), {tokens})"
+    return F.expr(_VITERBI.format(edges_by_end=_EDGES_BY_END, empty=empty, extended=extended))

@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole corpora.
 
 Texts are cut into words wherever no piece can span the cut, and each distinct word goes through the lattice once.
-The ids of a bounded number of frequent words are broadcast. The other words fetch theirs with a join, in which no
-key can be hot, because it would then be frequent.
+The ids of frequent words are broadcast, and a text travels as their ranks, which take a third of its bytes. The rare
+words fetch their ids with a join.
 """
 
 from __future__ import annotations
@@ -22,45 +22,47 @@ from strongroom.llm.frames import most_frequent, setting, spare_name, stored, te
 from strongroom.llm.lattice import segment_words
 from strongroom.llm.piece_model import LONGEST_WORD, PieceModel
 from strongroom.llm.tasks import chunks, offsets_of, prepare_executors
+from strongroom.sources.scratch import Checkpoint
 
 _GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 _WORDS_PER_TASK = 10_000
 _LOOKUP_BYTES = 12 << 20
+# A rank is written in up to three digits of seven bits.
+_RANK_SHIFTS = (0, 7, 14)
+_ID_LISTS = pa.list_(pa.int32())
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_words: int = 1_000_000) -> DataFrame:
-    """Add the ``ids`` that SentencePiece gives each ``text``. ``broadcast_words`` changes the plan, not the result.
+    """Replace ``text`` with the ``ids`` that SentencePiece gives it. ``broadcast_words`` changes only the plan.
 
     A null text has null ids and an empty text has none. Texts of any length are encoded whole; a run of over 255
     bytes that cannot be cut anywhere, on which the fold would take quadratic time, goes to the SentencePiece library.
-    Every row is kept, including those with a null or repeated ``doc_id``. An input column ``ids`` is replaced.
-    Among unigram paths of equal cost, the lowest ids win. An empty table stays empty.
+    Every row is kept with its other columns, repeated rows too, but an input column ``ids`` is replaced. Among
+    unigram paths of equal cost, the lowest ids win. An empty table stays empty.
     """
+    if broadcast_words >= 128 << _RANK_SHIFTS[-1]:
+        raise ValueError("at most two million words can be broadcast")
     spark, breaks = docs.sparkSession, model.word_breaks()
     prepare_executors(spark)
     text = F.replace(text_or_empty(), F.lit("▁"), F.lit(" "))
     if model.adds_space:
         text = F.when(F.col("text") != "", F.concat(F.lit(" "), text)).otherwise("")
 
-    counts = stored(_word_counts(docs.select(text), breaks))
-    tasks = max(math.ceil(counts.measures["count"] / _WORDS_PER_TASK), spark.sparkContext.defaultParallelism)
-    words = most_frequent(counts.rows, broadcast_words).select("word", "frequent").repartition(tasks, "word")
-    # A task has so few words that it can group their edges in memory, instead of sorting them twice.
-    with setting(spark, _GROUPS_IN_MEMORY, str(2 * _WORDS_PER_TASK)):
-        lexicon = stored(segment_words(words, model))
-    counts.release()
-    frequent = spark.sparkContext.broadcast(lexicon.rows.where("frequent").drop("frequent").toArrow().combine_chunks())
-
-    key, rare_ids = spare_name(), spare_name()
-    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    wanted = keyed.select(key, F.posexplode_outer(_rare_words(text, breaks, frequent)).alias("place", "word"))
-    in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
-    fetched = wanted.join(lexicon.rows.where(~F.col("frequent")), "word").groupBy(key).agg(in_order.alias(rare_ids))
-    answers = stored(fetched).rows
+    lexicon = _lexicon(docs.select(text), model, broadcast_words)
+    by_rank = lexicon.rows.where("frequent").toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    words, word_ids = (spark.sparkContext.broadcast(by_rank[name].combine_chunks()) for name in ("word", "ids"))
+
+    row, ranked, rare_ids = spare_name(), spare_name(), spare_name()
+    as_ranks = F.when(F.col("text").isNotNull(), _ranked(text, breaks, words))
+    rows = stored(docs.withColumns({ranked: as_ranks, row: F.monotonically_increasing_id()}).drop("text")).rows
+    wanted = rows.select(row, F.posexplode(F.col(ranked).rare).alias("place", "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
+    fetched = wanted.join(lexicon.rows.where(~F.col("frequent")), "word").repartition(row)
+    answers = stored(fetched.groupBy(row).agg(in_order.alias(rare_ids))).rows
     lexicon.release()
 
-    ids = F.when(F.col("text").isNotNull(), _assembled(text, F.col(rare_ids), model, frequent))
-    return keyed.join(answers, key, "left").withColumn("ids", ids).drop(key, rare_ids)
+    ids = _assembled(F.col(ranked).ranks, F.col(rare_ids), word_ids)
+    return rows.join(answers, row, "left").withColumn("ids", ids).drop(row, ranked, rare_ids)
 
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:
@@ -74,14 +76,38 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
     return F.regexp_replace(text, r"\A ", "") if model.adds_space else text
 
 
+def _lexicon(texts: DataFrame, model: PieceModel, broadcast_words: int) -> Checkpoint:
+    """Every distinct ``word`` with its ``count``, its ``ids``, and whether it is ``frequent`` enough to broadcast."""
+    spark, for_fragments = texts.sparkSession, model.for_fragments
+    workers = spark.sparkContext.defaultParallelism
+    counts = stored(_word_counts(texts, model.word_breaks()))
+    fits = F.octet_length("word") <= LONGEST_WORD
+    # A word that occurs less often than there are workers costs more to broadcast than to fetch.
+    words = most_frequent(counts.rows.where(fits), broadcast_words)
+    words = words.withColumn("frequent", F.col("frequent") & (F.col("count") > workers))
+    tasks = max(math.ceil(counts.measures["count"] / _WORDS_PER_TASK), workers)
+
+    @F.arrow_udf("array<int>")
+    def run_ids(runs: pa.Array) -> pa.Array:
+        library = SentencePieceProcessor(model_proto=for_fragments)
+        return pa.array(library.encode(runs.to_pylist(), num_threads=1), _ID_LISTS)
+
+    long_runs = counts.rows.where(~fits).withColumns({"frequent": F.lit(False), "ids": run_ids("word")})
+    # A task has so few words that it can group their edges in memory, instead of sorting them twice.
+    with setting(spark, _GROUPS_IN_MEMORY, str(2 * _WORDS_PER_TASK)):
+        lexicon = stored(segment_words(words.repartition(tasks, "word"), model).unionByName(long_runs))
+    counts.release()
+    return lexicon
+
+
 def _split(texts: pa.Array, breaks: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of the texts in one array, and where each text's words start in it."""
     words, lengths = [], []
     for chunk in chunks(texts):
         bounds = offsets_of(pc.binary_length(chunk).to_numpy())
-        data = np.frombuffer(b"".join(chunk.cast(pa.binary()).to_pylist()), np.uint8)
+        data = _bytes_of(chunk)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = breaks[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[1:-1] = breaks.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words.append(pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)))
@@ -89,16 +115,8 @@ def _split(texts: pa.Array, breaks: np.ndarray) -> tuple[pa.DictionaryArray, np.
     return pa.concat_arrays(words).dictionary_encode(), offsets_of(np.concatenate(lengths))
 
 
-def _fits_lattice(words: pa.Array) -> np.ndarray:
-    return pc.binary_length(words).to_numpy() <= LONGEST_WORD
-
-
-def _places(words: pa.Array, frequent: pa.Table) -> np.ndarray:
-    """Each word's row among the frequent ones, or -1. The hash table is built on the words, which are fewer."""
-    found = pc.index_in(frequent["word"], value_set=words).fill_null(-1).to_numpy()
-    places = np.full(len(words), -1, np.int32)
-    places[found[found >= 0]] = np.flatnonzero(found >= 0)
-    return places
+def _bytes_of(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(values.cast(pa.binary()).drop_null().to_pylist()), np.uint8)
 
 
 def _word_counts(texts: DataFrame, breaks: np.ndarray) -> DataFrame:
@@ -106,47 +124,56 @@ def _word_counts(texts: DataFrame, breaks: np.ndarray) -> DataFrame:
         for batch in batches:
             for chunk in chunks(batch.column(0), _LOOKUP_BYTES):
                 words, _ = _split(chunk, breaks)
-                counted = pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices.to_numpy())})
-                yield counted.filter(_fits_lattice(words.dictionary))
+                yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices.to_numpy())})
 
     return texts.mapInArrow(count_words, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _rare_words(text: Column, breaks: np.ndarray, frequent: Broadcast) -> Column:
-    """The words of a text whose ids must be fetched, in order."""
+def _ranked(text: Column, breaks: np.ndarray, frequent: Broadcast) -> Column:
+    """The ``ranks`` of a text's words among the frequent ones, from 1, with 0 for each of its ``rare`` words."""
 
-    @F.arrow_udf("array<string>")
-    def rare_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for chunk in chunks(texts, _LOOKUP_BYTES):
-                words, starts = _split(chunk, breaks)
-                is_rare = (_places(words.dictionary, frequent.value) < 0) & _fits_lattice(words.dictionary)
-                rare = np.flatnonzero(is_rare[words.indices.to_numpy()])
-                yield pa.ListArray.from_arrays(np.searchsorted(rare, starts), words.take(rare).dictionary_decode())
+    @F.arrow_udf("ranks binary, rare array<string>")
+    def ranked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in (chunk for batch in batches for chunk in chunks(batch, _LOOKUP_BYTES)):
+            words, starts = _split(texts, breaks)
+            known = pc.index_in(words.dictionary, value_set=frequent.value).fill_null(-1).to_numpy() + 1
+            ranks = known.take(words.indices.to_numpy())
+            rare = np.flatnonzero(ranks == 0)
+            rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, starts), words.take(rare).dictionary_decode())
+            yield pa.StructArray.from_arrays([_packed(ranks, starts), rare_words], ["ranks", "rare"])
 
-    return rare_words(text)
+    return ranked(text)
 
 
-def _assembled(text: Column, rare_ids: Column, model: PieceModel, frequent: Broadcast) -> Column:
+def _assembled(ranks: Column, rare_ids: Column, frequent: Broadcast) -> Column:
     """The ids of a text's words, end to end."""
-    breaks, for_fragments, id_lists = model.word_breaks(), model.for_fragments, pa.list_(pa.int32())
-
-    def assemble(texts: pa.Array, fetched: pa.Array) -> pa.Array:
-        words, starts = _split(texts, breaks)
-        places, too_long = _places(words.dictionary, frequent.value), ~_fits_lattice(words.dictionary)
-        runs = words.dictionary.filter(too_long).to_pylist()
-        run_ids = SentencePieceProcessor(model_proto=for_fragments).encode(runs, num_threads=1) if runs else []
-        places[too_long] = len(frequent.value) + np.arange(len(runs))
-        places = places[words.indices.to_numpy()]
-        places[places < 0] = len(frequent.value) + len(runs) + np.arange(len(fetched))
-        sources = [*frequent.value["ids"].chunks, pa.array(run_ids, id_lists), fetched]
-        per_word = pa.concat_arrays([source.cast(id_lists) for source in sources]).take(places)
-        return pa.ListArray.from_arrays(per_word.offsets.take(starts), per_word.values)
 
     @F.arrow_udf("array<int>")
-    def piece_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, fetched in batches:
-            for chunk in chunks(texts, _LOOKUP_BYTES):
-                yield assemble(chunk, fetched.slice(chunk.offset - texts.offset, len(chunk)).flatten())
-
-    return piece_ids(text, rare_ids)
+    def piece_ids(packed: pa.Array, fetched: pa.Array) -> pa.Array:
+        ranks, starts = _unpacked(packed)
+        known = pa.concat_arrays([frequent.value.cast(_ID_LISTS), fetched.flatten().cast(_ID_LISTS)])
+        places = ranks - 1
+        places[ranks == 0] = np.arange(len(frequent.value), len(known))
+        per_word = known.take(places)
+        return pa.ListArray.from_arrays(per_word.offsets.take(starts), per_word.values, mask=packed.is_null())
+
+    return piece_ids(ranks, rare_ids)
+
+
+def _packed(ranks: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One byte string per text. A rank takes as few digits as it needs, and the top bit marks its first."""
+    digits = np.stack([(ranks >> shift & 127).astype(np.uint8) for shift in _RANK_SHIFTS], axis=1)
+    digits[:, 0] |= 128
+    data = digits[np.stack([(ranks | 1) >> shift > 0 for shift in _RANK_SHIFTS], axis=1)]
+    bounds = np.append(np.flatnonzero(data >= 128), len(data))[starts].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data = _bytes_of(packed)
+    firsts = np.flatnonzero(data >= 128)
+    ranks, widths = (data[firsts] & 127).astype(np.int32), np.diff(firsts, append=len(data))
+    for digit, shift in enumerate(_RANK_SHIFTS[1:], 1):
+        longer = np.flatnonzero(widths > digit)
+        ranks[longer] |= data[firsts[longer] + digit].astype(np.int32) << shift
+    return ranks, np.searchsorted(firsts, offsets_of(pc.binary_length(packed).fill_null(0).to_numpy()))

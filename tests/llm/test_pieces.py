@@ -1,6 +1,7 @@
 """The lattice against the SentencePiece library, and round trips."""
 
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,10 +33,14 @@ def hard_texts(model):
     return [*glued, *runs, *mixed, "", " ", " a", "a\nb\t", "<s> <0x41>", "😀 ﬁ \x00 𝔘 日本語の文章", "12345"]
 
 
+def with_ids(frame, model, broadcast_words=1000):
+    docs = frame("text string, copy string", *[(text, text) for text in hard_texts(model)]).repartition(2)
+    return encode_pieces(docs, model, broadcast_words).withColumnRenamed("copy", "text")
+
+
 @pytest.mark.parametrize("broadcast_words", [1_000_000, 40, 0])
 def test_bpe_ids_equal_the_librarys(frame, path, model, broadcast_words):
-    docs = frame(DOCS, *enumerate(hard_texts(model))).repartition(2)
-    encoded = encode_pieces(docs, model, broadcast_words).withColumn("back", decode_pieces(F.col("ids"), model))
+    encoded = with_ids(frame, model, broadcast_words).withColumn("back", decode_pieces(F.col("ids"), model))
     library = SentencePieceProcessor(model_file=str(path))
     assert [row.text for row in encoded.collect() if row.ids != library.encode(row.text) or row.back != row.text] == []
 
@@ -49,18 +54,19 @@ def test_unigram_paths_are_as_likely_as_the_librarys(frame, path, tmp_path):
     (tmp_path / "unigram.model").write_bytes(proto.SerializeToString())
     model = PieceModel.load(tmp_path / "unigram.model")
     library = SentencePieceProcessor(model_proto=proto.SerializeToString())
-    for row in encode_pieces(frame(DOCS, *enumerate(hard_texts(model))), model).collect():
+    for row in with_ids(frame, model).collect():
         assert sum(library.get_score(row.ids)) == sum(library.get_score(library.encode(row.text)))
         assert library.decode(row.ids) == row.text
 
 
 def test_odd_rows_are_all_kept(frame, path, model):
     rows = [(1, None), (None, "no id"), (2, "twice"), (2, "twice"), (2, "other"), (3, "x▁y")]
-    rows += [(4, prose(1, 200_000)), (5, f"before {'ab' * 200_000} after {'é' * 127} {'é' * 128}")]
+    many_frequent_words = prose(1, 50_000, " ".join(ascii_lowercase)) * 20
+    rows += [(4, many_frequent_words), (5, f"before {'ab' * 200_000} after {'é' * 127} {'é' * 128}")]
     docs = frame(f"{DOCS}, ids string, word string", *[(*row, "old", "kept") for row in rows])
     library = SentencePieceProcessor(model_file=str(path))
-    expected = [(number, text, text and library.encode(text), "kept") for number, text in rows]
-    assert bag(encode_pieces(docs, model, broadcast_words=2000)) == bag(expected)
+    expected = [(number, text and library.encode(text), "kept") for number, text in rows]
+    assert bag(encode_pieces(docs, model)) == bag(expected)
     assert encode_pieces(frame(DOCS), model).collect() == []
 
 
