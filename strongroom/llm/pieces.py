@@ -54,11 +54,13 @@ def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_words: int = 1_0
 
     row, ranked, rare_ids = spare_name(), spare_name(), spare_name()
     as_ranks = F.when(F.col("text").isNotNull(), _ranked(text, breaks, words))
-    rows = stored(docs.withColumns({ranked: as_ranks, row: F.monotonically_increasing_id()}).drop("text")).rows
-    wanted = rows.select(row, F.posexplode(F.col(ranked).rare).alias("place", "word"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
-    fetched = wanted.join(lexicon.rows.where(~F.col("frequent")), "word").repartition(row)
-    answers = stored(fetched.groupBy(row).agg(in_order.alias(rare_ids))).rows
+    # Ranks and ids hardly repeat but are very unevenly spread, so only a codec with entropy coding shrinks them.
+    with setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
+        rows = stored(docs.withColumns({ranked: as_ranks, row: F.monotonically_increasing_id()}).drop("text")).rows
+        wanted = rows.select(row, F.posexplode(F.col(ranked).rare).alias("place", "word"))
+        fetched = wanted.join(lexicon.rows.where(~F.col("frequent")), "word").repartition(row)
+        answers = stored(fetched.groupBy(row).agg(in_order.alias(rare_ids))).rows
     lexicon.release()
 
     ids = _assembled(F.col(ranked).ranks, F.col(rare_ids), word_ids)
