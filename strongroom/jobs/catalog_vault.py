@@ -14,22 +14,23 @@ from strongroom.jobs.wallet import KEY, Wallet
 from strongroom.plans.flow import LoadResult
 from strongroom.plans.loads import LoadCounts, load_table
 from strongroom.plans.specs import LoadSpec
-from strongroom.sources.files import hashed_name
+from strongroom.sources.files import OwnFolder, hashed_name
 from strongroom.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+CATALOG_FOLDER = "_catalog"
 LOAD_MONTH = "load_month"
 
 
 class CatalogVault:
-    """One database per warehouse, which later runs on the same warehouse use again."""
+    """One database per warehouse, which later runs use again for as long as the catalog remembers it."""
 
     def __init__(self, wallet: Wallet):
         self.wallet, self.spark = wallet, wallet.spark
-        self.folder = wallet.warehouse.root / "_catalog"
-        self.database = f"vault_{hashed_name(self.folder.uri)}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder", {"folder": self.folder.uri})
+        self.database = f"vault_{hashed_name(wallet.warehouse.root.uri)}"
+        folder = OwnFolder(wallet.warehouse.root / CATALOG_FOLDER, "database")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder", {"folder": folder.uri})
 
     def create(self, name: str, layout: Callable[[DataFrameWriter], DataFrameWriter]) -> None:
         """Copy a satellite into the catalog, unless it is there."""

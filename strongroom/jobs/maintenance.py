@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strongroom.control import CONTROL
 from strongroom.functions.columns import is_distinct, mapped
 from strongroom.functions.hashing import checksum, derived_record_id, digest, hash_key
+from strongroom.jobs.catalog_vault import CATALOG_FOLDER
 from strongroom.jobs.feeds import business_keys, is_deletion, latest_account_images
 from strongroom.jobs.wallet import (
     ACCOUNT_PAYLOADS,
@@ -251,6 +252,8 @@ def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
         if dataset in ("mart", "results") or (name in PERSONAL_SATELLITES and dataset != "vault_sats")
     ]
     in_parallel(spark, erase, [*satellites.values(), *derived])
+    if (catalog := warehouse.root / CATALOG_FOLDER).exists():
+        log.warning("the catalog tables in %s are not erased", catalog.path)
 
     rows = stack({name: table.read(notes="erased boolean") for name, table in satellites.items()}, "datastore")
     erased_keys = rows.where("erased").groupBy(KEY, "datastore").agg(F.count("*").alias("erased_rows"))
