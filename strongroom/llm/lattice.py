@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.piece_model import ID_BITS, START_SHIFT, TOKEN, PieceModel
 
-# Every end has one edge of a single character, which comes first, so those mark where the edges of each end begin.
-_EDGES_BY_END = """
-transform(array(filter(sequence(1, size(edges) + 1), n -> n > size(edges) OR edges[n - 1].length = 1)), firsts ->
-    transform(sequence(1, size(firsts) - 1), n -> slice(edges, firsts[n - 1], firsts[n] - firsts[n - 1])))[0]
-"""
-# The state holds the best path to each end so far.
+# The state holds the best path to the current end so far, and the best paths to all earlier ends. The edge of a
+# single character opens an end, and the longer edges that follow compete with it.
 _VITERBI = """
-aggregate({edges_by_end}, array({empty}),
-    (best, arriving) -> array_append(best, array_min(transform(arriving, edge -> {extended}))),
-    best -> element_at(best, -1))
+aggregate(edges, named_struct('best', {empty}, 'earlier', cast(array() AS array<array<bigint>>)),
+    (known, edge) -> IF(edge.length = 1,
+        named_struct('best', {opened}, 'earlier', array_append(known.earlier, known.best)),
+        named_struct('best', least(known.best, {contender}), 'earlier', known.earlier)),
+    known -> known.best)
 """
 
 
@@ -53,16 +51,21 @@ def _best_path(model: PieceModel) -> Column:
     """Fold a ``word``'s ``edges``, which are ordered by end and length."""
     byte_tokens = f"""transform(regexp_extract_all(hex(substring(word, edge.end, 1)), '..', 0), (byte, place) ->
         {TOKEN + model.first_byte_id} + shiftleft(place, {ID_BITS}) + int(conv(byte, 16, 10)))"""
-    as_bytes = byte_tokens if model.is_bpe else f"array_prepend({byte_tokens}, {model.unknown_cost}L)"
+    shift, before = f"shiftleft(bigint(edge.end - edge.length), {START_SHIFT})", "known.earlier[edge.end - edge.length]"
 
     def placed(keys: str) -> str:
-        return f"transform({keys}, key -> key + shiftleft(bigint(edge.end - edge.length), {START_SHIFT}))"
+        return f"transform({keys}, key -> key + {shift})"
+
+    def summed(path: str, keys: str) -> str:
+        tokens = placed(f"slice({keys}, 2, size({keys}))")
+        return f"concat(array({path}[0] + {keys}[0]), slice({path}, 2, size({path})), {tokens})"
 
-    path, keys = "best[edge.end - edge.length]", f"coalesce(edge.keys, {as_bytes})"
     if model.is_bpe:
+        # A single character brings no merge, so its token goes last without a sort.
+        opened = f"""IF(edge.keys IS NULL,
+            concat(known.best, {placed(byte_tokens)}), array_append(known.best, edge.keys[0] + {shift}))"""
         # Inside a lambda, Spark flattens two arrays much faster than it concatenates them.
-        empty, extended = "cast(array() AS array<bigint>)", f"sort_array(flatten(array({path}, {placed(keys)})))"
-    else:
-        tokens = placed(f"slice({keys}, 2, size({keys}))")
-        empty, extended = "array(0L)", f"concat(array({path}[0] + {keys}[0]), slice({path}, 2, size({path})), {tokens})"
-    return F.expr(_VITERBI.format(edges_by_end=_EDGES_BY_END, empty=empty, extended=extended))
+        contender = f"sort_array(flatten(array({before}, {placed('edge.keys')})))"
+        return F.expr(_VITERBI.format(empty="cast(array() AS array<bigint>)", opened=opened, contender=contender))
+    opened = summed("known.best", f"coalesce(edge.keys, array_prepend({byte_tokens}, {model.unknown_cost}L))")
+    return F.expr(_VITERBI.format(empty="array(0L)", opened=opened, contender=summed(before, "edge.keys")))

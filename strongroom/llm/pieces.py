@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from strongroom.llm.frames import most_frequent, setting, spare_name, stored, text_or_empty
+from strongroom.llm.frames import let, most_frequent, setting, spare_name, stored, text_or_empty
 from strongroom.llm.lattice import segment_words
 from strongroom.llm.piece_model import LONGEST_WORD, PieceModel
 from strongroom.llm.tasks import chunks, offsets_of, prepare_executors
@@ -74,8 +74,9 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
     """
     surfaces = F.split(F.lit(",".join(surface.hex() for surface in model.surfaces)), ",")
     decoded = F.unhex(F.array_join(F.transform(ids, lambda number: F.get(surfaces, number)), ""))
-    text = F.make_valid_utf8(decoded.cast("string"))
-    return F.regexp_replace(text, r"\A ", "") if model.adds_space else text
+    if model.adds_space:
+        decoded = let(decoded, lambda data: F.substr(data, F.when(data.substr(1, 1) == b" ", 2).otherwise(1)))
+    return F.make_valid_utf8(decoded.cast("string"))
 
 
 def _lexicon(texts: DataFrame, model: PieceModel, broadcast_words: int) -> Checkpoint:
