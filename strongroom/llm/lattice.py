@@ -13,59 +13,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.llm.lattice_nodes import lattice_nodes
 from strongroom.llm.piece_model import ID_BITS, START_SHIFT, TOKEN, PieceModel
 
-# The state holds the best path to the current end so far, and the best paths to all earlier ends. The edge of a
-# single character opens an end, and the longer edges that follow compete with it.
+# The state holds the best path to the current end so far, and the best paths to all earlier ends. The edge from the
+# node just before opens an end, and the longer edges that follow compete with it.
 _VITERBI = """
 aggregate(edges, named_struct('best', {empty}, 'earlier', cast(array() AS array<array<bigint>>)),
-    (known, edge) -> IF(edge.length = 1,
+    (known, edge) -> IF(edge.steps = 1,
         named_struct('best', {opened}, 'earlier', array_append(known.earlier, known.best)),
         named_struct('best', least(known.best, {contender}), 'earlier', known.earlier)),
     known -> known.best)
 """
 
 
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The ``ids`` of each distinct ``word``. If the words are partitioned by word, their edges are not shuffled."""
-    edge = F.struct("end", "length", "keys")
-    lattices = _edges(words, model).groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+def segment_words(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
+    """The ``ids`` of each distinct ``word``. Words are dealt to ``tasks`` first, so their edges are not shuffled."""
+    dealt = words.withColumn("nodes", lattice_nodes(F.col("word"), model)).repartition(tasks, "word")
+    edge = F.struct("end", "steps", "start", "keys")
+    lattices = _edges(dealt, model).groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     tokens = F.filter(_best_path(model), lambda key: key >= TOKEN)
     ids = F.transform(tokens, lambda token: (token % (1 << ID_BITS)).cast("int"))
     return lattices.select(*words.columns, ids.alias("ids"))
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The substrings that are pieces, and every single character, since one that is no piece falls back on bytes."""
+    """The substrings between nodes that are pieces, and single characters that are none and so fall back on bytes.
+
+    An edge leads over some ``steps`` to the node numbered ``end``. Its ``start`` is an offset in characters.
+    """
     pieces = words.sparkSession.createDataFrame(model.piece_table())
+    nodes, end, start = F.col("nodes"), F.col("end"), F.col("start")
     return (
-        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(model.longest_piece)))))
-        .withColumn("piece", F.substring("word", F.col("end") - F.col("length") + 1, F.col("length")))
+        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.size(nodes) - 1)))
+        .withColumn("steps", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(model.longest_piece)))))
+        .withColumn("start", nodes[end - F.col("steps")].cast("int"))
+        .withColumn("piece", F.substring("word", start + 1, nodes[end] - start))
         .join(F.broadcast(pieces), "piece", "left")
-        .where(F.col("keys").isNotNull() | (F.col("length") == 1))
+        .where(F.col("keys").isNotNull() | (F.col("steps") == 1))
     )
 
 
 def _best_path(model: PieceModel) -> Column:
-    """Fold a ``word``'s ``edges``, which are ordered by end and length."""
-    byte_tokens = f"""transform(regexp_extract_all(hex(substring(word, edge.end, 1)), '..', 0), (byte, place) ->
+    """Fold a ``word``'s ``edges``, which are ordered by end and steps."""
+    byte_tokens = f"""transform(regexp_extract_all(hex(substring(word, edge.start + 1, 1)), '..', 0), (byte, place) ->
         {TOKEN + model.first_byte_id} + shiftleft(place, {ID_BITS}) + int(conv(byte, 16, 10)))"""
-    shift, before = f"shiftleft(bigint(edge.end - edge.length), {START_SHIFT})", "known.earlier[edge.end - edge.length]"
+    shift, before = f"shiftleft(bigint(edge.start), {START_SHIFT})", "known.earlier[edge.end - edge.steps]"
 
     def placed(keys: str) -> str:
         return f"transform({keys}, key -> key + {shift})"
 
+    def merged(path: str, keys: str) -> str:
+        # Inside a lambda, Spark flattens two arrays much faster than it concatenates them.
+        return f"sort_array(flatten(array({path}, {placed(keys)})))"
+
     def summed(path: str, keys: str) -> str:
         tokens = placed(f"slice({keys}, 2, size({keys}))")
         return f"concat(array({path}[0] + {keys}[0]), slice({path}, 2, size({path})), {tokens})"
 
     if model.is_bpe:
-        # A single character brings no merge, so its token goes last without a sort.
-        opened = f"""IF(edge.keys IS NULL,
-            concat(known.best, {placed(byte_tokens)}), array_append(known.best, edge.keys[0] + {shift}))"""
-        # Inside a lambda, Spark flattens two arrays much faster than it concatenates them.
-        contender = f"sort_array(flatten(array({before}, {placed('edge.keys')})))"
-        return F.expr(_VITERBI.format(empty="cast(array() AS array<bigint>)", opened=opened, contender=contender))
-    opened = summed("known.best", f"coalesce(edge.keys, array_prepend({byte_tokens}, {model.unknown_cost}L))")
-    return F.expr(_VITERBI.format(empty="array(0L)", opened=opened, contender=summed(before, "edge.keys")))
+        empty, extended, unknown = "cast(array() AS array<bigint>)", merged, byte_tokens
+    else:
+        empty, extended, unknown = "array(0L)", summed, f"array_prepend({byte_tokens}, {model.unknown_cost}L)"
+    opened = extended("known.best", f"coalesce(edge.keys, {unknown})")
+    return F.expr(_VITERBI.format(empty=empty, opened=opened, contender=extended(before, "edge.keys")))

@@ -74,11 +74,15 @@ class PieceModel:
     def unknown_cost(self) -> int:
         return round(_COST_SCALE * (_UNKNOWN_PENALTY - min(self.scores.values())))
 
+    def merge_ranks(self) -> dict[str, int]:
+        """The order in which BPE prefers to form the pieces. Equal scores share a rank."""
+        rank_of_score = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
+        return {piece: rank_of_score[score] for piece, score in self.scores.items()}
+
     def piece_table(self) -> pa.Table:
         """Each ``piece`` with its ``keys``: minus its log probability, or for BPE its merges, and then its token."""
         if self.is_bpe:
-            rank_of_score = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
-            ranks = {piece: rank_of_score[score] for piece, score in self.scores.items()}
+            ranks = self.merge_ranks()
             costs = {piece: merges for piece in ranks if (merges := _merges(piece, ranks)) is not None}
         else:
             costs = {piece: [round(-score * _COST_SCALE)] for piece, score in self.scores.items()}

@@ -98,7 +98,7 @@ def _lexicon(texts: DataFrame, model: PieceModel, broadcast_words: int) -> Check
     long_runs = counts.rows.where(~fits).withColumns({"frequent": F.lit(False), "ids": run_ids("word")})
     # A task has so few words that it can group their edges in memory, instead of sorting them twice.
     with setting(spark, _GROUPS_IN_MEMORY, str(2 * _WORDS_PER_TASK)):
-        lexicon = stored(segment_words(words.repartition(tasks, "word"), model).unionByName(long_runs))
+        lexicon = stored(segment_words(words, model, tasks).unionByName(long_runs))
     counts.release()
     return lexicon
 

@@ -1,5 +1,6 @@
 """The lattice against the SentencePiece library, and round trips."""
 
+from itertools import accumulate
 from random import Random
 from string import ascii_lowercase
 
@@ -9,6 +10,8 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as schema
 
 from strongroom.llm import PieceModel, decode_pieces, encode_pieces, jobs
+from strongroom.llm.lattice_nodes import lattice_nodes
+from strongroom.llm.tasks import prepare_executors
 from strongroom.llm.vocabularies import vocabulary_path
 from tests.llm.support import DOCS, by_id, prose
 from tests.support import bag
@@ -45,6 +48,17 @@ def test_bpe_ids_equal_the_librarys(frame, path, model, broadcast_words):
     assert [row.text for row in encoded.collect() if row.ids != library.encode(row.text) or row.back != row.text] == []
 
 
+def test_nodes_are_fewer_than_characters_and_include_every_true_boundary(spark, frame, model):
+    prepare_executors(spark)
+    library = SentencePieceProcessor(model_proto=model.for_fragments)
+    words = frame("word string", *[(text,) for text in hard_texts(model) if text and text.isascii()])
+    rows = words.select("word", lattice_nodes(F.col("word"), model)).collect()
+    for word, nodes in rows:
+        boundaries = accumulate((len(model.surfaces[number]) for number in library.encode(word)), initial=0)
+        assert set(boundaries) <= set(nodes)
+    assert sum(len(nodes) for _, nodes in rows) < sum(len(word) for word, _ in rows)
+
+
 def test_unigram_paths_are_as_likely_as_the_librarys(frame, path, tmp_path):
     # A unigram model made up for the test, from the same pieces with random scores.
     proto, random = schema.ModelProto.FromString(path.read_bytes()), Random(2)
