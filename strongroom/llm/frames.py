@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strongroom.operators.skew import HotKeys
 from strongroom.sources.scratch import Checkpoint
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -54,6 +55,19 @@ def stored(rows: DataFrame, **measures: Column) -> Checkpoint:
         return Checkpoint(rows, count=F.count("*"), **measures)
 
 
+def salted_join(rows: DataFrame, per_key: DataFrame, hot: HotKeys, dealt_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` on ``hot.keys`` to a table with one row per key, of which each piece of a hot key gets a copy.
+
+    The column ``dealt_by`` tells the rows of a key apart, so a task that is run again deals them alike without a sort.
+    """
+    if not hot:
+        return rows.join(per_key, list(hot.keys), how)
+    salt = spare_name()
+    dealt = rows.withColumn(salt, F.pmod(F.hash(dealt_by), hot.pieces))
+    copied = per_key.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
+    return dealt.join(copied, [*hot.keys, salt], how).drop(salt)
+
+
 def hash_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows, chosen by the hash of ``key`` and so independent of their order and partitioning."""
     draw = F.pmod(F.xxhash64(key), F.lit(_SAMPLE_SPACE))

@@ -7,7 +7,7 @@
 4. The rest are verified on their full sets and merged into groups.
 5. Documents whose links could hide in crowded lists get an exact search across groups, so step 2 loses nothing.
 
-Joins whose key can be hot read stored tables and feed no aggregate on that key, so adaptive execution splits them.
+A large group of copies makes its digest, its sketch values and its leader hot keys, so joins on those are salted.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.columns import quoted
 from strongroom.llm.components import LINKS_PER_TASK, linked_groups
-from strongroom.llm.frames import stored
+from strongroom.llm.frames import salted_join, stored
 from strongroom.llm.prefix_filter import pairs_across_groups
 from strongroom.llm.shingles import estimated_similarity, lowest_estimate, shingle_set
 from strongroom.llm.tasks import prepare_executors
+from strongroom.operators.skew import HotKeys
 
 
 @dataclass(frozen=True)
@@ -59,11 +60,10 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     per_set = [F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("hashes").alias("hashes")]
     originals = stored(sketches.where(F.col("size") > 0).groupBy("digest").agg(*per_set)).rows
     groups = _groups(texts, originals.drop("digest"), settings)
-    component = F.coalesce("root", "original", "doc_id")
+    roots = originals.join(groups, "doc_id", "left").select("digest", F.coalesce("root", "doc_id").alias("root"))
     return (
-        sketches.join(originals.select("digest", F.col("doc_id").alias("original")), "digest", "left")
-        .join(groups.toDF("original", "root"), "original", "left")
-        .select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"))
+        salted_join(sketches, roots, HotKeys.find(sketches, ["digest"]), "doc_id", "left")
+        .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 
@@ -98,9 +98,11 @@ def _id_table(ids: DataFrame, settings: MinHash) -> DataFrame:
 
 def _groups(texts: DataFrame, sketches: DataFrame, settings: MinHash) -> DataFrame:
     """The ``root`` of every ``doc_id`` in ``sketches`` that is linked to a smaller one."""
-    postings = stored(_shared_postings(sketches, settings)).rows
+    all_postings = sketches.select("doc_id", "size", F.explode("hashes").alias("value"))
+    hot_values = HotKeys.find(all_postings, ["value"])
+    postings = stored(_shared_postings(all_postings, hot_values, settings)).rows
     in_crowds = postings.where(F.col("crowded") & (F.col("missing") <= 0))
-    proposed = _overlapping_pairs(postings).union(_pairs_with_leaders(in_crowds)).distinct()
+    proposed = stored(_overlapping_pairs(postings).union(_pairs_with_leaders(in_crowds, hot_values)).distinct()).rows
     estimate = estimated_similarity(F.col("low_hashes"), F.col("high_hashes"), settings.sketch_size)
     likely = _side_by_side(proposed, sketches, settings).where(estimate >= settings.lowest_estimate)
     candidates = stored(likely.select("low", "high")).rows
@@ -112,22 +114,21 @@ def _groups(texts: DataFrame, sketches: DataFrame, settings: MinHash) -> DataFra
 
     unsettled = sets.join(in_crowds.select("doc_id").distinct(), "doc_id", "left_semi").join(groups, "doc_id", "left")
     grouped = stored(unsettled.withColumn("group", F.coalesce("root", "doc_id"))).rows
-    bridges = stored(_verified(pairs_across_groups(grouped, settings.percent), grouped, settings))
+    bridges = stored(_verified(stored(pairs_across_groups(grouped, settings.percent)).rows, grouped, settings))
     return linked_groups(groups.union(bridges.rows), settings.links_per_task) if bridges.measures["count"] else groups
 
 
-def _shared_postings(sketches: DataFrame, settings: MinHash) -> DataFrame:
+def _shared_postings(postings: DataFrame, hot_values: HotKeys, settings: MinHash) -> DataFrame:
     """The inverted lists of values that several sketches retain, without documents that share too few to be linked.
 
     ``missing`` is the overlap that a partner must have in short lists even if it shares all the ``crowded`` ones.
     ``typicality`` is higher the more common a document's values are.
     """
-    postings = sketches.select("doc_id", "size", F.explode("hashes").alias("value"))
     lengths = stored(postings.groupBy("value").count().where(F.col("count") > 1)).rows
     document, retained = Window.partitionBy("doc_id"), F.least("size", F.lit(settings.sketch_size))
     needed, crowded = F.ceil(retained * settings.lowest_estimate), F.col("count") > settings.longest_list
     return (
-        postings.join(lengths, "value")
+        salted_join(postings, lengths, hot_values, "doc_id")
         .withColumns(
             {
                 "crowded": crowded,
@@ -156,21 +157,23 @@ def _overlapping_pairs(postings: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
+def _pairs_with_leaders(postings: DataFrame, hot_values: HotKeys) -> DataFrame:
     """Every member of a list with its most typical one, which tends to be the text that the others were made from."""
     leader = F.min_by("doc_id", F.struct(-F.col("typicality"), "size", "doc_id"))
     leaders = stored(postings.groupBy("value").agg(leader.alias("leader"))).rows
     return (
-        postings.join(leaders, "value")
+        salted_join(postings, leaders, hot_values, "doc_id")
         .where(F.col("doc_id") != F.col("leader"))
         .select(F.least("doc_id", "leader").alias("low"), F.greatest("doc_id", "leader").alias("high"))
     )
 
 
 def _side_by_side(pairs: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    """Add the size and hashes of both documents to the pairs whose sizes allow a link."""
-    for side in ("high", "low"):
-        pairs = pairs.join(sets.select("doc_id", "size", "hashes").toDF(side, f"{side}_size", f"{side}_hashes"), side)
+    """Add the size and hashes of both documents to those of some stored pairs whose sizes allow a link."""
+    hot = {side: HotKeys.find(pairs, [side]) for side in ("high", "low")}
+    for side, partner in (("high", "low"), ("low", "high")):
+        own = sets.select("doc_id", "size", "hashes").toDF(side, f"{side}_size", f"{side}_hashes")
+        pairs = salted_join(pairs, own, hot[side], partner)
     return pairs.where(100 * F.least("low_size", "high_size") >= settings.percent * F.greatest("low_size", "high_size"))
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.frames import stored
+from strongroom.llm.frames import salted_join, stored
+from strongroom.operators.skew import HotKeys
 
 _PROFILE = ["shingle", "group", "size", "reach"]
 
@@ -51,7 +52,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     shared = stored(spread.where("spans_groups").drop("spans_groups")).rows
     frequent_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")), asc=False)["shingle"]
     return (
-        members.join(shared, "shingle")
+        salted_join(members, shared, HotKeys.find(members, ["shingle"]), "doc_id")
         .groupBy("doc_id", "group", "size")
         .agg(frequent_first.alias("hashes"))
         .where(100 * F.size("hashes").cast("long") >= percent * F.col("size"))

@@ -1,5 +1,6 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 from string import ascii_lowercase, ascii_uppercase
@@ -11,8 +12,9 @@ from strongroom.llm import MinHash, drop_near_duplicates, jobs, jobs_sql, near_d
 from strongroom.llm.components import linked_groups
 from strongroom.llm.prefix_filter import pairs_across_groups
 from strongroom.llm.shingles import estimated_similarity, lowest_estimate, shingle_hashes
+from strongroom.operators.skew import HOT_KEY_SETTING
 from tests.llm.support import DOCS, assert_equals_sql, prose, words_of
-from tests.support import bag
+from tests.support import bag, configured
 
 
 def shingles(text):
@@ -66,6 +68,21 @@ def test_groups_equal_those_of_all_pairs(frame, settings):
     assert bag(found) == bag(brute_force(texts))
 
 
+def test_large_groups_of_copies_are_spread_over_tasks_and_stay_whole(spark, frame):
+    texts = awkward_corpus() + [prose(7, 30)] * 400 + [None] * 400
+    without_adaptive_help = {
+        HOT_KEY_SETTING: "5",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with configured(spark, without_adaptive_help):
+        found = near_duplicate_groups(frame(DOCS, *enumerate(texts))).withColumn("task", F.spark_partition_id())
+        rows = found.collect()
+    assert bag(row[:-1] for row in rows) == bag(brute_force(texts))
+    assert max(Counter(row.task for row in rows).values()) < 300
+
+
 def test_job_equals_its_sql(spark, sample_dir):
     data = sample_dir / "sf0.01"
     assert_equals_sql(jobs.near_duplicates(spark, str(data)), data, "documents", jobs_sql.NEAR_DUPLICATES)
