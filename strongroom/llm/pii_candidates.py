@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
+KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 
 
 class Span(NamedTuple):
@@ -38,8 +38,16 @@ _DIGIT_GROUP = re.compile(r"[+(]{0,2}[0-9]+\)?")
 _DIGIT_COUNTS = {"phone": range(7, 16), "card": range(13, 20), "ssn": range(9, 10)}
 _MOST_GROUPS = 7
 
+# How well-known access keys and web tokens begin.
+_KEY_PREFIX = r"AKIA|AIza|gh[opsur]_|xox[abprs]-|[rs]k_live_|eyJ"
+# Loose forms of secrets: runs of key characters with a digit or such a beginning, and assigned values with a digit.
+_LOOSE_KEY = re.compile(
+    rf"(?<![\w+/-])(?=[A-Za-z_+/-]*[0-9]|{_KEY_PREFIX})[\w+/-]{{8,}}(?:\.[\w-]{{8,}}){{0,2}}(?:==?(?![\w\"']))?", re.A
+)
+_ASSIGNED_VALUE = re.compile(r"""[=:] ?["']?(?=[^\s"'<>0-9]{0,64}[0-9])([^\s"'<>]{5,}[^\s"'<>.,;])""")
+
 # Every span has a match of this, so texts without one need no closer look.
-HINT = rf"[0-9]|:[0-9A-Fa-f]{{0,4}}:|{_EMAIL_HINT}"
+HINT = rf"[0-9]|:[0-9A-Fa-f]{{0,4}}:|{_EMAIL_HINT}|{_KEY_PREFIX}"
 
 # Words that announce each kind, and words that announce harmless numbers, in English, German, French and Spanish.
 CUES = {
@@ -49,13 +57,16 @@ CUES = {
     "phone": ("phone", "call", "tel", "fax", "mobile", "telefon", "téléphone", "teléfono", "móvil"),
     "ssn": ("ssn", "social security number"),
     "iban": ("iban", "account", "konto", "compte", "cuenta"),
+    "secret": ("password", "passwd", "pwd", "secret", "token", "key", "bearer", "passwort", "mot de passe", "clave"),
 }
 HARMLESS_CUES = (
     *("order", "invoice", "isbn", "serial", "ticket", "version", "build", "total", "date", "time", "id", "ref"),
-    *("bestellung", "rechnung", "commande", "facture", "pedido", "factura"),
+    *("commit", "checksum", "hash", "uuid", "bestellung", "rechnung", "commande", "facture", "pedido", "factura"),
 )
+# An underscore parts words too, as in DB_PASSWORD.
 _CUE_PATTERNS = {
-    kind: re.compile(rf"\b(?:{'|'.join(cues)})\b", re.I) for kind, cues in {**CUES, None: HARMLESS_CUES}.items()
+    kind: re.compile(rf"(?<![^\W_])(?:{'|'.join(cues)})(?![^\W_])", re.I)
+    for kind, cues in {**CUES, None: HARMLESS_CUES}.items()
 }
 _CONTEXT = 32
 _MARKS = " .-:@([+"
@@ -80,6 +91,9 @@ def candidate_spans(text: str) -> Iterator[Span]:
     if text.count(":") > 1:
         yield from (Span("ip", *match.span()) for match in _LOOSE_IP.finditer(text))
     yield from (Span("iban", *match.span()) for match in _LOOSE_IBAN.finditer(text))
+    keys, assigned = _LOOSE_KEY.finditer(text), _ASSIGNED_VALUE.finditer(text)
+    secrets = {match.span() for match in keys} | {match.span(1) for match in assigned}
+    yield from (Span("secret", *bounds) for bounds in sorted(secrets))
     open_stretches, previous_end = [], 0
     for group in _DIGIT_GROUP.finditer(text):
         if group.start() - previous_end > 1 or text[previous_end : group.start()] not in " .-/":
@@ -106,6 +120,8 @@ def span_features(text: str, span: Span) -> list[int]:
         _passes_check(span.kind, value),
         bool(re.search(r"(?:\w|[0-9]\)?[ .:/-]|[0-9]\))\Z", before[-3:])),
         bool(re.match(r"\w|\)?[ .,:/-]\(?[0-9]", after)),
+        bool(re.search(r"""[=:] ?["']?\Z""", before[-3:])),
+        bool(re.match(r"[!#$%&*?@]", after)),
         bool(_CUE_PATTERNS[span.kind].search(before)),
         bool(_CUE_PATTERNS[None].search(before)),
     ]
@@ -150,5 +166,6 @@ def _passes_check(kind: str, value: str) -> bool:
         "email": r".*\W(?:com|net|org|edu|gov|info|[a-z]{2})",
         "phone": r"\(?[+0].*|(?:1\D)?\(?[2-9]\d\d\D{0,2}[2-9]\d\d\D?\d{4}",
         "ssn": r"(?!000|666|9)\d{3}([ -]?)(?!00)\d\d\1(?!0000)\d{4}",
+        "secret": rf"(?-i:{_KEY_PREFIX})[\w.-]{{16,}}",
     }
     return bool(re.fullmatch(shapes[kind], value, re.I))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from random import Random
+from string import ascii_letters, ascii_uppercase, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +17,8 @@ from strongroom.llm.tasks import prepare_executors
 
 LABELLED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
-# In these formats # is a digit, N a digit from 2, % a hex digit, * a word of the corpus and ~ a top-level domain.
+# In these formats # is a digit, N a digit from 2, % a hex digit, ^ a capital or a digit, & any letter or a digit,
+# * a word of the corpus and ~ a top-level domain.
 _FORMATS = {
     "email": (
         *("*@*.~", "*.*##@*.*.~", "* @ *.~", "* [at] * [dot] ~", "*(at)*.~", "*[at]*[dot]~"),
@@ -33,9 +35,20 @@ _FORMATS = {
     ),
     "ssn": ("1##-N#-N###", "4##-N#-###N", "5## N# N###"),
     "iban": ("DE00 #### #### #### #### ##", "FR00#######################", "GB00 BANK #### #### #### ##"),
+    "secret": (
+        *("AKIA" + "^" * 16, "AIza" + "&" * 35, "ghp_" + "&" * 36, "sk_live_" + "&" * 24),
+        *(f"xoxb-{'#' * 12}-{'&' * 24}", f"eyJ{'&' * 17}.eyJ{'&' * 40}.{'&' * 43}"),
+    ),
+}
+# Values that are personal only after a word that says so.
+_AMBIGUOUS = {
+    "phone": ("N##N######", "N##-####", "6## ### ###", "6## ## ## ##"),
+    "ssn": ("2##N#N###",),
+    "secret": (
+        *("%" * 16, "%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", f"{'&' * 20}/#{'&' * 21}="),
+        *("&&&#&&&&&&", "&#" + "&" * 22, "*####", "*#*!", "&&#$&&&?&&"),
+    ),
 }
-# Numbers that are personal only after a word that says so.
-_AMBIGUOUS = {"phone": ("N##N######", "N##-####", "6## ### ###", "6## ## ## ##"), "ssn": ("2##N#N###",)}
 # Dates and times, amounts, versions, catalogue numbers, tables of figures, identifiers, and broken addresses.
 _HARMLESS = (
     *("20##-0#-1#", "1#.0#.20##", "0#/1#/19##", "0#.0#.20##", "20##-0#-1# 1#:3#:0#", "1#:4#:2#", "19##-20##"),
@@ -44,6 +57,7 @@ _HARMLESS = (
     *("## ## ## ## ## ##", "# # # # # # # # #", "19## 19## 20## 20##", "### ### ### ### ###", "#####-####"),
     *("%" * 18, "%" * 40, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "%%:%%:%%:%%:%%:%%", "AB##CDEF####GH##"),
     *("*=%%%#########%%", "N#.1##.N#.1##", "9##.N##.N##.N##", "*@N.#.##", "N# @ #.##", "* at * dot *", "* :: *"),
+    *("*_*#", "*-20##-*", "/*/*/v#/*", "*=N##px", "https://*.~/*/####", "^" * 10, "^" * 20),
 )
 _DOMAINS = ("com", "net", "org", "edu", "info", "de", "fr", "es", "co.uk")
 _FRAMES = ("{} ", "{} ", "{}. ", "{}, ", "{}\n", '"{}" ', "<{}> ", "{}; ")
@@ -82,7 +96,7 @@ def _example(random: Random, words: list[str]) -> tuple[str, list[tuple[str, int
     if draw < 0.4:
         value, cues = _valid(kind, _filled(random.choice(_FORMATS[kind]), random, words)), [CUES[kind], ()]
     elif draw < 0.6:
-        kind = random.choice(["phone", "phone", "ssn"])
+        kind = random.choice([*_AMBIGUOUS, "phone", "secret"])
         value, cues = _filled(random.choice(_AMBIGUOUS[kind]), random, words), [CUES[kind]]
         if draw < 0.5:
             kind, cues = None, [HARMLESS_CUES, ()]
@@ -91,7 +105,7 @@ def _example(random: Random, words: list[str]) -> tuple[str, list[tuple[str, int
 
     lead = "".join(f"{word} " for word in random.choices(words, k=random.randrange(7)))
     if announcing := random.choice(cues):
-        lead += random.choice(announcing) + random.choice([" ", ": ", f" {random.choice(words)[:8]} "])
+        lead += random.choice(announcing) + random.choice([" ", ": ", "=", " = ", f" {random.choice(words)[:8]} "])
     frame = random.choice(_FRAMES)
     start = len(lead) + frame.index("{}")
     text = (lead + frame.format(value) + " ".join(random.choices(words, k=random.randrange(4)))).rstrip()
@@ -99,8 +113,9 @@ def _example(random: Random, words: list[str]) -> tuple[str, list[tuple[str, int
 
 
 def _filled(form: str, random: Random, words: list[str]) -> str:
-    choices = {"#": "0123456789", "N": "23456789", "%": "0123456789abcdef", "*": words, "~": _DOMAINS}
-    return re.sub(r"[#%*~]|(?<![A-Z])N(?![A-Z])", lambda mark: random.choice(choices[mark[0]]), form)
+    characters = {"#": digits, "N": digits[2:], "%": digits + "abcdef", "^": digits + ascii_uppercase}
+    choices = {**characters, "&": digits + ascii_letters, "*": words, "~": _DOMAINS}
+    return re.sub(r"[#%^&*~]|(?<![A-Z])N(?![A-Z])", lambda mark: random.choice(choices[mark[0]]), form)
 
 
 def _valid(kind: str, value: str) -> str:
