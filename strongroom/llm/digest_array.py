@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,8 +13,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.frames import stored
-from strongroom.llm.tasks import offsets_of, prepare_executors, shared_file
+from strongroom.llm.tasks import offsets_of, prepare_executors
+from strongroom.sources.scratch import scratch_folder
 
 # What an entry takes besides its string: a digest, an offset and a flag.
 _ENTRY_BYTES = 13
@@ -25,6 +25,8 @@ class DigestArray:
     """Maps strings to a boolean. All tasks of an executor share one copy through the page cache."""
 
     file_names: list[str]
+    # A file holds the digests that leave one remainder by this. A remainder without entries has no file.
+    modulus: int
     digest: Callable[[Column], Column]
 
     @classmethod
@@ -37,47 +39,62 @@ class DigestArray:
     ) -> DigestArray:
         """Publish ``entries``, a unique ``key`` and a ``flag`` each, to the executors.
 
-        Spark deals them into files of about ``file_bytes``, which are converted one at a time. Every executor
-        keeps all files on its disk, so more than ``max_bytes`` are refused.
+        Tasks sort them into files of about ``file_bytes`` in the shared folder, so no entry is collected. Every
+        executor keeps all files on its disk, so more than ``max_bytes`` are refused.
         """
         spark = entries.sparkSession
         prepare_executors(spark)
         size = entries.agg(F.zeroifnull(F.sum(F.octet_length("key") + _ENTRY_BYTES))).first()[0]
         if size > max_bytes:
             raise ValueError(f"the entries take {size} bytes, more than the {max_bytes} allowed on each executor")
-        files, names = max(1, math.ceil(size / file_bytes)), []
+        modulus = max(1, math.ceil(size / file_bytes))
         hashed = entries.select(digest(F.col("key")).alias("digest"), "key", "flag")
-        dealt = hashed.withColumn("file", F.pmod("digest", F.lit(files))).repartition("file")
-        in_order = stored(dealt.sortWithinPartitions("file", "digest"))
-        for number in range(files):
-            table = in_order.rows.where(F.col("file") == number).drop("file").toArrow().sort_by("digest")
-            content = pa.BufferOutputStream()
-            with pa.ipc.new_file(content, table.schema) as writer:
-                writer.write_batch(pa.record_batch([column.combine_chunks() for column in table], table.schema))
-            uri = shared_file(spark, ".arrow", content.getvalue().to_pybytes())
-            spark.sparkContext.addFile(uri)
-            names.append(uri.rpartition("/")[2])
-        in_order.release()
-        return cls(names, digest)
+        dealt = hashed.withColumn("remainder", F.pmod("digest", F.lit(modulus)))
+        contents = dealt.groupBy("remainder").applyInArrow(_file_content, "content binary")
+        folder = scratch_folder(spark, "digests")
+        # The text writer copies a value's bytes as they are, and an Arrow stream ends before the line break after it.
+        contents.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder.path, "none")
+        folder.remove_at_exit()
+        names = [name for name in folder.names() if name.startswith("part-")]
+        for name in names:
+            spark.sparkContext.addFile((folder / name).uri)
+        return cls(names, modulus, digest)
 
     def found(self, keys: Column) -> Column:
         """The entries, as structs of ``key`` and ``flag``, for those of an array of strings that are present."""
-        names, digest = self.file_names, self.digest
+        names, modulus, digest = self.file_names, self.modulus, self.digest
 
         @F.arrow_udf("array<struct<key: string, flag: boolean>>")
         def present(strings: pa.Array, digests: pa.Array) -> pa.Array:
             starts = offsets_of(strings.value_lengths().fill_null(0).to_numpy())
             strings, digests = strings.flatten(), digests.flatten().to_numpy()
-            flags = np.full(len(digests), -1, np.int8)
-            for number, name in enumerate(names):
-                asked = np.flatnonzero(digests % len(names) == number)
-                with pa.memory_map(SparkFiles.get(name)) as file:
-                    flags[asked] = _probe(pa.ipc.open_file(file).get_batch(0), strings.take(asked), digests[asked])
+            flags, remainders = np.full(len(digests), -1, np.int8), digests % modulus
+            for known in _mapped(names):
+                asked = np.flatnonzero(remainders == known["digest"][0].as_py() % modulus)
+                flags[asked] = _probe(known, strings.take(asked), digests[asked])
             hits = np.flatnonzero(flags >= 0)
             entries = pa.StructArray.from_arrays([strings.take(hits), pa.array(flags[hits] > 0)], ["key", "flag"])
             return pa.ListArray.from_arrays(np.searchsorted(hits, starts), entries)
 
-        return present(keys, F.transform(keys, lambda key: digest(key)))
+        # Spark would copy a deterministic call into a later filter, and cannot evaluate copies that hold lambdas.
+        return present.asNondeterministic()(keys, F.transform(keys, lambda key: digest(key)))
+
+
+def _file_content(entries: pa.Table) -> pa.Table:
+    """One row with the bytes of an Arrow stream, whose only batch has the entries in the order of their digests."""
+    (batch,) = entries.select(["digest", "key", "flag"]).sort_by("digest").combine_chunks().to_batches()
+    content = pa.BufferOutputStream()
+    with pa.ipc.new_stream(content, batch.schema) as writer:
+        writer.write_batch(batch)
+    return pa.table({"content": [content.getvalue().to_pybytes()]})
+
+
+def _mapped(names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Each file's entries, without reading them into memory. Spark's first task leaves a file even if it has none."""
+    for name in names:
+        with pa.memory_map(SparkFiles.get(name)) as file:
+            if file.size():
+                yield pa.ipc.open_stream(file).read_next_batch()
 
 
 def _probe(entries: pa.RecordBatch, strings: pa.Array, digests: np.ndarray) -> np.ndarray:

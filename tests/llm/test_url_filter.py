@@ -54,6 +54,16 @@ def test_colliding_digests_in_several_files_change_no_verdict(frame):
     assert bag(url_filter.judge(pages).drop("url")) == bag(expected)
 
 
+def test_a_long_block_list_in_many_files_blocks_exactly_its_hosts(spark):
+    host = F.format_string("site%d.example", "id")
+    rules = spark.range(0, 600_000, 2).select(F.lit("block"), host, F.lit("/")).toDF("verdict", "host", "path")
+    url_filter = UrlFilter.build(rules, file_bytes=1 << 20)
+    pages = spark.range(0, 700_000, 7).select("id", F.concat(F.lit("http://www."), host, F.lit("/a")).alias("url"))
+    blocked = url_filter.judge(pages).where(F.col("verdict") == "block").select("id")
+    assert len(url_filter.entries.file_names) >= 9
+    assert bag(blocked) == bag((number,) for number in range(0, 600_000, 14))
+
+
 def test_odd_rules(frame):
     rules = [("allow", "A.org", None), ("block", "a.org", ""), ("block", None, "/"), (None, "b.org", "/")]
     pages = frame("url string", ("http://a.org",), ("http://b.org/",))
