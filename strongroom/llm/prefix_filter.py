@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.frames import salted_join, stored
+from strongroom.operators.joins import pair
 from strongroom.operators.skew import HotKeys
 
 _PROFILE = ["shingle", "group", "size", "reach"]
@@ -19,22 +20,23 @@ def pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of ids, ``low`` and ``high``, that include every two sets of different groups that are ``percent`` similar.
 
     ``sets`` is a stored table of ``doc_id``, ``group``, ``size`` and ``hashes``. Sets of one group that the bounds
-    cannot tell apart are matched as one profile, and only the profiles that pass are expanded to documents.
+    cannot tell apart are matched as one profile, and only the profiles that pass are expanded to documents. A shingle
+    may have very many profiles and a profile very many documents, so all three joins are salted on both sides.
     """
     prefixes = stored(_prefixes(sets, percent)).rows
-    renamed = {name: f"other_{name}" for name in prefixes.columns}
-    profiles = prefixes.select(_PROFILE).distinct()
+    renamed = {name: f"other_{name}" for name in prefixes.columns if name != "shingle"}
+    profiles = stored(prefixes.select(_PROFILE).distinct()).rows
     smaller = profiles.where((100 + percent) * F.col("reach") >= 2 * percent * F.col("size"))
     may_link = (
-        (F.col("shingle") == F.col("other_shingle"))
-        & (F.col("group") != F.col("other_group"))
+        (F.col("group") != F.col("other_group"))
         & (F.col("size") <= F.col("other_size"))
         & ((100 + percent) * F.least("reach", "other_reach") >= percent * (F.col("size") + F.col("other_size")))
     )
+    matches = stored(pair(smaller, profiles.withColumnsRenamed(renamed), ["shingle"]).where(may_link)).rows
+    other_profile = [renamed.get(name, name) for name in _PROFILE]
+    half_expanded = stored(pair(matches, prefixes, _PROFILE).select("doc_id", *other_profile)).rows
     return (
-        smaller.join(profiles.withColumnsRenamed(renamed), may_link)
-        .join(prefixes, _PROFILE)
-        .join(prefixes.withColumnsRenamed(renamed), [renamed[name] for name in _PROFILE])
+        pair(half_expanded, prefixes.withColumnsRenamed(renamed), other_profile)
         .select(F.least("doc_id", "other_doc_id").alias("low"), F.greatest("doc_id", "other_doc_id").alias("high"))
         .distinct()
     )

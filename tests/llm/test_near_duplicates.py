@@ -100,7 +100,7 @@ def test_no_documents_give_no_groups(frame):
     assert near_duplicate_groups(frame(DOCS)).collect() == []
 
 
-def test_exact_search_finds_every_link_between_groups_and_pairs_no_group_with_itself(frame):
+def test_exact_search_finds_every_link_between_groups_and_pairs_no_group_with_itself(frame, either_path):
     random = Random(2)
     sets = [set(random.sample(range(16), random.randint(1, 14))) for _ in range(150)]
     rows = [(number, number % 3, len(values), sorted(values)) for number, values in enumerate(sets)]
