@@ -1,4 +1,4 @@
-"""The pipeline on a small corpus in which every stage has something to do. The address in it is made up."""
+"""The pipeline on a small corpus in which every stage has something to do. The address and password are made up."""
 
 from collections import defaultdict
 
@@ -24,7 +24,7 @@ def test_every_stage_takes_effect_and_clean_documents_reach_the_batches(spark, f
     clean = {number: prose(number, 80) for number in range(12)} | {12: prose(12, 6000)}
     junk = {number: prose(number, 80).replace(" ", "### ") for number in range(30, 37)}
     others = {20: None, 21: "", 22: "1 2 3 " * 40, 23: "too short", 40: clean[0], 41: f"{clean[1]} more"}
-    texts = clean | junk | others | {50: f"{prose(50, 80)} jo@example.com"}
+    texts = clean | junk | others | {50: f"{prose(50, 80)} jo@example.com pwd=k3Jd8sLq2m"}
     write_corpus(frame, tmp_path, [*texts.items(), (2, clean[2])], bad=range(30, 36))
 
     docs, survivors = spark.read.parquet(f"{tmp_path}/documents.parquet"), {}
@@ -41,7 +41,8 @@ def test_every_stage_takes_effect_and_clean_documents_reach_the_batches(spark, f
     for row in docs.orderBy("token_start").collect():
         tokens[row.doc_id] += row.input_ids[: row.n_tokens]
     decode = Tokenizer.from_file(str(vocabulary_path("byte_bpe_50k.json"))).decode
-    assert {number: decode(ids) for number, ids in tokens.items()} == clean | {50: f"{prose(50, 80)} [EMAIL]"}
+    redacted = {50: f"{prose(50, 80)} [EMAIL] pwd=[SECRET]"}
+    assert {number: decode(ids) for number, ids in tokens.items()} == clean | redacted
 
 
 def test_an_empty_corpus_gives_no_batches(spark, frame, tmp_path):
