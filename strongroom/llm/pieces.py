@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from strongroom.llm.frames import let, most_frequent, setting, spare_name, stored, text_or_empty
+from strongroom.llm.frames import most_frequent, setting, spare_name, stored, text_or_empty
 from strongroom.llm.lattice import segment_words
 from strongroom.llm.piece_model import LONGEST_WORD, PieceModel
 from strongroom.llm.tasks import chunks, offsets_of, prepare_executors
@@ -27,6 +28,8 @@ from strongroom.sources.scratch import Checkpoint
 _GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 _WORDS_PER_TASK = 10_000
 _LOOKUP_BYTES = 12 << 20
+# Work arrays take many times the bytes of the ranks or ids that they are made from, so batches are cut further.
+_RANK_BYTES_AT_A_TIME = _IDS_AT_A_TIME = 1 << 18
 # A rank is written in up to three digits of seven bits.
 _RANK_SHIFTS = (0, 7, 14)
 _ID_LISTS = pa.list_(pa.int32())
@@ -72,11 +75,23 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
 
     Control pieces, nulls and ids outside the vocabulary add nothing. Bytes that are not UTF-8 become U+FFFD.
     """
-    surfaces = F.split(F.lit(",".join(surface.hex() for surface in model.surfaces)), ",")
-    decoded = F.unhex(F.array_join(F.transform(ids, lambda number: F.get(surfaces, number)), ""))
-    if model.adds_space:
-        decoded = let(decoded, lambda data: F.substr(data, F.when(data.substr(1, 1) == b" ", 2).otherwise(1)))
-    return F.make_valid_utf8(decoded.cast("string"))
+    surfaces, blank, adds_space = pa.array([*model.surfaces, b""]), len(model.surfaces), model.adds_space
+
+    def texts_of(lists: pa.Array) -> pa.Array:
+        bounds = lists.offsets.to_numpy()
+        numbers = lists.values[bounds[0] : bounds[-1]].fill_null(blank).to_numpy()
+        parts = surfaces.take(np.where((numbers >= 0) & (numbers < blank), numbers, blank))
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds - bounds[0], parts), b"")
+        if adds_space:
+            texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        return pc.if_else(lists.is_valid(), texts, None)
+
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        cuts = [*np.flatnonzero(np.diff(lists.offsets.to_numpy()[1:] // _IDS_AT_A_TIME, prepend=-1)), len(lists)]
+        return pa.concat_arrays([texts_of(lists[start:end]) for start, end in pairwise(cuts)])
+
+    return F.make_valid_utf8(decoded(ids).cast("string"))
 
 
 def _lexicon(texts: DataFrame, model: PieceModel, broadcast_words: int) -> Checkpoint:
@@ -152,13 +167,17 @@ def _assembled(ranks: Column, rare_ids: Column, frequent: Broadcast) -> Column:
     """The ids of a text's words, end to end."""
 
     @F.arrow_udf("array<int>")
-    def piece_ids(packed: pa.Array, fetched: pa.Array) -> pa.Array:
-        ranks, starts = _unpacked(packed)
+    def piece_ids(batch: pa.Array, fetched: pa.Array) -> pa.Array:
         known = pa.concat_arrays([frequent.value.cast(_ID_LISTS), fetched.flatten().cast(_ID_LISTS)])
-        places = ranks - 1
-        places[ranks == 0] = np.arange(len(frequent.value), len(known))
-        per_word = known.take(places)
-        return pa.ListArray.from_arrays(per_word.offsets.take(starts), per_word.values, mask=packed.is_null())
+        parts, next_rare = [], len(frequent.value)
+        for packed in chunks(batch, _RANK_BYTES_AT_A_TIME):
+            ranks, starts = _unpacked(packed)
+            places, rare = ranks - 1, np.flatnonzero(ranks == 0)
+            places[rare] = next_rare + np.arange(len(rare))
+            next_rare += len(rare)
+            words = known.take(places)
+            parts.append(pa.ListArray.from_arrays(words.offsets.take(starts), words.values, mask=packed.is_null()))
+        return pa.concat_arrays(parts)
 
     return piece_ids(ranks, rare_ids)
 

@@ -90,6 +90,11 @@ def test_decoding_skips_control_and_unknown_ids(frame, model):
     assert bag(decoded) == bag([("Hello world",), ("\ufffd",), ("",), (None,)])
 
 
+def test_rows_can_be_filtered_on_their_decoded_text(frame, model):
+    rows = frame("doc_id long, ids array<int>", (1, [22557]), (2, [22557, 1526]), (3, None))
+    assert bag(rows.where(decode_pieces(F.col("ids"), model) == "Hello").select("doc_id")) == bag([(1,)])
+
+
 def test_a_lossy_model_is_refused(path, tmp_path):
     proto = schema.ModelProto.FromString(path.read_bytes())
     proto.normalizer_spec.remove_extra_whitespaces = True
