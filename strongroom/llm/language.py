@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.context_trees import MAX_ORDER, ContextTree, byte_runs
 from strongroom.llm.frames import let, most_frequent, stored, text_or_empty, with_fields
-from strongroom.llm.tasks import chunks, prepare_executors
+from strongroom.llm.tasks import chunks, prepare_executors, releasing_memory
 
 UNDETERMINED = "und"
 
@@ -30,6 +30,7 @@ def fit_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 2_000_0
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
     prepare_executors(docs.sparkSession)
 
+    @releasing_memory
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch["lang"].unique():
@@ -103,6 +104,7 @@ def _prediction(docs: DataFrame, model: Mapping[str, ContextTree]) -> Column:
     trees = docs.sparkSession.sparkContext.broadcast([model[name] for name in sorted(model)])
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
+    @releasing_memory
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for chunk in chunks(batch):

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.frames import hash_sample, text_or_empty
+from strongroom.llm.frames import hash_sample, stored, text_or_empty
 from strongroom.llm.pii_candidates import CUES, HARMLESS_CUES, iban_remainder, luhn_remainder
 from strongroom.llm.tasks import prepare_executors
 
@@ -88,7 +88,8 @@ def planted_examples(docs: DataFrame, examples: int = 8000, documents: int = 500
             rows = [_example(Random(number), contexts[number % len(contexts)]) for number in numbers.to_pylist()]
             yield pa.array(rows, pa.struct({"text": pa.string(), "spans": pa.list_(span)}))
 
-    return spark.range(examples).select(invented("id").alias("example")).select("example.*")
+    # Training reads these in Python too. In one task, the two steps would double every executor's workers for good.
+    return stored(spark.range(examples).select(invented("id").alias("example")).select("example.*")).rows
 
 
 def _example(random: Random, words: list[str]) -> tuple[str, list[tuple[str, int, int]]]:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 from importlib.resources import files
 from uuid import uuid4
 
@@ -55,6 +58,28 @@ def shared_file(spark: SparkSession, suffix: str, content: bytes) -> str:
     return (folder / name).uri
 
 
+def releasing_memory(step: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a step over a task's batches give the memory of its work arrays back to the system when it is through.
+
+    Spark keeps its Python workers for later tasks, and their allocators keep what was freed, so a worker would
+    otherwise stay about as large as its hungriest step made it.
+    """
+
+    @wraps(step)
+    def released(batches: Iterator) -> Iterator:
+        yield from step(batches)
+        _release_freed_memory()
+
+    return released
+
+
+def _release_freed_memory() -> None:
+    """Shrink Arrow's pool and the C heap, which holds numpy's arrays. Only glibc offers the latter."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about ``size`` bytes, which keep work arrays small. No text is cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)

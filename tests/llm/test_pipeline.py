@@ -5,8 +5,9 @@ from collections import defaultdict
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from strongroom.llm import frames
 from strongroom.llm.vocabularies import vocabulary_path
-from strongroom.sources.scratch import materialize
+from strongroom.sources.scratch import Checkpoint, materialize
 from tests.llm.support import prose
 
 # The last three columns clash with names that the operators use.
@@ -20,6 +21,15 @@ def write_corpus(frame, folder, texts, bad=()):
     frame("doc_id long, quality int", *labels).write.parquet(f"{folder}/labels.parquet")
 
 
+def python_steps_in_a_row(plan, above=0):
+    """The most Python steps with no exchange between them. A task needs a worker for each."""
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return python_steps_in_a_row(plan.executedPlan(), above)
+    steps = 0 if "Exchange" in name else above + any(kind in name for kind in ("Python", "Arrow", "Pandas"))
+    return max([steps, *(python_steps_in_a_row(children.apply(number), steps) for number in range(children.size()))])
+
+
 def test_every_stage_takes_effect_and_clean_documents_reach_the_batches(spark, frame, tmp_path):
     clean = {number: prose(number, 80) for number in range(12)} | {12: prose(12, 6000)}
     junk = {number: prose(number, 80).replace(" ", "### ") for number in range(30, 37)}
@@ -45,6 +55,19 @@ def test_every_stage_takes_effect_and_clean_documents_reach_the_batches(spark, f
     assert {number: decode(ids) for number, ids in tokens.items()} == clean | redacted
 
 
+def test_a_task_needs_at_most_one_python_worker(spark, frame, tmp_path, monkeypatch):
+    workers = []
+
+    def counted(rows, **measures):
+        workers.append(python_steps_in_a_row(rows._jdf.queryExecution().executedPlan()))
+        return Checkpoint(rows, **measures)
+
+    monkeypatch.setattr(frames, "Checkpoint", counted)
+    write_corpus(frame, tmp_path, [(number, prose(number, 80)) for number in range(3)])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 3
+    assert max(workers) == 1
+
+
 def test_an_empty_corpus_gives_no_batches(spark, frame, tmp_path):
     write_corpus(frame, tmp_path, [])
     batches = corpus_pipeline.run(spark, str(tmp_path))
